@@ -52,22 +52,6 @@ def total(numbers: Column, number_type: str = "long") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(number_type), lambda so_far, number: so_far + number)
 
 
-def tally(votes: Column, weight_type: str = "long") -> Column:
-    """Sum an array of (`label`, `weight`) by label: highest `weight` first, ties by `label`."""
-
-    def per_label(ballot: Column) -> Column:
-        def summed(label: Column, start: Column, length: Column) -> Column:
-            weight = total(F.slice(ballot, start + 1, length)["weight"], weight_type)
-            return F.struct((-weight).alias("negated"), label.alias("label"))
-
-        return runs(ballot["label"], summed)
-
-    def restored(entry: Column) -> Column:
-        return F.struct(entry["label"].alias("label"), (-entry["negated"]).alias("weight"))
-
-    return F.transform(F.sort_array(let(F.sort_array(votes), per_label)), restored)
-
-
 def names_where(conditions: dict[str, Column]) -> Column:
     """The list of those names whose condition holds, in the given order."""
     return F.array_compact(F.array(*(F.when(test, name) for name, test in conditions.items())))

@@ -19,7 +19,11 @@ def matches(text: Column, pattern: str) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of letters in `text`, lower-cased. Null for a null text."""
-    return F.transform(matches(text, WORD), lambda word: F.lower(word))
+    # Lower-casing the whole text at once is faster, and the same except for two capitals: one
+    # turns into a letter and a mark, and the other depends on what follows the word.
+    word_by_word = text.contains("İ") | text.contains("Σ")
+    lowered_singly = F.transform(matches(text, WORD), lambda word: F.lower(word))
+    return F.when(word_by_word, lowered_singly).otherwise(matches(F.lower(text), WORD))
 
 
 def entities(text: Column) -> Column:

@@ -7,14 +7,16 @@ on the vocabulary, and are applied within each row.
 import math
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirehouse.functions.arrays import tally, total
+from wirehouse.functions.arrays import total
 from wirehouse.functions.fields import distinct_tags, known_category
 from wirehouse.learning.features import split_by_time
-from wirehouse.operators.dictionary import Dictionary
+from wirehouse.operators import tallies
+from wirehouse.operators.dictionary import VOTES, Dictionary
 from wirehouse.operators.joins import salted_join
 from wirehouse.operators.ranking import top_per_group
 from wirehouse.operators.versions import current_articles
@@ -31,8 +33,6 @@ _MIN_CHI_SQUARE_RATIO = 2
 _MIN_G_STATISTIC = 9
 _TAGS_PER_WORD = 8
 
-_VOTES = "array<struct<label: string, weight: double>>"
-
 
 def _vote(label: Column, weight: Column) -> Column:
     return F.struct(label.alias("label"), weight.alias("weight"))
@@ -51,11 +51,9 @@ class WordVotes:
 
     def predict(self, examples: DataFrame, count: int) -> DataFrame:
         """Add `labels`: the best `count` labels for each row's `words`, best first."""
-        priors = (_vote(F.lit(label), F.lit(weight)) for label, weight in self.priors.items())
-        ballot = F.concat(F.array(*priors).cast(_VOTES), F.flatten(F.array_compact("_votes")))
-        best = F.slice(tally(ballot, "double")["label"], 1, count)
-        voted = self.votes.look_up(examples, "words", "_votes")
-        return voted.select(*examples.columns, best.alias("labels"))
+        best = partial(tallies.best_labels, limit=count, priors=self.priors)
+        voted = self.votes.summarize(examples, "words", lambda words: words, best, "labels", VOTES)
+        return voted.withColumn("labels", F.col("labels.label"))
 
 
 def train_classifier(examples: DataFrame, label: str) -> WordVotes:
@@ -68,7 +66,7 @@ def train_classifier(examples: DataFrame, label: str) -> WordVotes:
     word_total = sum(class_words.values())
     shares = F.array(
         *(_vote(F.lit(name), F.lit(words / word_total)) for name, words in class_words.items())
-    ).cast(_VOTES)
+    ).cast(VOTES)
 
     def observed(share: Column) -> Column:
         return F.coalesce(F.try_element_at("per_class", share["label"]), F.lit(0))
@@ -91,7 +89,7 @@ def train_classifier(examples: DataFrame, label: str) -> WordVotes:
         .where(chi_square >= _MIN_CHI_SQUARE_RATIO * (len(sizes) - 1))
         .select("term", "articles", F.transform(shares, log_ratio).alias("value"))
     )
-    votes = Dictionary.of(materialize(informative), [F.desc("articles")])
+    votes = Dictionary.of(materialize(informative), F.col("articles"))
     return WordVotes(votes, {name: math.log(size) for name, size in sizes.items()})
 
 
@@ -121,7 +119,7 @@ def train_tagger(examples: DataFrame, tags: str) -> WordVotes:
         .agg(F.collect_list(F.struct("label", "weight")).alias("value"))
     )
     commonest = tag_shares.orderBy(F.desc("share"), "label").take(SUGGESTED_TAGS)
-    return WordVotes(Dictionary.of(materialize(votes), [F.desc("articles")]), dict(commonest))
+    return WordVotes(Dictionary.of(materialize(votes), F.col("articles")), dict(commonest))
 
 
 def _predict_class(articles: DataFrame, known: str, name: str, train_before: datetime) -> DataFrame:

@@ -13,8 +13,10 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wirehouse.functions.arrays import let, or_empty
+from wirehouse.operators import tallies
 from wirehouse.operators.dictionary import Dictionary
 from wirehouse.scratch import materialize
 
@@ -116,19 +118,23 @@ class NameModel:
         )
         plain_total = counts.agg(F.sum("value.plain")).first()[0] or 1
         uses = F.col("value.named") + F.col("value.plain")
-        return cls(Dictionary.of(counts, [uses.desc()]), plain_total)
+        return cls(Dictionary.of(counts, uses), plain_total)
 
     def with_names(self, articles: DataFrame, text: Column) -> DataFrame:
         """Add `names`: the distinct names in `text`, as written and in order of appearance."""
         tokens = articles.withColumn("_tokens", _tokens(text))
         tokens = tokens.withColumn("_pairs", F.transform("_tokens", _pair_term))
-        known = self.counts.look_up(tokens, "_tokens.term", "_word_counts")
-        known = self.counts.look_up(known, "_pairs", "_pair_counts")
+        known = self._counted(tokens, "_tokens.term", "_word_counts")
+        known = self._counted(known, "_pairs", "_pair_counts")
         judged = known.withColumn("_is_name", F.transform("_tokens", self._is_name))
         pieces = F.split(F.array_join(F.transform("_tokens", _name_piece), ""), r"\|")
         names = F.array_distinct(F.array_remove(pieces, ""))
         return judged.select(*articles.columns, or_empty(names).alias("names"))
 
+    def _counted(self, rows: DataFrame, terms: str, into: str) -> DataFrame:
+        counts = ArrayType(self.counts.value_type)
+        return self.counts.summarize(rows, terms, lambda same: same, tallies.values, into, counts)
+
     def _is_name(self, token: Column, place: Column) -> Column:
         def pair_odds(second: Column) -> Column:
             # Two plain words are taken to meet by chance.

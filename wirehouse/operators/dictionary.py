@@ -1,20 +1,25 @@
 """Looking up each word of a text in a word list of any size."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import accumulate
 from typing import Self
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
+from wirehouse.operators import tallies
 from wirehouse.operators.joins import salted_join
+from wirehouse.schemas import DOUBLE, TEXT, struct
 from wirehouse.scratch import materialize
 
-MAX_SHIPPED_TERMS = 200_000
+MAX_SHIPPED_BYTES = 32 << 20
 
-
-def _slot(term: Column, slots: Column) -> Column:
-    return F.pmod(F.hash(term), slots)
+# What `tallies.best_labels` and `tallies.best_terms` return: heaviest first, ties by label.
+VOTES = ArrayType(struct(label=TEXT, weight=DOUBLE))
 
 
 @dataclass(frozen=True)
@@ -22,81 +27,73 @@ class Dictionary:
     """A mapping from terms to values.
 
     Exploding texts into words, joining and regrouping would shuffle several times the size of the
-    corpus. Instead, up to a fixed number of terms are shipped to every task and looked up within
-    the row. Only words beyond those take the way through a join.
+    corpus. Instead the commonest terms, up to a measured number of bytes, are broadcast and looked
+    up where the row is. Only the entries of rarer words are fetched by a join.
     """
 
-    shipped: DataFrame
-    overflow: DataFrame | None
+    shipped: Broadcast[pa.StructArray]
+    common: DataFrame
+    rare: DataFrame | None
 
     @classmethod
     def of(
-        cls,
-        entries: DataFrame,
-        commonest_first: Sequence[Column] = (),
-        max_shipped: int = MAX_SHIPPED_TERMS,
+        cls, entries: DataFrame, uses: Column | None = None, max_bytes: int = MAX_SHIPPED_BYTES
     ) -> Self:
-        """The dictionary of `entries`, which have a unique `term` and a `value`."""
-        entries = entries.dropna(subset=["term"])
-        size = entries.count()
-        head, overflow = entries, None
-        if size > max_shipped:
-            head = materialize(entries.orderBy(*commonest_first, "term").limit(max_shipped))
-            overflow = entries.join(F.broadcast(head.select("term")), "term", "left_anti")
-        return cls(cls._as_one_row(head, slots=min(size, max_shipped) // 2 + 1), overflow)
-
-    @staticmethod
-    def _as_one_row(head: DataFrame, slots: int) -> DataFrame:
-        # Spark searches a map entry by entry, so the terms are hashed into many small maps.
-        slotted = head.select(
-            _slot(F.col("term"), F.lit(slots)).alias("slot"),
-            F.struct("term", "value").alias("entry"),
-        )
-        every_slot = head.sparkSession.range(0, slots, 1, 1).toDF("slot")
-        maps = (
-            slotted.unionByName(every_slot, allowMissingColumns=True)
-            .coalesce(1)
-            .groupBy("slot")
-            .agg(F.map_from_entries(F.collect_list("entry")).alias("entries"))
-        )
-        by_slot = F.array_sort(
-            F.collect_list(F.struct("slot", "entries")),
-            lambda left, right: (left["slot"] - right["slot"]).cast("int"),
-        )
-        return maps.agg(by_slot["entries"].alias("maps"))
-
-    def precomputed(self) -> Self:
-        """The same dictionary, built once, for use by many queries or batches."""
-        return replace(self, shipped=materialize(self.shipped))
+        """The dictionary of `entries`, which have a unique `term` and a `value`.
 
-    def look_up(self, rows: DataFrame, words: str, into: str) -> DataFrame:
-        """Add the column `into`: for each of a row's `words` its value, or null if it has none."""
-        maps = F.col("_maps")
-
-        def shipped_value(word: Column) -> Column:
-            return F.try_element_at(F.get(maps, _slot(word, F.size(maps))), word)
-
-        found = (
-            rows.withColumn("_maps", self.shipped.scalar())
-            .withColumn(into, F.transform(words, shipped_value))
-            .drop("_maps")
+        `uses` tells how common a term is. Without it, all terms are shipped or none.
+        """
+        entries = entries.dropna(subset=["term"])
+        entry = F.struct("term", "value")
+        band = F.lit(0) if uses is None else F.floor(F.log2(uses + 1))
+        # One row per power of two.
+        sizes = entries.groupBy(band.alias("band")).agg(F.sum(F.octet_length(F.to_json(entry))))
+        commonest_first = dict(sorted(sizes.collect(), reverse=True))
+        totals = zip(commonest_first, accumulate(commonest_first.values()), strict=True)
+        fitting = [number for number, size in totals if size <= max_bytes]
+        common = entries.where(band.isin(fitting))
+        rare = entries.where(~band.isin(fitting)) if len(fitting) < len(commonest_first) else None
+        shipped = common.select(entry).toArrow().column(0).combine_chunks()
+        return cls(entries.sparkSession.sparkContext.broadcast(shipped), common, rare)
+
+    @property
+    def value_type(self) -> DataType:
+        return self.common.schema["value"].dataType
+
+    def summarize(
+        self,
+        rows: DataFrame,
+        source: str,
+        terms: Callable[[Column], Column],
+        summary: Callable[[tallies.Found], pa.Array],
+        into: str,
+        data_type: DataType,
+    ) -> DataFrame:
+        """Add the column `into`: a `summary`, from `tallies`, of the `terms` in column `source`."""
+        shipped = self.shipped
+
+        @F.arrow_udf(data_type)
+        def summarized(term_lists: pa.Array, *fetched: pa.Array) -> pa.Array:
+            entries = pa.concat_arrays([shipped.value, *(lists.flatten() for lists in fetched)])
+            return summary(tallies.find(term_lists, entries))
+
+        row_terms = terms(F.col(source))
+        if self.rare is None:
+            return rows.withColumn(into, summarized(row_terms))
+        supplied = self._with_rare_entries(rows, source, row_terms)
+        return supplied.select(*rows.columns, summarized(row_terms, "_entries").alias(into))
+
+    def _with_rare_entries(self, rows: DataFrame, source: str, terms: Column) -> DataFrame:
+        # Copies of a text ask once. Texts whose hashes collide only get entries they do not need.
+        asking = rows.withColumn("_text", F.xxhash64(source))
+        asked = materialize(
+            asking.select("_text", F.explode(terms).alias("term"))
+            .join(F.broadcast(self.common.select("term")), "term", "left_anti")
+            .distinct()
         )
-        return found if self.overflow is None else self._fill_from_overflow(found, words, into)
-
-    def _fill_from_overflow(self, found: DataFrame, words: str, into: str) -> DataFrame:
-        unknown = F.zip_with(words, into, lambda word, value: F.when(value.isNull(), word))
-        asking = found.withColumn("_unknown", F.array_distinct(F.array_compact(unknown)))
-        asking = asking.withColumn("_question", F.sha2(F.to_json("_unknown"), 256))
-        asked = asking.select("_question", F.explode("_unknown").alias("term")).distinct()
         answers = (
-            salted_join(asked, self.overflow.select("term", "value"), ["term"], ["_question"])
-            .groupBy("_question")
-            .agg(F.map_from_entries(F.collect_list(F.struct("term", "value"))).alias("_answer"))
-        )
-        answered = salted_join(
-            asking.drop("_unknown"), answers, ["_question"], found.columns, "left"
-        )
-        completed = F.zip_with(
-            words, into, lambda word, value: F.coalesce(value, F.try_element_at("_answer", word))
+            salted_join(asked, self.rare.select("term", "value"), ["term"], ["_text"])
+            .groupBy("_text")
+            .agg(F.collect_list(F.struct("term", "value")).alias("_entries"))
         )
-        return answered.withColumn(into, completed).select(*found.columns)
+        return salted_join(asking, answers, ["_text"], rows.columns, "left")

@@ -4,57 +4,53 @@ The definitions are this library's own, and deterministic, so that reprocessing
 the same result. Each operator keeps one output row per input row.
 """
 
+import math
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirehouse.functions import text
-from wirehouse.functions.arrays import no_texts, or_empty, runs, tally, total
-from wirehouse.operators.dictionary import MAX_SHIPPED_TERMS, Dictionary
-from wirehouse.schemas import ENRICHMENT, TEXTS
+from wirehouse.functions.arrays import no_texts
+from wirehouse.operators import tallies
+from wirehouse.operators.dictionary import MAX_SHIPPED_BYTES, VOTES, Dictionary
+from wirehouse.schemas import ENRICHMENT, LONG, TEXTS
 from wirehouse.scratch import materialize
 from wirehouse.settings import EnrichmentSwitches
 
 TOPICS_PER_ARTICLE = 3
 KEYWORDS_PER_ARTICLE = 5
 
-# Keyword scores that agree to nine decimals are a tie.
-_SCORE_STEPS_PER_UNIT = 1e9
 
-
-def _description_words() -> Column:
-    return text.words(F.col("description"))
-
-
-def sentiment_dictionary(lexicon: DataFrame) -> Dictionary:
+def sentiment_dictionary(lexicon: DataFrame, max_bytes: int = MAX_SHIPPED_BYTES) -> Dictionary:
     """Rows of `term` and `weight`, ready for `with_sentiment`."""
-    return Dictionary.of(lexicon.withColumnRenamed("weight", "value"))
+    return Dictionary.of(lexicon.withColumnRenamed("weight", "value"), max_bytes=max_bytes)
 
 
-def topic_dictionary(topic_terms: DataFrame) -> Dictionary:
+def topic_dictionary(topic_terms: DataFrame, max_bytes: int = MAX_SHIPPED_BYTES) -> Dictionary:
     """Rows of `topic`, `term` and `weight`, ready for `with_topics`."""
     votes = F.collect_list(F.struct(F.col("topic").alias("label"), "weight")).alias("value")
-    return Dictionary.of(topic_terms.groupBy("term").agg(votes))
+    return Dictionary.of(topic_terms.groupBy("term").agg(votes), max_bytes=max_bytes)
 
 
 @dataclass(frozen=True)
 class WordStatistics:
-    """How many descriptions a corpus has, and how many of them contain each word."""
+    """How rare each word is in a corpus: the logarithm of (texts + 1) / (texts with it + 1)."""
 
-    text_count: int
-    frequencies: Dictionary
+    rarities: Dictionary
+    unseen_rarity: float
 
     @classmethod
-    def of(cls, corpus: DataFrame, max_shipped: int = MAX_SHIPPED_TERMS) -> Self:
+    def of(cls, corpus: DataFrame, max_bytes: int = MAX_SHIPPED_BYTES) -> Self:
+        """The statistics of the descriptions in `corpus`."""
         texts = corpus.dropna(subset=["description"])
-        terms = texts.select(F.explode(F.array_distinct(_description_words())).alias("term"))
-        counts = materialize(terms.groupBy("term").agg(F.count("*").alias("value")))
-        return cls(texts.count(), Dictionary.of(counts, [F.desc("value")], max_shipped))
-
-    def precomputed(self) -> Self:
-        return type(self)(self.text_count, self.frequencies.precomputed())
+        term = F.explode(F.array_distinct(text.words(F.col("description")))).alias("term")
+        counts = materialize(texts.select(term).groupBy("term").count())
+        text_count = texts.count()
+        entries = counts.withColumn("value", F.log((text_count + 1) / (F.col("count") + 1)))
+        return cls(Dictionary.of(entries, F.col("count"), max_bytes), math.log(text_count + 1))
 
 
 def with_entities(articles: DataFrame) -> DataFrame:
@@ -71,44 +67,33 @@ def with_readability(articles: DataFrame) -> DataFrame:
 
 def with_sentiment(articles: DataFrame, weights: Dictionary) -> DataFrame:
     """Add `score`, the summed weight of all words, and the `sentiment` that its sign stands for."""
-    weighed = weights.look_up(
-        articles.withColumn("_words", _description_words()), "_words", "_weights"
-    )
-    scored = weighed.select(*articles.columns, total(F.array_compact("_weights")).alias("score"))
-    score = F.col("score")
+    summed = weights.summarize(articles, "description", text.words, tallies.total, "score", LONG)
+    score = F.when(F.col("description").isNotNull(), F.col("score"))
     label = F.when(score > 0, "positive").when(score < 0, "negative").when(score == 0, "neutral")
-    return scored.withColumn("sentiment", label)
+    return summed.withColumns({"score": score, "sentiment": label})
 
 
 def with_topics(articles: DataFrame, votes: Dictionary) -> DataFrame:
     """Add the `topics` whose terms weigh most in the description, and the best's `top_score`."""
-    voted = votes.look_up(articles.withColumn("_words", _description_words()), "_words", "_votes")
-    scores = tally(F.flatten(F.array_compact("_votes")))
-    best = F.slice(F.filter(scores, lambda topic: topic["weight"] > 0), 1, TOPICS_PER_ARTICLE)
-    return voted.withColumn("_best", best).select(
+    heaviest = partial(tallies.best_labels, limit=TOPICS_PER_ARTICLE, priors={})
+    voted = votes.summarize(articles, "description", text.words, heaviest, "_topics", VOTES)
+    best = F.filter("_topics", lambda topic: topic["weight"] > 0)
+    return voted.select(
         *articles.columns,
-        or_empty("_best.label").alias("topics"),
-        F.get("_best.weight", 0).alias("top_score"),
+        best["label"].alias("topics"),
+        F.get(best["weight"], 0).cast("long").alias("top_score"),
     )
 
 
 def with_keywords(articles: DataFrame, statistics: WordStatistics) -> DataFrame:
     """Add `keywords`: the description's words with the highest TF-IDF against a corpus."""
-
-    def occurring(word: Column, _start: Column, length: Column) -> Column:
-        return F.struct(word.alias("word"), length.alias("occurrences"))
-
-    def scored(counted: Column, frequency: Column) -> Column:
-        rarity = F.log((statistics.text_count + 1.0) / (F.coalesce(frequency, F.lit(0)) + 1))
-        steps = F.rint(counted["occurrences"] * rarity * _SCORE_STEPS_PER_UNIT)
-        return F.struct((-steps).alias("minus_score"), counted["word"].alias("word"))
-
-    counted = articles.withColumn("_counted", runs(F.sort_array(_description_words()), occurring))
-    known = statistics.frequencies.look_up(counted, "_counted.word", "_frequencies")
-    best = F.slice(
-        F.sort_array(F.zip_with("_counted", "_frequencies", scored)), 1, KEYWORDS_PER_ARTICLE
+    heaviest = partial(
+        tallies.best_terms, limit=KEYWORDS_PER_ARTICLE, unknown_weight=statistics.unseen_rarity
+    )
+    scored = statistics.rarities.summarize(
+        articles, "description", text.words, heaviest, "keywords", VOTES
     )
-    return known.select(*articles.columns, or_empty(best["word"]).alias("keywords"))
+    return scored.withColumn("keywords", F.col("keywords.label"))
 
 
 @dataclass(frozen=True)
@@ -138,7 +123,7 @@ class Enricher:
         for name, (source, prepare) in sources.items():
             if switches.is_on(name) and source is None:
                 raise ValueError(f"enrichment.{name} is on, but its input was not given")
-            parts.append(prepare(source).precomputed() if switches.is_on(name) else None)
+            parts.append(prepare(source) if switches.is_on(name) else None)
         return cls(switches, *parts)
 
     def __call__(self, articles: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def topic_tone(articles: DataFrame, weights: Dictionary, votes: Dictionary) -> D
     dated = current_articles(articles).dropna(subset=["published"])
     judged = with_topics(with_sentiment(dated.select("published", "description"), weights), votes)
     daily = (
-        judged.select(F.explode("topics").alias("topic"), published_day(), "sentiment")
+        judged.select(F.explode_outer("topics").alias("topic"), published_day(), "sentiment")
+        .dropna(subset=["topic"])
         .groupBy("topic", "published_day")
         .agg(
             F.count("*").alias("article_count"),
