@@ -52,6 +52,16 @@ def usage(spark: SparkSession, path: str) -> Usage:
     return Usage(summary.getFileCount(), summary.getLength())
 
 
+def sizes(spark: SparkSession, path: str, limit: int) -> list[int]:
+    """The sizes of up to `limit` of the files at or under `path`."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listFiles(location, True)
+    found = []
+    while len(found) < limit and entries.hasNext():
+        found.append(entries.next().getLen())
+    return found
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """What `write_text` wrote to `path`, or None if the file is missing or was cut short."""
     file_system, location = _locate(spark, path)

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wirehouse.functions.fields import normalized_category
 from wirehouse.functions.times import DAY, MICROSECOND, as_utc, instant, midnight
 from wirehouse.jobs.compaction import TARGET_FILE_BYTES, compact
 from wirehouse.operators import ages, quality, versions
@@ -12,7 +13,7 @@ from wirehouse.operators.joins import missing_from
 from wirehouse.operators.parsing import parse_records
 from wirehouse.schemas import ARTICLE, ORIGIN
 from wirehouse.scratch import materialize, temporary_folder
-from wirehouse.sources.layouts import PUBLISHED_DAY
+from wirehouse.sources.layouts import CATEGORY_KEY, PUBLISHED_DAY
 from wirehouse.sources.tables import Table
 
 
@@ -26,9 +27,16 @@ def in_range(start: datetime | None, end: datetime | None) -> Column:
     return condition
 
 
-def read_range(table: Table, start: datetime | None, end: datetime | None) -> DataFrame:
-    """The rows published at or after `start` and before `end`."""
-    return table.scan().where(in_range(start, end)).select(*table.schema.names)
+def read_range(
+    table: Table, start: datetime | None, end: datetime | None, category: str | None = None
+) -> DataFrame:
+    """The rows published at or after `start` and before `end`, optionally of one exact category."""
+    rows = table.scan().where(in_range(start, end))
+    if category is not None:
+        rows = rows.where(F.col("category") == category)
+        if CATEGORY_KEY in table.partition_columns:
+            rows = rows.where(F.col(CATEGORY_KEY) == normalized_category(F.lit(category)))
+    return rows.select(*table.schema.names)
 
 
 def backfill(

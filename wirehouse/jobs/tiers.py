@@ -36,7 +36,7 @@ def roll_over(stores: Stores, now: datetime, retention: Retention) -> None:
     Rows are added to the new tier, unless it has their row id, before they leave the old one. So a
     run that stops halfway loses nothing, and the next one doubles nothing.
     """
-    tables = {tier: stores.tier(tier).require() for tier in ages.DATED_TIERS}
+    tables = {tier: stores.tier(tier).create() for tier in ages.DATED_TIERS}
     for younger, older in combinations(ages.DATED_TIERS, 2):
         aged = tables[younger].scan().where(in_range(*ages.tier_span(older, now, retention)))
         if not aged.isEmpty():

@@ -6,8 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wirehouse import files, schemas
-from wirehouse.scratch import new_folder
+from wirehouse import schemas
+from wirehouse.scratch import at_scope_end, new_folder
 from wirehouse.session import shuffle_width, tune
 from wirehouse.settings import (
     ConsumerSettings,
@@ -16,6 +16,7 @@ from wirehouse.settings import (
     StorageSettings,
     TopicSettings,
 )
+from wirehouse.sources.folders import spread
 from wirehouse.sources.stores import Stores
 from wirehouse.streaming.consumer import Consumer
 
@@ -36,8 +37,6 @@ TABLES = {
     "topic_terms": schemas.TOPIC_TERM,
 }
 
-_SMALL_FILE_BYTES = 256 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """The Parquet file or folder of an exported table."""
@@ -51,21 +50,17 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An exported table for heavy work per row. A few small files are dealt out to all cores."""
-    rows = load(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
-    if len(paths) < cores and files.usage(spark, table_path(data_dir, name)).size < _SMALL_FILE_BYTES:
-        return rows.repartition(cores)
-    return rows
+    return spread(load(spark, data_dir, name), table_path(data_dir, name))
 
 
 def new_workspace(spark: SparkSession) -> Stores:
-    """An empty store in the scratch folder, with a namespace of its own."""
+    """An empty store with a namespace of its own, which lasts as long as the scratch scope."""
     settings = StorageSettings(
         base_path=new_folder(tune(spark), "workspace").path,
         namespace=f"wirehouse_{uuid4().hex}",
         key_buckets=shuffle_width(spark),
     )
+    at_scope_end(lambda: spark.sql(f"DROP NAMESPACE IF EXISTS {settings.namespace} CASCADE"))
     return Stores(spark, settings)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wirehouse.plans import sql_parts as sql
 from wirehouse.plans.inputs import table_path, topic_consumer
 from wirehouse.schemas import LOOKUP_REQUEST
-from wirehouse.sources.topics import stream_folder
+from wirehouse.sources.folders import stream_folder
 from wirehouse.streaming import aggregates, lookups, records
 
 _POSITION = ("partition_no", "offset_no", "arrived_at")

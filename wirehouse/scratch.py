@@ -3,8 +3,9 @@
 A written table cuts lineage and, unlike cached blocks, outlives any executor.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
@@ -15,7 +16,7 @@ from wirehouse.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[tuple[str, str], OwnFolder] = {}
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
@@ -34,29 +35,34 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{_single_machine_folder().name}"
 
 
-def _application_key(spark: SparkSession) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, shared_folder(spark)
+@contextmanager
+def scope() -> Iterator[None]:
+    """When the block ends, remove the scratch folders made in it. Use its DataFrames before then.
 
+    Folders made outside any scope stay, as Spark's own checkpoints do.
+    """
+    with ExitStack() as cleanups:
+        cleanups.callback(_open_scope.reset, _open_scope.set(cleanups))
+        yield
 
-def new_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """An empty shared folder that lasts until `release`."""
-    key = _application_key(spark)
-    if key not in _application_folders:
-        _application_folders[key] = OwnFolder(spark, shared_folder(spark), "wirehouse")
-    return OwnFolder(spark, _application_folders[key].path, label)
 
+def at_scope_end(cleanup: Callable[[], object]) -> None:
+    """Call `cleanup` when the innermost `scope` ends, if there is one."""
+    if cleanups := _open_scope.get():
+        cleanups.callback(cleanup)
 
-def release(spark: SparkSession) -> None:
-    """Remove this application's scratch folders. DataFrames that read them stop working."""
-    folder = _application_folders.pop(_application_key(spark), None)
-    if folder:
-        folder.remove()
+
+def new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """An empty shared folder that lasts as long as the current `scope`."""
+    folder = OwnFolder(spark, shared_folder(spark), f"wirehouse-{label}")
+    at_scope_end(folder.remove)
+    return folder
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[OwnFolder]:
     """An empty shared folder that lasts until the block ends."""
-    folder = new_folder(spark, label)
+    folder = OwnFolder(spark, shared_folder(spark), f"wirehouse-{label}")
     try:
         yield folder
     finally:

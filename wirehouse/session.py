@@ -29,6 +29,9 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def build_session(settings: SparkSettings) -> SparkSession:
-    """The session that the settings describe. The master is left to `conf` or `spark-submit`."""
-    builder = SparkSession.builder.appName(settings.app_name).config(map=settings.conf)
-    return tune(builder.getOrCreate())
+    """The session that the settings describe. The master is left to `conf` or `spark-submit`.
+
+    Spark's web page stays off unless `conf` switches it on.
+    """
+    conf = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **settings.conf}
+    return tune(SparkSession.builder.appName(settings.app_name).config(map=conf).getOrCreate())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from wirehouse.functions.fields import normalized_category
 from wirehouse.functions.times import utc_day
 from wirehouse.schemas import DATE, INT, TEXT
 
@@ -35,17 +36,6 @@ class Layout:
     options: dict[str, str] = field(default_factory=dict)
 
 
-def category_key(category: Column) -> Column:
-    """A folder name for a category, which itself stays in the files unchanged.
-
-    Feeds send any text, while a folder name cannot be empty, very long or told apart by case
-    alone. So only plain words name their own folder, and other texts go by their hash.
-    """
-    hashed = F.concat(F.lit("_"), F.lower(F.hex(F.xxhash64(category))))
-    is_plain = category.rlike(r"\A[a-z]{1,32}\z") & (category != "null")
-    return F.when(category.isNull() | is_plain, category).otherwise(hashed)
-
-
 def key_bucket(key: Column, buckets: int) -> Column:
     """The hash bucket of a key."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
@@ -63,8 +53,12 @@ def by_month(day: Column, name: str) -> Layout:
 
 
 def by_category() -> Layout:
-    """One partition per category."""
-    category = PartitionColumn(CATEGORY_KEY, TEXT, category_key(F.col("category")))
+    """One partition per known category. The category as it was sent stays in the files.
+
+    Feeds send any text. A folder for each would let one broken feed create partitions without
+    limit, and could not tell empty text from null.
+    """
+    category = PartitionColumn(CATEGORY_KEY, TEXT, normalized_category(F.col("category")))
     return Layout("category", (category,))
 
 

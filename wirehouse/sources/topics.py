@@ -6,19 +6,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wirehouse import files
 from wirehouse.functions.times import instant
 from wirehouse.schemas import RECORD
 from wirehouse.session import shuffle_width
 from wirehouse.settings import TopicSettings
+from wirehouse.sources.folders import spread, stream_folder
 
-
-def stream_folder(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """The rows of a Parquet file, or of all those that appear under a folder, as a stream."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
-    return reader.parquet(path)
+# A stream's batch takes at most this much of a Kafka backlog per core.
+BATCH_RECORDS_PER_CORE = 250_000
 
 
 def from_kafka_columns(messages: DataFrame) -> DataFrame:
@@ -42,13 +39,20 @@ class KafkaTopic:
     name: str
     options: dict[str, str] = field(default_factory=dict)
 
-    def source_options(self, start: str) -> dict[str, str]:
-        """The options of Spark's Kafka source. Busy partitions are read by several tasks."""
+    def source_options(self, start: str, group: str | None = None) -> dict[str, str]:
+        """The options of Spark's Kafka source: for a stream of `group`, or else for one read.
+
+        Busy partitions are read by several tasks.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        batch_size = str(BATCH_RECORDS_PER_CORE * cores)
+        for_stream = {"groupIdPrefix": group, "maxOffsetsPerTrigger": batch_size} if group else {}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
+            **for_stream,
             **self.options,
         }
 
@@ -59,8 +63,8 @@ class KafkaTopic:
 
     def stream(self, group: str, start: str, checkpoint: str) -> DataFrame:
         """The records from `start` on. Spark itself keeps that position in the checkpoint."""
-        options = {"groupIdPrefix": group, **self.source_options(start)}
-        return from_kafka_columns(self.spark.readStream.format("kafka").options(**options).load())
+        reader = self.spark.readStream.format("kafka").options(**self.source_options(start, group))
+        return from_kafka_columns(reader.load())
 
 
 @dataclass(frozen=True)
@@ -80,11 +84,11 @@ class FolderTopic:
         """The records from `start` on, or from where this checkpoint first started."""
         records = stream_folder(self.spark, self.path, RECORD, **self.options)
         skipped = self._skipped_offsets(start, f"{checkpoint}/start")
-        if not skipped:
-            return records
-        last_skipped = F.create_map(*(F.lit(n).cast("long") for pair in skipped for n in pair))
-        is_skipped = F.col("offset_no") <= F.try_element_at(last_skipped, "partition_no")
-        return records.where(~F.coalesce(is_skipped, F.lit(False)))
+        if skipped:
+            last_skipped = F.create_map(*(F.lit(n).cast("long") for pair in skipped for n in pair))
+            is_skipped = F.col("offset_no") <= F.try_element_at(last_skipped, "partition_no")
+            records = records.where(~F.coalesce(is_skipped, F.lit(False)))
+        return spread(records, self.path)
 
     def publish(self, messages: DataFrame, now: datetime) -> None:
         """Append rows of `key` and `value` as new records, spread evenly over partitions."""

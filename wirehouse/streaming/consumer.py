@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirehouse import files
+from wirehouse import files, scratch
 from wirehouse.functions.times import as_utc, utc_now
 from wirehouse.schemas import ORIGIN
 from wirehouse.settings import Settings
@@ -97,7 +97,7 @@ class Consumer:
     def _deliver(
         self, job: str, rows: DataFrame, number: int, store: Callable[[Batch], None]
     ) -> None:
-        with self._batch_execution(rows.sparkSession):
+        with scratch.scope(), self._batch_execution(rows.sparkSession):
             rows.persist()
             try:
                 if rows.count():

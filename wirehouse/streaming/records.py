@@ -14,7 +14,7 @@ from wirehouse.operators.ranking import first_per_group
 from wirehouse.operators.serving import RECENT_LIMIT, recent_per_group
 from wirehouse.operators.versions import descending
 from wirehouse.schemas import ARRIVAL_ORDER, ARTICLE, INT, ORIGIN, TEXT, TIME, struct
-from wirehouse.scratch import materialize, temporary_folder
+from wirehouse.scratch import materialize
 from wirehouse.sources import layouts
 from wirehouse.sources.keyed import KeyedTable
 from wirehouse.sources.tables import Table
@@ -46,10 +46,9 @@ def drop_resent(consumer: Consumer) -> Table:
             .join(stored.select("digest", arrival.alias("rival")), "digest", "left")
             .where(F.col("rival").isNull() | (arrival < F.col("rival")))
         )
-        with temporary_folder(consumer.spark, job) as folder:
-            writes = materialize(firsts, folder)
-            _displace(table, writes.where(F.col("rival").isNotNull()))
-            table.append(writes.where(F.col("rival").isNull()))
+        writes = materialize(firsts)
+        _displace(table, writes.where(F.col("rival").isNotNull()))
+        table.append(writes.where(F.col("rival").isNull()))
 
     records = consumer.records(job).where(F.octet_length("value") > 0)
     parsed = parse_records(records.withColumn("digest", fingerprint(F.col("key"), F.col("value"))))
@@ -86,13 +85,12 @@ def keep_recent_view(consumer: Consumer, limit: int = RECENT_LIMIT) -> Table:
 
     def store(batch: Batch) -> None:
         headlines.upsert(batch.rows)
-        with temporary_folder(consumer.spark, job) as folder:
-            shown = view.read()
-            contenders = headlines.newest(shown.select(*HEADLINE.names).unionByName(batch.rows))
-            proposal = materialize(recent_per_group(contenders, "category", limit), folder)
-            if not _is_complete(proposal, shown, headlines, limit):
-                proposal = materialize(recent_per_group(headlines.read(), "category", limit), folder)
-            view.rewrite({*view.partitions(), *view.partitions_for(proposal)}, proposal)
+        shown = view.read()
+        contenders = headlines.newest(shown.select(*HEADLINE.names).unionByName(batch.rows))
+        proposal = materialize(recent_per_group(contenders, "category", limit))
+        if not _is_complete(proposal, shown, headlines, limit):
+            proposal = materialize(recent_per_group(headlines.read(), "category", limit))
+        view.rewrite({*view.partitions(), *view.partitions_for(proposal)}, proposal)
 
     parsed = parse_records(consumer.records(job), ["id", "category", "title", "published"])
     records = parsed.withColumn("category", normalized_category(F.col("category")))
