@@ -5,7 +5,7 @@ topics per text.
 """
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +24,11 @@ _MAX_SHARE_OF_TEXTS = 0.05
 _NEVER_TOO_COMMON = 50
 
 
-def _vocabulary(texts: DataFrame) -> list[str]:
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+def _word_counter(texts: DataFrame) -> CountVectorizerModel:
+    any_words = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=MAX_VOCABULARY)
     most = max(_MAX_SHARE_OF_TEXTS * texts.count(), _NEVER_TOO_COMMON)
-
-    def commonest(candidates: DataFrame) -> list[str]:
-        best = candidates.orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY)
-        return [row.word for row in best.collect()]
-
-    topical = commonest(counts.where(F.col("count").between(_MIN_TEXTS_PER_WORD, most)))
-    return topical or commonest(counts)
+    topical = any_words.fit(texts, {any_words.minDF: _MIN_TEXTS_PER_WORD, any_words.maxDF: most})
+    return topical if topical.vocabulary else any_words.fit(texts)
 
 
 def discover_topics(articles: DataFrame, max_topics: int = MAX_TOPICS, seed: int = 1) -> DataFrame:
@@ -49,16 +44,16 @@ def discover_topics(articles: DataFrame, max_topics: int = MAX_TOPICS, seed: int
     with temporary_folder(spark, "topics") as folder:
         distinct = worded.select("words").distinct().repartition(shuffle_width(spark), "words")
         texts = materialize(distinct, folder)
-        vocabulary = _vocabulary(texts)
-        if not vocabulary:
+        if texts.isEmpty():
             return _described(worded.withColumn("topic_no", F.lit(0)), details, [[""]])
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
+        counter = _word_counter(texts)
         weigher = IDF(inputCol="counts", outputCol="features").fit(counter.transform(texts))
         vectors = weigher.transform(counter.transform(texts)).where(has_features)
         clusters = KMeans(
             k=max_topics, predictionCol="topic_no", distanceMeasure="cosine", seed=seed
         ).fit(vectors)
         sizes = clusters.summary.clusterSizes
+    vocabulary = counter.vocabulary
     descriptions = [
         [vocabulary[index] for index in (-centre).argsort()[:WORDS_PER_TOPIC] if centre[index] > 0]
         for centre in clusters.clusterCenters()

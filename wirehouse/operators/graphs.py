@@ -1,9 +1,15 @@
 """Connected components and PageRank over tables of edges."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirehouse.scratch import materialize, temporary_folder
+from wirehouse.session import shuffle_width
+
+LINKS_PER_SALT = 50_000
 
 _ITERATIONS_PER_CUT = 5
 
@@ -24,8 +30,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
     )
 
 
-def _parents(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(name: str):
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    def priority(name: str) -> Column:
         return F.struct(F.xxhash64(name, F.lit(seed)).alias("hash"), F.col(name).alias("node"))
 
     first = F.min(F.least(priority("node"), priority("neighbour")))
@@ -38,19 +44,21 @@ def _replaced(rows: DataFrame, column: str, replacements: DataFrame) -> DataFram
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Rows of `node` and `component` for every node that an edge (`left`, `right`) links to another.
+    """Rows of `node` and `component` for each node that an edge (`left`, `right`) ties to another.
 
     A component is named after any one of its nodes. This is randomized contraction (Bögeholz,
-    Brand and Todor, 2020): every node merges into the first of itself and its neighbours in a fresh
-    hash order, until no edge is left. The graph shrinks by a constant factor in each pass, however
-    long its chains are. Both sides of each join are written tables, so adaptive execution can
-    split the rows of a hub.
+    Brand and Todor, 2020): every node points to the first of itself and its neighbours in a fresh
+    hash order, and merges into the node three pointers on, until no edge is left. Even a chain
+    shrinks to about a third in each pass. Both sides of each join are written tables, so adaptive
+    execution can split the rows of a hub.
     """
     with temporary_folder(edges.sparkSession, "components") as folder:
         levels = []
         remaining = materialize(_simplified(edges), folder)
         while not levels or not remaining.isEmpty():
-            parents = materialize(_parents(remaining, seed=len(levels)), folder)
+            pointers = materialize(_first_neighbours(remaining, seed=len(levels)), folder)
+            followed = _replaced(_replaced(pointers, "parent", pointers), "parent", pointers)
+            parents = materialize(followed, folder)
             contracted = _replaced(_replaced(remaining, "left", parents), "right", parents)
             remaining = materialize(_simplified(contracted), folder)
             levels.append(parents)
@@ -60,27 +68,69 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(roots.toDF("node", "component"))
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    links_per_salt: int = LINKS_PER_SALT,
+) -> DataFrame:
     """Rows of `node`, `neighbour_count` and `score`, from undirected `left`, `right`, `weight`.
 
     Every node passes its score to its neighbours in proportion to the weights. Scores sum to 1.
+    The links are numbered and partitioned once, those of a hub over several salts. After that only
+    scores and their partial sums are shuffled.
     """
-    with temporary_folder(edges.sparkSession, "page-rank") as folder:
-        links = materialize(_both_ways(edges, "weight"), folder)
-        degrees = [F.count("*").alias("neighbour_count"), F.sum("weight").alias("total_weight")]
-        nodes = materialize(links.groupBy("node").agg(*degrees), folder)
-        even_share = 1 / max(nodes.count(), 1)
-        scores = nodes.withColumn("score", F.lit(even_share))
+    spark = edges.sparkSession
+    degrees = [F.count("*").alias("neighbour_count"), F.sum("weight").alias("total_weight")]
+    salts = F.ceil(F.col("neighbour_count") / links_per_salt)
+    with temporary_folder(spark, "page-rank") as folder:
+        named_links = _both_ways(materialize(edges, folder), "weight")
+        names = materialize(named_links.groupBy("node").agg(*degrees), folder)
+        node_count = names.count()
+        number = _numbering(names, node_count)
+        nodes = names.withColumn("node", number("node"))
+        links = (
+            named_links.withColumns({end: number(end) for end in ("node", "neighbour")})
+            .join(nodes.where(salts > 1).select("node", salts.alias("salts")), "node", "left")
+            .withColumn("salt", F.pmod("neighbour", F.coalesce("salts", F.lit(1))))
+            .drop("salts")
+            .repartition(shuffle_width(spark), "node", "salt")
+            .persist()
+        )
+        even_share = 1 / max(node_count, 1)
         received = F.sum(F.col("weight") * F.col("score_per_weight"))
         new_score = ((1 - damping) * even_share + damping * received).alias("score")
-        for iteration in range(iterations):
-            if iteration and iteration % _ITERATIONS_PER_CUT == 0:
-                scores = materialize(scores, folder)
-            per_weight = (F.col("score") / F.col("total_weight")).alias("score_per_weight")
-            # Links run both ways, so a node's incoming ones also give its degree and weight.
-            scores = (
-                links.join(scores.select("node", per_weight), "node")
-                .groupBy(F.col("neighbour").alias("node"))
-                .agg(*degrees, new_score)
+        offer = [
+            F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
+            (F.col("score") / F.col("total_weight")).alias("score_per_weight"),
+        ]
+        try:
+            scores = nodes.withColumn("score", F.lit(even_share))
+            for iteration in range(iterations):
+                if iteration and iteration % _ITERATIONS_PER_CUT == 0:
+                    scores = materialize(scores, folder)
+                # Links run both ways, so a node's incoming ones also give its degree and weight.
+                scores = (
+                    links.join(scores.select("node", *offer).hint("shuffle_hash"), ["node", "salt"])
+                    .groupBy(F.col("neighbour").alias("node"))
+                    .agg(*degrees, new_score)
+                )
+            named = names.select("node", number("node").alias("number")).join(
+                scores.withColumnRenamed("node", "number"), "number"
             )
-        return materialize(scores.drop("total_weight"))
+            return materialize(named.select("node", "neighbour_count", "score"))
+        finally:
+            links.unpersist()
+
+
+def _numbering(nodes: DataFrame, node_count: int) -> Callable[[str], Column]:
+    """A hash that is checked to give each of the distinct `nodes` a number of its own."""
+
+    def hashing(seed: int) -> Callable[[str], Column]:
+        return lambda column: F.xxhash64(F.lit(seed), column)
+
+    return next(
+        number
+        for number in map(hashing, count())
+        if nodes.select(number("node")).distinct().count() == node_count
+    )

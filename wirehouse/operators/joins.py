@@ -7,8 +7,31 @@ from pyspark.sql import functions as F
 
 from wirehouse.session import shuffle_width
 
-ROWS_PER_SALT = 20_000
-MAX_SALTED_KEYS = 10_000
+FREQUENT_ROWS = 20_000
+MAX_FREQUENT_KEYS = 10_000
+
+
+class FrequentKeys:
+    """The keys, null included, that have more than `min_rows` rows.
+
+    The list is broadcast, so it is bounded: any key beyond it holds less than a ten-thousandth of
+    the rows. Being listed changes only where a key's rows are handled, never a result.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], min_rows: int = FREQUENT_ROWS):
+        self._key_hash = F.xxhash64(*keys)
+        self._counts = F.broadcast(
+            rows.groupBy(self._key_hash.alias("_key_hash"))
+            .agg(F.count("*").alias("_key_rows"))
+            .where(F.col("_key_rows") > min_rows)
+            .orderBy(F.desc("_key_rows"), "_key_hash")
+            .limit(MAX_FREQUENT_KEYS)
+        )
+
+    def mark(self, rows: DataFrame, into: str) -> DataFrame:
+        """Add the column `into`: the number of rows counted for a frequent key, else null."""
+        marked = rows.withColumn("_key_hash", self._key_hash).join(self._counts, "_key_hash", "left")
+        return marked.select(*rows.columns, F.col("_key_rows").alias(into))
 
 
 def salted_join(
@@ -17,37 +40,24 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[Column | str],
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_salt: int = FREQUENT_ROWS,
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows` to a `table` that has few rows per key.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate by the same
-    key, which is the usual shape of a lookup. So the frequent keys of `rows`, null included, are
-    counted first. Their rows are dealt out by a hash of `spread_by`, and only their table rows
-    are repeated. The list of such keys is bounded: any key beyond it holds less than a
-    ten-thousandth of the rows and joins unsalted. Salts come from content, so a task that is run
-    again sends every row to the same place.
+    key, which is the usual shape of a lookup. So the rows of frequent keys are dealt out by a hash
+    of `spread_by`, and only their table rows are repeated. Salts come from content, so a task that
+    is run again sends every row to the same place.
     """
-    key_hash = F.xxhash64(*keys)
-    salts = F.least(
-        F.ceil(F.col("count") / rows_per_salt), F.lit(4 * shuffle_width(rows.sparkSession))
-    )
-    frequent = F.broadcast(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_SALTED_KEYS)
-        .select("_key_hash", salts.alias("_salts"))
-    )
+    frequent = FrequentKeys(rows, keys, rows_per_salt)
+    wanted = F.ceil(F.coalesce("_rows", F.lit(1)) / rows_per_salt)
+    salts = F.least(wanted, F.lit(4 * shuffle_width(rows.sparkSession)))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", key_hash).join(frequent, "_key_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return frequent.mark(side, "_rows").select(*side.columns, salt.alias("_salt"))
 
-    salt_count = F.coalesce("_salts", F.lit(1))
-    dealt = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salt_count))
-    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    dealt = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

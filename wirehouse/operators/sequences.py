@@ -1,7 +1,7 @@
 """Ordered work on groups that are too long for one task.
 
-A plain window sorts a whole group in one task. Here each group is cut into blocks along its order.
-Blocks are handled independently, and one summary row per block carries values across the cuts.
+A plain window sorts a whole group in one task. Here a long group is cut into blocks along its
+order. Blocks are handled apart, and one summary row per block carries values across the cuts.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wirehouse.functions.times import MINUTE, floor_div, micros
+from wirehouse.operators.joins import FrequentKeys
 
 POSITIONS_PER_BLOCK = 1 << 16
 
@@ -72,16 +73,19 @@ def in_order(
 ) -> DataFrame:
     """Add `outputs` as if from a window over `keys` sorted by `order`.
 
-    `block` must never decrease along the order. Neither it nor the keys may be null.
+    `block` must never decrease along the order. It may be null throughout a group, which is then
+    not cut and costs no more than a plain window. The keys may not be null.
     """
-    blocked = rows.withColumn("_block", block)
+    blocked = rows.withColumn("_block", F.coalesce(block, F.lit(0)))
     block_keys = [*keys, "_block"]
     across = Window.partitionBy(*keys).orderBy("_block")
     within = Window.partitionBy(*block_keys).orderBy(*order)
     carries = {f"_carried_{name}": carry for name, carry in outputs.items()}
 
-    summaries = blocked.groupBy(*block_keys).agg(
-        *(carry.summarize(F.struct(*order)).alias(name) for name, carry in carries.items())
+    summaries = (
+        blocked.where(block.isNotNull())
+        .groupBy(*block_keys)
+        .agg(*(carry.summarize(F.struct(*order)).alias(name) for name, carry in carries.items()))
     )
     carried = summaries.withColumns(
         {name: carry.across_blocks(F.col(name), across) for name, carry in carries.items()}
@@ -101,13 +105,14 @@ def as_of_join(
     key: str,
     probe_time: str,
     event_time: str,
+    busy_keys: FrequentKeys,
     forward: bool = False,
 ) -> DataFrame:
     """Add to each probe the columns of its key's last event at or before the probe's time.
 
     With `forward` it is the first event strictly after that time. Events must be unique by key
     and time; probes without one get nulls. Both sides are merged into one timeline per key, so no
-    probe is ever paired with all of its key's events.
+    probe is ever paired with all of its key's events. Timelines of `busy_keys` are cut by minute.
     """
     details = [name for name in events.columns if name != key]
     direction = -1 if forward else 1
@@ -124,9 +129,13 @@ def as_of_join(
         timeline_rows(events, event_time, F.struct(*details).alias("_event"), second=forward),
         allowMissingColumns=True,
     )
-    minute = floor_div(F.col("_position"), micros(MINUTE))
+    minute = F.when(F.col("_rows").isNotNull(), floor_div(F.col("_position"), micros(MINUTE)))
     matched = in_order(
-        timeline, [key], ["_position", "_second"], minute, _match=previous(F.col("_event"))
+        busy_keys.mark(timeline, "_rows"),
+        keys=[key],
+        order=["_position", "_second"],
+        block=minute,
+        _match=previous(F.col("_event")),
     )
     unmatchable = probes.where(F.col(key).isNull() | F.col(probe_time).isNull())
     return (

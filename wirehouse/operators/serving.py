@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wirehouse.functions.times import utc_day
 from wirehouse.operators.ages import tier_at
-from wirehouse.operators.joins import salted_join
+from wirehouse.operators.joins import FrequentKeys, salted_join
 from wirehouse.operators.ranking import top, top_per_group
 from wirehouse.operators.sequences import as_of_join
 from wirehouse.operators.versions import current_articles, dated_versions
@@ -84,7 +84,8 @@ def version_at_request_time(requests: DataFrame, stored: DataFrame) -> DataFrame
     probes = salted_join(asked, final_versions, ["article_id"], ["request_id"], "left").select(
         *asked.columns, has_later.alias("has_later_version")
     )
-    return as_of_join(probes, versions, "article_id", "requested_at", "version_time").select(
+    busy = FrequentKeys(requests.select("article_id").union(stored.select("id")), ["article_id"])
+    return as_of_join(probes, versions, "article_id", "requested_at", "version_time", busy).select(
         *asked.columns, "version_time", "title", "has_later_version"
     )
 

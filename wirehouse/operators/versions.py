@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wirehouse.functions.arrays import names_where
 from wirehouse.functions.fields import fingerprint
 from wirehouse.functions.times import MINUTE, slot_no
+from wirehouse.operators.joins import FREQUENT_ROWS, FrequentKeys
 from wirehouse.operators.ranking import first_per_group
 from wirehouse.operators.sequences import following, in_order, previous, running_sum
 from wirehouse.schemas import ARRIVAL_ORDER, ARTICLE, CONTENT_FIELDS, TIME
@@ -59,16 +60,17 @@ def dated_versions(articles: DataFrame, fields: Sequence[str] = VERSION_ORDER[1:
     return first_per_group(dated, keys, descending(fields))
 
 
-def revision_history(articles: DataFrame) -> DataFrame:
+def revision_history(articles: DataFrame, long_history: int = FREQUENT_ROWS) -> DataFrame:
     """Each article's versions, numbered, with their validity period and the fields they changed.
 
-    A live report can have a large share of all versions, so an id's history is cut by minute.
+    A live report can have a large share of all versions, so a `long_history` is cut by minute.
     """
+    live_reports = FrequentKeys(articles, ["id"], long_history)
     history = in_order(
-        dated_versions(articles),
+        live_reports.mark(dated_versions(articles), "rows"),
         keys=["id"],
         order=["processing_timestamp"],
-        block=slot_no("processing_timestamp", MINUTE),
+        block=F.when(F.col("rows").isNotNull(), slot_no("processing_timestamp", MINUTE)),
         before=previous(F.struct(*CONTENT_FIELDS)),
         valid_to=following(F.col("processing_timestamp")),
         version_no=running_sum(F.lit(1)),

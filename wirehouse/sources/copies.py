@@ -12,18 +12,26 @@ from wirehouse.sources.tables import MissingTableError
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A Parquet folder whose rows are replaced as a whole."""
+    """A Parquet folder whose rows are replaced as a whole.
+
+    The rows form the folder's one partition. Spark swaps that only once the new rows are written,
+    so a failed write leaves the old ones, and nothing else in the folder is touched.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
 
     def write(self, rows: DataFrame) -> None:
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self.path)
+        """Replace the snapshot. Without any rows, the old one stays."""
+        latest = rows.select(*self.schema.names, F.lit("latest").alias("copy"))
+        writer = latest.write.option("partitionOverwriteMode", "dynamic").partitionBy("copy")
+        writer.mode("overwrite").parquet(self.path)
 
     def read(self) -> DataFrame:
         """The rows last written; none before the first write."""
-        paths = [self.path] if files.exists(self.spark, self.path) else []
+        latest = f"{self.path}/copy=latest"
+        paths = [latest] if files.exists(self.spark, latest) else []
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 

@@ -78,6 +78,10 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Write rows that compete with the stored ones by `newest_first`. Safe to repeat."""
+        self.table.recover()
+        if not self.table.partitions():
+            self.table.append(self.newest(rows))
+            return
         [bucket] = self.table.layout.partitions
         to_inbox = replace(self.table.layout, partitions=(bucket._replace(value=F.lit(INBOX)),))
         replace(self.table, layout=to_inbox).append(self.newest(rows))

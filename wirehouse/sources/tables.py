@@ -86,8 +86,14 @@ class Table:
         return self
 
     def create(self) -> Self:
-        """Create the table and its namespace where they are missing. Existing rows are kept."""
+        """Create the table and its namespace where they are missing. Existing rows are kept.
+
+        A folder that holds other files is refused, so that no change of the table can touch them.
+        """
         if not self.exists():
+            own = files.usage(self.spark, self._definition_file)
+            if files.usage(self.spark, self.location).files > own.files:
+                raise ValueError(f"Cannot create {self.name} in {self.location}: it is not empty")
             files.write_text(self.spark, self._definition_file, self._definition)
             self._register()
         return self

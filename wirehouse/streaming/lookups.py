@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirehouse.functions.times import micros, micros_between
-from wirehouse.operators.joins import salted_join
+from wirehouse.operators.joins import FrequentKeys, salted_join
 from wirehouse.operators.parsing import parse_records
 from wirehouse.operators.sequences import as_of_join
 from wirehouse.schemas import LONG, TEXT, TIME, struct
+from wirehouse.scratch import materialize
 from wirehouse.sources import layouts
 from wirehouse.sources.keyed import KeyedTable
 from wirehouse.streaming.consumer import Batch, Consumer
@@ -22,15 +23,15 @@ OUTDATED_WITHIN = timedelta(hours=1)
 
 
 def outdated_lookups(events: DataFrame) -> DataFrame:
-    """The requests among `events` that a record of their article followed within the hour."""
-    distinct = events.select(*EVENT.names).distinct()
+    """The requests among distinct `events` that a record of their article followed in an hour."""
     is_request = F.col("request_id").isNotNull()
-    requests = distinct.where(is_request).withColumnRenamed("happened_at", "requested_at")
-    arrivals = distinct.where(~is_request).select(
+    requests = events.where(is_request).withColumnRenamed("happened_at", "requested_at")
+    arrivals = events.where(~is_request).select(
         "article_id", F.col("happened_at").alias("next_arrival")
     )
+    busy = FrequentKeys(events, ["article_id"])
     followed = as_of_join(
-        requests, arrivals, "article_id", "requested_at", "next_arrival", forward=True
+        requests, arrivals, "article_id", "requested_at", "next_arrival", busy, forward=True
     )
     return followed.where(micros_between("requested_at", "next_arrival") <= micros(OUTDATED_WITHIN))
 
@@ -52,17 +53,14 @@ def track_outdated_lookups(consumer: Consumer, requests: DataFrame) -> KeyedTabl
 
     def store(batch: Batch) -> None:
         batch.append_once(events, batch.rows, *EVENT.names)
-        time, reach = F.unix_micros("happened_at"), micros(OUTDATED_WITHIN)
-        edges = F.array(F.timestamp_micros(time - reach), F.timestamp_micros(time + reach))
-        days = events.partitions_for(batch.rows.select(F.explode(edges).alias("happened_at")))
         affected = salted_join(
-            events.scan().where(events.in_partitions(days)),
+            _stored_around(events, batch.rows),
             batch.rows.select("article_id").distinct(),
             ["article_id"],
             EVENT.names,
             "left_semi",
         )
-        outdated.upsert(outdated_lookups(affected))
+        outdated.upsert(outdated_lookups(materialize(affected.select(*EVENT.names).distinct())))
 
     arrivals = parse_records(consumer.records(job), ["id"]).select(
         F.col("id").alias("article_id"), F.col("arrived_at").alias("happened_at")
@@ -71,3 +69,15 @@ def track_outdated_lookups(consumer: Consumer, requests: DataFrame) -> KeyedTabl
     both = both.unionByName(arrivals, allowMissingColumns=True)
     consumer.run(job, both.dropna(subset=["article_id"]), store)
     return outdated
+
+
+def _stored_around(events: Table, new_events: DataFrame) -> DataFrame:
+    """The stored events, without the days and files that are over an hour from all new ones."""
+    time, reach = F.unix_micros("happened_at"), micros(OUTDATED_WITHIN)
+    ends = F.array(F.timestamp_micros(time - reach), F.timestamp_micros(time + reach))
+    reached = new_events.select(F.explode(ends).alias("happened_at"))
+    first, last = reached.agg(F.min(time), F.max(time)).first()
+    return events.scan().where(
+        events.in_partitions(events.partitions_for(reached))
+        & F.col("happened_at").between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
+    )

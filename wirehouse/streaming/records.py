@@ -41,9 +41,11 @@ def drop_resent(consumer: Consumer) -> Table:
         table.recover()
         articles = quality.stamp(batch.rows, batch.clock)
         stored = table.scan().where(table.in_partitions(table.partitions_for(articles)))
+        # Spark broadcasts the digests of a small batch, so the stored ones are not shuffled.
+        rivals = stored.join(articles.select("digest").distinct(), "digest", "left_semi")
         firsts = (
             first_per_group(articles, ["digest"], ARRIVAL_ORDER)
-            .join(stored.select("digest", arrival.alias("rival")), "digest", "left")
+            .join(rivals.select("digest", arrival.alias("rival")), "digest", "left")
             .where(F.col("rival").isNull() | (arrival < F.col("rival")))
         )
         writes = materialize(firsts)
