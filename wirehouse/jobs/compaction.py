@@ -12,16 +12,15 @@ TARGET_FILE_BYTES = 128 << 20
 def fragmented_partitions(table: Table, target_bytes: int) -> DataFrame:
     """The partitions whose files average under half the target, and the `wanted_files` of each.
 
-    This reads file footers only.
+    This lists the table's files and opens none of them.
     """
-    files = table.scan().select(
-        *table.partition_columns, "_metadata.file_path", "_metadata.file_size"
-    )
+    listing = table.spark.read.format("binaryFile").load(table.location)
+    partition = (F.col(column.name).cast(column.data_type) for column in table.layout.partitions)
     file_count, size = F.col("file_count"), F.col("size")
     return (
-        files.distinct()
+        listing.select(*partition, "length")
         .groupBy(*table.partition_columns)
-        .agg(F.count("*").alias("file_count"), F.sum("file_size").alias("size"))
+        .agg(F.count("*").alias("file_count"), F.sum("length").alias("size"))
         .where((file_count > 1) & (2 * size < file_count * target_bytes))
         .select(*table.partition_columns, F.ceil(size / target_bytes).alias("wanted_files"))
     )
@@ -34,6 +33,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     that got several files is looked at again, and a later run finds nothing left to do.
     """
     table.require().recover()
+    if not table.partitions():
+        return 0
     with temporary_folder(table.spark, "compaction") as folder:
         fragmented = materialize(fragmented_partitions(table, target_bytes), folder)
         targets = fragmented.select(table.partition_value().alias("_partition"), "wanted_files")

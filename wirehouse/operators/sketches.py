@@ -95,7 +95,8 @@ def frequent_entities(articles: DataFrame, min_share: float = 0.002) -> DataFram
         F.call_function("approx_top_k_accumulate", F.col("entity"), tracked).alias("sketch"),
         F.count("*").alias("mentions"),
     )
-    merged = partial.agg(
+    # Without a grouping, Spark would try to merge even when there is no sketch, and fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("mentions").alias("total_mentions"),
     )

@@ -123,6 +123,9 @@ def compact_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PARTITION_ROWS_SQL = f"SELECT published_day, category, row_count FROM ({PARTITION_CONTENTS_SQL})"
+
+
 def backfill_day(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
     """The last day's rows after adding those of the topic's records that the table lacked."""
     table = _loaded_table(spark, data_dir)
