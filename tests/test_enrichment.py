@@ -75,7 +75,7 @@ def test_topics_are_the_three_heaviest(spark, texts, articles, max_bytes):
 
 
 @any_budget
-def test_keywords_are_weighed_against_a_corpus_that_may_lack_them(spark, texts, articles, max_bytes):
+def test_keywords_are_weighed_against_another_corpus(spark, texts, articles, max_bytes):
     corpus = [*texts[:12], texts[0], ""]
     holders = Counter(word for text in corpus for word in set(words(text)))
 
@@ -100,9 +100,8 @@ def test_the_commonest_words_are_shipped_up_to_the_budget(articles):
 @pytest.mark.parametrize("off", ["enabled", "entities", "sentiment", "topics", "keywords"])
 def test_a_field_that_is_switched_off_keeps_its_default(spark, off):
     rows = frame(spark, [article("a", description="Ana Bel is good.")])
-    enricher = enrichment.Enricher.of(
-        EnrichmentSwitches(**{off: False}), lexicon(spark), frame(spark, TOPIC_TERMS, TOPIC_TERM), rows
-    )
+    switches, terms = EnrichmentSwitches(**{off: False}), frame(spark, TOPIC_TERMS, TOPIC_TERM)
+    enricher = enrichment.Enricher.of(switches, lexicon(spark), terms, rows)
     [enriched] = dicts(enricher(rows))
     at_default = [name for name in ENRICHMENT.names if enriched[name] in (None, [])]
     assert at_default == (ENRICHMENT.names if off == "enabled" else [off])

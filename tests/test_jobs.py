@@ -239,8 +239,9 @@ def test_a_rollover_that_stopped_halfway_can_be_run_again(spark, stores, stop):
 
 def test_filling_the_archive_twice_stores_each_row_once(spark, stores):
     old = [article("old", published=ago(400, microseconds=1), author=text) for text in ["", None]]
+    articles = frame(spark, [*old, *old, article("young")])
     for _attempt in range(2):
-        tiers.fill_tier(stores, "archive", frame(spark, [*old, *old, article("a")]), NOW, Retention())
+        tiers.fill_tier(stores, "archive", articles, NOW, Retention())
     archive = stores.tier("archive")
     assert bag(archive.read()) == bag(old * 2)
     assert {path.suffix for path in data_files(archive)} <= {".avro", ".orc"}
@@ -284,5 +285,5 @@ def test_cells_become_articles_from_their_newest_versions(spark, stores):
     table = filled(stores)
     for _attempt in range(2):
         migration.migrate_cells(table, frame(spark, cells, CELL))
-    expected = dict.fromkeys(article("a")) | {"id": "a", "title": "", "processing_timestamp": ago(1)}
-    assert bag(table.read()) == bag([expected])
+    known = {"id": "a", "title": "", "processing_timestamp": ago(1)}
+    assert bag(table.read()) == bag([dict.fromkeys(article("a")) | known])

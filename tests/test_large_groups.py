@@ -27,8 +27,8 @@ def skewed_key(dice: random.Random) -> str:
 def test_a_salted_join_equals_a_plain_one(spark, dice, how):
     keys = [skewed_key(dice) for _ in range(300)] + [None] * 40
     rows = frame(spark, ({"k": key, "n": n} for n, key in enumerate(keys)), struct(k=TEXT, n=LONG))
-    known = ["hot", "hot", None, "k1", "k2", "unused"]
-    table = frame(spark, ({"k": key, "v": v} for v, key in enumerate(known)), struct(k=TEXT, v=LONG))
+    known = enumerate(["hot", "hot", None, "k1", "k2", "unused"])
+    table = frame(spark, ({"k": key, "v": v} for v, key in known), struct(k=TEXT, v=LONG))
     plain = rows.join(table, "k", how)
     salted = salted_join(rows, table, ["k"], ["n"], how, rows_per_salt=10)
     assert bag(salted, *plain.columns) == bag(plain, *plain.columns)
@@ -65,6 +65,10 @@ def test_an_as_of_join_finds_the_nearest_event_across_cuts(spark, dice, forward)
     busy = FrequentKeys(asked, ["k"], min_rows=20)
     joined = sequences.as_of_join(asked, timed(events, "at"), "k", "asked", "at", busy, forward)
     assert bag(joined, "k", "asked", "at") == Counter((*probe, nearest(*probe)) for probe in probes)
+    final_times = dict(sorted(events))
+    assert bag(joined.dropna(subset=["asked"]), "k", "final_time") == Counter(
+        (key, final_times.get(key)) for key, time in probes if time
+    )
 
 
 def test_a_history_that_is_cut_equals_one_in_one_piece(spark, dice):
@@ -121,7 +125,8 @@ def test_the_percentile_is_exact_within_a_crowded_bin(spark, dice):
         "single": [0.0],
     }
     rows = ({"k": key, "v": value} for key, values in groups.items() for value in [*values, None])
-    found = sequences.exact_percentile(frame(spark, rows, struct(k=TEXT, v=DOUBLE)), ["k"], "v", 95, "p")
+    measured = frame(spark, rows, struct(k=TEXT, v=DOUBLE))
+    found = sequences.exact_percentile(measured, ["k"], "v", 95, "p")
     assert mapping(found, "k", "p") == {
         key: sorted(values)[math.ceil(95 * len(values) / 100) - 1] for key, values in groups.items()
     }

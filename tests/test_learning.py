@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 from statistics import mean
 
-from tests.builders import ago, article, dicts, frame, mapping
+from tests.builders import ago, article, bag, dicts, frame, mapping
 from wirehouse.learning import labels, topics
 from wirehouse.learning.features import article_text
 from wirehouse.learning.names import NameModel
@@ -99,9 +99,10 @@ def test_only_unanimous_labels_are_learned(spark):
         *[("split", "negative"), ("split", "neutral"), ("skipped", None), ("unknown", "negative")],
     ]
     given = ({"label_id": 0, "article_id": name, "sentiment": vote} for name, vote in votes)
-    rows = frame(spark, (article(name, published=ago(9)) for name in ["agreed", "split", "skipped"]))
+    unlabelled = ["skipped", "split"]
+    rows = frame(spark, (article(name, published=ago(9)) for name in ["agreed", *unlabelled]))
     predicted = labels.predict_sentiment(rows, frame(spark, given, SENTIMENT_LABEL), TRAIN_BEFORE)
-    assert sorted(predicted.collect()) == [(name, None, "positive") for name in ["skipped", "split"]]
+    assert sorted(predicted.collect()) == [(name, None, "positive") for name in unlabelled]
 
 
 def test_three_training_tags_are_suggested_best_first(spark):
@@ -114,7 +115,7 @@ def test_three_training_tags_are_suggested_best_first(spark):
 
 
 def test_every_article_with_a_word_gets_a_described_topic(spark):
-    odd = [article("rare", title="unheard", description=None), article("no", title="1", description="")]
+    odd = [article(title, title=title, description=None) for title in ["unheard", "123"]]
     rows = frame(spark, themed(10) + odd).select("id", "title", "description")
     found = dicts(topics.discover_topics(rows))
     assert len(found) == 31
@@ -125,6 +126,12 @@ def test_every_article_with_a_word_gets_a_described_topic(spark):
     assert all(len(themes) == 1 for themes in themes_by_topic.values())
 
 
+def test_copies_of_a_single_text_form_one_topic(spark):
+    rows = frame(spark, (article(name, title="Only", description=None) for name in "abcd"))
+    found = topics.discover_topics(rows.select("id", "title", "description"))
+    assert bag(found, "topic_no", "topic_words") == {(0, ("only",)): 4}
+
+
 def test_names_are_found_where_capitals_say_nothing(spark):
     prose = ["We met Ana Belor in the town.", "The town of Kemri is near.", "So we met the mayor."]
     model = NameModel.train(

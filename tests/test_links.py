@@ -85,7 +85,7 @@ def test_threads_chain_articles_with_two_shared_names_within_two_days(spark):
 
 
 def test_identities_follow_chains_of_any_length(spark):
-    chain = [article(f"c{n:03}", url=f"a/{n + step}?ref={n}") for n in range(300) for step in (0, 1)]
+    chain = [article(f"c{n:03}", url=f"a/{to}?ref={n}") for n in range(300) for to in (n, n + 1)]
     loners = [
         article(f"loner {place} {copy}", url=url)
         for place, url in enumerate([None, "", "?ref=feed", "front/", "front/?ref=feed"])

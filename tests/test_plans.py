@@ -134,10 +134,11 @@ def test_the_envelope_is_decoded_as_python_would(spark, small_export):
 
 def test_exported_messages_decode_to_the_valid_served_articles(spark, small_export):
     def members(row: dict) -> dict:
+        processed = row["processing_timestamp"] or NOW
         return {name: row[name] for name in PAYLOAD.names} | {
             "published": row["published"].astimezone(UTC).isoformat(),
             "tags": row["tags"] or [],
-            "processing_timestamp": (row["processing_timestamp"] or NOW).astimezone(UTC).isoformat(),
+            "processing_timestamp": processed.astimezone(UTC).isoformat(),
         }
 
     valid = dicts(load(spark, small_export, "hot_store").dropna(subset=REQUIRED_FIELDS))

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import (
     NOW,
@@ -25,8 +26,9 @@ from tests.faults import Stopped, stopping_at
 from wirehouse.operators.enrichment import Enricher
 from wirehouse.plans.inputs import catch_up_consumer
 from wirehouse.schemas import BYTES, INT, LONG, LOOKUP_REQUEST, RECORD, TEXT, TIME, struct
-from wirehouse.settings import EnrichmentSwitches, Mirror
-from wirehouse.sources.folders import stream_folder
+from wirehouse.settings import EnrichmentSwitches, Mirror, TopicSettings
+from wirehouse.sources import folders
+from wirehouse.sources.replay import Replay
 from wirehouse.sources.tables import MissingTableError, Table
 from wirehouse.sources.topics import KafkaTopic, from_kafka_columns
 from wirehouse.streaming import aggregates, ingest, lookups, records
@@ -62,7 +64,7 @@ class Topic:
 def topic(stores, tmp_path) -> Topic:
     folder = tmp_path / "topic"
     folder.mkdir()
-    return Topic(folder, catch_up_consumer(stores, str(folder), NOW))
+    return Topic(folder, catch_up_consumer(stores, TopicSettings("folder", str(folder)), NOW))
 
 
 def test_the_ingest_fails_at_start_without_its_table(topic):
@@ -112,7 +114,8 @@ def test_a_failed_write_fails_the_run_and_its_retry_keeps_the_clock(topic, store
 def test_groups_start_where_they_say_until_they_have_a_checkpoint(topic, stores):
     def consume(group: str, start: str) -> list[str]:
         table = stores.article_table(group).create()
-        consumer = catch_up_consumer(stores, str(topic.folder), NOW, group=group, start=start)
+        source = topic.consumer.settings.topic
+        consumer = catch_up_consumer(stores, source, NOW, group=group, start=start)
         ingest.append_parsed(consumer, table)
         return listed(table.read(), "id")
 
@@ -123,6 +126,21 @@ def test_groups_start_where_they_say_until_they_have_a_checkpoint(topic, stores)
     assert consume("early", "earliest") == ["after", "before", "new partition"]
 
 
+def test_a_backlog_comes_in_bounded_batches_but_a_delivery_whole(spark, topic, stores, monkeypatch):
+    def batch_sizes(consumer: Consumer) -> list[int]:
+        sizes = []
+        consumer.run("sizes", consumer.records("sizes"), lambda got: sizes.append(got.rows.count()))
+        return sizes
+
+    monkeypatch.setattr(folders, "BATCH_BYTES_PER_CORE", 1)
+    for offset in range(3):
+        topic.send(raw_record(offset, b"{}"))
+    assert batch_sizes(topic.consumer) == [1, 1, 1]
+    replay = Replay(spark.read.parquet(str(topic.folder)), F.lit(0))
+    replay.deliver(0)
+    assert batch_sizes(catch_up_consumer(stores, replay.topic, NOW, group="replay")) == [3]
+
+
 def test_each_batch_also_reaches_the_mirror(spark, topic, stores, tmp_path):
     stores.articles.create()
     mirror = Mirror("parquet", options={"path": str(tmp_path / "mirror")})
@@ -276,7 +294,7 @@ def test_outdated_lookups_are_found_whichever_stream_is_late(spark, topic, tmp_p
         write_file(tmp_path / "requests", rows, LOOKUP_REQUEST)
 
     def job(consumer: Consumer):
-        requests = stream_folder(spark, str(tmp_path / "requests"), LOOKUP_REQUEST)
+        requests = folders.stream_folder(spark, str(tmp_path / "requests"), LOOKUP_REQUEST)
         return lookups.track_outdated_lookups(consumer, requests)
 
     ask((1, "a", 30), (1, "a", 30), (2, "b", 10))

@@ -2,8 +2,10 @@
 
 import inspect
 import logging
+import signal
 from argparse import ArgumentParser
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from wirehouse import scratch
@@ -13,6 +15,7 @@ from wirehouse.session import build_session
 from wirehouse.settings import Settings
 
 SHOWN_ROWS = 100
+INTERRUPTED_STATUS = 130
 
 
 def iso_time(text: str) -> datetime:
@@ -36,7 +39,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wirehouse", description="Run a job of a news article store.")
     parser.add_argument("--settings", required=True, help="the store's TOML settings file")
     parser.add_argument("--now", type=iso_time, help="run as of this ISO 8601 time")
-    parser.add_argument("--output", help="write a result to this new Parquet folder, not the screen")
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, method in vars(Service).items():
         if inspect.isfunction(method) and name == method.__name__ and not name.startswith("_"):
@@ -46,6 +49,20 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+@contextmanager
+def _stoppable() -> Iterator[None]:
+    """Turn Ctrl-C and a request to terminate into an interrupt that cancels no running write."""
+    stops = signal.SIGINT, signal.SIGTERM
+    handlers = {stop: signal.signal(stop, signal.default_int_handler) for stop in stops}
+    try:
+        yield
+    except KeyboardInterrupt:
+        raise SystemExit(INTERRUPTED_STATUS) from None
+    finally:
+        for stop, handler in handlers.items():
+            signal.signal(stop, handler)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Any failure is raised, so the process ends with an error status."""
     arguments = vars(build_parser().parse_args(argv))
@@ -54,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wirehouse").setLevel(logging.INFO)
     service = Service(build_session(settings.spark), settings, (lambda: now) if now else utc_now)
-    with scratch.scope():
+    with _stoppable(), scratch.scope():
         result = method(service, **arguments)
         if result is not None and output:
             result.write.parquet(output)

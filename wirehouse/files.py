@@ -91,7 +91,8 @@ class OwnFolder:
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
         self._path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-        make_folder(spark, self._path)
+        self._file_system, self._location = _locate(spark, self._path)
+        self._file_system.mkdirs(self._location)
 
     @property
     def path(self) -> str:
@@ -105,6 +106,5 @@ class OwnFolder:
             raise OSError(f"Cannot move {source} to {target} in {self._path}")
 
     def remove(self) -> None:
-        """Delete the folder with all that was written to it."""
-        file_system, location = _locate(self._spark, self._path)
-        file_system.delete(location, True)
+        """Delete the folder with all that was written to it, even after Spark has stopped."""
+        self._file_system.delete(self._location, True)

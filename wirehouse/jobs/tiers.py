@@ -40,7 +40,7 @@ def roll_over(stores: Stores, now: datetime, retention: Retention) -> None:
     for younger, older in combinations(ages.DATED_TIERS, 2):
         aged = tables[younger].scan().where(in_range(*ages.tier_span(older, now, retention)))
         if not aged.isEmpty():
-            tables[older].append_missing(aged, F.col(ROW_ID))
+            tables[older].append_missing(aged, F.struct(ROW_ID, "published"))
     for tier in ages.DATED_TIERS[:-1]:
         start, _ = ages.tier_span(tier, now, retention)
         delete_published_before(tables[tier], start)

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wirehouse.functions.arrays import let, or_empty
+from wirehouse.functions.text import matches
 from wirehouse.operators import tallies
 from wirehouse.operators.dictionary import Dictionary
 from wirehouse.scratch import materialize
 
-# A word with its combining marks, and all that stands before it.
-_GAP_AND_WORD = r"\G([^\p{L}]*+)(\p{L}[\p{L}\p{M}]*+)"
+# A word with its combining marks.
+_WORD = r"\p{L}[\p{L}\p{M}]*+"
 _SENTENCE_BREAK = r"[.!?:\n>…。]"
 _SPACES = (" ", "\u00a0")
 
@@ -39,52 +40,60 @@ def _tokens(text: Column) -> Column:
     `capital` is null where a capital is no sign of a name.
     """
 
-    def shaped(gap: Column, word: Column) -> Column:
-        return F.struct(
-            gap.alias("gap"),
-            word.alias("written"),
-            word.rlike(r"\A\p{Lu}").alias("has_capital"),
-            (~word.rlike(r"\p{Ll}")).alias("all_capitals"),
-        )
-
-    def in_context(shapes: Column) -> Column:
-        def token(shape: Column, place: Column) -> Column:
-            neighbours = (F.get(shapes, place + step)["all_capitals"] for step in (-1, 1))
-            shouted = shape["all_capitals"] & F.greatest(*neighbours, F.lit(False))
-            opens_sentence = (place == 0) | shape["gap"].rlike(_SENTENCE_BREAK)
-            capital = F.when(~shape["has_capital"], False).when(~opens_sentence & ~shouted, True)
+    def of_parts(parts: Column) -> Column:
+        def in_capitals(place: Column) -> Column:
+            return ~F.get(parts["words"], place).rlike(r"\p{Ll}")
+
+        def token(word: Column, place: Column) -> Column:
+            gap, term = F.get(parts["gaps"], place), F.get(parts["terms"], place)
+            neighbours = in_capitals(place - 1), in_capitals(place + 1)
+            is_shouted = in_capitals(place) & F.greatest(*neighbours, F.lit(False))
+            opens_sentence = (place == 0) | gap.rlike(_SENTENCE_BREAK)
+            # Most words equal their term, which spares them the patterns.
+            is_small = (word == term) | ~word.rlike(r"\A\p{Lu}")
+            is_telling = ~opens_sentence & ~is_shouted
             return F.struct(
-                shape["written"].alias("written"),
-                F.replace(F.lower(shape["written"]), F.lit("ß"), F.lit("ss")).alias("term"),
-                ((place > 0) & shape["gap"].isin(*_SPACES)).alias("adjoins"),
-                capital.alias("capital"),
+                word.alias("written"),
+                term.alias("term"),
+                ((place > 0) & gap.isin(*_SPACES)).alias("adjoins"),
+                F.when(is_small, False).when(is_telling, True).alias("capital"),
             )
 
-        return F.transform(shapes, token)
-
-    gaps, words = (F.regexp_extract_all(text, F.lit(_GAP_AND_WORD), group) for group in (1, 2))
-    return let(F.zip_with(gaps, words, shaped), in_context)
+        return F.transform(parts["words"], token)
 
+    def of_words(words: Column) -> Column:
+        folded = F.replace(F.lower(F.array_join(words, " ")), F.lit("ß"), F.lit("ss"))
+        terms, gaps = F.split(folded, " ").alias("terms"), F.split(text, _WORD).alias("gaps")
+        return let(F.struct(words.alias("words"), terms, gaps), of_parts)
 
-def _neighbour(place: Column, step: int) -> Column:
-    return F.get("_tokens", place + step)
+    return let(matches(text, _WORD), of_words)
 
 
-def _pair_term(token: Column, place: Column) -> Column:
-    pair = F.concat(_neighbour(place, -1)["term"], F.lit(" "), token["term"])
-    return F.when(token["adjoins"], pair)
+def _pair_term(before: Column, token: Column) -> Column:
+    return F.when(token["adjoins"], F.concat(before["term"], F.lit(" "), token["term"]))
 
 
-def _observation(token: Column, place: Column) -> Column:
-    after = _neighbour(place, 1)
-    continues = token["adjoins"] & _neighbour(place, -1)["capital"]
+def _observations(texts: DataFrame) -> DataFrame:
+    """One row for each use of a word whose case is telling, and of a pair of words in a name."""
+    in_context = F.arrays_zip(
+        F.concat(F.array(F.lit(None)), "tokens").alias("before"),
+        F.col("tokens").alias("token"),
+        F.slice("tokens", 2, F.size("tokens")).alias("after"),
+    )
+    before, token, after = F.col("before"), F.col("token"), F.col("after")
+    continues = token["adjoins"] & before["capital"]
     goes_on = after.isNotNull() & after["adjoins"] & after["capital"]
-    pair = F.when(token["capital"] & continues, _pair_term(token, place))
-    return F.struct(
-        F.array_compact(F.array(token["term"], pair)).alias("terms"),
-        token["capital"].alias("named"),
-        F.when(token["capital"], ~continues).alias("opens"),
-        F.when(token["capital"], ~goes_on).alias("closes"),
+    pair = F.when(token["capital"] & continues, _pair_term(before, token))
+    return (
+        texts.select(_tokens(F.col("text")).alias("tokens"))
+        .select(F.inline(in_context).alias("before", "token", "after"))
+        .select(
+            F.explode(F.array(token["term"], pair)).alias("term"),
+            token["capital"].alias("named"),
+            F.when(token["capital"], ~continues).alias("opens"),
+            F.when(token["capital"], ~goes_on).alias("closes"),
+        )
+        .dropna(subset=["term", "named"])
     )
 
 
@@ -97,7 +106,7 @@ class NameModel:
 
     @classmethod
     def train(cls, articles: DataFrame, text: Column) -> Self:
-        """Learn from the `text` of each article, in one pass."""
+        """Learn from the `text` of each article, in one pass. Copies of a text count once."""
 
         def share(flag: str) -> Column:
             return ((F.count_if(flag) + 0.5) / (F.count(flag) + 1)).alias(flag)
@@ -108,22 +117,20 @@ class NameModel:
             share("opens"),
             share("closes"),
         )
-        counts = materialize(
-            articles.select(_tokens(text).alias("_tokens"))
-            .select(F.inline(F.transform("_tokens", _observation)))
-            .dropna(subset=["named"])
-            .withColumn("term", F.explode("terms"))
-            .groupBy("term")
-            .agg(statistics.alias("value"))
-        )
+        texts = articles.select(text.alias("text")).distinct()
+        counts = materialize(_observations(texts).groupBy("term").agg(statistics.alias("value")))
         plain_total = counts.agg(F.sum("value.plain")).first()[0] or 1
         uses = F.col("value.named") + F.col("value.plain")
         return cls(Dictionary.of(counts, uses), plain_total)
 
     def with_names(self, articles: DataFrame, text: Column) -> DataFrame:
         """Add `names`: the distinct names in `text`, as written and in order of appearance."""
+
+        def pair_ending_in(token: Column, place: Column) -> Column:
+            return _pair_term(F.get("_tokens", place - 1), token)
+
         tokens = articles.withColumn("_tokens", _tokens(text))
-        tokens = tokens.withColumn("_pairs", F.transform("_tokens", _pair_term))
+        tokens = tokens.withColumn("_pairs", F.transform("_tokens", pair_ending_in))
         known = self._counted(tokens, "_tokens.term", "_word_counts")
         known = self._counted(known, "_pairs", "_pair_counts")
         judged = known.withColumn("_is_name", F.transform("_tokens", self._is_name))
@@ -141,13 +148,17 @@ class NameModel:
             by_chance = _count(second - 1, "plain") / self.plain_total * _count(second, "plain")
             return F.get("_pair_counts", second)["named"] / (by_chance + _PRIOR_PLAIN)
 
-        word_odds = (_count(place, "named") + _PRIOR_NAMED) / (_count(place, "plain") + _PRIOR_PLAIN)
+        named = _count(place, "named")
+        word_odds = (named + _PRIOR_NAMED) / (_count(place, "plain") + _PRIOR_PLAIN)
         evidence = (
             F.when(token["capital"], _CAPITAL_EVIDENCE)
             .when(~token["capital"], _SMALL_LETTER_EVIDENCE)
             .otherwise(1.0)
         )
-        return F.greatest(word_odds, pair_odds(place), pair_odds(place + 1)) * evidence > 1
+        odds = F.when(named == 0, word_odds).otherwise(
+            F.greatest(word_odds, pair_odds(place), pair_odds(place + 1))
+        )
+        return odds * evidence > 1
 
 
 def _count(place: Column, name: str, unseen: float = 0) -> Column:

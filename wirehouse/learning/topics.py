@@ -5,7 +5,7 @@ topics per text.
 """
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,8 @@ _MIN_TEXTS_PER_WORD = 3
 _MAX_SHARE_OF_TEXTS = 0.05
 _NEVER_TOO_COMMON = 50
 
+_LEAST_WEIGHT = 0.01
+
 
 def _word_counter(texts: DataFrame) -> CountVectorizerModel:
     any_words = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=MAX_VOCABULARY)
@@ -31,6 +33,12 @@ def _word_counter(texts: DataFrame) -> CountVectorizerModel:
     return topical if topical.vocabulary else any_words.fit(texts)
 
 
+def _word_weigher(texts: DataFrame) -> ElementwiseProduct:
+    # A word that is in every text must keep some weight, since a zero vector has no direction.
+    rarities = IDF(inputCol="counts").fit(texts).idf.toArray().clip(min=_LEAST_WEIGHT)
+    return ElementwiseProduct(scalingVec=rarities, inputCol="counts", outputCol="features")
+
+
 def discover_topics(articles: DataFrame, max_topics: int = MAX_TOPICS, seed: int = 1) -> DataFrame:
     """The articles that have a word, with `topic_no` and `topic_words` in place of their text.
 
@@ -39,28 +47,29 @@ def discover_topics(articles: DataFrame, max_topics: int = MAX_TOPICS, seed: int
     """
     spark = articles.sparkSession
     details = articles.drop("title", "description").columns
-    worded = materialize(articles.select(*details, article_words())).where(F.size("words") > 0)
-    has_features = F.size(F.unwrap_udt("features")["values"]) > 0
+    has_features = F.size(F.unwrap_udt("counts")["values"]) > 0
     with temporary_folder(spark, "topics") as folder:
-        distinct = worded.select("words").distinct().repartition(shuffle_width(spark), "words")
-        texts = materialize(distinct, folder)
-        if texts.isEmpty():
-            return _described(worded.withColumn("topic_no", F.lit(0)), details, [[""]])
-        counter = _word_counter(texts)
-        weigher = IDF(inputCol="counts", outputCol="features").fit(counter.transform(texts))
-        vectors = weigher.transform(counter.transform(texts)).where(has_features)
+        worded = materialize(articles.select(*details, article_words()), folder)
+        worded = worded.where(F.size("words") > 0)
+        if worded.isEmpty():
+            return materialize(_described(worded.withColumn("topic_no", F.lit(0)), details, [[""]]))
+        counter = _word_counter(worded)
+        counted = materialize(counter.transform(worded).drop("words"))
+        distinct = counted.select("counts").where(has_features).distinct()
+        texts = materialize(distinct.repartition(shuffle_width(spark), "counts"), folder)
+        weigher = _word_weigher(texts)
         clusters = KMeans(
             k=max_topics, predictionCol="topic_no", distanceMeasure="cosine", seed=seed
-        ).fit(vectors)
+        ).fit(weigher.transform(texts))
         sizes = clusters.summary.clusterSizes
     vocabulary = counter.vocabulary
     descriptions = [
         [vocabulary[index] for index in (-centre).argsort()[:WORDS_PER_TOPIC] if centre[index] > 0]
         for centre in clusters.clusterCenters()
     ]
-    featured = weigher.transform(counter.transform(worded))
-    assigned = clusters.transform(featured.where(has_features)).unionByName(
-        featured.where(~has_features).withColumn("topic_no", F.lit(sizes.index(max(sizes))))
+    assigned = clusters.transform(weigher.transform(counted.where(has_features))).unionByName(
+        counted.where(~has_features).withColumn("topic_no", F.lit(sizes.index(max(sizes)))),
+        allowMissingColumns=True,
     )
     return _described(assigned, details, descriptions)
 

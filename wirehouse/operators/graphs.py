@@ -31,11 +31,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(name: str) -> Column:
-        return F.struct(F.xxhash64(name, F.lit(seed)).alias("hash"), F.col(name).alias("node"))
-
-    first = F.min(F.least(priority("node"), priority("neighbour")))
-    return _both_ways(edges).groupBy("node").agg(first["node"].alias("parent"))
+    first = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
+    return _both_ways(edges).groupBy("node").agg(first.alias("parent"))
 
 
 def _replaced(rows: DataFrame, column: str, replacements: DataFrame) -> DataFrame:
@@ -43,22 +40,28 @@ def _replaced(rows: DataFrame, column: str, replacements: DataFrame) -> DataFram
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 
+def _parents(pointers: DataFrame) -> DataFrame:
+    # Pointers end in two nodes that point at each other, and either of them must give one parent.
+    second = _replaced(pointers, "parent", pointers).withColumn("second", F.col("parent"))
+    third = _replaced(second, "parent", pointers)
+    return third.select("node", F.least("second", "parent").alias("parent"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows of `node` and `component` for each node that an edge (`left`, `right`) ties to another.
 
-    A component is named after any one of its nodes. This is randomized contraction (Bögeholz,
-    Brand and Todor, 2020): every node points to the first of itself and its neighbours in a fresh
-    hash order, and merges into the node three pointers on, until no edge is left. Even a chain
-    shrinks to about a third in each pass. Both sides of each join are written tables, so adaptive
-    execution can split the rows of a hub.
+    A component is named after any one of its nodes. The graph is contracted, much as in Borůvka's
+    method, until no edge is left: every node points to its first neighbour in a fresh hash order,
+    and merges into the node to which a few pointers lead. A star is gone in one pass and a chain
+    shrinks to about a third. Both sides of each join are written tables, so adaptive execution can
+    split the rows of a hub.
     """
     with temporary_folder(edges.sparkSession, "components") as folder:
         levels = []
         remaining = materialize(_simplified(edges), folder)
         while not levels or not remaining.isEmpty():
             pointers = materialize(_first_neighbours(remaining, seed=len(levels)), folder)
-            followed = _replaced(_replaced(pointers, "parent", pointers), "parent", pointers)
-            parents = materialize(followed, folder)
+            parents = materialize(_parents(pointers), folder)
             contracted = _replaced(_replaced(remaining, "left", parents), "right", parents)
             remaining = materialize(_simplified(contracted), folder)
             levels.append(parents)

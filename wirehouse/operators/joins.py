@@ -30,7 +30,8 @@ class FrequentKeys:
 
     def mark(self, rows: DataFrame, into: str) -> DataFrame:
         """Add the column `into`: the number of rows counted for a frequent key, else null."""
-        marked = rows.withColumn("_key_hash", self._key_hash).join(self._counts, "_key_hash", "left")
+        hashed = rows.withColumn("_key_hash", self._key_hash)
+        marked = hashed.join(self._counts, "_key_hash", "left")
         return marked.select(*rows.columns, F.col("_key_rows").alias(into))
 
 

@@ -1,5 +1,6 @@
 """Links between articles and between names: identities, running stories and centrality."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,11 +21,14 @@ def _sorted_names() -> Column:
 
 
 def _name_pairs(rows: DataFrame, *details: str) -> DataFrame:
-    """Each two of the `names` within one row, as `left` and `right`."""
+    """Each two of the `names` in one row, as `left` and `right`.
+
+    Their number depends on the length of one text, not on the size of the table. Callers merge the
+    copies of a text first.
+    """
     later = F.slice("names", F.col("place") + 2, F.size("names"))
-    return rows.select(*details, "names", F.posexplode_outer("names").alias("place", "left")).select(
-        *details, "left", F.explode(later).alias("right")
-    )
+    firsts = rows.select(*details, "names", F.posexplode_outer("names").alias("place", "left"))
+    return firsts.select(*details, "left", F.explode(later).alias("right"))
 
 
 def _grouped(members: DataFrame, edges: DataFrame, *summaries: Column) -> DataFrame:
@@ -65,35 +69,51 @@ def identity_groups(articles: DataFrame) -> DataFrame:
     )
 
 
+def _spans(mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return mentions.groupBy(*keys).agg(
+        F.min("id").alias("first_id"),
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        (F.count("*") > 1).alias("is_shared"),
+    )
+
+
+def _ties(mentions: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    shared = spans.where("is_shared").select(*keys, "first_id")
+    return salted_join(mentions, shared, keys, ["id"]).select("id", "first_id")
+
+
 def story_threads(articles: DataFrame, gap: timedelta = STORY_GAP) -> DataFrame:
     """For each article, the thread of those chained to it by two shared names within `gap`.
 
     Articles are never compared with each other. Time is cut into slots as long as the gap, so all
     articles with the same two names in one slot are linked, and are tied to the slot's first id.
-    Two successive slots are linked when their closest articles are.
+    Two successive slots are linked when their closest articles are. Of a slot's articles with
+    exactly the same names, only the first is taken apart into pairs of names.
     """
     current = materialize(current_articles(articles).select("id", "published", _sorted_names()))
-    slot = ["left", "right", "slot_no"]
-    mentions = _name_pairs(current.dropna(subset=["published"]), "id", "published").withColumn(
-        "slot_no", slot_no("published", gap)
+    published = F.col("published")
+    linkable = current.where(published.isNotNull() & (F.size("names") > 1)).withColumns(
+        {"slot_no": slot_no(published, gap), "start": published, "end": published}
     )
+    same_names, same_pair = ["names", "slot_no"], ["left", "right", "slot_no"]
     in_time = Window.partitionBy("left", "right").orderBy("slot_no")
     continues = micros_between(F.lag("end").over(in_time), "start") <= micros(gap)
-    slots = (
-        mentions.groupBy(*slot)
-        .agg(
-            F.min("id").alias("first_id"),
-            F.min("published").alias("start"),
-            F.max("published").alias("end"),
-            (F.count("*") > 1).alias("is_shared"),
-        )
-        .withColumn("continued_id", F.when(continues, F.lag("first_id").over(in_time)))
-        .where(F.col("is_shared") | F.col("continued_id").isNotNull())
-    )
     with temporary_folder(articles.sparkSession, "slots") as folder:
-        linking = materialize(slots, folder)
-        within = salted_join(mentions, linking.where("is_shared"), slot, ["id"])
-        edges = within.select("id", "first_id").union(linking.select("first_id", "continued_id"))
+        copies = materialize(_spans(linkable, same_names), folder)
+        firsts = copies.withColumnRenamed("first_id", "id")
+        mentions = _name_pairs(firsts, "id", "slot_no", "start", "end")
+        slots = materialize(
+            _spans(mentions, same_pair)
+            .withColumn("continued_id", F.when(continues, F.lag("first_id").over(in_time)))
+            .where(F.col("is_shared") | F.col("continued_id").isNotNull()),
+            folder,
+        )
+        edges = (
+            _ties(linkable, copies, same_names)
+            .union(_ties(mentions, slots, same_pair))
+            .union(slots.select("first_id", "continued_id"))
+        )
         return _grouped(
             current.select("id", "published"),
             edges.toDF("left", "right"),
@@ -105,11 +125,22 @@ def story_threads(articles: DataFrame, gap: timedelta = STORY_GAP) -> DataFrame:
 
 
 def entity_rank(articles: DataFrame) -> DataFrame:
-    """PageRank of names, where two names are tied by the number of articles that mention both."""
-    name_sets = articles.dropna(subset=["id"]).select("id", _sorted_names())
-    edges = (
-        _name_pairs(name_sets, "id")
-        .groupBy("left", "right")
-        .agg(F.count_distinct("id").alias("weight"))
-    )
-    return page_rank(edges).withColumnRenamed("node", "entity")
+    """PageRank of names, where two names are tied by the number of articles that mention both.
+
+    Articles with the same names are counted together before their pairs of names are listed. Only
+    an article whose versions differ in their names lists its own, so that each pair counts once.
+    """
+    with temporary_folder(articles.sparkSession, "name-sets") as folder:
+        distinct = articles.dropna(subset=["id"]).select("id", _sorted_names()).distinct()
+        name_sets = materialize(distinct, folder).where(F.size("names") > 1)
+        revised = name_sets.groupBy("id").count().where(F.col("count") > 1)
+        counted = (
+            salted_join(name_sets, revised, ["id"], ["names"], "left")
+            .groupBy("names", F.when(F.col("count") > 1, F.col("id")).alias("revised_id"))
+            .agg(F.count("*").alias("weight"))
+        )
+        pairs = _name_pairs(materialize(counted, folder), "revised_id", "weight")
+        is_revised = F.col("revised_id").isNotNull()
+        witnessed = pairs.where(~is_revised).union(pairs.where(is_revised).distinct())
+        edges = witnessed.groupBy("left", "right").agg(F.sum("weight").alias("weight"))
+        return page_rank(edges).withColumnRenamed("node", "entity")

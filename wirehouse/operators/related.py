@@ -86,7 +86,8 @@ def _subset_matches(tails: DataFrame, leader_count: int) -> DataFrame:
         "leaders",
         F.explode(F.transform(choices, subset)).alias("subset"),
     )
-    subset_leaders = _leaders(subsets.withColumn("id", F.explode("leaders")), "subset", leader_count)
+    contenders = subsets.withColumn("id", F.explode("leaders"))
+    subset_leaders = _leaders(contenders, "subset", leader_count)
     return salted_join(subsets.drop("leaders"), subset_leaders, ["subset"], ["tail_key"]).select(
         "tail_key",
         F.explode("leaders").alias("related_id"),

@@ -64,6 +64,20 @@ def running_sum(value: Column) -> Carry:
     )
 
 
+def greatest(value: Column) -> Carry:
+    """The greatest `value` of the whole group."""
+
+    def of_all(column: Column, window: WindowSpec) -> Column:
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.max(column).over(whole)
+
+    return Carry(
+        lambda _position: F.max(value),
+        of_all,
+        lambda carried, window: F.coalesce(carried, of_all(value, window)),
+    )
+
+
 def in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -111,8 +125,10 @@ def as_of_join(
     """Add to each probe the columns of its key's last event at or before the probe's time.
 
     With `forward` it is the first event strictly after that time. Events must be unique by key
-    and time; probes without one get nulls. Both sides are merged into one timeline per key, so no
-    probe is ever paired with all of its key's events. Timelines of `busy_keys` are cut by minute.
+    and time; probes without one get nulls. `final_time` is the time of the key's very last event.
+
+    Both sides are merged into one timeline per key, so no probe is ever paired with all of its
+    key's events. Timelines of `busy_keys` are cut by minute.
     """
     details = [name for name in events.columns if name != key]
     direction = -1 if forward else 1
@@ -136,11 +152,12 @@ def as_of_join(
         order=["_position", "_second"],
         block=minute,
         _match=previous(F.col("_event")),
+        final_time=greatest(F.col("_event")[event_time]),
     )
     unmatchable = probes.where(F.col(key).isNull() | F.col(probe_time).isNull())
     return (
         matched.where(F.col("_probe").isNotNull())
-        .select("_probe.*", "_match.*")
+        .select("_probe.*", "_match.*", "final_time")
         .unionByName(unmatchable, allowMissingColumns=True)
     )
 

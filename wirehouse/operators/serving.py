@@ -77,16 +77,10 @@ def version_at_request_time(requests: DataFrame, stored: DataFrame) -> DataFrame
         F.col("processing_timestamp").alias("version_time"),
         "title",
     )
-    final_versions = stored.groupBy(F.col("id").alias("article_id")).agg(
-        F.max("processing_timestamp").alias("final_time")
-    )
-    has_later = F.coalesce(F.col("final_time") > F.col("requested_at"), F.lit(False))
-    probes = salted_join(asked, final_versions, ["article_id"], ["request_id"], "left").select(
-        *asked.columns, has_later.alias("has_later_version")
-    )
     busy = FrequentKeys(requests.select("article_id").union(stored.select("id")), ["article_id"])
-    return as_of_join(probes, versions, "article_id", "requested_at", "version_time", busy).select(
-        *asked.columns, "version_time", "title", "has_later_version"
+    has_later = F.coalesce(F.col("final_time") > F.col("requested_at"), F.lit(False))
+    return as_of_join(asked, versions, "article_id", "requested_at", "version_time", busy).select(
+        *asked.columns, "version_time", "title", has_later.alias("has_later_version")
     )
 
 

@@ -142,4 +142,5 @@ def with_maybe_stored(ids: DataFrame, words: DataFrame) -> DataFrame:
     any_word = words.select("word_count").first()
     probes = ids.withColumn("word_no", _word_no(any_word[0] if any_word else 1))
     has_bits = F.col("bits").bitwiseAND(_id_bits()).eqNullSafe(_id_bits())
-    return probes.join(words, "word_no", "left").select(*ids.columns, has_bits.alias("maybe_stored"))
+    probed = probes.join(words, "word_no", "left")
+    return probed.select(*ids.columns, has_bits.alias("maybe_stored"))

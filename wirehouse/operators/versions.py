@@ -50,14 +50,15 @@ def newest_records(parsed: DataFrame) -> DataFrame:
     return first_per_group(parsed.dropna(subset=["id"]), ["id"], order)
 
 
-def dated_versions(articles: DataFrame, fields: Sequence[str] = VERSION_ORDER[1:]) -> DataFrame:
+def dated_versions(articles: DataFrame, fields: Sequence[str], *same_per_id: str) -> DataFrame:
     """One row for each id and processing time, leaving out rows that lack either.
 
     It has the greatest `fields`. A leading part of the tie-breakers is enough to read only those.
+    Columns that are the `same_per_id` are kept too; a filter on them applies before the shuffle.
     """
-    keys = ["id", "processing_timestamp"]
-    dated = articles.dropna(subset=keys).select(*keys, *fields)
-    return first_per_group(dated, keys, descending(fields))
+    dated = articles.dropna(subset=["id", "processing_timestamp"])
+    keys = ["id", "processing_timestamp", *same_per_id]
+    return first_per_group(dated.select(*keys, *fields), keys, descending(fields))
 
 
 def revision_history(articles: DataFrame, long_history: int = FREQUENT_ROWS) -> DataFrame:
@@ -65,9 +66,9 @@ def revision_history(articles: DataFrame, long_history: int = FREQUENT_ROWS) ->
 
     A live report can have a large share of all versions, so a `long_history` is cut by minute.
     """
-    live_reports = FrequentKeys(articles, ["id"], long_history)
+    marked = FrequentKeys(articles, ["id"], long_history).mark(articles, "rows")
     history = in_order(
-        live_reports.mark(dated_versions(articles), "rows"),
+        dated_versions(marked, VERSION_ORDER[1:], "rows"),
         keys=["id"],
         order=["processing_timestamp"],
         block=F.when(F.col("rows").isNotNull(), slot_no("processing_timestamp", MINUTE)),

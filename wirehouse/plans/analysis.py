@@ -103,7 +103,7 @@ IDENTITY_GROUPS_SQL = f"""
 
 
 def story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running story of each article: all those chained to it by shared names within two days."""
+    """Each article's running story: all those chained to it by shared names within two days."""
     return links.story_threads(load(spark, data_dir, "stored_articles"))
 
 

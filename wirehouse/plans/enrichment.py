@@ -108,8 +108,8 @@ KEYWORDS_SQL = _derived_fields_sql("keywords")
 
 def readability_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How easy each stored row is to read, and the counts behind that score."""
-    articles = load_spread(spark, data_dir, "stored_articles")
-    return enrichment.with_readability(articles.select(*_VERSION, "description")).drop("description")
+    articles = load_spread(spark, data_dir, "stored_articles").select(*_VERSION, "description")
+    return enrichment.with_readability(articles).drop("description")
 
 
 READABILITY_SQL = _derived_fields_sql(

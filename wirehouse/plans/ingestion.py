@@ -1,4 +1,4 @@
-"""Plans that run the ingest services over the exported topic, including drills of their recovery."""
+"""Plans that run the ingest services over the exported topic, and drills of their recovery."""
 
 from datetime import datetime
 
@@ -88,7 +88,7 @@ def latest_batch_snapshot(
     snapshot = ingest.latest_batch(stores)
     for day_no in replay.deliveries:
         replay.deliver(day_no)
-        ingest.keep_latest_batch(catch_up_consumer(stores, replay.path, now), snapshot)
+        ingest.keep_latest_batch(catch_up_consumer(stores, replay.topic, now), snapshot)
     return snapshot.read()
 
 
@@ -105,7 +105,7 @@ def storage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = stores.metrics.create()
     for day_no in replay.deliveries:
         replay.deliver(day_no)
-        ingest.ingest(catch_up_consumer(stores, replay.path, EPOCH + (day_no + 1) * DAY))
+        ingest.ingest(catch_up_consumer(stores, replay.topic, EPOCH + (day_no + 1) * DAY))
     batch_day = F.date_sub(utc_day("last_processed"), 1).alias("batch_day")
     return metrics.read().select(batch_day, "*").drop("run_id", "batch_id")
 
@@ -128,7 +128,7 @@ def stream_resume(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_A
     """
     stores = new_workspace(spark)
     replay = Replay(load(spark, data_dir, "raw_news"), 1 + _arrived_in_last(4, now).cast("int"))
-    consumer = catch_up_consumer(stores, replay.path, now)
+    consumer = catch_up_consumer(stores, replay.topic, now)
     table = stores.article_table("articles_by_run", struct(ARTICLE, run_no=INT)).create()
     for run_no in (1, 2, 3):
         replay.deliver(run_no)
@@ -159,7 +159,7 @@ def stream_replay_idempotent(
     table = stores.articles.create()
     table.append(load(spark, data_dir, "stored_articles"))
     replay = Replay(load(spark, data_dir, "raw_news"), _arrived_in_last(1, now))
-    consumer = catch_up_consumer(stores, replay.path, now)
+    consumer = catch_up_consumer(stores, replay.topic, now)
 
     def fail(batch: Batch) -> None:
         raise DrillFailure(f"Stopped after writing batch {batch.number}")
@@ -207,7 +207,7 @@ def stream_from_offsets(
     for delivery in (0, 1):
         replay.deliver(delivery)
         for start, table in tables.items():
-            consumer = catch_up_consumer(stores, replay.path, now, group=start, start=start)
+            consumer = catch_up_consumer(stores, replay.topic, now, group=start, start=start)
             ingest.append_parsed(consumer, table)
     earliest, latest = (
         table.scan().withColumn("start_mode", F.lit(start)) for start, table in tables.items()

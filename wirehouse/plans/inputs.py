@@ -60,18 +60,25 @@ def new_workspace(spark: SparkSession) -> Stores:
         namespace=f"wirehouse_{uuid4().hex}",
         key_buckets=shuffle_width(spark),
     )
-    at_scope_end(lambda: spark.sql(f"DROP NAMESPACE IF EXISTS {settings.namespace} CASCADE"))
+
+    def drop_namespace() -> None:
+        if SparkSession.getActiveSession():
+            spark.sql(f"DROP NAMESPACE IF EXISTS {settings.namespace} CASCADE")
+
+    at_scope_end(drop_namespace)
     return Stores(spark, settings)
 
 
-def catch_up_consumer(stores: Stores, topic_path: str, now: datetime, **changes: str) -> Consumer:
-    """A consumer whose runs read a folder topic to its end, with the clock standing at `now`."""
+def catch_up_consumer(
+    stores: Stores, topic: TopicSettings, now: datetime, **changes: str
+) -> Consumer:
+    """A consumer whose runs read the topic to its end, with the clock standing at `now`."""
     consumer = replace(ConsumerSettings(start="earliest", batch_interval=None), **changes)
-    topic = TopicSettings(kind="folder", address=topic_path)
     settings = Settings(topic=topic, consumer=consumer, storage=stores.settings)
     return Consumer(stores.spark, settings, lambda: now)
 
 
 def topic_consumer(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> Consumer:
     """A consumer of the exported topic that writes to a new workspace."""
-    return catch_up_consumer(new_workspace(spark), table_path(data_dir, "raw_news"), now)
+    topic = TopicSettings("folder", table_path(data_dir, "raw_news"))
+    return catch_up_consumer(new_workspace(spark), topic, now)

@@ -104,8 +104,8 @@ FEED_BURSTS_SQL = """
         CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes
     FROM (SELECT *, count(*) FILTER (silence > 1800000000)
               OVER (PARTITION BY key ORDER BY arrived_at) AS burst_no
-          FROM (SELECT *, epoch_us(arrived_at)
-                    - lag(epoch_us(arrived_at)) OVER (PARTITION BY key ORDER BY arrived_at) AS silence
+          FROM (SELECT *, epoch_us(arrived_at) - lag(epoch_us(arrived_at))
+                    OVER (PARTITION BY key ORDER BY arrived_at) AS silence
                 FROM raw_news WHERE key IS NOT NULL))
     GROUP BY key, burst_no"""
 

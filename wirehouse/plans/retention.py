@@ -70,7 +70,7 @@ ARCHIVED_ARTICLES_SQL = f"SELECT * FROM stored_articles WHERE {sql.tier(sql.NOW)
 
 
 def tier_rollover(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
-    """Fill the tiers as of yesterday, roll them forward, and count the rows that moved or stayed."""
+    """Fill the tiers as of yesterday, roll them forward, and count what moved or stayed."""
     stores = new_workspace(spark)
     tiers.fill_tiers(stores, load(spark, data_dir, "stored_articles"), now - DAY, RETENTION)
     tiers.roll_over(stores, now, RETENTION)

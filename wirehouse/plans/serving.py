@@ -131,7 +131,8 @@ def recent_articles_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECENT_BY_FEED_SQL = f"""
     SELECT key,
-        CAST(row_number() OVER (PARTITION BY key ORDER BY published DESC, id) AS INTEGER) AS rank_no,
+        CAST(row_number() OVER (PARTITION BY key ORDER BY published DESC, id) AS INTEGER)
+            AS rank_no,
         id, title, url, published
     FROM {sql.CURRENT} WHERE published IS NOT NULL QUALIFY rank_no <= 10"""
 
@@ -174,7 +175,8 @@ ANSWERED_LOOKUPS_SQL = f"""
         SELECT request_id, 'analytical', stored.category, title, url, published
         FROM {_REQUESTS} JOIN {sql.CURRENT} AS stored ON id = article_id
         WHERE lower(article_id) NOT IN (SELECT id FROM hot_store))
-    SELECT asked.request_id, article_id, coalesce(store, 'none') AS served_from, title, url, published
+    SELECT asked.request_id, article_id, coalesce(store, 'none') AS served_from,
+        title, url, published
     FROM {_REQUESTS} AS asked LEFT JOIN candidates
         ON asked.request_id = candidates.request_id
         AND (category IS NULL OR category = found_category)"""
@@ -198,9 +200,8 @@ VERSION_AT_REQUEST_SQL = f"""
 
 def lookup_demand_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the articles were that readers asked for each day, to judge the retention limits."""
-    return serving.demand_by_tier(
-        load(spark, data_dir, "lookup_requests"), load(spark, data_dir, "stored_articles"), RETENTION
-    )
+    requests = load(spark, data_dir, "lookup_requests")
+    return serving.demand_by_tier(requests, load(spark, data_dir, "stored_articles"), RETENTION)
 
 
 DEMAND_BY_TIER_SQL = f"""

@@ -246,7 +246,8 @@ def _newest_cell_sql(qualifier: str) -> str:
 ARTICLES_FROM_CELLS_SQL = f"""
     SELECT row_key AS id, {_newest_cell_sql("title")} AS title,
         {_newest_cell_sql("description")} AS description, {_newest_cell_sql("author")} AS author,
-        {_newest_cell_sql("url")} AS url, {sql.iso_time(_newest_cell_sql("published"))} AS published,
+        {_newest_cell_sql("url")} AS url,
+        {sql.iso_time(_newest_cell_sql("published"))} AS published,
         {_newest_cell_sql("category")} AS category, {_newest_cell_sql("language")} AS language,
         {_newest_cell_sql("tags")} AS tags, max(written_at) AS processing_timestamp
     FROM article_cells GROUP BY row_key"""

@@ -78,7 +78,7 @@ ENRICHED_HOT_ARTICLE = struct(HOT_ARTICLE, ENRICHMENT)
 
 QUARANTINED = struct(ORIGIN, key=TEXT, value=BYTES, reason=TEXT, missing_fields=TEXTS)
 
-# `cassandra_count` counts hot rows and `iceberg_count` analytical rows, as in existing metrics logs.
+# `cassandra_count` counts hot rows and `iceberg_count` analytical rows, as in existing logs.
 STORAGE_METRICS = struct(
     total_articles=LONG,
     cassandra_count=LONG,

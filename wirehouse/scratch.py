@@ -3,13 +3,16 @@
 A written table cuts lineage and, unlike cached blocks, outlives any executor.
 """
 
+import atexit
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wirehouse.files import OwnFolder
@@ -39,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scope() -> Iterator[None]:
     """When the block ends, remove the scratch folders made in it. Use its DataFrames before then.
 
-    Folders made outside any scope stay, as Spark's own checkpoints do.
+    Folders made outside any scope last until the program ends.
     """
     with ExitStack() as cleanups:
         cleanups.callback(_open_scope.reset, _open_scope.set(cleanups))
@@ -47,9 +50,16 @@ def scope() -> Iterator[None]:
 
 
 def at_scope_end(cleanup: Callable[[], object]) -> None:
-    """Call `cleanup` when the innermost `scope` ends, if there is one."""
+    """Call `cleanup` when the innermost `scope` ends, or else when the program does."""
     if cleanups := _open_scope.get():
         cleanups.callback(cleanup)
+    else:
+        atexit.register(_unless_spark_is_gone, cleanup)
+
+
+def _unless_spark_is_gone(cleanup: Callable[[], object]) -> None:
+    with suppress(Py4JError, PySparkException, ConnectionError):
+        cleanup()
 
 
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:

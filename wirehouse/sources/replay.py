@@ -5,6 +5,10 @@ from pyspark.sql import Column, DataFrame
 from wirehouse import files
 from wirehouse.schemas import RECORD
 from wirehouse.scratch import new_folder
+from wirehouse.settings import TopicSettings
+
+# A delivery is read as one batch, however large it is.
+_NO_BATCH_LIMIT = {"maxBytesPerTrigger": str(1 << 62)}
 
 
 class Replay:
@@ -13,8 +17,8 @@ class Replay:
     def __init__(self, records: DataFrame, delivery_no: Column):
         self._spark = records.sparkSession
         self._folder = new_folder(self._spark, "replay")
-        self.path = f"{self._folder.path}/topic"
-        files.make_folder(self._spark, self.path)
+        self.topic = TopicSettings("folder", f"{self._folder.path}/topic", options=_NO_BATCH_LIMIT)
+        files.make_folder(self._spark, self.topic.address)
         numbered = records.select(*RECORD.names, delivery_no.cast("long").alias("delivery"))
         numbered.write.partitionBy("delivery").parquet(f"{self._folder.path}/waiting")
         folders = files.subfolders(self._spark, f"{self._folder.path}/waiting")

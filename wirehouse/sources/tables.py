@@ -29,6 +29,13 @@ FILE_NO = "_file_no"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_TABLE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    "compression": "snappy",
+    # Small row groups let several tasks share a file, and let a lookup skip most of it.
+    "parquet.block.size": str(16 << 20),
+}
+
 
 class MissingTableError(LookupError):
     """A job needs a table that has not been created."""
@@ -244,8 +251,7 @@ class Table:
         home = f"{self.location.rpartition('/')[0]}/_namespace"
         partition_types = {column.name: column.data_type for column in self.layout.partitions}
         columns = struct(self.schema, self.bookkeeping, **partition_types)
-        options = {"partitionOverwriteMode": "dynamic", "compression": "snappy"}
-        pairs = (options | self.layout.options).items()
+        pairs = (_TABLE_OPTIONS | self.layout.options).items()
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(home)}")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({columns.toDDL()}) USING {self.layout.file_format} "

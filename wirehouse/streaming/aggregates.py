@@ -124,7 +124,8 @@ def count_tags_in_windows(consumer: Consumer) -> Table:
         _add_partials(table, batch, partials, {"record_count": F.sum})
 
     parsed = parse_records(consumer.records(job), ["tags"])
-    consumer.run(job, parsed.select("arrived_at", distinct_tags(F.col("tags")).alias("tags")), store)
+    tags = distinct_tags(F.col("tags")).alias("tags")
+    consumer.run(job, parsed.select("arrived_at", tags), store)
     return table
 
 

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wirehouse import files, scratch
 from wirehouse.functions.times import as_utc, utc_now
@@ -21,6 +23,7 @@ from wirehouse.sources.topics import open_topic
 logger = logging.getLogger(__name__)
 
 _ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
+_POLL_SECONDS = 0.05
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,8 @@ class Consumer:
     ) -> None:
         """Hand each non-empty batch of the stream `rows` to `store`, until the stream ends.
 
-        An error in `store` ends the run and is raised; the next run gets that batch again.
+        An error in `store` ends the run and is raised; the next run gets that batch again. An
+        interrupt is raised too, once the batch in progress is stored.
         """
         interval = self.settings.consumer.batch_interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -87,7 +91,12 @@ class Consumer:
             .start()
         )
         try:
+            _wait_while(lambda: query.isActive)
             query.awaitTermination()
+        except KeyboardInterrupt:
+            logger.info("%s: stopping after the batch in progress", job)
+            _finish_batch(query)
+            raise
         finally:
             query.stop()
 
@@ -126,3 +135,18 @@ class Consumer:
             yield
         finally:
             stream_session.conf.set(_ADAPTIVE_EXECUTION, for_stream)
+
+
+def _wait_while(condition: Callable[[], bool]) -> None:
+    # Unlike a call that blocks inside Spark, a sleep can be interrupted cleanly.
+    while condition():
+        time.sleep(_POLL_SECONDS)
+
+
+def _finish_batch(query: StreamingQuery) -> None:
+    def last_report() -> str | None:
+        progress = query.lastProgress
+        return progress.timestamp if progress else None
+
+    before = last_report()
+    _wait_while(lambda: query.status["isTriggerActive"] and last_report() == before)
