@@ -1,12 +1,14 @@
 """Every plan whose result SQL can state, against that statement, on the smallest export."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC
 
 import pytest
 
 from tests.builders import NOW, bag, dicts
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_table, run_sql
+from wirehouse import scratch
 from wirehouse.plans import (
     analysis,
     audits,
@@ -103,9 +105,24 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, small_export):
+    """The future result of each selected plan. Small plans mostly wait, so they overlap."""
+
+    def run(plan):
+        with scratch.scope():
+            return plan(spark, small_export).toArrow()
+
+    tests = (test for test in request.session.items if "plan" in test.fixturenames)
+    plans = (test.callspec.params["plan"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {plan: pool.submit(run, plan) for plan in plans}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_statement(spark, small_export, plan):
-    assert_matches_sql(plan(spark, small_export), small_export, STATEMENTS[plan])
+def test_plan_matches_its_statement(results, small_export, plan):
+    assert_same_table(results[plan].result(), run_sql(small_export, STATEMENTS[plan]))
 
 
 def test_each_days_batch_is_counted_and_timed(spark, small_export):

@@ -11,8 +11,6 @@ from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wirehouse.files import OwnFolder
@@ -58,7 +56,8 @@ def at_scope_end(cleanup: Callable[[], object]) -> None:
 
 
 def _unless_spark_is_gone(cleanup: Callable[[], object]) -> None:
-    with suppress(Py4JError, PySparkException, ConnectionError):
+    # By now the session, or Spark as a whole, may have stopped, which fails in many ways.
+    with suppress(Exception):
         cleanup()
 
 
