@@ -141,6 +141,19 @@ def test_a_backlog_comes_in_bounded_batches_but_a_delivery_whole(spark, topic, s
     assert batch_sizes(catch_up_consumer(stores, replay.topic, NOW, group="replay")) == [3]
 
 
+def test_only_input_of_middling_size_is_dealt_out_to_more_tasks(spark, topic, monkeypatch):
+    def tasks() -> int:
+        rows = spark.read.parquet(str(topic.folder))
+        return folders.spread(rows, str(topic.folder)).rdd.getNumPartitions()
+
+    topic.send(raw_record(0, b"{}"))
+    assert tasks() == 1
+    monkeypatch.setattr(folders, "MIN_SPREAD_BYTES_PER_TASK", 1)
+    assert tasks() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(folders, "MAX_SPREAD_BYTES_PER_TASK", 1)
+    assert tasks() == 1
+
+
 def test_each_batch_also_reaches_the_mirror(spark, topic, stores, tmp_path):
     stores.articles.create()
     mirror = Mirror("parquet", options={"path": str(tmp_path / "mirror")})

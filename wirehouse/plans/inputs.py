@@ -49,7 +49,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An exported table for heavy work per row. A few small files are dealt out to all cores."""
+    """An exported table for heavy work per row. A few files are dealt out to more tasks."""
     return spread(load(spark, data_dir, name), table_path(data_dir, name))
 
 

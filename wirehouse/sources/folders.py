@@ -8,6 +8,9 @@ from wirehouse import files
 # A stream's batch takes about this much of a backlog per core.
 BATCH_BYTES_PER_CORE = 128 << 20
 
+MIN_SPREAD_BYTES_PER_TASK = 512 << 10
+MAX_SPREAD_BYTES_PER_TASK = 64 << 20
+
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """The rows of a Parquet file, or of all those that appear under a folder, as a stream."""
@@ -21,10 +24,11 @@ def stream_folder(spark: SparkSession, path: str, schema: StructType, **options:
 def spread(rows: DataFrame, path: str) -> DataFrame:
     """`rows`, which are read from `path`, ready for heavy work per row.
 
-    A row group is read by one task, so a few small files would leave most cores idle. They are
-    dealt out to all cores. Larger input is not shuffled.
+    A row group is read by one task, so a few files would leave most cores idle. Their rows are
+    dealt out to more tasks. Tiny input is not worth that shuffle, and large input needs none.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sizes = files.sizes(rows.sparkSession, path, limit=cores)
-    is_small = len(sizes) < cores and 2 * sum(sizes) < cores * BATCH_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+    tasks = min(cores, sum(sizes) // MIN_SPREAD_BYTES_PER_TASK)
+    is_uneven = len(sizes) < tasks and sum(sizes) < cores * MAX_SPREAD_BYTES_PER_TASK
+    return rows.repartition(tasks) if is_uneven else rows
