@@ -8,18 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wirehouse.plans.inputs import TABLES, table_path
-
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of `statement`, with a view for each exported table in `data_dir`."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{source}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
         return connection.sql(statement).to_arrow_table()
 
 
