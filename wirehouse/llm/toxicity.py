@@ -1,6 +1,6 @@
 """Scoring toxicity with a linear model over character n-grams, weighted by naive Bayes.
 
-A feature says whether a text has an n-gram, scaled by the log of how much likelier that n-gram is
+A feature is the rate of an n-gram in a text, scaled by the log of how much likelier that n-gram is
 in toxic than in clean texts (Wang and Manning, "Baselines and Bigrams", 2012). Spark counts the
 ratios over all labelled documents. A logistic regression is then fitted on a bounded sample.
 """
@@ -17,16 +17,21 @@ from pyspark.sql import functions as F
 from wirehouse.llm import ragged
 from wirehouse.llm.frames import map_texts
 from wirehouse.llm.training import binary_labels, minimize, sample_by_id, sigmoid, with_texts
+from wirehouse.scratch import materialize, temporary_folder
 
-NGRAM_LENGTHS = (3, 4, 5, 6)
+NGRAM_LENGTHS = range(3, 9)
 BUCKET_BITS = 22
 MAX_TRAINING_ROWS = 20_000
-MAX_FEATURES = 20_000
-
-# A ratio counts only as far as it exceeds this many standard errors. Chance n-grams then weigh
-# nothing, so they cannot add up to a verdict on a long clean text.
-_STANDARD_ERRORS = 3.0
+MAX_FEATURES = 100_000
+# Rates are per this many characters. A shorter text counts as that long.
+RATE_CHARACTERS = 1_000
+
+# A ratio is shrunk to nothing unless its G statistic exceeds this, about three standard deviations.
+_MIN_G_STATISTIC = 10.0
+_MIN_RATIO = 0.25
+_SMOOTHING = 2.0
 _PENALTY = 1.0
+_CLASSES = ("clean", "toxic")
 _ROLLING_FACTOR = np.uint32(0x9E3779B1)
 
 
@@ -52,37 +57,42 @@ def _ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield owner[: len(buckets)], buckets
 
 
-def _present(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and bucket, in order, for the buckets that `wanted` marks."""
+def _occurrences(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Text, bucket and count of each pair that occurs, for the buckets that `wanted` marks."""
     pairs = []
     for owner, buckets in _ngram_buckets(texts):
         kept = np.flatnonzero(buckets if wanted is None else wanted[buckets])
         pairs.append(owner[kept] << BUCKET_BITS | buckets[kept])
-    ordered = np.sort(np.concatenate(pairs))
-    distinct = ordered[np.diff(ordered, prepend=-1) != 0]
-    return distinct >> BUCKET_BITS, distinct & ((1 << BUCKET_BITS) - 1)
+    distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    return distinct >> BUCKET_BITS, distinct & ((1 << BUCKET_BITS) - 1), counts
 
 
 class _Features:
-    """Finds which of a sorted list of buckets each text has."""
+    """Measures the rates of a sorted list of buckets."""
 
     def __init__(self, buckets: np.ndarray):
         self._buckets = buckets
         self._wanted = np.zeros(1 << BUCKET_BITS, bool)
         self._wanted[buckets] = True
 
-    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        owner, buckets = _present(texts, self._wanted)
-        return owner, np.searchsorted(self._buckets, buckets).astype(np.int32)
+    def entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, feature number and rate of each feature that occurs."""
+        owner, buckets, counts = _occurrences(texts, self._wanted)
+        scales = RATE_CHARACTERS / np.maximum(pc.utf8_length(texts), RATE_CHARACTERS)
+        return owner, np.searchsorted(self._buckets, buckets), counts * scales[owner]
 
-    def lists(self, texts: pa.Array) -> pa.Array:
-        owner, features = self.pairs(texts)
-        return ragged.to_lists(features, np.searchsorted(owner, np.arange(len(texts) + 1)))
+    def vectors(self, texts: pa.Array) -> pa.Array:
+        """The same as a sparse vector for each text."""
+        owner, numbers, rates = self.entries(texts)
+        fields = {"number": numbers.astype(np.int32), "rate": rates.astype(np.float32)}
+        offsets = np.searchsorted(owner, np.arange(len(texts) + 1))
+        lists = [ragged.to_lists(values, offsets) for values in fields.values()]
+        return pa.StructArray.from_arrays(lists, list(fields))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are `bias` plus the `weights` of those `buckets` that it has."""
+    """The log-odds of a text are `bias` plus its rates of `buckets` times their `weights`."""
 
     buckets: np.ndarray
     weights: np.ndarray
@@ -95,8 +105,8 @@ class ToxicityModel:
             finder = _Features(self.buckets)
 
             def probabilities(texts: pa.Array) -> pa.Array:
-                owner, features = finder.pairs(texts)
-                evidence = np.bincount(owner, self.weights[features], len(texts))
+                owner, numbers, rates = finder.entries(texts)
+                evidence = np.bincount(owner, self.weights[numbers] * rates, len(texts))
                 return pa.array(sigmoid(self.bias + evidence))
 
             return probabilities
@@ -105,51 +115,57 @@ class ToxicityModel:
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many clean and toxic texts of a task have each bucket. Bucket 0 counts the texts."""
+    """How many clean and toxic texts of a task have each bucket."""
     counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for batch in batches:
         for rows in ragged.slice_bounds(batch["text"], ragged.SLICE_BYTES // 8):
             labels = batch["label"][rows].to_numpy()
-            owner, buckets = _present(batch["text"][rows])
+            owner, buckets, _ = _occurrences(batch["text"][rows])
             np.add.at(counts.reshape(-1), labels[owner] << BUCKET_BITS | buckets, np.int32(1))
-            counts[:, 0] += np.bincount(labels, minlength=2)
-    seen = np.flatnonzero(counts.any(axis=0))
+    seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
     yield pa.record_batch([seen, counts[0, seen], counts[1, seen]], ["bucket", "clean", "toxic"])
 
 
 def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling buckets, in order, and their ratios. The driver gets a row per bucket."""
-    totals = (
-        examples.select("label", "text")
-        .mapInArrow(_count_buckets, "bucket long, clean int, toxic int")
-        .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where((F.col("clean") + F.col("toxic") > 1) | (F.col("bucket") == 0))
-        .toArrow()
-        .sort_by("bucket")
-    )
-    buckets, clean, toxic = (column.to_numpy() for column in totals.columns)
-    if not len(buckets) or not clean[0] or not toxic[0]:
-        return buckets[:0], np.zeros(0)
-    toxic_share = toxic[0] / (toxic[0] + clean[0])
-    ratios = np.log((toxic + toxic_share) / toxic[0]) - np.log((clean + 1 - toxic_share) / clean[0])
-    errors = np.sqrt(1 / (toxic + toxic_share) + 1 / (clean + 1 - toxic_share))
-    strengths = np.maximum(np.abs(ratios) - _STANDARD_ERRORS * errors, 0)
-    telling = np.flatnonzero(strengths)
-    usefulness = (strengths * np.maximum(toxic / toxic[0], clean / clean[0]))[telling]
-    chosen = np.sort(telling[np.argsort(-usefulness, kind="stable")[:max_features]])
-    return buckets[chosen], (np.sign(ratios) * strengths)[chosen]
+    """The most telling buckets, in order, and their ratios."""
+    with temporary_folder(examples.sparkSession, "ngram-counts") as folder:
+        counts = materialize(
+            examples.select("label", "text")
+            .mapInArrow(_count_buckets, "bucket int, clean int, toxic int")
+            .groupBy("bucket")
+            .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")),
+            folder,
+        )
+        totals = counts.agg(F.sum("clean"), F.sum("toxic")).first()
+        if not all(totals):
+            return np.zeros(0, int), np.zeros(0)
+        classes = [(F.col(name), total / sum(totals)) for name, total in zip(_CLASSES, totals, strict=True)]
+        clean, toxic = (F.log(count / share + _SMOOTHING) for count, share in classes)
+        both = F.col("clean") + F.col("toxic")
+        surprise = sum(2 * count * F.log(F.greatest(count, F.lit(1)) / (both * share)) for count, share in classes)
+        ratio = (toxic - clean) * (1 - F.sqrt(_MIN_G_STATISTIC / F.greatest("surprise", F.lit(_MIN_G_STATISTIC))))
+        telling = (
+            counts.withColumn("surprise", surprise)
+            .withColumn("ratio", ratio)
+            .where(F.abs("ratio") >= _MIN_RATIO)
+            .orderBy(F.desc("surprise"), "bucket")
+            .limit(max_features)
+            .toArrow()
+            .sort_by("bucket")
+        )
+    return telling["bucket"].to_numpy(), telling["ratio"].to_numpy()
 
 
 def _fit_logistic(sample: pa.Table, ratios: np.ndarray) -> tuple[np.ndarray, float]:
     labels = sample["label"].to_numpy()
-    features, offsets = ragged.from_lists(sample["features"].combine_chunks())
+    numbers, offsets = ragged.from_lists(sample["number"].combine_chunks())
+    values = ragged.from_lists(sample["rate"].combine_chunks())[0] * ratios[numbers]
     owner = ragged.owners(np.diff(offsets))
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = point[-1] + np.bincount(owner, (point[:-1] * ratios)[features], len(labels))
+        logits = point[-1] + np.bincount(owner, point[numbers] * values, len(labels))
         errors = sigmoid(logits) - labels
-        slopes = np.bincount(features, errors[owner], len(ratios)) * ratios
+        slopes = np.bincount(numbers, errors[owner] * values, len(ratios))
         value = np.sum(np.logaddexp(0, logits) - labels * logits) + _PENALTY / 2 * (point @ point)
         return value, np.append(slopes, errors.sum()) + _PENALTY * point
 
@@ -174,10 +190,12 @@ def fit_toxicity(
     known = binary_labels(labels, label_column, id_column)
     examples = with_texts(known, docs, id_column, text_column)
     buckets, ratios = _log_count_ratios(examples, max_features)
-    features = map_texts("text", lambda: _Features(buckets).lists, "array<int>")
+    vector_type = "struct<number array<int>, rate array<float>>"
+    features = map_texts("text", lambda: _Features(buckets).vectors, vector_type)
     sample = (
         with_texts(sample_by_id(known, max_training_rows), docs, id_column, text_column)
         .select("id", "label", features.alias("features"))
+        .select("id", "label", "features.*")
         .dropDuplicates(["id"])
         .toArrow()
         .sort_by("id")
