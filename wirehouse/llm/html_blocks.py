@@ -12,7 +12,7 @@ BLOCK_TAGS = frozenset(
     menu nav noscript object ol p pre section select summary svg table tbody td template tfoot th
     thead tr ul video""".split()
 )
-# Elements whose content is not shown as running text.
+# Those whose content is not shown as running text. The block around them goes on.
 UNSEEN_TAGS = frozenset("button iframe noscript object select svg template video".split())
 # Elements that give text its form, but are no region of the page.
 TEXT_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 hgroup li ol p pre ul".split())
@@ -93,22 +93,24 @@ def parse(html: str) -> tuple[list[Block], list[Element]]:
     root = Element("html")
     root.region = root
     blocks, elements, stack, open_tags = [], [root], [root], Counter()
-    pieces, linked, in_link = [], 0, False
+    pieces, holder, linked, in_link = [], root, 0, False
     parts = iter([*_MARKUP.split(html), None, "/", "body", ""])
     for text, _, closing, tag, attributes in zip(parts, parts, parts, parts, parts, strict=True):
-        if text:
+        is_seen = not stack[-1].is_unseen
+        if text and is_seen:
             pieces.append(unescape(text))
             linked += len(pieces[-1].strip()) if in_link else 0
+            holder = stack[-1]
         tag = tag and tag.lower()
         if tag not in BLOCK_TAGS:
             if tag == "a":
                 in_link = not closing and "href" in attributes.lower()
-            elif tag == "br":
+            elif tag == "br" and is_seen:
                 pieces.append(" ")
             continue
-        if pieces:
-            if (joined := " ".join("".join(pieces).split())) and not stack[-1].is_unseen:
-                blocks.append(Block(joined, min(linked, len(joined)), stack[-1]))
+        if pieces and tag not in UNSEEN_TAGS:
+            if joined := " ".join("".join(pieces).split()):
+                blocks.append(Block(joined, min(linked, len(joined)), holder))
             pieces, linked = [], 0
         if closing:
             in_link, remaining = False, open_tags[tag] - 1

@@ -6,6 +6,7 @@ trained on a bounded sample of labelled pages, and Spark decodes every page with
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 from itertools import compress
 from random import Random
 
@@ -112,14 +113,13 @@ def label_by_markup(
 
 def _chain(html: str, main_text: str) -> dict:
     blocks, elements = html_blocks.parse(html)
-    # Clutter above an article may quote it, so lines are matched to blocks from the end.
-    waiting, labels = main_text.split("\n"), []
-    for block in reversed(blocks):
-        labels.append(int(block.text in waiting[-3:]))
-        while labels[-1] and waiting.pop() != block.text:
-            continue
+    # Clutter may quote the article, so the longest runs of equal lines are matched first.
+    matcher = SequenceMatcher(None, [block.text for block in blocks], main_text.split("\n"))
+    labels = [0] * len(blocks)
+    for first, _, count in matcher.get_matching_blocks():
+        labels[first : first + count] = [1] * count
     features = [sorted([*inherited, *own]) for inherited, own in html_blocks.describe(blocks, elements)]
-    return {"labels": labels[::-1], "joints": html_blocks.joints(blocks), "features": features}
+    return {"labels": labels, "joints": html_blocks.joints(blocks), "features": features}
 
 
 def fit_extractor(

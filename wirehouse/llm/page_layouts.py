@@ -23,11 +23,11 @@ _REGIONS = {
 
 
 class Layout:
-    """One random way to lay out a page. `filler` supplies the text of the clutter."""
+    """One random way to lay out a page. `filler` supplies the words of the clutter."""
 
     def __init__(self, random: Random, filler: list[str]):
         self._random = random
-        self._filler = filler
+        self._filler = " ".join(filler).split()
         self._style = random.choice(("semantic", "semantic", "classes", "classes", "bare"))
 
     def page(self, lines: list[str]) -> str:
@@ -106,5 +106,6 @@ class Layout:
         return f"<ul>{''.join(items)}</ul>"
 
     def _words(self, least: int, most: int) -> str:
-        words = self._random.choice(self._filler).split()
-        return escape(" ".join(words[: self._random.randint(least, most)]))
+        words = self._random.choices(self._filler, k=self._random.randint(least, most))
+        is_sentence = len(words) > 3 and self._random.random() < 0.7
+        return escape(" ".join(words).rstrip(".")) + "." * is_sentence
