@@ -75,14 +75,17 @@ class QualityModel(NamedTuple):
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is of good quality. Null counts as empty."""
 
-        def probabilities(texts: pa.Array) -> pa.Array:
-            chunks, offsets = _chunks(texts)
-            blocks = np.split(chunks, range(_CHUNKS_PER_BLOCK, len(chunks), _CHUNKS_PER_BLOCK))
-            pooled = np.concatenate([self._responses(block).max(axis=0) for block in blocks])
-            summary = _summary(self._described(pooled), offsets)
-            return pa.array(sigmoid(summary.astype(np.float64) @ self.output + self.output_bias))
-
-        return map_texts(text, lambda: probabilities, "double")
+        def scores(texts: pa.Array) -> pa.Array:
+            return pa.array(self.probabilities(*_chunks(texts)))
+
+        return map_texts(text, lambda: scores, "double")
+
+    def probabilities(self, chunks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The output of the network for texts that are given as their chunks."""
+        blocks = np.split(chunks, range(_CHUNKS_PER_BLOCK, len(chunks), _CHUNKS_PER_BLOCK))
+        pooled = np.concatenate([self._responses(block).max(axis=0) for block in blocks])
+        summary = _summary(self._described(pooled), offsets)
+        return sigmoid(summary.astype(np.float64) @ self.output + self.output_bias)
 
     def gradients(self, chunks: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple:
         """The gradient of the mean log loss over some texts, for each parameter in turn."""
