@@ -35,7 +35,7 @@ class Sets(NamedTuple):
 
 
 class _Boxes(NamedTuple):
-    """One level of a tree. Box `i` bounds the `FANOUT` boxes from `i * FANOUT` of the level below."""
+    """One level of a tree. Box `i` bounds the `FANOUT` boxes from `i * FANOUT` one level down."""
 
     upper_corners: np.ndarray
     min_sizes: np.ndarray
@@ -107,8 +107,9 @@ def candidate_pairs(left: Sets, right: Sets, threshold: Fraction) -> Iterator[Pa
             yield ours.order[one], theirs.order[other]
             return
         for start in range(0, len(one), portion):
-            ones, others = (boxes[start : start + portion, None] * FANOUT for boxes in (one, other))
-            yield from descend(level - 1, (ones + our_child).ravel(), (others + their_child).ravel())
+            ones = (one[start : start + portion, None] * FANOUT + our_child).ravel()
+            others = (other[start : start + portion, None] * FANOUT + their_child).ravel()
+            yield from descend(level - 1, ones, others)
 
     return descend(height, np.zeros(1, int), np.zeros(1, int))
 
@@ -140,7 +141,8 @@ def similar_pairs(left: Sets, right: Sets, threshold: Fraction) -> Pairs:
         for portion in np.array_split(np.array(pairs, np.int32), portions, axis=1):
             one, other = portion
             overlap = np.bitwise_count(ours[one] & theirs[other]).sum(axis=1, dtype=np.int64)
-            found.append(portion[:, is_enough(overlap, our_sizes[one], their_sizes[other], threshold)])
+            is_similar = is_enough(overlap, our_sizes[one], their_sizes[other], threshold)
+            found.append(portion[:, is_similar])
     return tuple(np.hstack(found))
 
 

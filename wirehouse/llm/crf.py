@@ -17,7 +17,7 @@ JOINTS = 3
 
 
 class Chains(NamedTuple):
-    """Labelled chains. `labels` and `joints` are by item, and item `holders[i]` has `features[i]`."""
+    """Labelled chains. `labels` and `joints` are by item. Item `holders[i]` has `features[i]`."""
 
     lengths: np.ndarray
     labels: np.ndarray
@@ -33,8 +33,9 @@ def viterbi(scores: Sequence[float], joints: Sequence[int], transitions: list) -
     best_0, best_1, choices = 0.0, scores[0], []
     for score, joint in zip(scores[1:], joints[1:], strict=True):
         (stay_0, rise), (fall, stay_1) = transitions[joint]
-        choices.append((best_1 + fall > best_0 + stay_0, best_1 + stay_1 > best_0 + rise))
-        best_0, best_1 = max(best_0 + stay_0, best_1 + fall), max(best_0 + rise, best_1 + stay_1) + score
+        to_0, to_1 = (best_0 + stay_0, best_1 + fall), (best_0 + rise, best_1 + stay_1)
+        choices.append((to_0[1] > to_0[0], to_1[1] > to_1[0]))
+        best_0, best_1 = max(to_0), max(to_1) + score
     labels = [best_1 > best_0]
     for came_from in reversed(choices):
         labels.append(came_from[labels[-1]])
@@ -67,7 +68,7 @@ def negative_log_likelihood(
     return (
         log_totals[places == 0].sum() - scores[:, 1] @ labels - taken.sum(),
         np.bincount(chains.features, item_errors[chains.holders], len(weights)),
-        np.stack([move_errors[chains.joints[later] == joint].sum(axis=0) for joint in range(JOINTS)]),
+        np.stack([move_errors[chains.joints[later] == no].sum(axis=0) for no in range(JOINTS)]),
     )
 
 
@@ -79,6 +80,7 @@ def fit(chains: Chains, feature_count: int, penalty: float = 1.0) -> tuple[np.nd
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         value, by_weight, by_transition = negative_log_likelihood(chains, *split(point))
-        return value + penalty / 2 * (point @ point), np.append(by_weight, by_transition) + penalty * point
+        gradient = np.append(by_weight, by_transition)
+        return value + penalty / 2 * (point @ point), gradient + penalty * point
 
     return split(minimize(loss, np.zeros(feature_count + 4 * JOINTS)))

@@ -26,6 +26,12 @@ def row_key(id_column: str, text_column: str) -> Column:
     return F.unhex(F.md5(content))
 
 
+def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Each document's `key` (see `row_key`), `doc_id` and `text`, and none of its other columns."""
+    columns = row_key(id_column, text_column), id_column, text_column
+    return docs.select(*columns).toDF("key", "doc_id", "text")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """`name`, lengthened until no column of `rows` has it."""
     taken = {column.lower() for column in rows.columns}

@@ -18,11 +18,11 @@ UNSEEN_TAGS = frozenset("button iframe noscript object select svg template video
 TEXT_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 hgroup li ol p pre ul".split())
 # Tags, and words in a class, id or role, that hint at the surroundings of an article.
 CLUTTER_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion footer form login
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply responses search share sidebar signup social sponsor sponsored subscribe toolbar
-    widget""".split()
+    """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog discussion footer
+    form login masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related replies reply responses search share sidebar signup social sponsor sponsored subscribe
+    toolbar widget""".split()
 )
 # Those that hint at the article itself.
 CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -80,7 +80,8 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
         values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
         element.names = frozenset(part.lower() for part in _NAME_PART.findall(naming))
-        element.is_unseen |= "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
+        if "hidden" in values or _NOT_DISPLAYED.search(values.get("style", "")):
+            element.is_unseen = True
     return element
 
 
@@ -133,7 +134,8 @@ def _ancestry(elements: list[Element], headline: Element | None) -> dict[Element
     """For each element, the features that it has from itself and from all its ancestors."""
     around = headline.lineage() if headline else []
     # The story is the smallest region around the headline that has other text too.
-    story = next((e for e in around if e.size > headline.size and e.tag not in ("header", "hgroup")), None)
+    stories = (e for e in around if e.size > headline.size and e.tag not in ("header", "hgroup"))
+    story = next(stories, None)
     # What wraps the headline and most of the page says nothing by its name, as in `has-sidebar`.
     wrappers = {element for element in around if 2 * element.size > elements[0].size}
     features = {None: frozenset()}
@@ -141,7 +143,8 @@ def _ancestry(elements: list[Element], headline: Element | None) -> dict[Element
         inherited, names = features[element.parent], {element.tag, *element.names}
         own = {f"in:{element.tag}"}
         is_masthead = "header" in names and "hint:content" not in inherited
-        if (is_masthead or not names.isdisjoint(CLUTTER_WORDS)) and element not in wrappers and element.tag != "body":
+        is_clutter = is_masthead or not names.isdisjoint(CLUTTER_WORDS)
+        if is_clutter and element not in wrappers and element.tag != "body":
             own.add("hint:clutter")
         elif not names.isdisjoint(CONTENT_WORDS):
             own.add("hint:content")
@@ -151,7 +154,9 @@ def _ancestry(elements: list[Element], headline: Element | None) -> dict[Element
     return features
 
 
-def describe(blocks: list[Block], elements: list[Element]) -> list[tuple[frozenset[str], tuple[str, ...]]]:
+def describe(
+    blocks: list[Block], elements: list[Element]
+) -> list[tuple[frozenset[str], tuple[str, ...]]]:
     """For each block, the features of its ancestors and those of its own text and place."""
     headlines = [no for no, block in enumerate(blocks) if block.element.tag == "h1"]
     headline_no = max(headlines, key=lambda no: blocks[no].element.region.size, default=None)
@@ -182,9 +187,12 @@ def describe(blocks: list[Block], elements: list[Element]) -> list[tuple[frozens
 
 
 def joints(blocks: list[Block]) -> list[int]:
-    """How each block follows the one before: in its region (0), in a nested one (1) or apart (2)."""
+    """How each block follows the one before: in its region (0), a nested one (1) or apart (2)."""
+
+    def joint(before: Element, region: Element) -> int:
+        if region is before:
+            return 0
+        return 1 if region.parent is before or before.parent is region else 2
+
     regions = [block.element.region for block in blocks]
-    return [
-        0 if region is before else 1 if before and (region.parent is before or before.parent is region) else 2
-        for before, region in zip([None, *regions], regions, strict=False)
-    ]
+    return list(map(joint, regions[:1] + regions, regions))

@@ -1,7 +1,7 @@
 """Extracting the main text of web pages with a conditional random field over their leaf blocks.
 
 Each block is described by the tags and names of its ancestors and by its own text. The field is
-trained on a bounded sample of labelled pages, and Spark decodes every page with Viterbi's algorithm.
+trained on a bounded sample of labelled pages. Spark decodes every page by Viterbi's algorithm.
 """
 
 from collections.abc import Iterator
@@ -14,11 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from wirehouse.llm import crf, html_blocks, ragged
 from wirehouse.llm.frames import map_texts, text_or_empty
 from wirehouse.llm.page_layouts import Layout
 from wirehouse.llm.training import sample_by_id
+from wirehouse.schemas import INT, TEXTS, struct
 
 MAX_SOURCE_PAGES = 200
 LAYOUTS_PER_PAGE = 3
@@ -59,13 +62,14 @@ class Extractor:
 
         def start():
             scores = _Scores(self.weights)
-            return lambda pages: pa.array([self._extract(page, scores) for page in pages.to_pylist()], pa.string())
+            return lambda pages: pa.array([self._extract(p, scores) for p in pages.to_pylist()])
 
         return map_texts(html, start, "string")
 
     def _extract(self, html: str, scores: _Scores) -> str:
         blocks, elements = html_blocks.parse(html)
-        sums = [scores[inherited] + scores[own] for inherited, own in html_blocks.describe(blocks, elements)]
+        described = html_blocks.describe(blocks, elements)
+        sums = [scores[inherited] + scores[own] for inherited, own in described]
         labels = crf.viterbi(sums, html_blocks.joints(blocks), self.transitions)
         return "\n".join(block.text for block in compress(blocks, labels))
 
@@ -95,8 +99,8 @@ def label_by_markup(
 ) -> DataFrame:
     """Labelled pages (`html`, `main_text`) from at most `max_pages` of a crawl that has no labels.
 
-    A page that marks its article by `<article>` or `<main>` labels itself. The text of every page is
-    also set into `layouts_per_page` other layouts, where its place is known.
+    A page that marks its article by `<article>` or `<main>` labels itself. The text of every page
+    is also set into `layouts_per_page` other layouts, where its place is known.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +122,8 @@ def _chain(html: str, main_text: str) -> dict:
     labels = [0] * len(blocks)
     for first, _, count in matcher.get_matching_blocks():
         labels[first : first + count] = [1] * count
-    features = [sorted([*inherited, *own]) for inherited, own in html_blocks.describe(blocks, elements)]
+    described = html_blocks.describe(blocks, elements)
+    features = [sorted([*inherited, *own]) for inherited, own in described]
     return {"labels": labels, "joints": html_blocks.joints(blocks), "features": features}
 
 
@@ -130,9 +135,9 @@ def fit_extractor(
     The sample has at most `max_pages` pages of at most `max_blocks` blocks. Rows with a null are
     ignored. Without any page to learn from, the extractor finds no main text.
     """
-    schema = pa.schema(
-        {"labels": pa.list_(pa.int32()), "joints": pa.list_(pa.int32()), "features": pa.list_(pa.list_(pa.string()))}
-    )
+    numbers = ArrayType(INT)
+    chain_type = struct(labels=numbers, joints=numbers, features=ArrayType(TEXTS))
+    schema = to_arrow_schema(chain_type)
 
     def to_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,7 +146,7 @@ def fit_extractor(
     sample = (
         labelled.select("html", "main_text")
         .dropna()
-        .mapInArrow(to_chains, "labels array<int>, joints array<int>, features array<array<string>>")
+        .mapInArrow(to_chains, chain_type)
         .where(F.size("labels").between(1, max_blocks))
         .orderBy(F.xxhash64("labels", "joints", "features"))
         .limit(max_pages)
@@ -154,6 +159,8 @@ def fit_extractor(
     by_block = sample["features"].combine_chunks().flatten()
     names = by_block.flatten().dictionary_encode()
     holders = by_block.value_parent_indices().to_numpy()
-    chains = crf.Chains(np.diff(offsets), labels, joints, holders, names.indices.to_numpy().astype(int))
+    features = names.indices.to_numpy().astype(int)
+    chains = crf.Chains(np.diff(offsets), labels, joints, holders, features)
     weights, transitions = crf.fit(chains, len(names.dictionary))
-    return Extractor(dict(zip(names.dictionary.to_pylist(), weights.tolist(), strict=True)), transitions.tolist())
+    by_name = dict(zip(names.dictionary.to_pylist(), weights.tolist(), strict=True))
+    return Extractor(by_name, transitions.tolist())

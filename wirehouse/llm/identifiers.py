@@ -86,10 +86,12 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
         firsts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(_SCAN_BLOCK))
         return F.transform(firsts, lambda first: F.slice(items, first, _SCAN_BLOCK))
 
+    def result(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda so_far, item: combine(so_far, item))
+
     def scanned(blocks: Column) -> Column:
-        results = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: combine(a, b)))
-        starts = F.slice(scan(results, F.lit(0)), 1, F.size(blocks))
-        return F.zip_with(blocks, starts, lambda block, start: F.slice(scan(block, start), 1, _SCAN_BLOCK))
+        starts = F.slice(scan(F.transform(blocks, result), F.lit(0)), 1, F.size(blocks))
+        return F.zip_with(blocks, starts, lambda b, start: F.slice(scan(b, start), 1, _SCAN_BLOCK))
 
     return F.flatten(let(let(numbers, in_blocks), scanned))
 

@@ -97,10 +97,11 @@ class _Tasks:
     def _meet(self, ours: pa.StructArray, theirs: pa.StructArray | None) -> np.ndarray:
         pages = [ours] if theirs is None else [ours, theirs]
         sets = [_sets_of(page) for page in pages]
-        ids, copies = (np.hstack([page.field(name) for page in pages]) for name in ("doc_id", "copies"))
+        ids = np.hstack([page.field("doc_id") for page in pages])
+        copies = np.hstack([page.field("copies") for page in pages])
         one, other = count_tree.similar_pairs(sets[0], sets[-1], self.threshold)
         other = other + len(ids) - len(pages[-1])
-        links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
+        links = sum(np.bincount(a, copies[b], len(ids)) for a, b in ((one, other), (other, one)))
         roots = ids[count_tree.component_roots(len(ids), one, other)]
         return np.stack([ids, roots, links.astype(np.int64)])[:, links > 0]
 
@@ -117,7 +118,7 @@ def _loners(texts: DataFrame, tasks: _Tasks) -> DataFrame:
         texts.mapInArrow(tasks.profiles, _PROFILES)
         .select("doc_id", "size", F.explode("sample").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("doc_id", "size")))
+        .agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("doc_id", "size")))
         .where(F.col("holders") == 1)
         .groupBy("doc_id")
         .agg(F.max("size").alias("size"), F.count("*").alias("own"))
@@ -133,7 +134,9 @@ def _prefixes(points: DataFrame, threshold: Fraction, folder: OwnFolder) -> Data
     `anchor` is the least id that has any shingle of the prefix. Near copies mostly agree on it.
     """
     held = points.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first"))
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("first")
+    )
     shared = materialize(holders.where(F.col("holders") > 1), folder)
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle", "first")))
     return (
@@ -159,7 +162,8 @@ def _paged(prefixes: DataFrame, sets_per_page: int, folder: OwnFolder) -> DataFr
     parts = banded.groupBy("anchor", "band").agg(F.ceil(load).alias("parts"))
     crowded = broadcast_if_few(materialize(parts.where(F.col("parts") > 1), folder))
     page = F.xxhash64("anchor", "band", F.pmod(F.xxhash64("doc_id"), "parts"))
-    return banded.join(crowded, ["anchor", "band"], "left").select("doc_id", "prefix", page.alias("page"))
+    parted = banded.join(crowded, ["anchor", "band"], "left")
+    return parted.select("doc_id", "prefix", page.alias("page"))
 
 
 def _pages(points: DataFrame, paged: DataFrame) -> DataFrame:
@@ -181,7 +185,7 @@ def _pages(points: DataFrame, paged: DataFrame) -> DataFrame:
 
 
 def _meetings(pages: DataFrame, paged: DataFrame, threshold: Fraction) -> DataFrame:
-    """`members` and `other_members` of the pages that may hold a link; null for a page by itself."""
+    """`members` and `other_members` of pages that may hold a link; null for a page by itself."""
 
     def other(rows: DataFrame) -> DataFrame:
         return rows.toDF(*(f"other_{name}" for name in rows.columns))
@@ -212,7 +216,7 @@ def _components(links: DataFrame, folder: OwnFolder) -> DataFrame:
     """`doc_id`, `component_id` and the number of `links` of each point that has any."""
     named = connected_components(links.select("doc_id", "root").toDF("left", "right"))
     least = materialize(named.groupBy("component").agg(F.min("node").alias("component_id")), folder)
-    components = named.join(least, "component").select(F.col("node").alias("doc_id"), "component_id")
+    components = named.join(least, "component").withColumnRenamed("node", "doc_id")
     return links.groupBy("doc_id").agg(F.sum("links").alias("links")).join(components, "doc_id")
 
 
@@ -226,8 +230,8 @@ def jaccard_classes(
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
-    Two documents link if the Jaccard similarity of their sets, as `shingle_sets` defines them, is at
-    least `threshold`. `component_id` is the least id that links lead to, the document's own
+    Two documents link if the Jaccard similarity of their sets, as `shingle_sets` defines them, is
+    at least `threshold`. `component_id` is the least id that links lead to, the document's own
     included. A null, empty or blank text has no shingle and no link. Ids are integers. A row
     without one takes no part, and rows that repeat one are a single document.
     """
@@ -245,7 +249,8 @@ def jaccard_classes(
         members = sets.groupBy("doc_id").agg(F.min(F.struct("digest", "size")).alias("set"))
         members = materialize(members.select("doc_id", "set.*"), folder)
         equal = members.where(F.col("size") > 0).groupBy("digest")
-        leaders = materialize(equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), folder)
+        leaders = equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        leaders = materialize(leaders, folder)
         points = sets.join(broadcast_if_few(leaders), ["doc_id", "digest"])
         if sets.count() > members.count():
             points = points.dropDuplicates(["doc_id"])
@@ -253,7 +258,8 @@ def jaccard_classes(
         prefixes = materialize(_prefixes(points, tasks.threshold, folder), folder)
         paged = _paged(prefixes, sets_per_page, folder)
         pages = materialize(_pages(points, paged), folder)
-        links = materialize(_meetings(pages, paged, tasks.threshold).mapInArrow(tasks.links, _LINKS), folder)
+        meetings = _meetings(pages, paged, tasks.threshold)
+        links = materialize(meetings.mapInArrow(tasks.links, _LINKS), folder)
 
         by_digest = leaders.join(_components(links, folder), "doc_id", "left").select(
             "digest",

@@ -17,7 +17,8 @@ NOTICES = {
         "Apache 2.0 license",
         "Licensed under the Apache License, Version 2.0.",
         "SPDX-License-Identifier: Apache-2.0",
-        "Licensed to the Apache Software Foundation under one or more contributor license agreements",
+        "Licensed to the Apache Software Foundation under one or more contributor license "
+        "agreements",
     ),
     "BSD": (
         "BSD License",
@@ -42,8 +43,8 @@ NOTICES = {
         "GPLv3",
         "This work is licensed under the GNU General Public License, version 3.",
         "SPDX-License-Identifier: GPL",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License "
-        "as published by the Free Software Foundation",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation",
     ),
     "LGPL": (
         "GNU Lesser General Public License",

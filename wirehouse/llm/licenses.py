@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirehouse.functions.arrays import let, or_empty, total
-from wirehouse.llm.frames import constant_rows, row_key
+from wirehouse.llm.frames import constant_rows, keyed_texts
 from wirehouse.llm.license_notices import LEAD_INS, LICENSE_TALK, NOTICES, OTHER_WORDING, RESERVED
 from wirehouse.llm.training import sample_by_id
 from wirehouse.scratch import materialize
@@ -55,18 +55,20 @@ def _ngrams(words: Column) -> Column:
         joined = F.transform(items, lambda _, at: F.array_join(F.slice(items, at + 1, length), " "))
         return F.slice(joined, 1, F.greatest(F.size(items) - length + 1, F.lit(0)))
 
-    return F.array_distinct(let(words, lambda items: F.concat(items, runs(items, 2), runs(items, 3))))
+    return F.array_distinct(let(words, lambda own: F.concat(own, runs(own, 2), runs(own, 3))))
 
 
 def _probabilities(temperature: Column | float, unknown_shift: Column | float) -> Column:
     """The calibrated softmax of the column `logits`."""
-    odds = F.transform(
-        "logits",
-        lambda logit, label: F.exp(
-            (logit - F.array_max("logits")) / temperature + F.when(label == 0, unknown_shift).otherwise(0)
-        ),
-    )
-    return let(odds, lambda items: let(total(items, "double"), lambda sum_: F.transform(items, lambda x: x / sum_)))
+
+    def odds(logit: Column, label: Column) -> Column:
+        shift = F.when(label == 0, unknown_shift).otherwise(0)
+        return F.exp((logit - F.array_max("logits")) / temperature + shift)
+
+    def as_shares(items: Column) -> Column:
+        return let(total(items, "double"), lambda whole: F.transform(items, lambda x: x / whole))
+
+    return let(F.transform("logits", odds), as_shares)
 
 
 @dataclass(frozen=True)
@@ -84,13 +86,18 @@ class LicenseModel:
         scored = self.regression.transform(self.vectorizer.transform(rows))
         return scored.select(*rows.columns, vector_to_array(F.col("rawPrediction")).alias("logits"))
 
-    def classify(self, paragraphs: DataFrame, min_probability: float, min_similarity: float) -> DataFrame:
+    def classify(
+        self, paragraphs: DataFrame, min_probability: float, min_similarity: float
+    ) -> DataFrame:
         """Rows with a `paragraph`, and now its `family`, `probability` and `similarity`.
 
         `similarity` is the largest share that it has of the n-grams of a notice of the predicted
         family. If either figure is too low, the family is `unknown`.
         """
-        shares = F.transform("templates", lambda own: F.size(F.array_intersect("ngrams", own)) / F.size(own))
+        shares = F.transform(
+            "templates", lambda own: F.size(F.array_intersect("ngrams", own)) / F.size(own)
+        )
+        predicted = F.lit(list(FAMILIES))[F.col("label")]
         stands = (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity)
         return (
             self.logits(paragraphs.withColumn("ngrams", _ngrams(_words("paragraph"))))
@@ -99,7 +106,7 @@ class LicenseModel:
             .withColumn("label", F.array_position("chances", F.col("probability")) - 1)
             .join(F.broadcast(self.templates), "label", "left")
             .withColumn("similarity", F.coalesce(F.array_max(shares), F.lit(0.0)))
-            .withColumn("family", F.when(stands, F.lit(list(FAMILIES))[F.col("label")]).otherwise(UNKNOWN))
+            .withColumn("family", F.when(stands, predicted).otherwise(UNKNOWN))
             .select(*paragraphs.columns, "family", "probability", "similarity")
         )
 
@@ -119,19 +126,22 @@ def _examples(wordings: DataFrame, background: list[str]) -> DataFrame:
     def draw(purpose: str, choices: int, *more: Column) -> Column:
         return F.pmod(F.xxhash64("wording", "variant", F.lit(purpose), *more), F.lit(choices))
 
-    spark = wordings.sparkSession
-    bits = constant_rows(spark, [{"no": no, "bit": bit} for no, bit in enumerate(background)], "no long, bit string")
+    numbered = [{"no": no, "bit": bit} for no, bit in enumerate(background)]
+    bits = constant_rows(wordings.sparkSession, numbered, "no long, bit string")
+    held_out = F.col("variant") % _HELD_OUT_EVERY == 0
     is_reserved = F.col("label") == FAMILIES.index(RESERVED)
     lead_in = F.lit(list(LEAD_INS))[draw("lead-in", len(LEAD_INS))]
     # A bare reservation of rights is a family of its own, but any grant beside it prevails.
     lead_in = F.when(~is_reserved & ((F.col("label") > 0) | ~lead_in.contains("reserved")), lead_in)
     is_whole = (draw("whole", 2) == 0) | (F.size(_words("wording")) < _DROPPED_EVERY)
-    own = F.filter(_words("wording"), lambda _, at: is_whole | (draw("drop", _DROPPED_EVERY, at) > 0))
+    own = F.filter(
+        _words("wording"), lambda _, at: is_whole | (draw("drop", _DROPPED_EVERY, at) > 0)
+    )
     text = F.concat_ws(" ", F.when(draw("among", 2) == 0, F.col("bit")), lead_in, own)
     return (
         wordings.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(_VARIANTS))))
         .join(F.broadcast(bits), draw("bit", len(background)) == F.col("no"))
-        .select("label", _ngrams(_words(text)).alias("ngrams"), (F.col("variant") % _HELD_OUT_EVERY == 0).alias("held_out"))
+        .select("label", _ngrams(_words(text)).alias("ngrams"), held_out.alias("held_out"))
     )
 
 
@@ -140,7 +150,8 @@ def _calibration(logits: DataFrame) -> tuple[float, float]:
     grid = F.lit([list(pair) for pair in product(_TEMPERATURES, _UNKNOWN_SHIFTS)])
     chances = _probabilities(F.col("setting")[0], F.col("setting")[1])
     loss = F.round(F.sum(-F.log(chances[F.col("label")] + 1e-12)), 6)
-    losses = logits.withColumn("setting", F.explode(grid)).groupBy("setting").agg(loss.alias("loss"))
+    tried = logits.withColumn("setting", F.explode(grid))
+    losses = tried.groupBy("setting").agg(loss.alias("loss"))
     return tuple(losses.orderBy("loss", "setting").first().setting)
 
 
@@ -152,16 +163,19 @@ def fit_license_model(
 ) -> LicenseModel:
     """Train on the known notices. At most `max_background_rows` of `docs` supply ordinary text."""
     listed = {UNKNOWN: ("", *OTHER_WORDING), **NOTICES}
-    rows = [{"label": label, "wording": text} for label, name in enumerate(FAMILIES) for text in listed[name]]
+    rows = [{"label": FAMILIES.index(name), "wording": w} for name in listed for w in listed[name]]
     wordings = constant_rows(docs.sparkSession, rows, "label int, wording string")
     known = wordings.select("label", _ngrams(_words("wording")).alias("ngrams"))
     vocabulary = sorted({ngram for row in known.collect() for ngram in row.ngrams})
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True)
-    templates = known.where(F.col("label") > 0).groupBy("label").agg(F.collect_list("ngrams").alias("templates"))
+    by_family = known.where(F.col("label") > 0).groupBy("label")
+    templates = by_family.agg(F.collect_list("ngrams").alias("templates"))
 
     background = _background(docs, id_column, text_column, max_background_rows)
     examples = materialize(_examples(wordings, background))
-    learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60)
+    learner = LogisticRegression(
+        family="multinomial", regParam=1e-4, standardization=False, maxIter=60
+    )
     regression = learner.fit(vectorizer.transform(examples.where(~F.col("held_out"))))
     held_out = LicenseModel(vectorizer, regression, templates).logits(examples.where("held_out"))
     return LicenseModel(vectorizer, regression, templates, *_calibration(held_out))
@@ -175,15 +189,15 @@ def find_notices(
     min_probability: float = MIN_PROBABILITY,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """One row for each paragraph that speaks of licences or rights, as `LicenseModel.classify` rates it.
+    """One row for each paragraph that speaks of licences or rights, as the model classifies it.
 
     It is identified by `key` (see `row_key`), `doc_id` and `paragraph_no`, from 0.
     """
+    numbered = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
     paragraphs = (
-        docs.where(F.lower(text_column).rlike(LICENSE_TALK))
-        .select(row_key(id_column, text_column), id_column, text_column)
-        .toDF("key", "doc_id", "text")
-        .select("key", "doc_id", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph"))
+        keyed_texts(docs, id_column, text_column)
+        .where(F.lower("text").rlike(LICENSE_TALK))
+        .select("key", "doc_id", numbered)
         .where(F.lower("paragraph").rlike(LICENSE_TALK))
     )
     return model.classify(paragraphs, min_probability, min_similarity)
@@ -195,8 +209,8 @@ def license_report(
     """For each row of `docs`: `doc_id`, its `license`, `probability`, `similarity` and `licenses`.
 
     `licenses` lists all confirmed families by name. `license` is the likeliest of them, ties by
-    name, where any grant goes before a bare reservation of rights. It is `unknown` if the text speaks
-    of licences but none is confirmed, and null if it does not, as with a null or empty text.
+    name, where any grant goes before a bare reservation of rights. It is `unknown` if the text
+    speaks of licences but none is confirmed, and null if it does not, as with a null or empty text.
     """
     family = F.col("family")
     standing = F.when(family == UNKNOWN, 2).when(family == RESERVED, 1).otherwise(0)
@@ -205,7 +219,7 @@ def license_report(
         F.min(ranked).alias("best"),
         F.sort_array(F.collect_set(F.nullif(family, F.lit(UNKNOWN)))).alias("licenses"),
     )
-    rows = docs.select(row_key(id_column, text_column).alias("key"), F.col(id_column).alias("doc_id"))
+    rows = keyed_texts(docs, id_column, text_column)
     return rows.join(materialize(summary), "key", "left").select(
         "doc_id",
         F.col("best.family").alias("license"),

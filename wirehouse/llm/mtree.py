@@ -103,8 +103,9 @@ class Hits:
 class MTree(NamedTuple):
     """A tree as arrays. Node 0 is the root, and each node is a page: a range of entries.
 
-    The entries of an inner node are other nodes, those of a leaf are vectors. Every entry stores its
-    distance to the routing object of its page, and every node the radius that covers its vectors.
+    The entries of an inner node are other nodes, those of a leaf are vectors. Every entry stores
+    its distance to the routing object of its page, and every node the radius that covers its
+    vectors.
     """
 
     ids: np.ndarray
@@ -138,7 +139,8 @@ class MTree(NamedTuple):
                 first = len(nodes) + len(waiting) + 1
                 page = (first, first + len(groups))
                 waiting.extend((group, router) for group in groups)
-            nodes.append((router[0], to_router.max(), distances(router, parent)[0, 0], page, is_leaf))
+            to_parent = distances(router, parent)[0, 0]
+            nodes.append((router[0], to_router.max(), to_parent, page, is_leaf))
         order = np.concatenate(leaves)
         by_field = map(np.array, zip(*nodes, strict=True))
         return cls(ids[order], vectors[order], np.concatenate(to_parents), *by_field)

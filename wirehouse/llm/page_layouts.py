@@ -35,7 +35,8 @@ class Layout:
         above = self._some(0.6, "notice", "masthead", "menu", "advert") + self._some(0.2, "sidebar")
         middle = self._region("article", self._article(lines)) + self._some(0.5, "comments")
         wrappers = ["{}", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"]
-        middle = self._random.choice(wrappers + ["<main>{}</main>"] * (self._style == "semantic")).format(middle)
+        wrappers += ["<main>{}</main>"] * (self._style == "semantic")
+        middle = self._random.choice(wrappers).format(middle)
         below = self._some(0.5, "sidebar", "advert", "form") + self._some(0.9, "footer")
         return f"<html><body>{above}{middle}{below}</body></html>"
 
@@ -46,7 +47,8 @@ class Layout:
             is_wrapped = self._style == "semantic" and self._random.random() < 0.3
             blocks[0] = f"<header>{headline}</header>" if is_wrapped else headline
         if self._style != "bare":
-            blocks.insert(self._random.randint(1, len(blocks)), self._some(0.2, "advert", "sidebar"))
+            inset = self._some(0.2, "advert", "sidebar")
+            blocks.insert(self._random.randint(1, len(blocks)), inset)
             blocks.append(self._some(0.15, "share", "form", "footer", "comments"))
         body = self._random.choice(("{}", "{}", "<div>{}</div>", "<section>{}</section>"))
         return blocks[0] + body.format("".join(blocks[1:]))
@@ -90,7 +92,7 @@ class Layout:
             case "form":
                 return f"<p>{self._words(3, 15)}</p><label>{self._words(1, 2)}</label><input>"
             case "comments":
-                tag = self._random.choice(("div", "li", "article" if self._style == "semantic" else "div"))
+                tag = self._random.choice(["div", "li"] + ["article"] * (self._style == "semantic"))
                 comments = (
                     f"<{tag}><b>{self._words(1, 2)}</b><p>{self._words(4, 120)}</p></{tag}>"
                     for _ in range(self._random.randint(1, 6))
@@ -98,7 +100,8 @@ class Layout:
                 return f"<h2>{self._words(0, 2)}</h2>{''.join(comments)}"
             case "footer":
                 return f"&copy; {self._words(2, 25)}{self._random.choice(('', self._links(2)))}"
-        return self._random.choice(("{}", "<p>{}</p>", '<a href="/">{}</a>')).format(self._words(3, 40))
+        form = self._random.choice(("{}", "<p>{}</p>", '<a href="/">{}</a>'))
+        return form.format(self._words(3, 40))
 
     def _links(self, max_words: int) -> str:
         count = self._random.randint(2, 7)

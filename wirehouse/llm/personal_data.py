@@ -21,7 +21,7 @@ from wirehouse.scratch import materialize, temporary_folder
 ROUNDS = 3
 MIN_CONFIDENCE = 0.7
 
-# A pattern is taken to hold this many wrong values besides those seen, so a few seeds prove nothing.
+# A pattern is taken to hold this many wrong values besides those seen: a few seeds prove nothing.
 _PRIOR_MISSES = 2.0
 # How far an unknown value speaks against a pattern, where one of another kind counts as 1.
 _UNKNOWN_WEIGHT = 0.25
@@ -120,7 +120,8 @@ def find_personal_data(
         if seeds is not None:
             listed = listed.unionByName(seeds.select("value", "kind"))
         certain = F.lit(1.0).alias("confidence")
-        known = materialize(listed.dropna().groupBy("value").agg(F.max("kind").alias("kind"), certain), folder)
+        known = listed.dropna().groupBy("value").agg(F.max("kind").alias("kind"), certain)
+        known = materialize(known, folder)
         known = _bootstrap(materialize(edges, folder), known, rounds, min_confidence, folder)
 
         by_rule = mentions.select("*", certain, F.lit(True).alias("by_rule"))
@@ -134,12 +135,17 @@ def find_personal_data(
 
 
 def with_spans(
-    docs: DataFrame, spans: DataFrame, into: str, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    spans: DataFrame,
+    into: str,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """`docs` with the column `into`: each row's spans in the order of the text, maybe none."""
     key, found = unused_name(docs, "span_key"), unused_name(docs, "found_spans")
     span = F.struct("start", "end", "kind", "by_rule", "confidence")
-    lists = materialize(spans.groupBy(F.col("key").alias(key)).agg(F.sort_array(F.collect_list(span)).alias(found)))
+    in_order = F.sort_array(F.collect_list(span)).alias(found)
+    lists = materialize(spans.groupBy(F.col("key").alias(key)).agg(in_order))
     if spans.count() <= _MAX_BROADCAST_SPANS:
         lists = F.broadcast(lists)
     joined = docs.withColumn(key, row_key(id_column, text_column)).join(lists, key, "left")
@@ -152,4 +158,5 @@ def redact(
     """`docs` with a mask such as `[EMAIL]` in place of each span. All else is unchanged."""
     column = unused_name(docs, "spans")
     marked = with_spans(docs, spans, column, id_column, text_column)
-    return marked.withColumn(text_column, identifiers.masked(F.col(text_column), F.col(column))).drop(column)
+    masked = identifiers.masked(F.col(text_column), F.col(column))
+    return marked.withColumn(text_column, masked).drop(column)

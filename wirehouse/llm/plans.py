@@ -46,7 +46,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), held AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 1, 2)), i -> array_to_string(words[i:i + 2], ' '))) AS shingle
+        range(1, greatest(len(words) - 1, 2)),
+        i -> array_to_string(words[i:i + 2], ' '))) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN held USING (doc_id) GROUP BY ALL
@@ -70,7 +71,7 @@ FROM sizes
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies, which share nine tenths of their three-word shingles."""
+    """Each document's class of near copies, which share 90% of their three-word shingles."""
     return jaccard_classes(load(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
 
 
@@ -110,7 +111,7 @@ def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the rules' spans, and all spans."""
+    """Each document's personal data: counts and a digest of the rules' spans, and all spans."""
 
     def of_kind(spans: Column, kind: str) -> Column:
         return F.filter(spans, lambda span: span["kind"] == kind)
@@ -181,13 +182,16 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Which sequence holds which piece of which of `docs`, with a checksum of the piece's tokens."""
+    """Which sequence holds which piece of which of `docs`, with a checksum of its tokens."""
     tokenizer = read_tokenizer(PACKING_TOKENIZER, tokenizer_dir)
     pieces = packing.decompose(docs, tokenizer, END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.number_sequences(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    listed = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    return packing.number_sequences(listed)
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The manifest of all documents, packed into sequences whose lengths are powers of two."""
     return packing_manifest(load(spark, data_dir, "documents"), tokenizer_dir)

@@ -48,7 +48,8 @@ def _chunks(texts: pa.Array, max_chunks: int | None = None) -> tuple[np.ndarray,
     if max_chunks:
         counts = np.minimum(counts, max_chunks)
     owner = ragged.owners(counts)
-    starts = offsets[owner] + ragged.places(counts) * slack[owner] // np.maximum(counts - 1, 1)[owner]
+    steps = np.maximum(counts - 1, 1)
+    starts = offsets[owner] + ragged.places(counts) * slack[owner] // steps[owner]
     chunks = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)[starts]
     short = np.flatnonzero(sizes[owner] < CHUNK_BYTES)
     short_sizes = sizes[owner[short], None]

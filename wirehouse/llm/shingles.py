@@ -17,7 +17,8 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     encoded = words.dictionary_encode()
     distinct = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[encoded.indices.to_numpy()[is_word]], ragged.sums(is_word, split.offsets.to_numpy())
+    counts = ragged.sums(is_word, split.offsets.to_numpy())
+    return hashes[encoded.indices.to_numpy()[is_word]], counts
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -31,7 +31,6 @@ _MIN_G_STATISTIC = 10.0
 _MIN_RATIO = 0.25
 _SMOOTHING = 2.0
 _PENALTY = 1.0
-_CLASSES = ("clean", "toxic")
 _ROLLING_FACTOR = np.uint32(0x9E3779B1)
 
 
@@ -126,6 +125,16 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch([seen, counts[0, seen], counts[1, seen]], ["bucket", "clean", "toxic"])
 
 
+def _surprise_and_ratio(toxic_share: float) -> tuple[Column, Column]:
+    """A bucket's G statistic and its shrunken ratio, given the toxic texts' share of all counts."""
+    classes = (F.col("clean"), 1 - toxic_share), (F.col("toxic"), toxic_share)
+    both = F.col("clean") + F.col("toxic")
+    surprise = 2 * sum(n * F.log(F.greatest(n, F.lit(1)) / (both * share)) for n, share in classes)
+    trust = 1 - F.sqrt(_MIN_G_STATISTIC / F.greatest(surprise, F.lit(_MIN_G_STATISTIC)))
+    clean, toxic = (F.log(n / share + _SMOOTHING) for n, share in classes)
+    return surprise, trust * (toxic - clean)
+
+
 def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The most telling buckets, in order, and their ratios."""
     with temporary_folder(examples.sparkSession, "ngram-counts") as folder:
@@ -139,11 +148,7 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
         totals = counts.agg(F.sum("clean"), F.sum("toxic")).first()
         if not all(totals):
             return np.zeros(0, int), np.zeros(0)
-        classes = [(F.col(name), total / sum(totals)) for name, total in zip(_CLASSES, totals, strict=True)]
-        clean, toxic = (F.log(count / share + _SMOOTHING) for count, share in classes)
-        both = F.col("clean") + F.col("toxic")
-        surprise = sum(2 * count * F.log(F.greatest(count, F.lit(1)) / (both * share)) for count, share in classes)
-        ratio = (toxic - clean) * (1 - F.sqrt(_MIN_G_STATISTIC / F.greatest("surprise", F.lit(_MIN_G_STATISTIC))))
+        surprise, ratio = _surprise_and_ratio(totals[1] / sum(totals))
         telling = (
             counts.withColumn("surprise", surprise)
             .withColumn("ratio", ratio)

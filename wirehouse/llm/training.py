@@ -21,7 +21,8 @@ def fold(document_id: Column | str, folds: int) -> Column:
 def binary_labels(labels: DataFrame, label_column: str, id_column: str = "doc_id") -> DataFrame:
     """One row of `id` and `label` per labelled id. Nulls are ignored, and 1 wins over 0."""
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).dropna()
-    return known.groupBy("id").agg(F.max((F.col("label").cast("int") > 0).cast("int")).alias("label"))
+    label = (F.col("label").cast("int") > 0).cast("int")
+    return known.groupBy("id").agg(F.max(label).alias("label"))
 
 
 def with_texts(labels: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -76,11 +76,13 @@ def _directory(vectors: DataFrame, queries: DataFrame, vectors_per_tree: int) ->
     cells = min(MAX_PIVOTS, 1 + vectors.count() // vectors_per_tree)
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(cells).toArrow()["vector"]
     pivots = _matrix(sample.combine_chunks(), dimensions or 0)
-    return _Directory(space, space.points(np.resize(pivots, (max(1, len(pivots)), pivots.shape[1]))))
+    # Without any vector, the queries still need one cell.
+    pivots = np.resize(pivots, (max(1, len(pivots)), pivots.shape[1]))
+    return _Directory(space, space.points(pivots))
 
 
 def _in_groups(rows: DataFrame, directory: _Directory, group_size: int) -> DataFrame:
-    """Rows of `cell`, `part` and `members`. A crowded cell is dealt out to as many parts as need be."""
+    """Rows of `cell`, `part` and `members`. A crowded cell gets as many parts as it needs."""
     placed = materialize(rows.withColumn("cell", directory.cell_of("vector")))
     parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / group_size).alias("parts"))
     return (
@@ -131,18 +133,20 @@ class _Search:
             fields = {"id": ids, "vector": vectors, "floor": pa.array(floors)}
             block = pa.StructArray.from_arrays(fields.values(), list(fields))
             for cell in np.flatnonzero(needed.any(axis=0)):
-                sent = block.filter(needed[:, cell])
-                yield pa.record_batch({"cell": [cell], "members": ragged.to_lists(sent, [0, len(sent)])})
+                sent = ragged.to_lists(block.filter(needed[:, cell]), [0, needed[:, cell].sum()])
+                yield pa.record_batch({"cell": [cell], "members": sent})
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each query's best vectors of the tree, as far as they reach its floor."""
         for members, tree in _rows(batches):
             ids, vectors, floors = members.values.flatten()
             hits = self._hits(tree, ids, self.directory.matrix(vectors), floors.to_numpy())
-            place, vector_id, score = map(np.ascontiguousarray, hits.best())
-            yield pa.record_batch({"query_id": ids.take(place), "vec_id": vector_id, "score": score})
+            place, found, score = map(np.ascontiguousarray, hits.best())
+            yield pa.record_batch({"query_id": ids.take(place), "vec_id": found, "score": score})
 
-    def _hits(self, tree: pa.Scalar, ids: pa.Array, queries: np.ndarray, floors: np.ndarray) -> Hits:
+    def _hits(
+        self, tree: pa.Scalar, ids: pa.Array, queries: np.ndarray, floors: np.ndarray
+    ) -> Hits:
         hits = Hits(ids.to_numpy(), floors, self.k, self.skip_own_id)
         MTree.from_bytes(tree.as_py()).search(self.directory.space, queries, hits)
         return hits
@@ -167,10 +171,9 @@ def top_inner_products(
     one with the least vector counts. The pivots are a sample of at most `MAX_PIVOTS` vectors; they
     and the three sizes change the work but never the result.
     """
+    least = F.min("vector").alias("vector")
     queries, vectors = (
-        materialize(
-            _usable(rows, id_column, vector_column).groupBy("id").agg(F.min("vector").alias("vector"))
-        )
+        materialize(_usable(rows, id_column, vector_column).groupBy("id").agg(least))
         for rows in (queries, vectors)
     )
     directory = _directory(vectors, queries, vectors_per_tree)
