@@ -8,12 +8,12 @@ also joined word for word, which finds copies whose capitals no longer show the
 Everything here is built-in Spark SQL.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirehouse.llm.frames import broadcast_if_few, row_key, text_or_empty, unused_name
+from wirehouse.llm.frames import broadcast_if_few, keyed_texts, row_key, text_or_empty, unused_name
 from wirehouse.scratch import materialize
 
 WINDOW_WORDS = 8
@@ -29,7 +29,8 @@ NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven t
 # Words that are a unit when they follow a number, in the singular.
 UNITS = """mm cm m km millimeter centimeter meter metre kilometer kilometre inch foot feet ft yard
     mile mph kph mg g kg gram kilogram ton tonne ounce oz pound lb ml l liter litre gallon pint cup
-    second minute min hour hr day week month year dollar cent euro yen rupee percent degree""".split()
+    second minute min hour hr day week month year dollar cent euro yen rupee percent
+    degree""".split()
 # Words that open sentences or questions, so that their capital shows no name.
 COMMON_WORDS = """A An The This That These Those There It We You I If When While After Before Then
     And But Or So In On At Of To For From By With As How What Which Who Where Why Is Are Was Were Do
@@ -61,46 +62,50 @@ def _with_templates(rows: DataFrame, *kept: str) -> DataFrame:
     template = F.col("spaced")
     for placeholder, pattern in _PLACEHOLDERS.items():
         template = F.regexp_replace(template, pattern, f" {placeholder}")
-    return spaced.select(*kept, entries(F.col("spaced")).alias("words"), entries(template).alias("template"))
+    plain = entries(F.col("spaced")).alias("words")
+    return spaced.select(*kept, plain, entries(template).alias("template"))
 
 
-def _windows(templated: DataFrame, widths: Column, stride: int = 1) -> DataFrame:
-    """Two rows for each window: the `hash` of its words, which is `verbatim`, and of its template."""
-    last = F.size("words") - F.col("width") + 1
-    starts = F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(stride)))
-    entries = F.when(F.col("verbatim"), F.col("words")).otherwise(F.col("template"))
-    return (
-        templated.withColumn("width", F.explode(widths))
-        .withColumn("start", F.explode(starts))
-        .withColumn("verbatim", F.explode(F.lit([True, False])))
-        .withColumn("hash", F.xxhash64("verbatim", F.slice(entries, "start", "width")))
-    )
+def _windows(width: Column, stride: int = 1, **details: Callable[[Column], Column]) -> Column:
+    """Two entries per window: the `hash` of its words, which is `verbatim`, and of its template.
+
+    Each has its `start` and the `details` of it. They are listed within the row of the text, so
+    that no row of a single window has to carry the whole text's arrays.
+    """
+
+    def of(entries: str) -> Callable[[Column], Column]:
+        verbatim = F.lit(entries == "words")
+        return lambda start: F.struct(
+            F.xxhash64(verbatim, F.slice(entries, start, width)).alias("hash"),
+            verbatim.alias("verbatim"),
+            start.alias("start"),
+            *(detail(start).alias(name) for name, detail in details.items()),
+        )
+
+    last = F.size("words") - width + 1
+    starts = F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(stride))).otherwise(F.array())
+    return F.concat(F.transform(starts, of("words")), F.transform(starts, of("template")))
 
 
-def _fillers() -> Column:
-    return F.transform(F.slice("words", "start", "width"), lambda word: F.xxhash64(word))
+def _fillers(width: Column) -> Callable[[Column], Column]:
+    return lambda start: F.transform(F.slice("words", start, width), lambda word: F.xxhash64(word))
 
 
 def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
     """The windows of all items, with the places and types of their bound slots."""
-    entries = F.slice("template", "start", "width")
-    literals = F.size(F.filter(entries, lambda entry: ~entry.isin(*_PLACEHOLDERS)))
-    slots = F.filter(
-        F.transform(entries, lambda entry, place: F.struct(entry.alias("type"), place.alias("place"))),
-        lambda slot: slot["type"].isin(*_BOUND_SLOTS),
+    width = F.least(F.size("words"), F.lit(window_words))
+    windows = _windows(
+        width, item_fillers=_fillers(width), entries=lambda start: F.slice("template", start, width)
     )
+    counted = F.filter("entries", lambda entry: F.col("verbatim") | ~entry.isin(*_PLACEHOLDERS))
+    typed = F.transform("entries", lambda e, at: F.struct(e.alias("type"), at.alias("place")))
+    slots = F.filter(typed, lambda slot: slot["type"].isin(*_BOUND_SLOTS))
     return (
-        _windows(items, F.array(F.least(F.size("words"), F.lit(window_words))))
-        .where(F.when(F.col("verbatim"), F.col("width")).otherwise(literals) >= MIN_LITERAL_WORDS)
-        .select(
-            "hash",
-            "item_key",
-            "item_id",
-            F.size("words").alias("item_words"),
-            F.col("start").alias("item_start"),
-            slots.alias("slots"),
-            _fillers().alias("item_fillers"),
-        )
+        items.select("item_key", "item_id", F.size("words").alias("item_words"), F.inline(windows))
+        .where(F.size(counted) >= MIN_LITERAL_WORDS)
+        .withColumn("slots", slots)
+        .withColumnRenamed("start", "item_start")
+        .drop("verbatim", "entries")
         .distinct()
     )
 
@@ -112,11 +117,13 @@ def _suspects(texts: DataFrame, items: DataFrame, windows: DataFrame, width: int
     alone misses nothing, at a fraction of the cost.
     """
     stride = max(1, width - MIN_LITERAL_WORDS - 1)
-    short = F.lit([width - stride + 1])
+    short = F.lit(width - stride + 1)
     starts = F.explode(F.sequence("item_start", F.col("item_start") + stride - 1)).alias("start")
-    inside = _windows(items, short).join(windows.select("item_key", starts), ["item_key", "start"], "left_semi")
+    inside = items.select("item_key", F.inline(_windows(short))).join(
+        windows.select("item_key", starts), ["item_key", "start"], "left_semi"
+    )
     known = broadcast_if_few(materialize(inside.select("hash").distinct()))
-    probes = _windows(_with_templates(texts, "key"), short, stride)
+    probes = _with_templates(texts, "key").select("key", F.inline(_windows(short, stride)))
     return probes.join(known, "hash", "left_semi").select("key").distinct()
 
 
@@ -126,9 +133,9 @@ def _union_of(lists: Column) -> Column:
 
 def _alignments(texts: DataFrame, windows: DataFrame, widths: Sequence[int]) -> DataFrame:
     """For each place at which an item lines up with a document, the item's words that count."""
-    probes = _windows(_with_templates(texts, "key", "doc_id"), F.lit(list(widths)).cast("array<int>"))
-    probes = probes.select("key", "doc_id", "hash", "verbatim", "start", "width", _fillers().alias("fillers"))
-    covered = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
+    listed = F.concat(*(_windows(width, fillers=_fillers(width)) for width in map(F.lit, widths)))
+    probes = _with_templates(texts, "key", "doc_id").select("key", "doc_id", F.inline(listed))
+    covered = F.sequence("item_start", F.col("item_start") + F.size("fillers") - 1)
     bindings = F.transform(
         "slots",
         lambda slot: F.struct(
@@ -141,7 +148,8 @@ def _alignments(texts: DataFrame, windows: DataFrame, widths: Sequence[int]) ->
     )
     return (
         probes.join(broadcast_if_few(windows, _MAX_BROADCAST_WINDOWS), "hash")
-        .groupBy("key", "doc_id", "item_key", "item_id", "item_words", F.col("start") - F.col("item_start"))
+        .withColumn("shift", F.col("start") - F.col("item_start"))
+        .groupBy("key", "doc_id", "item_key", "item_id", "item_words", "shift")
         .agg(
             _union_of(covered).alias("fitting"),
             _union_of(F.when(F.col("verbatim"), covered)).alias("copied"),
@@ -162,27 +170,24 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and item (`item_id`, `text`) of `benchmark` that it holds.
 
-    The columns are `key` (see `row_key`), `doc_id`, `item_id`, `item_words`, `matched_words` and, of
-    these, `copied_words`. A document holds an item if matching windows cover `min_matched_words` of
-    the item's words or `min_matched_share` of them. Case, punctuation and spacing do not matter. An
-    item shorter than a window must match whole. One of fewer than `MIN_LITERAL_WORDS` words matches
-    nothing, nor does a null or empty text. Repeated rows count once.
+    The columns are `key` (see `row_key`), `doc_id`, `item_id`, `item_words`, `matched_words` and,
+    of these, `copied_words`. A document holds an item if matching windows cover `min_matched_words`
+    of the item's words or `min_matched_share` of them. Case, punctuation and spacing do not matter.
+    An item shorter than a window must match whole. One of fewer than `MIN_LITERAL_WORDS` words
+    matches nothing, nor does a null or empty text. Repeated rows count once.
     """
-    texts = docs.select(
-        row_key(id_column, text_column).alias("key"),
-        F.col(id_column).alias("doc_id"),
-        F.col(text_column).alias("text"),
-    )
-    keyed = benchmark.select(row_key("item_id", "text").alias("item_key"), "item_id", "text")
+    texts = keyed_texts(docs, id_column, text_column)
+    keyed = keyed_texts(benchmark, "item_id", "text").toDF("item_key", "item_id", "text")
     items = materialize(_with_templates(keyed, "item_key", "item_id"))
     windows = materialize(_item_windows(items, window_words))
     widths = [row[0] for row in windows.select(F.size("item_fillers")).distinct().collect()]
-    suspects = materialize(_suspects(texts, items, windows, min(widths, default=window_words)))
+    widths = widths or [window_words]
+    suspects = materialize(_suspects(texts, items, windows, min(widths)))
     enough = F.least(F.lit(min_matched_words), F.col("item_words") * min_matched_share)
     return materialize(
         _alignments(texts.join(broadcast_if_few(suspects), "key", "left_semi"), windows, widths)
         .groupBy("key", "doc_id", "item_key", "item_id", "item_words")
-        .agg(*(F.size(_union_of(F.col(name))).alias(f"{name}_words") for name in ("matched", "copied")))
+        .agg(*(F.size(_union_of(F.col(c))).alias(f"{c}_words") for c in ("matched", "copied")))
         .where(F.col("matched_words") >= enough)
         .drop("item_key")
     )
@@ -196,9 +201,9 @@ def contamination_report(
     `item_id` is the item with the most `matched_words`, ties to the least id. It is `reworded` if
     some of these match only as a template.
     """
-    best = F.struct((-F.col("matched_words")).alias("order"), "item_id", "matched_words", "copied_words")
+    best = F.struct(-F.col("matched_words"), "item_id", "matched_words", "copied_words")
     summary = leaks.groupBy("key").agg(F.count("*").alias("n_items"), F.min(best).alias("best"))
-    rows = docs.select(row_key(id_column, text_column).alias("key"), F.col(id_column).alias("doc_id"))
+    rows = keyed_texts(docs, id_column, text_column)
     matched, copied = (F.coalesce(f"best.{name}_words", F.lit(0)) for name in ("matched", "copied"))
     return rows.join(materialize(summary), "key", "left").select(
         "doc_id",
