@@ -44,10 +44,17 @@ def stores(spark: SparkSession) -> Stores:
 
 
 @pytest.fixture(scope="session")
-def small_export() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def exports() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_export() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def small_export(exports: str) -> str:
+    return f"{exports}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def large_export(exports: str) -> str:
+    return f"{exports}/sf0.1"

@@ -91,10 +91,10 @@ def test_keywords_are_weighed_against_another_corpus(spark, texts, articles, max
 
 def test_the_commonest_words_are_shipped_up_to_the_budget(articles):
     rarities = enrichment.WordStatistics.of(articles, max_bytes=400).rarities
-    shipped = rarities.shipped.value
-    assert "good" in shipped.field("term").to_pylist()
-    assert shipped.nbytes <= 400
-    assert len(shipped) + rarities.rare.count() == len(VOCABULARY)
+    terms, values = rarities.shipped.value
+    assert "good" in terms
+    assert sum(len(term.encode()) + 4 for term in terms) + values.nbytes <= 400
+    assert len(terms) + rarities.rare.count() == len(VOCABULARY)
 
 
 @pytest.mark.parametrize("off", ["enabled", "entities", "sentiment", "topics", "keywords"])

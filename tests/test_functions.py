@@ -35,6 +35,11 @@ def test_tags_in_every_form_become_a_list(spark):
     assert_maps(spark, fields.tag_list, cases)
 
 
+def test_tags_cannot_break_out_of_their_array(spark):
+    broken = ['["a"]],"z":[1', '["a"],["b"]', '["a"],["b"]]} junk']
+    assert evaluate(spark, fields.tag_list, broken) == [[], [], []]
+
+
 def test_categories_are_mapped_onto_the_known_ones(spark):
     unknown = dict.fromkeys(["weather", "\tsports", "arts/culture", "", None], "other")
     cases = {"sports": "sports", " BUSINESS ": "business", "Other": "other", **unknown}

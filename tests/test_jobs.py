@@ -1,9 +1,11 @@
 """Batch jobs on stored tables: what they change, what they leave alone, and running them twice."""
 
 from collections import Counter
+from dataclasses import replace
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import (
     NOW,
@@ -14,15 +16,17 @@ from tests.builders import (
     frame,
     listed,
     mapping,
+    raw_record,
     record,
     uuid,
 )
 from tests.faults import Stopped, stopping_at
-from wirehouse.jobs import analytical, migration, serving, tiers
+from wirehouse.jobs import analytical, compaction, intake, migration, serving, tiers
 from wirehouse.jobs.compaction import compact
 from wirehouse.schemas import CELL, HOT_ARTICLE, LEGACY_ARTICLE, RECORD
 from wirehouse.settings import Retention
-from wirehouse.sources.tables import Table
+from wirehouse.sources.stores import Stores
+from wirehouse.sources.tables import MissingTableError, Table
 
 
 def filled(stores, *appends: list[dict]) -> Table:
@@ -50,10 +54,11 @@ def test_compaction_merges_only_fragmented_partitions(stores):
     assert data_files(table) == compacted
 
 
-def test_compaction_splits_a_partition_beyond_the_target_size(stores):
-    def noise(number: int) -> str:
-        return "".join(sha256(f"{number}/{part}".encode()).hexdigest() for part in range(20))
+def noise(number: int) -> str:
+    return "".join(sha256(f"{number}/{part}".encode()).hexdigest() for part in range(20))
+
 
+def test_compaction_splits_a_partition_beyond_the_target_size(stores):
     rows = [article(str(number), description=noise(number)) for number in range(400)]
     table = filled(stores, *(rows[start::10] for start in range(10)))
     compact(table, target_bytes=200_000)
@@ -62,6 +67,30 @@ def test_compaction_splits_a_partition_beyond_the_target_size(stores):
     assert compact(table, target_bytes=200_000) == 0
 
 
+def test_a_small_category_in_a_large_folder_ends_in_one_file(stores):
+    appends = [[article("a", description=noise(100 * part + n)) for n in range(60)] for part in range(6)]
+    appends[0] += [article(str(number), category="Politics") for number in range(20)]
+    for part in (1, 4):
+        appends[part].append(article("b", category="POLITICS"))
+    table = filled(stores, *appends)
+    compact(table, target_bytes=200_000)
+    files_by_category = bag(table.scan().select("category", "_metadata.file_path").distinct(), "category")
+    assert files_by_category["Politics",] == files_by_category["POLITICS",] == 1
+    assert 1 < files_by_category["politics",] < 6
+
+
+def test_a_stopped_compaction_keeps_its_finished_groups(stores, monkeypatch):
+    rows = [article("a", published=ago(days)) for days in (1, 2, 3)]
+    table = filled(stores, rows, rows)
+    monkeypatch.setattr(compaction, "FILES_PER_CORE", 0)
+    with stopping_at(Table, "rewrite", call_no=3), pytest.raises(Stopped):
+        compact(table)
+    finished = files_of_day(table, 3) | files_of_day(table, 2)
+    assert len(finished) == 2
+    assert compact(table) == 1
+    assert finished < data_files(table) and bag(table.read()) == bag(rows * 2)
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_a_stopped_compaction_loses_and_doubles_nothing(stores, after):
     table = filled(stores, [article("a")], [article("a"), article("b")])
@@ -192,6 +221,95 @@ def test_a_merge_never_lets_an_older_version_win(spark, stores):
     assert serving.merge_records(current, records, NOW).isEmpty()
 
 
+def test_batch_upserts_and_merges_leave_the_buckets_untouched(spark, stores):
+    hot, current = stores.hot.create(), stores.current_articles.create()
+    old = [article(uuid(number), title="old") for number in range(200)]
+    new = [article(uuid(number), title="new", processing_timestamp=NOW) for number in range(150, 250)]
+    hot.overwrite_keys(frame(spark, old, HOT_ARTICLE))
+    current.overwrite_keys(frame(spark, old))
+    settled = [data_files(table.table) for table in (hot, current)]
+
+    serving.upsert_recent(hot, stores.unservable(hot).create(), frame(spark, new), NOW, Retention())
+    serving.merge_records(current, frame(spark, map(record, range(100), new), RECORD), NOW)
+    for table, before in zip((hot, current), settled, strict=True):
+        assert {path.parent.name for path in data_files(table.table) ^ before} == {"key_bucket=-1"}
+        assert bag(table.read(), "title") == {("old",): 150, ("new",): 100}
+
+
+def test_a_restore_undoes_every_kind_of_drift(spark, stores):
+    hot, backup = stores.hot.create(), stores.backup
+    saved = [article("same"), article("edited", tags=[]), article("deleted")]
+    hot.overwrite_keys(frame(spark, saved, HOT_ARTICLE))
+    with pytest.raises(MissingTableError):
+        serving.restore(hot, backup)
+    backup.write(hot.read())
+    hot.delete_where(F.col("id") == "deleted")
+    hot.overwrite_keys(frame(spark, [article("edited", tags=None), article("added")], HOT_ARTICLE))
+    assert mapping(serving.restore(hot, backup), "id", "action") == {
+        "same": "unchanged",
+        "edited": "reverted",
+        "deleted": "recovered",
+        "added": "removed",
+    }
+    with stopping_at(Table, "_drop"), pytest.raises(Stopped):
+        serving.restore(hot, backup)
+    assert listed(serving.restore(hot, backup), "action") == ["unchanged"] * 3
+    assert bag(hot.read()) == bag(saved)
+
+
+def test_the_backup_of_an_empty_table_replaces_the_old_one(spark, stores):
+    hot, rows = stores.hot.create(), frame(spark, [article("a")], HOT_ARTICLE)
+    stores.backup.write(rows)
+    stores.backup.write(hot.read())
+    hot.overwrite_keys(rows)
+    serving.restore(hot, stores.backup)
+    assert stores.backup.read().isEmpty() and hot.read().isEmpty()
+
+
+def test_the_recent_view_is_rebuilt_only_after_a_change(spark, stores):
+    hot, view = stores.hot.create(), serving.recent_view(stores)
+
+    def shown(max_lag_seconds: int = 0) -> list[str]:
+        view.refresh(hot, max_lag_seconds)
+        return [row.id for row in view.page(1).collect()]
+
+    assert shown() == []
+    hot.overwrite_keys(frame(spark, [article("old", published=ago(40)), article("new")], HOT_ARTICLE))
+    assert shown(max_lag_seconds=3600) == []
+    assert shown() == ["new", "old"]
+    serving.clean_up(hot, NOW)
+    assert shown() == ["new"]
+    with stopping_at(serving.RecentView, "rebuild"):
+        assert shown() == ["new"]
+
+
+def test_quarantined_records_move_once_they_can_be_read(spark, stores):
+    def without(field: str, **more) -> dict:
+        return {name: value for name, value in article("a").items() if name != field} | more
+
+    # Records that are broken in made-up ways.
+    whole = record(0, article("wrapped"))["value"]
+    sent = [
+        record(0, without("id", ID="renamed")),
+        record(1, article("epoch", published=None, published_at=1704103200)),
+        raw_record(2, b" [" + whole + b"]"),
+        raw_record(3, b"[" + whole + b"," + whole + b"]"),
+        record(4, article("unreadable", published="soon", published_at="2024-01-01")),
+        record(5, without("url", link="https://news.example/a")),
+        raw_record(6, None),
+    ]
+    valid, quarantine = stores.valid_articles.create(), stores.quarantine.create()
+    intake.sort_records(valid, quarantine, frame(spark, sent, RECORD))
+    with stopping_at(Table, "delete_matching"), pytest.raises(Stopped):
+        intake.reprocess_quarantine(valid, quarantine)
+    intake.reprocess_quarantine(valid, quarantine)
+    assert listed(valid.read(), "id") == ["epoch", "renamed", "wrapped"]
+    again = intake.reprocess_quarantine(valid, quarantine, {"url": "link"})
+    assert mapping(again, "offset_no", "recovered") == {3: False, 4: False, 5: True, 6: False}
+    intake.sort_records(valid, quarantine, frame(spark, sent, RECORD))
+    assert mapping(quarantine.read(), "offset_no", "value") == {n: sent[n]["value"] for n in (3, 4, 6)}
+
+
 def test_clean_up_keeps_undated_articles_and_those_at_the_limit(spark, stores):
     times = {"limit": ago(30), "over": ago(30, microseconds=1), "undated": None, "future": ago(-9)}
     hot = stores.hot.create()
@@ -206,7 +324,9 @@ def test_the_recent_view_is_paged_without_gaps(spark, stores):
     view = serving.RecentView(spark, stores.folder("view"), block_size=16)
     view.rebuild(frame(spark, [*reversed(rows), article("undated", published=None)], HOT_ARTICLE))
     assert mapping(view.read(), "rank_no", "id") == {n + 1: f"{n:03}" for n in range(100)}
-    assert [row.id for row in view.page(15, 4).collect()] == ["014", "015", "016", "017"]
+    assert [row.id for row in view.ranks(15, 4).collect()] == ["014", "015", "016", "017"]
+    assert listed(view.page(15, size=7), "id") == ["098", "099"] and view.page(16, 7).isEmpty()
+    assert {path.split("/")[-2] for path in view.page(5).inputFiles()} == {"block=2", "block=3"}
     view.rebuild(frame(spark, rows[:2], HOT_ARTICLE))
     assert listed(view.read(), "rank_no") == [1, 2]
 
@@ -219,7 +339,7 @@ AGING_ROWS = [
 ]
 
 
-@pytest.mark.parametrize("stop", [(Table, "append", 2), (tiers, "delete_published_before", 2)])
+@pytest.mark.parametrize("stop", [(Table, "append", 2), (tiers, "delete_before", 2)])
 def test_a_rollover_that_stopped_halfway_can_be_run_again(spark, stores, stop):
     tiers.fill_tiers(stores, frame(spark, AGING_ROWS), ago(1), Retention())
     untouched = files_of_day(stores.tier("hot"), 2)
@@ -247,6 +367,49 @@ def test_filling_the_archive_twice_stores_each_row_once(spark, stores):
     assert {path.suffix for path in data_files(archive)} <= {".avro", ".orc"}
 
 
+def test_a_tier_gets_as_many_copies_as_it_lacks(spark, stores):
+    old = article("old", published=ago(100))
+    for copies in (1, 3, 2):
+        tiers.fill_tier(stores, "cold", frame(spark, [old] * copies), NOW, Retention())
+    assert bag(stores.tier("cold").read()) == bag([old] * 3)
+
+
+def test_only_changed_days_are_copied_to_the_tiers(stores):
+    table = filled(stores, AGING_ROWS)
+    tiers.fill_changed_days(stores, table, NOW, Retention())
+    with stopping_at(tiers, "fill_tiers"):
+        tiers.fill_changed_days(stores, table, NOW, Retention())
+    filled(stores, AGING_ROWS[-2:])
+    tiers.fill_changed_days(stores, table, NOW, Retention())
+    assert bag(tiers.read_tiers(stores)) == bag(AGING_ROWS + AGING_ROWS[-2:])
+
+
+def test_a_tier_is_converted_without_loss_despite_a_stop(spark, stores):
+    def with_encoding(file_format: str, compression: str) -> Stores:
+        changes = {"tier_format": {"cold": file_format}, "tier_compression": {"cold": compression}}
+        return Stores(spark, replace(stores.settings, **changes))
+
+    def endings() -> set[str]:
+        paths = (path for table in stores.stored_tiers("cold") for path in data_files(table))
+        return {"".join(path.suffixes[-2:]) for path in paths}
+
+    rows = [article("a", published=ago(40, microseconds=1), author=text) for text in ("", "", None)]
+    tiers.fill_tier(stores, "cold", frame(spark, rows), NOW, Retention())
+    with pytest.raises(ValueError, match="cannot write orc with squeeze"):
+        tiers.convert_tiers(with_encoding("orc", "squeeze"))
+    assert len(stores.stored_tiers("cold")) == 1 and endings() == {".snappy.parquet"}
+
+    converted = with_encoding("orc", "zlib")
+    with stopping_at(Table, "drop_partitions"), pytest.raises(Stopped):
+        tiers.convert_tiers(converted)
+    assert bag(tiers.scan_tier(converted, "cold")) == bag(rows)
+    tiers.convert_tiers(converted)
+    written = data_files(converted.tier("cold"))
+    tiers.convert_tiers(converted)
+    assert data_files(converted.tier("cold")) == written and endings() == {".zlib.orc"}
+    assert bag(converted.tier("cold").read()) == bag(rows)
+
+
 def test_legacy_articles_are_migrated_once(spark, stores):
     def legacy(name: str, url: str | None, **fields) -> dict:
         shared = {"title": "T", "content": "long", "source": "old", "published_at": ago(90)}

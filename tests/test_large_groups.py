@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import ago, article, bag, frame, mapping, raw_record
 from wirehouse.operators import audits, ranking, sequences, versions
-from wirehouse.operators.joins import FrequentKeys, salted_join
+from wirehouse.operators.joins import FrequentKeys, salted_join, surplus
 from wirehouse.schemas import DOUBLE, LONG, RECORD, TEXT, TIME, struct
 
 
@@ -135,3 +135,9 @@ def test_the_percentile_is_exact_within_a_crowded_bin(spark, dice):
 def test_rows_are_numbered_across_ranges(spark):
     numbered = ranking.number_all(spark.range(100_000), [F.desc("id")])
     assert numbered.where(F.col("rank_no") == 100_000 - F.col("id")).count() == 100_000
+
+
+def test_the_surplus_of_very_many_copies_is_exact(spark):
+    rows = spark.range(200_000).select(F.when(F.col("id") < 3, "few").alias("name"))
+    others = spark.range(10).select(F.when(F.col("id") < 5, "few").alias("name"))
+    assert surplus(rows, others).groupBy("name").count().collect() == [(None, 199_992)]

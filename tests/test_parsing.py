@@ -26,6 +26,11 @@ NO_OBJECTS = [
     b'{"id":"7"} trailing',
     b'{"id":"7"},{"id":"8"}',
     b"{'id':'7'}",
+    b'{"id":"x"}],"z":[1',
+    b'{"id":"x"}],"closed":true} junk',
+    b'{"id":"x"},{"id":"y"}]} junk',
+    b'{"id":"x"},{"id":[1',
+    b'1],"items":[{"id":"x"}',
 ]
 FIELDS_BY_VALUE = {
     b'{"id":"1","published":"2024-01-01T10:00:00","tags":[ "x", "y" ],"extra":1}': {

@@ -19,6 +19,7 @@ from wirehouse.plans import (
     retention,
     serving,
     storage,
+    upkeep,
 )
 from wirehouse.plans.inputs import load
 from wirehouse.schemas import PAYLOAD, REQUIRED_FIELDS
@@ -45,6 +46,7 @@ STATEMENTS = {
     enrichment.readability_score: enrichment.READABILITY_SQL,
     enrichment.score_sentiment: enrichment.SENTIMENT_SQL,
     enrichment.topic_sentiment_daily: enrichment.TOPIC_TONE_SQL,
+    ingestion.ingest_during_maintenance: ingestion.ROWS_AROUND_MAINTENANCE_SQL,
     ingestion.latest_batch_snapshot: ingestion.LAST_DAYS_ARTICLES_SQL,
     ingestion.stream_from_offsets: ingestion.CONSUMED_OFFSETS_SQL,
     ingestion.stream_hot_upsert: ingestion.STREAMED_HOT_TABLE_SQL,
@@ -68,9 +70,11 @@ STATEMENTS = {
     records.preview_batch: records.PREVIEW_SQL,
     records.project_hot_schema: records.SERVABLE_ARTICLES_SQL,
     records.quarantine_records: records.QUARANTINE_SQL,
+    records.reprocess_quarantine: records.REPAIRED_RECORDS_SQL,
     records.stamp_processing_time: records.STAMPED_ARTICLES_SQL,
     records.validate_articles: records.VALIDATED_ARTICLES_SQL,
     retention.assign_tier: retention.ASSIGNED_TIERS_SQL,
+    retention.convert_tier_format: retention.CONVERTED_TIERS_SQL,
     retention.hot_articles: retention.HOT_ARTICLES_SQL,
     retention.read_across_tiers: retention.POLITICS_ACROSS_TIERS_SQL,
     retention.tier_counts: retention.TIER_SIZES_SQL,
@@ -84,9 +88,11 @@ STATEMENTS = {
     serving.get_article: serving.LIVE_REPORT_LOOKUPS_SQL,
     serving.get_articles_bulk: serving.ANSWERED_LOOKUPS_SQL,
     serving.lookup_demand_by_tier: serving.DEMAND_BY_TIER_SQL,
+    serving.page_recent_articles: serving.RECENT_PAGES_SQL,
     serving.recent_articles: serving.RECENT_ARTICLES_SQL,
     serving.recent_articles_by_feed: serving.RECENT_BY_FEED_SQL,
     serving.recent_articles_view: serving.RECENT_VIEW_SQL,
+    serving.restore_hot_table: serving.RESTORED_HOT_TABLE_SQL,
     serving.scan_hot_table: serving.HOT_TABLE_SQL,
     serving.upsert_hot_articles: serving.UPSERTED_HOT_TABLE_SQL,
     storage.append_articles: storage.APPENDED_ARTICLES_SQL,
@@ -102,6 +108,7 @@ STATEMENTS = {
     storage.migrate_legacy_articles: storage.MIGRATED_ARTICLES_SQL,
     storage.partitioned_layout: storage.PARTITION_CONTENTS_SQL,
     storage.remove_replayed_rows: storage.DISTINCT_ROWS_SQL,
+    upkeep.withdraw_articles: upkeep.WITHDRAWN_ROWS_SQL,
 }
 
 
@@ -139,6 +146,13 @@ def test_compaction_leaves_one_file_for_each_small_partition(spark, small_export
     assert set(bag(report, *file_counts)) == {(1, 1), (2, 1), (3, 1)}
 
 
+def test_the_upkeep_expires_and_compacts_all_six_tables(spark, small_export):
+    report = upkeep.maintain_all_tables(spark, small_export)
+    file_counts = ["files_before", "files_after"]
+    assert_matches_sql(report, small_export, upkeep.KEPT_ROWS_SQL, open_columns=file_counts)
+    assert all(before > after > 0 for before, after in bag(report, *file_counts))
+
+
 def test_the_envelope_is_decoded_as_python_would(spark, small_export):
     def decoded(row: dict) -> dict:
         present = (name for name in ("key", "value") if row[name] is not None)

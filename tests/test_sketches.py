@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 from datetime import UTC
 
 from tests.builders import NOW, ago, article, dicts, frame, mapping, raw_record, record
+from wirehouse.jobs import summaries
 from wirehouse.operators import sketches
 from wirehouse.schemas import RECORD
+from wirehouse.sources.stores import Stores
 
 
 def test_distinct_counts_are_close_for_every_period(spark):
@@ -81,3 +83,27 @@ def test_the_id_filter_misses_no_stored_id_and_admits_few_others(spark):
     assert all(answers[name] for name in stored)
     assert sum(answers[name] for name in unknown) <= 0.02 * len(unknown)
     assert words.count() < len(stored) / 3
+
+
+def test_a_small_share_gets_a_list_of_any_length(spark):
+    letters = "translate(string(id), '0123456789', 'abcdefghij')"
+    articles = spark.range(12_000).selectExpr(f"'Ana B' || {letters} AS description")
+    assert sketches.frequent_entities(articles, min_share=0.00008).count() == 12_000
+
+
+def test_a_later_run_answers_from_the_stored_summaries_alone(spark, stores):
+    first = frame(spark, [article("a", published=ago(2)), article("b")])
+    summaries.update_daily_sketches(stores, first)
+    summaries.update_daily_sketches(stores, frame(spark, map(article, "abc")))
+    summaries.update_id_filter(stores, first)
+
+    later = Stores(spark, stores.settings)
+    counts = summaries.distinct_counts(later)
+    screened = summaries.screen_ids(later, frame(spark, map(article, "az")).select("id"))
+    overall = counts.where("period_type = 'all'").first()
+    assert (overall.row_count, overall.approx_articles) == (4, 3)
+    assert mapping(screened, "id", "maybe_stored") == {"a": True, "z": False}
+    assert {path.split("/")[-3] for path in counts.inputFiles() + screened.inputFiles()} == {
+        "daily_sketches",
+        "id_filter",
+    }

@@ -1,6 +1,8 @@
 """Streams over several batches, out of order, with failures. Broken records are made up."""
 
 import logging
+import threading
+from _thread import interrupt_main
 from dataclasses import dataclass, replace
 from pathlib import Path
 
@@ -23,16 +25,21 @@ from tests.builders import (
     write_file,
 )
 from tests.faults import Stopped, stopping_at
+from wirehouse import cli
+from wirehouse.jobs import analytical, upkeep
 from wirehouse.operators.enrichment import Enricher
 from wirehouse.plans.inputs import catch_up_consumer
-from wirehouse.schemas import BYTES, INT, LONG, LOOKUP_REQUEST, RECORD, TEXT, TIME, struct
-from wirehouse.settings import EnrichmentSwitches, Mirror, TopicSettings
+from wirehouse.schemas import ARTICLE, BYTES, INT, LONG, LOOKUP_REQUEST, RECORD, TEXT, TIME, struct
+from wirehouse.settings import EnrichmentSwitches, Mirror, Retention, TopicSettings
 from wirehouse.sources import folders
+from wirehouse.sources.keyed import KeyedTable
 from wirehouse.sources.replay import Replay
 from wirehouse.sources.tables import MissingTableError, Table
 from wirehouse.sources.topics import KafkaTopic, from_kafka_columns
+from wirehouse.sources.user_tables import UserTable
 from wirehouse.streaming import aggregates, ingest, lookups, records
 from wirehouse.streaming.consumer import Consumer
+from wirehouse.streaming.maintained import ingest_with_maintenance
 
 
 @dataclass
@@ -83,7 +90,7 @@ def test_the_ingest_stores_every_record_once_despite_a_retry(topic, stores, capl
     )
     unreadable = dict.fromkeys(resent) | {"key": "feed", "processing_timestamp": NOW}
     assert bag(table.read()) == bag([resent, resent, old, unreadable])
-    assert bag(ingest.latest_batch(stores).read()) == bag([resent, old, unreadable])
+    assert bag(stores.latest_batch.read()) == bag([resent, old, unreadable])
     counts = "batch_id", "total_articles", "iceberg_count", "cassandra_count"
     assert bag(stores.metrics.read(), *counts) == {(0, 1, 1, 1): 1, (1, 3, 3, 1): 1}
     assert "Batch 1: stored 3 articles, 1 of them hot" in caplog.text
@@ -98,7 +105,7 @@ def test_an_empty_batch_writes_nothing(topic, stores):
     topic.send()
     ingest.ingest(topic.consumer)
     assert data_files(table) | data_files(stores.metrics) == written
-    assert listed(ingest.latest_batch(stores).read(), "id") == ["a"]
+    assert listed(stores.latest_batch.read(), "id") == ["a"]
 
 
 def test_a_failed_write_fails_the_run_and_its_retry_keeps_the_clock(topic, stores):
@@ -111,6 +118,85 @@ def test_a_failed_write_fails_the_run_and_its_retry_keeps_the_clock(topic, store
     assert mapping(table.read(), "id", "processing_timestamp") == {"a": NOW}
 
 
+def test_a_timed_stream_stores_its_batch_before_an_interrupt_ends_it(spark, topic, stores):
+    table = stores.articles.create()
+    timed = catch_up_consumer(stores, topic.consumer.settings.topic, NOW, batch_interval="1 second")
+
+    def store(batch) -> None:
+        if batch.number == 0:
+            topic.send(record(1, article("b")))
+        else:
+            interrupt_main()
+        batch.append_once(table, batch.rows)
+
+    topic.send(record(0, article("a")))
+    with pytest.raises(SystemExit), cli._stoppable():
+        timed.run("timed", ingest.parse_articles(timed.records("timed")), store)
+    assert listed(table.read(), "id") == ["a", "b"] and not spark.streams.active
+    topic.consumer.run("timed", ingest.parse_articles(timed.records("timed")), pytest.fail)
+
+
+def test_records_that_were_backfilled_during_a_pause_are_not_stored_again(spark, topic, stores):
+    table = stores.articles.create()
+    topic.send(record(0, article("a")))
+    ingest.ingest(topic.consumer)
+    topic.send(record(1, article("b")), record(2, article("a")), record(3, article("b")))
+    added = analytical.maintenance_pass(table, spark.read.parquet(str(topic.folder)), NOW)
+    assert listed(added, "offset_no") == [1, 3]
+    ingest.ingest(topic.consumer)
+    topic.send(record(4, article("b")))
+    with stopping_at(Table, "append_missing"):
+        ingest.ingest(topic.consumer)
+    assert listed(table.scan(), "offset_no") == [0, 1, 2, 3, 4]
+
+
+def test_a_failed_pass_is_reported_and_retried_while_the_ingest_goes_on(topic, stores, caplog, monkeypatch):
+    def fail(_now) -> None:
+        raise Stopped("maintenance")
+
+    table = stores.articles.create()
+    topic.send(record(0, article("a")))
+    with pytest.raises(Stopped):
+        ingest_with_maintenance(topic.consumer, fail)
+    assert listed(table.read(), "id") == ["a"] and "maintenance pass failed" in caplog.text
+
+    succeeded = threading.Event()
+    passes = iter([fail, lambda _now: succeeded.set()])
+    monkeypatch.setattr("wirehouse.streaming.maintained.ingest", lambda _: succeeded.wait(30))
+    ingest_with_maintenance(topic.consumer, lambda now: next(passes)(now), check_seconds=0.01)
+    assert succeeded.is_set()
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_users_table_gets_a_retried_batch_once(spark, topic, stores, after):
+    stores.articles.create()
+    name, equal = f"{stores.settings.namespace}.own", article("equal")
+    settings = replace(topic.consumer.settings, storage=replace(stores.settings, user_table=name))
+    consumer = replace(topic.consumer, settings=settings)
+    with pytest.raises(MissingTableError):
+        ingest.ingest_into_user_table(consumer)
+    own = frame(spark, [equal]).select(*sorted(ARTICLE.names), F.lit(1).alias("extra"))
+    own.write.partitionBy("language").saveAsTable(name)
+    columns = spark.table(name).columns
+
+    topic.send(record(0, equal), record(1, equal), record(2, article("b")))
+    with stopping_at(UserTable, "append", after=after), pytest.raises(StreamingQueryException):
+        ingest.ingest_into_user_table(consumer)
+    spark.sql(f"INSERT INTO {name} (id) VALUES ('manual')")
+    ingest.ingest_into_user_table(consumer)
+    stored = spark.table(name)
+    assert listed(stored, "id") == ["b", "equal", "equal", "equal", "manual"]
+    assert stored.columns == columns
+
+
+def test_a_users_table_must_have_every_article_column(spark, stores):
+    stores.articles.create()
+    name = f"{stores.settings.namespace}.narrow"
+    frame(spark, []).drop("url").write.saveAsTable(name)
+    with pytest.raises(ValueError, match="url:string"):
+        UserTable(spark, name, stores.folder("notes")).require()
+
+
 def test_groups_start_where_they_say_until_they_have_a_checkpoint(topic, stores):
     def consume(group: str, start: str) -> list[str]:
         table = stores.article_table(group).create()
@@ -248,6 +334,34 @@ def test_the_recent_view_follows_revisions(topic, revision, expected):
     assert mapping(politics, "rank_no", "id") == dict(enumerate(expected, 1))
 
 
+def test_the_recent_view_reads_all_headlines_only_when_its_reserve_runs_out(topic, monkeypatch):
+    def shown_after(*sent: dict) -> list[str]:
+        topic.send(*sent)
+        view = records.keep_recent_view(topic.consumer, limit=1)
+        return listed(view.read().where("category = 'politics'"), "id")
+
+    monkeypatch.setattr(records, "RESERVE_FACTOR", 2)
+    first = (record(days, article(name, published=ago(days))) for days, name in enumerate("abc", 1))
+    assert shown_after(*first) == ["a"]
+    with stopping_at(KeyedTable, "read"):
+        demoted = record(4, article("a", published=ago(9)))
+        assert shown_after(demoted, record(5, article("d", published=ago(4)))) == ["b"]
+    assert shown_after(record(6, article("b", category="sports"))) == ["c"]
+
+
+def test_a_batch_of_counts_rewrites_no_day_and_is_not_doubled_after_folding(topic, stores):
+    topic.send(record(0, article("a", tags="x")))
+    counts = aggregates.count_tags_in_windows(topic.consumer)
+    written = data_files(counts.table)
+    topic.send(record(1, article("b", tags="x")))
+    with stopping_at(Consumer, "_deliver", after=True), pytest.raises(StreamingQueryException):
+        aggregates.count_tags_in_windows(topic.consumer)
+    assert written < data_files(counts.table)
+    upkeep.maintain_all(stores, Retention(), NOW)
+    aggregates.count_tags_in_windows(topic.consumer)
+    assert listed(counts.table.read(), "record_count") == [2] * 4
+
+
 def test_hourly_counts_are_corrected_however_late_a_record_comes(topic):
     old = article("old", published=ago(400, minutes=-5))
     table = topic.play(

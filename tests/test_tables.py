@@ -1,7 +1,11 @@
 """Stored tables: creation, exact round trips, and changes that are stopped halfway."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import NOW, ago, article, bag, data_files, frame, listed, mapping, physical_plan
 from tests.faults import Stopped, stopping_at
 from wirehouse.schemas import CELL, HOT_ARTICLE, ORIGIN, struct
-from wirehouse.sources import keyed
+from wirehouse.sources import keyed, leases
 from wirehouse.sources.stores import Stores
 from wirehouse.sources.tables import MissingTableError, Table
 
@@ -105,6 +109,82 @@ def test_small_upserts_leave_the_buckets_alone_yet_are_read(spark, stores, monke
     assert mapping(hot.table.read(), "id", "title") == expected
 
 
+def test_many_inbox_files_are_compacted_without_touching_a_bucket(spark, stores, monkeypatch):
+    hot = stores.hot.create()
+    hot.overwrite_keys(writes(spark, *((f"id{number}", 0) for number in range(80))))
+    settled = data_files(hot.table)
+    monkeypatch.setattr(keyed, "MAX_INBOX_SHARE", 10)
+    monkeypatch.setattr(keyed, "MAX_INBOX_FILES", 2)
+    for offset in (1, 2, 3):
+        hot.upsert(writes(spark, ("id1", offset)))
+    assert settled < data_files(hot.table) and len(data_files(hot.table) - settled) == 1
+    assert mapping(hot.lookup("id1"), "id", "title") == {"id1": "3"}
+
+
+def test_an_overwrite_voids_earlier_writes_but_not_later_ones(spark, stores, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_INBOX_SHARE", 10)
+    hot = stores.hot.create()
+    hot.overwrite_keys(writes(spark, *((f"id{number}", 5) for number in range(80))))
+    hot.upsert(writes(spark, ("id1", 9), ("id3", 9)))
+    hot.overwrite_keys(writes(spark, ("id1", 1), ("id2", 1)))
+    hot.upsert(writes(spark, ("id2", 2), ("id3", 2)))
+    expected = {"id1": "1", "id2": "2", "id3": "9"}
+    assert mapping(hot.lookup(*expected), "id", "title") == expected
+    hot.merge_inbox()
+    assert mapping(hot.table.read(), "id", "title").items() > expected.items()
+
+
+def test_an_append_during_a_rewrite_waits_and_survives(spark, stores):
+    table, publish, appends = stores.articles.create(), Table._publish, []
+    table.append(frame(spark, [article("kept"), article("doomed")]))
+    with ThreadPoolExecutor(1) as other_writer:
+
+        def publish_slowly(self, change):
+            appends.append(other_writer.submit(table.append, frame(spark, [article("meanwhile")])))
+            with pytest.raises(TimeoutError):
+                appends[0].result(timeout=2)
+            publish(self, change)
+
+        with patch.object(Table, "_publish", publish_slowly):
+            table.delete_where(F.col("id") == "doomed")
+        appends[0].result()
+    assert listed(table.read(), "id") == ["kept", "meanwhile"]
+
+
+def test_a_lease_has_one_holder_at_a_time(spark, tmp_path):
+    holders = []
+
+    def hold(name: int) -> int:
+        with leases.lease(spark, str(tmp_path)), leases.lease(spark, str(tmp_path)):
+            holders.append(name)
+            time.sleep(0.02)
+            together = len(holders)
+            holders.remove(name)
+            return together
+
+    with ThreadPoolExecutor(6) as pool:
+        assert set(pool.map(hold, range(18))) == {1}
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_lease_of_a_killed_writer_expires_and_a_stalled_one_fails(spark, tmp_path, monkeypatch):
+    abandoned = tmp_path / f"{1:018}-killed"
+    abandoned.touch()
+    os.utime(abandoned, (0, 0))
+    with leases.lease(spark, str(tmp_path)) as held:
+        monkeypatch.setattr(leases, "EXPIRY_SECONDS", 0)
+        with pytest.raises(leases.LeaseLostError):
+            held.confirm()
+    assert abandoned.exists()
+
+
+def test_a_local_base_path_is_refused_on_a_cluster(spark, stores, monkeypatch):
+    monkeypatch.setattr("wirehouse.sources.stores.is_single_machine", lambda _spark: False)
+    Stores(spark, replace(stores.settings, base_path="file:/mounted/news"))
+    with pytest.raises(ValueError, match="own disk"):
+        Stores(spark, replace(stores.settings, base_path="/data/news"))
+
+
 def test_deleting_a_key_does_not_bring_an_older_write_back(spark, stores, monkeypatch):
     hot = stores.hot.create()
     hot.overwrite_keys(writes(spark, *((f"id{number}", 1) for number in range(40))))

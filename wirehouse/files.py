@@ -43,6 +43,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
 
+def modification_times(spark: SparkSession, path: str) -> dict[str, float]:
+    """When each entry of the folder `path` was last changed, in seconds since the epoch."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location)
+    return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
+
 def usage(spark: SparkSession, path: str) -> Usage:
     """The files and bytes at or under `path`; zero for a missing one."""
     file_system, location = _locate(spark, path)
@@ -85,8 +92,25 @@ def write_text(spark: SparkSession, path: str, line: str) -> None:
         stream.close()
 
 
+class OwnFile:
+    """A new, uniquely named, empty file. It is the only kind of file that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid4().hex}"
+        self._file_system, self._location = _locate(spark, f"{parent}/{self.name}")
+        self.touch()
+
+    def touch(self) -> None:
+        """Write the file anew, which on any file system updates its time."""
+        self._file_system.create(self._location, True).close()
+
+    def remove(self) -> None:
+        """Delete the file."""
+        self._file_system.delete(self._location, False)
+
+
 class OwnFolder:
-    """A new, uniquely named folder. It is the only kind of path the library moves or removes."""
+    """A new, uniquely named folder. It is the only kind that the library moves or removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark

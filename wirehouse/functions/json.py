@@ -1,11 +1,14 @@
 """Strict JSON decoding."""
 
+import json
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from wirehouse.functions.arrays import let
-from wirehouse.schemas import FLAG, TEXT, struct
+from wirehouse.schemas import TEXT, struct
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -13,6 +16,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# No producer can know this text, so none can imitate the envelope. No result depends on it.
+_SEAL = f"seal_{token_hex(12)}"
+
 
 def utf8_text(data: Column | str) -> Column:
     """Bytes as text, with U+FFFD in place of invalid UTF-8."""
@@ -20,17 +26,22 @@ def utf8_text(data: Column | str) -> Column:
     return F.make_valid_utf8(column.cast("string"))
 
 
-def strict_json(text: Column, data_type: DataType) -> Column:
-    """`text` decoded as `data_type`, or null unless all of it is one JSON value of that shape.
+def strict_json(text: Column, data_type: ArrayType | MapType | StructType) -> Column:
+    """`text` decoded as a container of texts, or null unless all of it is one such JSON value.
 
-    `from_json` stops reading after the first value and salvages parts of broken ones. Decoding the
-    text inside an envelope, whose closing member must be reached without error, rules out both.
+    `from_json` stops reading after the first value and salvages parts of broken ones. So the text
+    is decoded as the first of two items in an envelope, which must be read without error and have
+    the seal as its second item. Text that closes the envelope's list itself leaves the seal
+    outside.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    shape = struct(items=ArrayType(data_type), closed=FLAG, unreadable=TEXT)
+    member = data_type.names[0] if isinstance(data_type, StructType) else "seal"
+    seal = json.dumps([_SEAL] if isinstance(data_type, ArrayType) else {member: _SEAL})
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    shape = struct(**{_SEAL: ArrayType(data_type)}, unreadable=TEXT)
 
-    def only_item(decoded: Column) -> Column:
-        intact = decoded["closed"] & decoded["unreadable"].isNull()
-        return F.when(intact & (F.size(decoded["items"]) == 1), F.get(decoded["items"], 0))
+    def first_item(decoded: Column) -> Column:
+        items = decoded[_SEAL]
+        is_sealed = F.get(items, 1).cast("string").contains(_SEAL)
+        return F.when(decoded["unreadable"].isNull() & is_sealed, F.get(items, 0))
 
-    return let(F.from_json(envelope, shape, _STANDARD_JSON), only_item)
+    return let(F.from_json(envelope, shape, _STANDARD_JSON), first_item)

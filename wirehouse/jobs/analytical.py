@@ -1,6 +1,7 @@
 """Upkeep of tables that are partitioned by published day: ranges, backfill, repair, retention."""
 
 from datetime import date, datetime
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from wirehouse.operators.joins import missing_from
 from wirehouse.operators.parsing import parse_records
 from wirehouse.schemas import ARTICLE, ORIGIN
 from wirehouse.scratch import materialize, temporary_folder
+from wirehouse.sources.backfills import note_backfill
 from wirehouse.sources.layouts import CATEGORY_KEY, PUBLISHED_DAY
-from wirehouse.sources.tables import Table
+from wirehouse.sources.tables import PARTITIONS_PER_CHANGE, Table
 
 
 def in_range(start: datetime | None, end: datetime | None) -> Column:
@@ -44,16 +46,20 @@ def backfill(
 ) -> DataFrame:
     """Append the records published from `start` until `end` that the table lacks; return them.
 
-    A record is present if a row equals it in everything but the processing time.
+    A record is present if a row equals it in everything but the processing time. A stream that
+    reaches the appended records later does not store them again.
     """
-    table.require().recover()
-    parsed = parse_records(records).where(ages.published_between(start, end))
+    table.require()
+    dated = parse_records(records, ["published"]).where(ages.published_between(start, end))
+    parsed = parse_records(dated.select(*records.columns))
     with temporary_folder(table.spark, "backfill") as folder:
         window = materialize(parsed.select(*ARTICLE.names, *ORIGIN.names), folder)
-        stored = read_range(table, start, end)
-        missing = missing_from(window, stored, versions.version_identity(), ORIGIN.names)
-        added = materialize(quality.stamp(missing, now))
-    table.append(added)
+        with table.writing():
+            stored = read_range(table, start, end)
+            missing = missing_from(window, stored, versions.version_identity(), ORIGIN.names)
+            added = materialize(quality.stamp(missing, now))
+            note_backfill(table, added)
+            table.append(added)
     return added
 
 
@@ -71,31 +77,36 @@ def remove_repeats(table: Table) -> DataFrame:
 
     Returns the `row_identity` and the number of `copies` of each row that was repeated.
     """
-    table.require().recover()
-    rows = table.scan().withColumn("row_identity", versions.row_identity())
-    repeated = materialize(
-        rows.groupBy(*table.partition_columns, "row_identity")
-        .agg(F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    affected = table.partitions_in(repeated)
-    repaired = rows.where(table.in_partitions(affected)).dropDuplicates(["row_identity"])
-    table.rewrite(affected, repaired)
+
+    def identified() -> DataFrame:
+        return table.scan().withColumn("row_identity", versions.row_identity())
+
+    with table.require().writing():
+        repeated = materialize(
+            identified()
+            .groupBy(*table.partition_columns, "row_identity")
+            .agg(F.count("*").alias("copies"))
+            .where(F.col("copies") > 1)
+        )
+        for group in batched(table.partitions_in(repeated), PARTITIONS_PER_CHANGE):
+            rows = identified().where(table.in_partitions(group))
+            table.rewrite(group, rows.dropDuplicates(["row_identity"]))
     return repeated.select("row_identity", "copies")
 
 
-def delete_published_before(table: Table, cutoff: datetime) -> None:
-    """Delete the rows published before `cutoff`. Undated rows stay.
+def delete_before(table: Table, cutoff: datetime, time: str = "published") -> None:
+    """Delete the rows whose `time`, by whose day the table is partitioned, is before `cutoff`.
 
-    Earlier days are dropped unread, and only the day of the cutoff itself is rewritten.
+    Earlier days are dropped unread, and only the day of the cutoff itself is rewritten. Undated
+    rows stay.
     """
-    table.require().recover()
     cutoff_day = as_utc(cutoff).date()
-    dated = (partition for partition in table.partitions() if partition[0])
-    table.drop_partitions([part for part in dated if _day_precedes(part[0], cutoff_day)])
-    if as_utc(cutoff) > midnight(cutoff_day):
-        on_cutoff_day = F.col(PUBLISHED_DAY) == cutoff_day
-        table.delete_where(on_cutoff_day & (F.col("published") < instant(cutoff)))
+    with table.require().writing():
+        dated = (partition for partition in table.partitions() if partition[0])
+        table.drop_partitions([part for part in dated if _day_precedes(part[0], cutoff_day)])
+        if as_utc(cutoff) > midnight(cutoff_day):
+            on_cutoff_day = F.col(table.partition_columns[0]) == cutoff_day
+            table.delete_where(on_cutoff_day & (F.col(time) < instant(cutoff)))
 
 
 def _day_precedes(day: str, limit: date) -> bool:
@@ -105,4 +116,4 @@ def _day_precedes(day: str, limit: date) -> bool:
 
 def expire(table: Table, now: datetime, days: int) -> None:
     """Delete the rows that were published more than `days` before `now`."""
-    delete_published_before(table, ages.cutoff(now, days))
+    delete_before(table, ages.cutoff(now, days))

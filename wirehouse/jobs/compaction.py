@@ -1,54 +1,118 @@
 """Rewriting the many small files that appends leave into few large ones."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Collection, Iterator
+from itertools import batched
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wirehouse.scratch import materialize, temporary_folder
-from wirehouse.sources.tables import FILE_NO, Table
+from wirehouse.functions.times import floor_div
+from wirehouse.sources.tables import FILE_NO, PARTITIONS_PER_CHANGE, Partition, Table
 
 TARGET_FILE_BYTES = 128 << 20
+# One change rewrites about this many files of the target size for each core of the cluster.
+FILES_PER_CORE = 4
 
 
-def fragmented_partitions(table: Table, target_bytes: int) -> DataFrame:
-    """The partitions whose files average under half the target, and the `wanted_files` of each.
+def fragmented_partitions(
+    table: Table, among: Collection[Partition], target_bytes: int
+) -> dict[Partition, int]:
+    """The size of each of these partitions whose files average under half the target.
 
-    This lists the table's files and opens none of them.
+    This lists their files and opens none of them.
     """
-    listing = table.spark.read.format("binaryFile").load(table.location)
+    folders = sorted({table.folder_of(partition[:1]) for partition in among})
+    listing = table.spark.read.format("binaryFile").load(folders, basePath=table.location)
     partition = (F.col(column.name).cast(column.data_type) for column in table.layout.partitions)
     file_count, size = F.col("file_count"), F.col("size")
-    return (
+    fragmented = (
         listing.select(*partition, "length")
-        .groupBy(*table.partition_columns)
+        .groupBy(table.partition_value().alias("partition"))
         .agg(F.count("*").alias("file_count"), F.sum("length").alias("size"))
         .where((file_count > 1) & (2 * size < file_count * target_bytes))
-        .select(*table.partition_columns, F.ceil(size / target_bytes).alias("wanted_files"))
     )
+    sizes = {tuple(row.partition): row.size for row in fragmented.collect()}
+    return {partition: sizes[partition] for partition in among if partition in sizes}
+
+
+def _groups(sizes: dict[Partition, int], max_bytes: int) -> Iterator[dict[Partition, int]]:
+    group, total = {}, 0
+    for partition, size in sizes.items():
+        if group and total + size > max_bytes:
+            yield group
+            group, total = {}, 0
+        group[partition] = size
+        total += size
+    if group:
+        yield group
+
+
+def _in_new_files(table: Table, sizes: dict[Partition, int], target_bytes: int) -> DataFrame:
+    """The rows of some partitions, each with the number of its new file.
+
+    In a large partition, whole old files are packed into new ones, so no set of rows ends up in
+    more files than before. A set that the layout keeps together gets one file if its old ones were
+    small.
+    """
+    rows = table.scan().where(table.in_partitions(sizes))
+    large = [partition for partition, size in sizes.items() if size > target_bytes]
+    if not large:
+        return rows.withColumn(FILE_NO, F.lit(0))
+    rows = rows.withColumns(
+        {
+            "_path": F.col("_metadata.file_path"),
+            "_size": F.col("_metadata.file_size"),
+            "_set": F.xxhash64(*table.partition_columns, *table.layout.keeps_together),
+        }
+    )
+    shares = (
+        rows.where(table.in_partitions(large))
+        .groupBy(*table.partition_columns, "_path", "_size")
+        .agg(F.collect_set("_set").alias("_sets"))
+    )
+    in_order = Window.partitionBy(*table.partition_columns).orderBy("_path")
+    packed = floor_div(F.sum("_size").over(in_order) - F.col("_size"), target_bytes)
+    of_set = Window.partitionBy("_set")
+    together = F.when(F.sum("_size").over(of_set) < target_bytes, F.min(FILE_NO).over(of_set))
+    numbers = (
+        shares.withColumn(FILE_NO, packed)
+        .withColumn("_set", F.explode("_sets"))
+        .select("_path", "_set", F.coalesce(together, FILE_NO).alias(FILE_NO))
+    )
+    return rows.join(numbers, ["_path", "_set"], "left")
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
+def compact(
+    table: Table,
+    target_bytes: int = TARGET_FILE_BYTES,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
+) -> int:
     """Rewrite the fragmented partitions without changing any row, and return how many there were.
 
-    A large partition is rewritten by one task per new file. Merged files compress better, so one
-    that got several files is looked at again, and a later run finds nothing left to do.
+    The work goes group by group. So only one group is ever staged, a stop keeps the finished ones,
+    and other writers get their turn in between. Merged files compress better, so a partition that
+    got several is looked at again, and a later run finds nothing left to do. With `fold`, the rows
+    of a partition are replaced by what it makes of them.
     """
-    table.require().recover()
-    if not table.partitions():
-        return 0
-    with temporary_folder(table.spark, "compaction") as folder:
-        fragmented = materialize(fragmented_partitions(table, target_bytes), folder)
-        targets = fragmented.select(table.partition_value().alias("_partition"), "wanted_files")
-        # One row per partition, as in the catalog.
-        wanted_files = {tuple(partition): files for partition, files in targets.collect()}
-        shuffled = F.xxhash64("_metadata.file_path", *table.stored_columns)
-        rows = (
-            table.scan()
-            .where(table.in_partitions(wanted_files))
-            .withColumns({"_partition": table.partition_value(), "_shuffled": shuffled})
-            .join(targets, "_partition")
-            .withColumn(FILE_NO, F.pmod("_shuffled", "wanted_files"))
-        )
-        table.rewrite(wanted_files, rows)
-    if any(files > 1 for files in wanted_files.values()):
-        compact(table, target_bytes)
-    return len(wanted_files)
+    with table.require().writing():
+        partitions = table.partitions()
+    listings = batched(partitions, PARTITIONS_PER_CHANGE)
+    return sum(_compact_among(table, among, target_bytes, fold) for among in listings)
+
+
+def _compact_among(
+    table: Table,
+    among: Collection[Partition],
+    target_bytes: int,
+    fold: Callable[[DataFrame], DataFrame] | None,
+) -> int:
+    with table.writing():
+        sizes = fragmented_partitions(table, among, target_bytes)
+    group_bytes = FILES_PER_CORE * table.spark.sparkContext.defaultParallelism * target_bytes
+    for group in _groups(sizes, group_bytes):
+        with table.writing():
+            rows = _in_new_files(table, group, target_bytes)
+            table.rewrite(group, fold(rows) if fold else rows)
+    if large := [partition for partition, size in sizes.items() if 2 * size > target_bytes]:
+        _compact_among(table, large, target_bytes, None)
+    return len(sizes)

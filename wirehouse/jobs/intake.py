@@ -1,25 +1,63 @@
 """Validation and enrichment as batch jobs, with the same operators that the stream uses."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirehouse.operators import quality
 from wirehouse.operators.enrichment import Enricher
-from wirehouse.operators.parsing import parse_records
-from wirehouse.schemas import ORIGIN
+from wirehouse.operators.parsing import ALTERNATIVE_NAMES, parse_records, parse_repaired
+from wirehouse.schemas import ARTICLE, ORIGIN, RECORD
+from wirehouse.scratch import materialize, temporary_folder
 from wirehouse.sources.tables import Table
 
 
+def _position() -> Column:
+    return F.struct(*ORIGIN.names)
+
+
 def sort_records(valid_table: Table, quarantine: Table, records: DataFrame) -> None:
     """Store each record once: as an article if it is valid, else in the quarantine."""
-    valid, rejected = quality.split_valid(parse_records(records))
-    valid_table.require().append_missing(valid.drop("value"), F.struct(*ORIGIN.names))
-    quarantine.require().append_missing(rejected, F.struct(*ORIGIN.names))
+    with (
+        temporary_folder(records.sparkSession, "parsed") as folder,
+        quarantine.require().writing(),
+        valid_table.require().writing(),
+    ):
+        parsed = materialize(quality.without_valid_bytes(parse_records(records)), folder)
+        valid, rejected = quality.split_valid(parsed)
+        if valid_table.partitions():
+            # A rejected record may have been recovered since an earlier run.
+            rejected = rejected.join(valid_table.scan(), ORIGIN.names, "left_anti")
+        quarantine.append_missing(rejected, _position())
+        valid_table.append_missing(valid.drop("value"), _position())
+
+
+def reprocess_quarantine(
+    valid_table: Table, quarantine: Table, alternatives: Mapping[str, str] = ALTERNATIVE_NAMES
+) -> DataFrame:
+    """Read the quarantined bytes with `parse_repaired`, and move the records that are now valid.
+
+    Returns every record that was quarantined, as now read, and whether it was `recovered`. Records
+    join the valid table, unless it has them, before they leave the quarantine. So a run that stops
+    halfway loses nothing, and the next one doubles nothing.
+    """
+    with quarantine.require().writing():
+        repaired = parse_repaired(quarantine.read().select(*RECORD.names), alternatives)
+        verdict = quality.is_valid().alias("recovered")
+        readings = materialize(repaired.select(*ORIGIN.names, *ARTICLE.names, verdict))
+        recovered = readings.where("recovered")
+        valid_table.require().append_missing(recovered, _position())
+        quarantine.delete_matching(_position(), recovered.select(_position()))
+    return readings
+
+
+def enriched(articles: DataFrame, enricher: Enricher, now: datetime) -> DataFrame:
+    """The valid articles, with their defaults and derived fields."""
+    return enricher(quality.apply_defaults(articles.where(quality.is_valid()), now))
 
 
 def enrich_stored(target: Table, articles: DataFrame, enricher: Enricher, now: datetime) -> None:
     """Enrich the valid articles and store them, replacing the partitions that they fall in."""
-    valid = quality.apply_defaults(articles.where(quality.is_valid()), now)
-    target.require().overwrite(enricher(valid))
+    target.require().overwrite(enriched(articles, enricher, now))

@@ -1,21 +1,28 @@
 """Reading and upkeep of the tables that hold one row per article id."""
 
+import json
+import time
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wirehouse import files
 from wirehouse.functions.fields import row_fingerprint
 from wirehouse.functions.times import floor_div, instant
 from wirehouse.operators import ages, quality, versions
 from wirehouse.operators.parsing import parse_records
 from wirehouse.operators.ranking import number_all
-from wirehouse.operators.serving import find_article, newest_first
+from wirehouse.operators.serving import RECENT_LIMIT, find_article, newest_first
 from wirehouse.schemas import ARTICLE, HOT_ARTICLE, LONG, struct
 from wirehouse.scratch import materialize
 from wirehouse.settings import Retention
+from wirehouse.sources.copies import Snapshot
 from wirehouse.sources.keyed import KeyedTable
+from wirehouse.sources.leases import lease
+from wirehouse.sources.stores import Stores
 from wirehouse.sources.tables import Table
 
 RANKED_ARTICLE = struct(struct(rank_no=LONG), HOT_ARTICLE)
@@ -36,9 +43,11 @@ def upsert_recent(
     """
     recent = articles.where(ages.is_hot(now, retention))
     batch = quality.with_tag_list(versions.current_articles(quality.with_serving_id(recent)))
-    known = hot.require().read().select("id", F.lit("replaced").alias("action"))
-    writes = materialize(batch.join(known, "id", "left").fillna({"action": "inserted"}))
-    hot.overwrite_keys(writes)
+    with hot.require().table.writing():
+        # An id is known whichever of its writes counts, so the inbox need not be resolved.
+        known = hot.table.scan().select("id", F.lit("replaced").alias("action")).distinct()
+        writes = materialize(batch.join(known, "id", "left").fillna({"action": "inserted"}))
+        hot.overwrite_keys(writes)
     set_aside = quality.with_tag_list(quality.without_serving_id(recent))
     unservable.append_missing(set_aside, row_fingerprint(*HOT_ARTICLE.names))
     return writes.select("id", "action")
@@ -50,19 +59,16 @@ def merge_records(current: KeyedTable, records: DataFrame, now: datetime) -> Dat
     Returns each written `id` with its `action`, `inserted` or `updated`.
     """
     offered = versions.newest_records(quality.stamp(parse_records(records), now))
-    known = (
-        current.require()
-        .read()
-        .select("id", F.struct(F.col("processing_timestamp").alias("time")).alias("known"))
-    )
+    known_time = F.struct(F.col("processing_timestamp").alias("time")).alias("known")
     is_newer = F.col("known.time").isNull() | (F.col("processing_timestamp") > F.col("known.time"))
     action = F.when(F.col("known").isNull(), "inserted").when(is_newer, "updated")
-    writes = materialize(
-        offered.join(known, "id", "left")
-        .select(*ARTICLE.names, action.alias("action"))
-        .dropna(subset=["action"])
-    )
-    current.overwrite_keys(writes)
+    with current.require().table.writing():
+        writes = materialize(
+            offered.join(current.read().select("id", known_time), "id", "left")
+            .select(*ARTICLE.names, action.alias("action"))
+            .dropna(subset=["action"])
+        )
+        current.overwrite_keys(writes)
     return writes.select("id", "action")
 
 
@@ -71,31 +77,94 @@ def clean_up(hot: KeyedTable, now: datetime, days: int = Retention.serving_days)
     hot.require().delete_where(F.col("published") < instant(ages.cutoff(now, days)))
 
 
+def restore(hot: KeyedTable, backup: Snapshot) -> DataFrame:
+    """Make the serving table what it was at its backup, which must exist.
+
+    Returns each `id` of either with its `action`: `removed`, `recovered`, `reverted` or
+    `unchanged`.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("id", row_fingerprint(*backup.schema.names).alias(name))
+
+    saved = backup.require().read()
+    action = (
+        F.when(F.col("saved").isNull(), "removed")
+        .when(F.col("drifted").isNull(), "recovered")
+        .when(F.col("saved") != F.col("drifted"), "reverted")
+        .otherwise("unchanged")
+    )
+    with hot.create().table.writing():
+        compared = side(saved, "saved").join(side(hot.read(), "drifted"), "id", "full")
+        actions = materialize(compared.select("id", action.alias("action")))
+        hot.replace_all(saved)
+    return actions
+
+
 @dataclass(frozen=True)
 class RecentView:
     """All dated articles, numbered newest first and stored in blocks of ranks for paging."""
 
     spark: SparkSession
     path: str
-    block_size: int = 1_000_000
+    block_size: int = 100_000
+
+    def exists(self) -> bool:
+        """Whether the view was ever built."""
+        return files.exists(self.spark, self._blocks)
 
     def rebuild(self, articles: DataFrame) -> None:
+        """Make the view that of `articles`."""
         dated = articles.select(*HOT_ARTICLE.names).dropna(subset=["published"])
         ranked = number_all(dated, newest_first()).withColumn(
             "block", floor_div(F.col("rank_no") - 1, self.block_size)
         )
         writer = ranked.sortWithinPartitions("block", "rank_no").write.partitionBy("block")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        files.write_text(self.spark, self._source_file, "{}")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._blocks)
+
+    def refresh(self, hot: KeyedTable, max_lag_seconds: float = 0) -> None:
+        """Rebuild the view if `hot` has changed since, unless it is under `max_lag_seconds` old."""
+        with lease(self.spark, f"{self.path}/_writers"):
+            current = {"version": hot.require().table.version(), "time": time.time()}
+            built = json.loads(files.read_text(self.spark, self._source_file) or "{}")
+            age = current["time"] - built.get("time", 0)
+            if built and (built["version"] == current["version"] or 0 <= age < max_lag_seconds):
+                return
+            self.rebuild(hot.read())
+            files.write_text(self.spark, self._source_file, json.dumps(current))
 
     def read(self) -> DataFrame:
-        return self._blocks().drop("block")
-
-    def page(self, first_rank: int, size: int) -> DataFrame:
-        """`size` articles from `first_rank` on, read from the blocks that hold them only."""
-        ranks = first_rank, first_rank + size - 1
-        blocks = ((rank - 1) // self.block_size for rank in ranks)
-        wanted = F.col("block").between(*blocks) & F.col("rank_no").between(*ranks)
-        return self._blocks().where(wanted).drop("block").orderBy("rank_no")
-
-    def _blocks(self) -> DataFrame:
-        return self.spark.read.schema(struct(RANKED_ARTICLE, block=LONG)).parquet(self.path)
+        """The whole view."""
+        return self._read(self._blocks)
+
+    def ranks(self, first_rank: int, count: int) -> DataFrame:
+        """`count` articles from `first_rank` on. No other block is read or even listed."""
+        ends = first_rank, first_rank + count - 1
+        first, last = ((rank - 1) // self.block_size for rank in ends)
+        folders = (f"{self._blocks}/block={block}" for block in range(first, last + 1))
+        stored = takewhile(lambda folder: files.exists(self.spark, folder), folders)
+        return self._read(*stored).where(F.col("rank_no").between(*ends)).orderBy("rank_no")
+
+    def page(self, page_no: int, size: int = RECENT_LIMIT) -> DataFrame:
+        """The articles on a page, counted from 1. A page past the end has none."""
+        if min(page_no, size) < 1:
+            raise ValueError("Pages count from 1, and have at least one article")
+        articles = self.ranks((page_no - 1) * size + 1, size)
+        return articles.select(F.lit(page_no).cast(LONG).alias("page_no"), "*")
+
+    @property
+    def _blocks(self) -> str:
+        return f"{self.path}/blocks"
+
+    @property
+    def _source_file(self) -> str:
+        return f"{self.path}/_source"
+
+    def _read(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(RANKED_ARTICLE).parquet(*folders).drop("block")
+
+
+def recent_view(stores: Stores) -> RecentView:
+    """The store's view of its serving table."""
+    return RecentView(stores.spark, stores.folder("recent_articles"))

@@ -2,26 +2,68 @@
 
 from datetime import datetime
 from functools import reduce
-from itertools import combinations
+from itertools import batched, combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirehouse.jobs.analytical import delete_published_before, in_range
+from wirehouse.jobs.analytical import delete_before, in_range
 from wirehouse.operators import ages
-from wirehouse.operators.versions import row_identity
+from wirehouse.operators.joins import surplus
 from wirehouse.schemas import ARTICLE
 from wirehouse.settings import Retention
+from wirehouse.sources.layouts import PUBLISHED_DAY, require_encoding
 from wirehouse.sources.stores import ROW_ID, Stores
+from wirehouse.sources.tables import PARTITIONS_PER_CHANGE, MissingTableError, Table
+
+DAYS_PER_CONVERSION = 100
+
+
+def _identity() -> Column:
+    return F.struct(ROW_ID, "published")
+
+
+def open_tier(stores: Stores, tier: str) -> Table:
+    """The table of a tier, in the format and compression that the settings name.
+
+    Rows that are stored in another encoding are first moved into it, some days at a time. They are
+    added, unless it has their row id, before they leave the old table. So a conversion that stops
+    halfway loses nothing, and the next one doubles nothing.
+    """
+    table = stores.tier(tier)
+    outdated = [other for other in stores.stored_tiers(tier) if other.name != table.name]
+    if outdated and not table.exists():
+        require_encoding(stores.spark, stores.tier_encoding(tier))
+    table.create()
+    for old in outdated:
+        with old.require().writing():
+            for days in batched(old.partitions(), DAYS_PER_CONVERSION):
+                table.append_missing(old.scan().where(old.in_partitions(days)), _identity())
+                old.drop_partitions(days)
+    return table
+
+
+def convert_tiers(stores: Stores) -> None:
+    """Bring all stored tiers to the settings' encodings. If Spark lacks one, nothing changes."""
+    for encoding in {stores.tier_encoding(tier) for tier in ages.TIERS}:
+        require_encoding(stores.spark, encoding)
+    for tier in filter(stores.stored_tiers, ages.TIERS):
+        open_tier(stores, tier)
 
 
 def fill_tier(
     stores: Stores, tier: str, articles: DataFrame, now: datetime, retention: Retention
 ) -> None:
-    """Copy the articles that belong to `tier` at `now` into its store, unless it has them."""
-    table = stores.tier(tier).create()
+    """Copy the articles that belong to `tier` at `now` into its store.
+
+    Of equal rows, it gets as many as it lacks.
+    """
+    table = open_tier(stores, tier)
     due = articles.select(*ARTICLE.names).where(ages.in_tier(tier, now, retention))
-    table.append(table.lacking(due, row_identity()).withColumn(ROW_ID, F.uuid()))
+    with table.writing():
+        if table.partitions():
+            due = surplus(due, table.scan().where(table.in_partitions(table.partitions_for(due))))
+        table.append(due.withColumn(ROW_ID, F.uuid()))
 
 
 def fill_tiers(stores: Stores, articles: DataFrame, now: datetime, retention: Retention) -> None:
@@ -30,20 +72,49 @@ def fill_tiers(stores: Stores, articles: DataFrame, now: datetime, retention: Re
         fill_tier(stores, tier, articles, now, retention)
 
 
+def fill_changed_days(stores: Stores, source: Table, now: datetime, retention: Retention) -> None:
+    """`fill_tiers` from a table by day, reading in full only the days that the tiers do not match.
+
+    Days are compared by a checksum of their ids and times, a small part of their bytes.
+    """
+
+    def checksums(rows: DataFrame) -> DataFrame:
+        row_hash = F.xxhash64("id", "published", "processing_timestamp").cast("decimal(38, 0)")
+        by_day = rows.groupBy(F.col(PUBLISHED_DAY).cast("string"))
+        return by_day.agg(F.count("*"), F.sum(row_hash))
+
+    tiered = reduce(DataFrame.unionByName, (open_tier(stores, tier).scan() for tier in ages.TIERS))
+    changed = {row[0] for row in checksums(source.scan()).subtract(checksums(tiered)).collect()}
+    partitions = (partition for partition in source.partitions() if partition[0] in changed)
+    for group in batched(partitions, PARTITIONS_PER_CHANGE):
+        fill_tiers(stores, source.scan().where(source.in_partitions(group)), now, retention)
+
+
 def roll_over(stores: Stores, now: datetime, retention: Retention) -> None:
     """Move the rows that have outgrown their tier at `now` to the tier that they belong to.
 
     Rows are added to the new tier, unless it has their row id, before they leave the old one. So a
     run that stops halfway loses nothing, and the next one doubles nothing.
     """
-    tables = {tier: stores.tier(tier).create() for tier in ages.DATED_TIERS}
+    tables = {tier: open_tier(stores, tier) for tier in ages.DATED_TIERS}
     for younger, older in combinations(ages.DATED_TIERS, 2):
         aged = tables[younger].scan().where(in_range(*ages.tier_span(older, now, retention)))
         if not aged.isEmpty():
-            tables[older].append_missing(aged, F.struct(ROW_ID, "published"))
+            tables[older].append_missing(aged, _identity())
     for tier in ages.DATED_TIERS[:-1]:
         start, _ = ages.tier_span(tier, now, retention)
-        delete_published_before(tables[tier], start)
+        delete_before(tables[tier], start)
+
+
+def scan_tier(stores: Stores, tier: str) -> DataFrame:
+    """The rows of a tier with their `file_format`, each once even while it is being converted."""
+    tables = stores.stored_tiers(tier)
+    if not tables:
+        raise MissingTableError(f"Table {stores.tier(tier).name} does not exist")
+    file_format = F.substring_index("_metadata.file_name", ".", -1)
+    filled = [table for table in tables if table.require().partitions()] or tables[:1]
+    parts = [table.scan().withColumn("file_format", file_format) for table in filled]
+    return reduce(lambda rows, more: rows.unionByName(more.join(rows, ROW_ID, "left_anti")), parts)
 
 
 def read_tiers(
@@ -52,7 +123,7 @@ def read_tiers(
     """All tiers as one table with a `tier` column, optionally for a range of publication times."""
 
     def read(tier: str) -> DataFrame:
-        rows = stores.tier(tier).require().scan()
+        rows = scan_tier(stores, tier)
         if start or end:
             rows = rows.where(in_range(start, end))
         return rows.select(*ARTICLE.names, F.lit(tier).alias("tier"))

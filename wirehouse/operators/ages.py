@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirehouse.functions.times import DAY, as_utc, instant, micros, micros_between, utc_day
-from wirehouse.settings import Retention
+from wirehouse.settings import DATED_TIERS, Retention
 
-DATED_TIERS = ("hot", "warm", "cold", "archive")
 UNKNOWN_TIER = "unknown"
 TIERS = (*DATED_TIERS, UNKNOWN_TIER)
 

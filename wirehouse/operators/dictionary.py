@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import Self
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -31,7 +32,7 @@ class Dictionary:
     up where the row is. Only the entries of rarer words are fetched by a join.
     """
 
-    shipped: Broadcast[pa.StructArray]
+    shipped: Broadcast[tuple[pd.Index, pa.Array]]
     common: DataFrame
     rare: DataFrame | None
 
@@ -53,7 +54,8 @@ class Dictionary:
         fitting = [number for number, size in totals if size <= max_bytes]
         common = entries.where(band.isin(fitting))
         rare = entries.where(~band.isin(fitting)) if len(fitting) < len(commonest_first) else None
-        shipped = common.select(entry).toArrow().column(0).combine_chunks()
+        terms, values = common.select("term", "value").toArrow().columns
+        shipped = pd.Index(terms.to_numpy(), object), values.combine_chunks()
         return cls(entries.sparkSession.sparkContext.broadcast(shipped), common, rare)
 
     @property
@@ -74,8 +76,7 @@ class Dictionary:
 
         @F.arrow_udf(data_type)
         def summarized(term_lists: pa.Array, *fetched: pa.Array) -> pa.Array:
-            entries = pa.concat_arrays([shipped.value, *(lists.flatten() for lists in fetched)])
-            return summary(tallies.find(term_lists, entries))
+            return summary(tallies.find(term_lists, *shipped.value, next(iter(fetched), None)))
 
         row_terms = terms(F.col(source))
         if self.rare is None:
@@ -96,4 +97,5 @@ class Dictionary:
             .groupBy("_text")
             .agg(F.collect_list(F.struct("term", "value")).alias("_entries"))
         )
-        return salted_join(asking, answers, ["_text"], rows.columns, "left")
+        # The size of a written table is known, so Spark broadcasts it or splits the join's skew.
+        return asking.join(materialize(answers), "_text", "left")

@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds much of the table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,29 +12,35 @@ from wirehouse.session import shuffle_width
 FREQUENT_ROWS = 20_000
 MAX_FREQUENT_KEYS = 10_000
 
+_COPIES_PER_BLOCK = 1 << 16
+
 
 class FrequentKeys:
     """The keys, null included, that have more than `min_rows` rows.
 
-    The list is broadcast, so it is bounded: any key beyond it holds less than a ten-thousandth of
-    the rows. Being listed changes only where a key's rows are handled, never a result.
+    They are counted once, when the object is made, so no later plan reads `rows` for them. The list
+    becomes part of those plans, so it is bounded: any key beyond it holds under a ten-thousandth
+    of the rows. Being listed changes only where a key's rows are handled, never a result.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], min_rows: int = FREQUENT_ROWS):
         self._key_hash = F.xxhash64(*keys)
-        self._counts = F.broadcast(
-            rows.groupBy(self._key_hash.alias("_key_hash"))
-            .agg(F.count("*").alias("_key_rows"))
-            .where(F.col("_key_rows") > min_rows)
-            .orderBy(F.desc("_key_rows"), "_key_hash")
-            .limit(MAX_FREQUENT_KEYS)
-        )
+        counts = rows.groupBy(self._key_hash.alias("hash")).count().where(F.col("count") > min_rows)
+        self._hashes_by_size = defaultdict(list)
+        for key_hash, size in counts.orderBy(F.desc("count"), "hash").take(MAX_FREQUENT_KEYS):
+            self._hashes_by_size[1 << size.bit_length()].append(f"{key_hash}L")
+
+    def __bool__(self) -> bool:
+        return bool(self._hashes_by_size)
 
     def mark(self, rows: DataFrame, into: str) -> DataFrame:
-        """Add the column `into`: the number of rows counted for a frequent key, else null."""
-        hashed = rows.withColumn("_key_hash", self._key_hash)
-        marked = hashed.join(self._counts, "_key_hash", "left")
-        return marked.select(*rows.columns, F.col("_key_rows").alias(into))
+        """Add `into`: a frequent key's number of rows, up to the next power of two, else null."""
+        sizes = (
+            F.when(F.expr(f"_key_hash IN ({', '.join(hashes)})"), size)
+            for size, hashes in self._hashes_by_size.items()
+        )
+        size = F.coalesce(*sizes, F.lit(None).cast("long"))
+        return rows.withColumn("_key_hash", self._key_hash).withColumn(into, size).drop("_key_hash")
 
 
 def salted_join(
@@ -42,15 +50,19 @@ def salted_join(
     spread_by: Sequence[Column | str],
     how: str = "inner",
     rows_per_salt: int = FREQUENT_ROWS,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows` to a `table` that has few rows per key.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate by the same
     key, which is the usual shape of a lookup. So the rows of frequent keys are dealt out by a hash
     of `spread_by`, and only their table rows are repeated. Salts come from content, so a task that
-    is run again sends every row to the same place.
+    is run again sends every row to the same place. Keys are counted in `rows`, or in `counted_in`
+    where that has much the same keys and is cheaper to read.
     """
-    frequent = FrequentKeys(rows, keys, rows_per_salt)
+    frequent = FrequentKeys(rows if counted_in is None else counted_in, keys, rows_per_salt)
+    if not frequent:
+        return rows.join(table, list(keys), how)
     wanted = F.ceil(F.coalesce("_rows", F.lit(1)) / rows_per_salt)
     salts = F.least(wanted, F.lit(4 * shuffle_width(rows.sparkSession)))
 
@@ -69,3 +81,28 @@ def missing_from(
     present = others.select(identity.alias("_identity")).distinct()
     identified = rows.withColumn("_identity", identity)
     return salted_join(identified, present, ["_identity"], spread_by, "left_anti").drop("_identity")
+
+
+def surplus(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Each of `rows` as often as they have it more than the `others` do.
+
+    Unlike `exceptAll`, this never holds all copies of a row in memory.
+    """
+    signed = rows.withColumn("_copies", F.lit(1)).union(others.select(*rows.columns, F.lit(-1)))
+    remaining = F.sequence("_copies", F.lit(1), F.lit(-_COPIES_PER_BLOCK))
+    one_block = F.sequence(F.lit(1), F.least("_copies", F.lit(_COPIES_PER_BLOCK)))
+    return (
+        signed.groupBy(*rows.columns)
+        .agg(F.sum("_copies").alias("_copies"))
+        .where(F.col("_copies") > 0)
+        .withColumn("_copies", F.explode(remaining))
+        .withColumn("_copies", F.explode(one_block))
+        .drop("_copies")
+    )
+
+
+def side_by_side(keys: Sequence[str], *counts: DataFrame) -> DataFrame:
+    """Tables of counts by the same `keys` as one. Null is a key, and a missing count is 0."""
+    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), counts)
+    names = stacked.drop(*keys).columns
+    return stacked.groupBy(*keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names))

@@ -1,6 +1,6 @@
 """From topic records to articles, and back."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,10 @@ from wirehouse.functions.times import from_epoch_seconds, iso_text, parse_iso
 from wirehouse.operators import quality
 from wirehouse.schemas import LONG, PAYLOAD, TEXT, TIME, struct
 
+# The names under which some feeds send an article's fields.
+ALTERNATIVE_NAMES = {"id": "ID", "description": "summary", "published": "published_at"}
+
+_IN_BRACKETS = r"(?s)\A[ \t\r\n]*+\[(.*)\][ \t\r\n]*+\z"
 _TIME_FIELDS = tuple(field.name for field in PAYLOAD if field.dataType == TIME)
 
 
@@ -27,13 +31,8 @@ def parse_records(records: DataFrame, fields: Sequence[str] = tuple(PAYLOAD.name
     gives nulls throughout; an unreadable time makes only that field null. The added column
     `payload_fault` tells these cases apart. Members outside `fields` are skipped undecoded.
     """
-    members = strict_json(utf8_text("value"), struct(**dict.fromkeys(fields, TEXT)))
-    # Filters are not pushed through a generator, so none of them decodes the JSON a second time.
-    decoded = records.withColumn("_members", F.explode(F.array(members)))
-    parsed = {
-        name: _member_time(name) if name in _TIME_FIELDS else F.col("_members")[name]
-        for name in fields
-    }
+    decoded = _with_members(records, utf8_text("value"), fields, "_members")
+    parsed = {name: _field(name, utf8_text("value"), "_members", name) for name in fields}
     return (
         decoded.withColumns({"key": utf8_text("key"), **parsed})
         .withColumn("payload_fault", _payload_fault(fields))
@@ -41,11 +40,41 @@ def parse_records(records: DataFrame, fields: Sequence[str] = tuple(PAYLOAD.name
     )
 
 
-def _member_time(name: str) -> Column:
-    text = F.col("_members")[name]
+def parse_repaired(records: DataFrame, alternatives: Mapping[str, str]) -> DataFrame:
+    """Like `parse_records`, but mending two mistakes that feeds make.
+
+    An array whose only element is an object stands for that object. And where the member of a field
+    is missing or null, the member that `alternatives` names for it takes its place.
+    """
+    if unknown := alternatives.keys() - set(PAYLOAD.names):
+        raise ValueError(f"An article has no field {min(unknown)}")
+    text = F.col("_text")
+    decoded = records.withColumn("_text", F.regexp_replace(utf8_text("value"), _IN_BRACKETS, "$1"))
+    decoded = _with_members(decoded, text, PAYLOAD.names, "_members")
+    parsed = {name: _field(name, text, "_members", name) for name in PAYLOAD.names}
+    # Each is decoded apart, since one struct cannot tell `id` from `ID`.
+    for name, alternative in alternatives.items():
+        decoded = _with_members(decoded, text, [alternative], f"_for_{name}")
+        stand_in = _field(name, text, f"_for_{name}", alternative)
+        parsed[name] = F.when(F.col("_members")[name].isNull(), stand_in).otherwise(parsed[name])
+    articles = decoded.withColumns({"key": utf8_text("key"), **parsed})
+    return articles.select(*records.columns, *parsed)
+
+
+def _with_members(rows: DataFrame, text: Column, names: Sequence[str], into: str) -> DataFrame:
+    members = strict_json(text, struct(**dict.fromkeys(names, TEXT)))
+    # Filters are not pushed through a generator, so none of them decodes the JSON a second time.
+    return rows.withColumn(into, F.explode(F.array(members)))
+
+
+def _field(name: str, text: Column, members: str, member: str) -> Column:
+    """The field `name` from one of the `members` that were decoded from `text`."""
+    value = F.col(members)[member]
+    if name not in _TIME_FIELDS:
+        return value
     # As text the number 1704103200 looks like the string "1704103200", which is not a time.
-    number = F.from_json(utf8_text("value"), struct(**{name: LONG}))[name]
-    return F.when(text.rlike(r"\A-?\d+\z"), from_epoch_seconds(number)).otherwise(parse_iso(text))
+    number = F.from_json(text, struct(**{member: LONG}))[member]
+    return F.when(value.rlike(r"\A-?\d+\z"), from_epoch_seconds(number)).otherwise(parse_iso(value))
 
 
 def _payload_fault(fields: Sequence[str]) -> Column:

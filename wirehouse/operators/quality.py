@@ -28,6 +28,11 @@ def validate(articles: DataFrame) -> DataFrame:
     return articles.withColumns({"is_valid": is_valid(), "missing_fields": missing_fields()})
 
 
+def without_valid_bytes(parsed: DataFrame) -> DataFrame:
+    """Parsed records that keep their `value` only where the quarantine will need it."""
+    return parsed.withColumn("value", F.when(~is_valid(), F.col("value")))
+
+
 def split_valid(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parsed records as valid articles, and as quarantine rows with a reason and their bytes."""
     reason = F.coalesce("payload_fault", F.lit("missing_field"))

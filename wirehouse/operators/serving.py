@@ -56,7 +56,7 @@ def answer_lookups(requests: DataFrame, hot: DataFrame, stored: DataFrame) -> Da
     )
     fits = F.col("category").isNull() | (F.col("category") == F.col("candidate.category"))
     return (
-        salted_join(asked, candidates, ["article_id"], ["request_id"], "left")
+        salted_join(asked, candidates, ["article_id"], ["request_id"], "left", counted_in=requests)
         .withColumn("answer", F.when(fits, F.col("candidate")))
         .select(
             "request_id",
@@ -87,12 +87,12 @@ def version_at_request_time(requests: DataFrame, stored: DataFrame) -> DataFrame
 def demand_by_tier(requests: DataFrame, stored: DataFrame, retention: Retention) -> DataFrame:
     """Each day's requests by the tier that their article's age fell in when it was asked for."""
     asked = requests.select("request_id", "article_id", "requested_at").distinct()
-    first_published = stored.groupBy(F.col("id").alias("article_id")).agg(
+    first_seen = stored.groupBy(F.col("id").alias("article_id")).agg(
         F.min("published").alias("published")
     )
     day_total = F.sum("request_count").over(Window.partitionBy("request_day"))
     return (
-        salted_join(asked, first_published, ["article_id"], ["request_id"], "left")
+        salted_join(asked, first_seen, ["article_id"], ["request_id"], "left", counted_in=requests)
         .groupBy(
             utc_day("requested_at").alias("request_day"),
             tier_at(F.col("requested_at"), retention).alias("tier"),

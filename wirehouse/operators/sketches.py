@@ -1,6 +1,7 @@
 """Estimates from summaries that are far smaller than the data, and that can be combined."""
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ LAG_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 # An estimated quantile is off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 2_000
 
-# Tracking this many names keeps every count within 0.03% of all mentions.
-TRACKED_NAMES = 10_000
+# Tracking this many times the names that can be frequent keeps every count within a seventh of the
+# least share that is asked for.
+TRACKED_PER_FREQUENT = 20
 _SKETCH_MERGERS = 64
 
 # Sixteen bits per id, six of them set, leave about 0.4% false positives.
@@ -87,10 +89,11 @@ def frequent_entities(articles: DataFrame, min_share: float = 0.002) -> DataFram
     """All names with `min_share` of all mentions, and none with under half of that.
 
     Each task condenses its mentions into one frequent-items sketch, so the distinct names are
-    never shuffled. The sketches are merged in two steps.
+    never shuffled. The sketches are merged in two steps. They are sized for `min_share`, and Spark
+    refuses one so small (under 0.00002) that they would outgrow its limit.
     """
     names = articles.select(F.explode(entities(F.col("description"))).alias("entity"))
-    tracked = F.lit(TRACKED_NAMES)
+    tracked = F.lit(ceil(TRACKED_PER_FREQUENT / min_share))
     partial = names.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
         F.call_function("approx_top_k_accumulate", F.col("entity"), tracked).alias("sketch"),
         F.count("*").alias("mentions"),
@@ -100,7 +103,7 @@ def frequent_entities(articles: DataFrame, min_share: float = 0.002) -> DataFram
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("mentions").alias("total_mentions"),
     )
-    most = F.lit(min(int(2 / min_share), TRACKED_NAMES))
+    most = F.lit(ceil(2 / min_share))
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), most)
     return merged.select(
         F.inline(estimates).alias("entity", "approx_mentions"), "total_mentions"

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -25,11 +26,23 @@ class Found(NamedTuple):
     values: pa.Array
 
 
-def find(term_lists: pa.ListArray, entries: pa.StructArray) -> Found:
-    """Look every term of every list up among `entries` of `term` and `value`."""
+def find(
+    term_lists: pa.ListArray, index: pd.Index, indexed: pa.Array, fetched: pa.ListArray | None
+) -> Found:
+    """Look every term up in `index`, whose values are `indexed`, or among the `fetched` entries.
+
+    The index builds its hash table on first use and keeps it, so a batch costs only its own terms.
+    """
     terms = term_lists.flatten()
-    values = entries.field("value").take(pc.index_in(terms, entries.field("term")))
-    return Found(len(term_lists), pc.list_parent_indices(term_lists).to_numpy(), terms, values)
+    encoded = terms.dictionary_encode()
+    places = index.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))
+    values = indexed.take(pa.array(places, mask=places < 0))
+    if fetched is not None:
+        more_terms, more_values = fetched.flatten().flatten()
+        more = more_values.take(pc.index_in(encoded.dictionary, more_terms))
+        values = pc.coalesce(values, more.cast(values.type))
+    row_nos = pc.list_parent_indices(term_lists).to_numpy()
+    return Found(len(term_lists), row_nos, terms, values.take(encoded.indices))
 
 
 def values(found: Found) -> pa.ListArray:
@@ -45,13 +58,17 @@ def total(found: Found) -> pa.Array:
 
 
 def best_labels(found: Found, limit: int, priors: Mapping[str, float]) -> pa.ListArray:
-    """For each row, the labels that weigh most when each value lists votes of `label`, `weight`."""
+    """For each row, the labels that weigh most when each value lists votes of `label`, `weight`.
+
+    A label's prior weight counts once. Votes may carry it as `prior`. Of the labels without a vote
+    only the `limit` with the highest priors can be among the best, so `priors` need list no others.
+    """
     votes = found.values.flatten()
     voters = found.row_nos[pc.list_parent_indices(found.values).to_numpy()]
-    ballots = [_ballot(voters, votes.field("label"), votes.field("weight"))]
-    for label, weight in priors.items():
-        prior = (pa.repeat(value, found.row_count) for value in (label, weight))
-        ballots.append(_ballot(np.arange(found.row_count), *prior))
+    ballots = [_ballot(voters, *votes.flatten())]
+    for label, prior in priors.items():
+        columns = (pa.repeat(value, found.row_count) for value in (label, 0.0, prior))
+        ballots.append(_ballot(np.arange(found.row_count), *columns))
     return _heaviest(pa.concat_tables(ballots), found.row_count, limit)
 
 
@@ -61,15 +78,24 @@ def best_terms(found: Found, limit: int, unknown_weight: float) -> pa.ListArray:
     return _heaviest(ballot, found.row_count, limit)
 
 
-def _ballot(row_nos: np.ndarray, labels: pa.Array, weights: pa.Array) -> pa.Table:
+def _ballot(
+    row_nos: np.ndarray, labels: pa.Array, weights: pa.Array, priors: pa.Array | None = None
+) -> pa.Table:
     return pa.table(
-        {"row_no": row_nos, "label": labels.cast(pa.string()), "weight": weights.cast(pa.float64())}
+        {
+            "row_no": row_nos,
+            "label": labels.cast(pa.string()),
+            "weight": weights.cast(pa.float64()),
+            "prior": np.zeros(len(row_nos)) if priors is None else priors,
+        }
     )
 
 
 def _heaviest(ballot: pa.Table, row_count: int, limit: int) -> pa.ListArray:
-    sums = ballot.group_by(["row_no", "label"], use_threads=False).aggregate([("weight", "sum")])
-    ranked = sums.append_column("weight", pc.round(sums["weight_sum"], TIE_DECIMALS)).sort_by(
+    by_label = ballot.group_by(["row_no", "label"], use_threads=False)
+    sums = by_label.aggregate([("weight", "sum"), ("prior", "max")])
+    weight = pc.round(pc.add(sums["weight_sum"], sums["prior_max"]), TIE_DECIMALS)
+    ranked = sums.append_column("weight", weight).sort_by(
         [("row_no", "ascending"), ("weight", "descending"), ("label", "ascending")]
     )
     row_nos = ranked["row_no"].to_numpy()

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wirehouse.jobs import summaries
 from wirehouse.operators import sketches
 from wirehouse.operators.parsing import parse_records
-from wirehouse.plans.inputs import load, load_spread
-from wirehouse.scratch import materialize
+from wirehouse.plans.inputs import load, load_spread, new_workspace
 
 
 def approx_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct articles and authors per day, month and overall, from stored daily sketches."""
-    summaries = materialize(sketches.daily_summaries(load(spark, data_dir, "stored_articles")))
-    return sketches.distinct_per_period(summaries)
+    stores = new_workspace(spark)
+    summaries.update_daily_sketches(stores, load(spark, data_dir, "stored_articles"))
+    return summaries.distinct_counts(stores)
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,11 +28,12 @@ def approx_frequent_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_membership_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each id in the topic, whether a stored Bloom filter of the table's ids may have it."""
-    words = materialize(sketches.id_filter(load(spark, data_dir, "stored_articles")))
+    stores = new_workspace(spark)
+    summaries.update_id_filter(stores, load(spark, data_dir, "stored_articles"))
     incoming = (
         parse_records(load_spread(spark, data_dir, "raw_news"), ["id"])
         .dropna(subset=["id"])
         .groupBy("id")
         .agg(F.count("*").alias("record_count"))
     )
-    return sketches.with_maybe_stored(incoming, words)
+    return summaries.screen_ids(stores, incoming)

@@ -1,5 +1,6 @@
 """Plans that run the ingest services over the exported topic, and drills of their recovery."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
@@ -7,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirehouse.functions.times import DAY, EPOCH, instant, slot_no, utc_day
+from wirehouse.jobs import analytical
 from wirehouse.operators import ages
+from wirehouse.operators.joins import side_by_side
 from wirehouse.plans import sql_parts as sql
 from wirehouse.plans.enrichment import enriched_sql, exported_enricher
 from wirehouse.plans.inputs import (
@@ -19,10 +22,13 @@ from wirehouse.plans.inputs import (
     topic_consumer,
 )
 from wirehouse.schemas import ARTICLE, ENRICHED_ARTICLE, INT, struct
+from wirehouse.scratch import materialize
 from wirehouse.settings import START_POSITIONS
-from wirehouse.sources.replay import Replay
+from wirehouse.sources.replay import Replay, replay_in_two
+from wirehouse.sources.topics import open_topic
 from wirehouse.streaming import ingest
 from wirehouse.streaming.consumer import Batch
+from wirehouse.streaming.maintained import ingest_with_maintenance
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
@@ -85,7 +91,7 @@ def latest_batch_snapshot(
     """The latest-batch folder after the topic has come in one batch per day of arrival."""
     stores = new_workspace(spark)
     replay = _replay_by_day(spark, data_dir)
-    snapshot = ingest.latest_batch(stores)
+    snapshot = stores.latest_batch
     for day_no in replay.deliveries:
         replay.deliver(day_no)
         ingest.keep_latest_batch(catch_up_consumer(stores, replay.topic, now), snapshot)
@@ -148,6 +154,19 @@ class DrillFailure(RuntimeError):
     """The failure that a recovery drill causes on purpose."""
 
 
+def fail_after_first_write(run: Callable[[Callable[[Batch], None]], None]) -> None:
+    """Call `run` with an `after_write` step that ends it, and expect no other failure."""
+
+    def fail(batch: Batch) -> None:
+        raise DrillFailure(f"Stopped after writing batch {batch.number}")
+
+    try:
+        run(fail)
+    except StreamingQueryException as error:
+        if DrillFailure.__name__ not in str(error):
+            raise
+
+
 def stream_replay_idempotent(
     spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT
 ) -> DataFrame:
@@ -160,18 +179,10 @@ def stream_replay_idempotent(
     table.append(load(spark, data_dir, "stored_articles"))
     replay = Replay(load(spark, data_dir, "raw_news"), _arrived_in_last(1, now))
     consumer = catch_up_consumer(stores, replay.topic, now)
-
-    def fail(batch: Batch) -> None:
-        raise DrillFailure(f"Stopped after writing batch {batch.number}")
-
     replay.deliver(0)
     ingest.append_parsed(consumer, table)
     replay.deliver(1)
-    try:
-        ingest.append_parsed(consumer, table, after_write=fail)
-    except StreamingQueryException as error:
-        if DrillFailure.__name__ not in str(error):
-            raise
+    fail_after_first_write(lambda fail: ingest.append_parsed(consumer, table, fail))
     ingest.append_parsed(consumer, table)
     return (
         table.scan()
@@ -188,21 +199,62 @@ ROWS_AFTER_RETRY_SQL = f"""
     GROUP BY ALL"""
 
 
+def ingest_during_maintenance(
+    spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT
+) -> DataFrame:
+    """Each article's rows when the ingest pauses, after a maintenance pass, and at the end.
+
+    The pause comes half a day before `now`, so the pass backfills records that the ingest has yet
+    to read. The ingest then resumes with a second pass running beside it.
+    """
+    stores = new_workspace(spark)
+    table = stores.articles.create()
+    table.append(load(spark, data_dir, "stored_articles"))
+    is_unread = F.col("arrived_at") >= instant(now - DAY / 2)
+    replay = replay_in_two(load(spark, data_dir, "raw_news"), is_unread)
+    consumer = catch_up_consumer(stores, replay.topic, now)
+
+    def maintain(time: datetime) -> None:
+        analytical.maintenance_pass(table, open_topic(spark, replay.topic).read(), time)
+
+    def counted(name: str) -> DataFrame:
+        return table.scan().groupBy("id", "published_day").agg(F.count("*").alias(name))
+
+    replay.deliver(0)
+    ingest.ingest(consumer)
+    at_pause = materialize(counted("rows_at_pause"))
+    replay.deliver(1)
+    maintain(now)
+    at_resume = materialize(counted("rows_at_resume"))
+    ingest_with_maintenance(consumer, maintain)
+    return side_by_side(["id", "published_day"], at_pause, at_resume, counted("rows_at_end"))
+
+
+ROWS_AROUND_MAINTENANCE_SQL = f"""
+    WITH records AS (
+        SELECT {sql.ARTICLE_COLUMNS}, coalesce(offset_no >= min(offset_no)
+            FILTER (arrived_at >= {sql.at("2024-01-30 12:00")}) OVER (PARTITION BY partition_no),
+            FALSE) AS is_unread
+        FROM {sql.PARSED}),
+    at_pause AS (SELECT *, FALSE FROM stored_articles UNION ALL FROM records WHERE NOT is_unread),
+    staged AS (
+        SELECT id, published, 0 AS stage FROM at_pause
+        UNION ALL
+        SELECT id, published, CASE WHEN {sql.day("published")} = DATE '2024-01-30'
+            AND NOT {sql.is_stored_in("at_pause")} THEN 1 ELSE 2 END
+        FROM records AS parsed WHERE is_unread)
+    SELECT id, {sql.day("published")} AS published_day,
+        count(*) FILTER (stage = 0) AS rows_at_pause,
+        count(*) FILTER (stage <= 1) AS rows_at_resume, count(*) AS rows_at_end
+    FROM staged GROUP BY ALL"""
+
+
 def stream_from_offsets(
     spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT
 ) -> DataFrame:
     """What two consumers store that join two days before `now`, one at each start position."""
-    records = load(spark, data_dir, "raw_news")
-    joining_offsets = (
-        records.where(_arrived_in_last(2, now))
-        .groupBy("partition_no")
-        .agg(F.min("offset_no").alias("joining_offset"))
-    )
-    comes_afterwards = F.coalesce(F.col("offset_no") >= F.col("joining_offset"), F.lit(False))
     stores = new_workspace(spark)
-    # The broadcast has one row per topic partition.
-    placed = records.join(F.broadcast(joining_offsets), "partition_no", "left")
-    replay = Replay(placed, comes_afterwards)
+    replay = replay_in_two(load(spark, data_dir, "raw_news"), _arrived_in_last(2, now))
     tables = {start: stores.article_table(f"from_{start}").create() for start in START_POSITIONS}
     for delivery in (0, 1):
         replay.deliver(delivery)

@@ -5,8 +5,9 @@ from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wirehouse import schemas
+from wirehouse import files, schemas
 from wirehouse.scratch import at_scope_end, new_folder
 from wirehouse.session import shuffle_width, tune
 from wirehouse.settings import (
@@ -18,12 +19,15 @@ from wirehouse.settings import (
 )
 from wirehouse.sources.folders import spread
 from wirehouse.sources.stores import Stores
+from wirehouse.sources.tables import Table
 from wirehouse.streaming.consumer import Consumer
 
 # The time at which the tables were exported. Plans run as of this time unless given another.
 EXPORTED_AT = datetime(2024, 1, 31, tzinfo=UTC)
 RETENTION = Retention()
 
+_APPENDED_PARTS = 3
+
 TABLES = {
     "raw_news": schemas.RECORD,
     "stored_articles": schemas.ARTICLE,
@@ -33,6 +37,7 @@ TABLES = {
     "lookup_requests": schemas.LOOKUP_REQUEST,
     "batch_metrics": schemas.LOGGED_METRICS,
     "sentiment_labels": schemas.SENTIMENT_LABEL,
+    "entity_labels": schemas.ENTITY_LABEL,
     "sentiment_lexicon": schemas.SENTIMENT_TERM,
     "topic_terms": schemas.TOPIC_TERM,
 }
@@ -56,7 +61,7 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def new_workspace(spark: SparkSession) -> Stores:
     """An empty store with a namespace of its own, which lasts as long as the scratch scope."""
     settings = StorageSettings(
-        base_path=new_folder(tune(spark), "workspace").path,
+        base_path=files.qualified(spark, new_folder(tune(spark), "workspace").path),
         namespace=f"wirehouse_{uuid4().hex}",
         key_buckets=shuffle_width(spark),
     )
@@ -64,6 +69,13 @@ def new_workspace(spark: SparkSession) -> Stores:
     return Stores(spark, settings)
 
 
+def append_in_parts(table: Table, rows: DataFrame, *dealt_by: str) -> None:
+    """Store `rows` in several appends, which leave small files as a stream does."""
+    part_no = F.pmod(F.xxhash64(*dealt_by), F.lit(_APPENDED_PARTS))
+    for number in range(_APPENDED_PARTS):
+        table.append(rows.where(part_no == number))
+
+
 def catch_up_consumer(
     stores: Stores, topic: TopicSettings, now: datetime, **changes: str
 ) -> Consumer:

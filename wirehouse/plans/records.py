@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirehouse.functions.fields import normalized_category, tag_list
-from wirehouse.jobs.intake import sort_records
+from wirehouse.jobs import intake
 from wirehouse.operators import ages, parsing, quality
 from wirehouse.plans import sql_parts as sql
 from wirehouse.plans.inputs import EXPORTED_AT, RETENTION, load, load_spread, new_workspace
@@ -77,7 +77,7 @@ def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = new_workspace(spark)
     quarantine = stores.quarantine.create()
     records = load_spread(spark, data_dir, "raw_news")
-    sort_records(stores.valid_articles.create(), quarantine, records)
+    intake.sort_records(stores.valid_articles.create(), quarantine, records)
     value_bytes = F.octet_length("value").cast("long").alias("value_bytes")
     return quarantine.read().select(
         "partition_no", "offset_no", "key", "reason", "missing_fields", value_bytes
@@ -94,6 +94,35 @@ QUARANTINE_SQL = f"""
     FROM {sql.PARSED} WHERE NOT {sql.IS_VALID}"""
 
 
+def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each quarantined record again with repairs, and say whether that recovered it."""
+    stores = new_workspace(spark)
+    valid, quarantine = stores.valid_articles.create(), stores.quarantine.create()
+    intake.sort_records(valid, quarantine, load_spread(spark, data_dir, "raw_news"))
+    readings = intake.reprocess_quarantine(valid, quarantine)
+    return readings.select("partition_no", "offset_no", *ARTICLE.names, "recovered")
+
+
+REPAIRED_RECORDS_SQL = f"""
+    WITH quarantined AS (
+        SELECT partition_no, offset_no, key, CASE WHEN NOT json_valid(text) THEN NULL
+            WHEN json_array_length(text) = 1 AND json_type(text, '$[0]') = 'OBJECT'
+                THEN text ->> '$[0]'
+            ELSE body END AS body
+        FROM (SELECT *, TRY(decode(value)) AS text FROM {sql.PARSED} WHERE NOT {sql.IS_VALID}))
+    SELECT *, {sql.IS_VALID} AS recovered FROM (
+        SELECT partition_no, offset_no, key, coalesce(body ->> 'id', body ->> 'ID') AS id,
+            body ->> 'title' AS title,
+            coalesce(body ->> 'description', body ->> 'summary') AS description,
+            body ->> 'author' AS author, body ->> 'url' AS url,
+            CASE WHEN (body ->> 'published') IS NULL THEN {sql.member_time("published_at")}
+                ELSE {sql.member_time("published")} END AS published,
+            body ->> 'category' AS category, body ->> 'language' AS language,
+            body ->> 'tags' AS tags,
+            {sql.member_time("processing_timestamp")} AS processing_timestamp
+        FROM quarantined)"""
+
+
 def parse_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored row's tags as a list, whichever form its feed sent them in."""
     articles = load(spark, data_dir, "stored_articles")

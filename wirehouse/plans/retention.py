@@ -1,5 +1,6 @@
 """Plans that sort articles by age and keep them in the storage tier that fits."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from wirehouse.jobs import tiers
 from wirehouse.operators import ages
 from wirehouse.plans import sql_parts as sql
 from wirehouse.plans.inputs import EXPORTED_AT, RETENTION, load, new_workspace
+from wirehouse.schemas import ARTICLE
+from wirehouse.sources.stores import Stores
 
 
 def hot_articles(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
@@ -69,6 +72,27 @@ def write_archive_tier(
 ARCHIVED_ARTICLES_SQL = f"SELECT * FROM stored_articles WHERE {sql.tier(sql.NOW)} = 'archive'"
 
 
+def convert_tier_format(
+    spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT
+) -> DataFrame:
+    """The cold and the archive tier after new settings have turned them into ORC and Parquet."""
+    formats, codecs = {"cold": "orc", "archive": "parquet"}, {"cold": "zlib", "archive": "zstd"}
+    stores = new_workspace(spark)
+    for tier in formats:
+        tiers.fill_tier(stores, tier, load(spark, data_dir, "stored_articles"), now, RETENTION)
+    stores = Stores(spark, replace(stores.settings, tier_format=formats, tier_compression=codecs))
+    tiers.convert_tiers(stores)
+    cold, archive = (
+        tiers.scan_tier(stores, tier).withColumn("tier", F.lit(tier)) for tier in formats
+    )
+    return cold.unionByName(archive).select(*ARTICLE.names, "tier", "file_format")
+
+
+CONVERTED_TIERS_SQL = f"""
+    SELECT *, 'cold' AS tier, 'orc' AS file_format FROM ({COLD_ARTICLES_SQL})
+    UNION ALL SELECT *, 'archive', 'parquet' FROM ({ARCHIVED_ARTICLES_SQL})"""
+
+
 def tier_rollover(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
     """Fill the tiers as of yesterday, roll them forward, and count what moved or stayed."""
     stores = new_workspace(spark)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,7 @@ from wirehouse.jobs import serving as serving_jobs
 from wirehouse.operators import serving, versions
 from wirehouse.plans import sql_parts as sql
 from wirehouse.plans.inputs import EXPORTED_AT, RETENTION, load, new_workspace
-from wirehouse.schemas import CONTENT_FIELDS, HOT_ARTICLE
-from wirehouse.sources.copies import Snapshot
+from wirehouse.schemas import CONTENT_FIELDS
 from wirehouse.sources.stores import Stores
 
 LIVE_REPORT_ID = "7c1e5a90-3b4d-4f62-9a18-d05e2c6b7f31"
@@ -61,7 +61,7 @@ CLEANED_HOT_TABLE_SQL = f"""
 
 def scan_hot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back the whole serving table up to a folder, and read the backup."""
-    backup = Snapshot(spark, new_workspace(spark).folder("backup"), HOT_ARTICLE)
+    backup = new_workspace(spark).backup
     backup.write(load(spark, data_dir, "hot_store"))
     return backup.read()
 
@@ -69,6 +69,28 @@ def scan_hot_table(spark: SparkSession, data_dir: str) -> DataFrame:
 HOT_TABLE_SQL = "SELECT * FROM hot_store"
 
 
+def restore_hot_table(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
+    """Back the serving table up, upsert and clean it, and say what restoring does to each id."""
+    stores = _with_serving_table(spark, data_dir)
+    hot, articles = stores.hot, load(spark, data_dir, "stored_articles")
+    stores.backup.write(hot.read())
+    serving_jobs.upsert_recent(hot, stores.unservable(hot).create(), articles, now, RETENTION)
+    serving_jobs.clean_up(hot, now, RETENTION.serving_days)
+    actions = serving_jobs.restore(hot, stores.backup)
+    return hot.read().join(actions, "id", "full")
+
+
+RESTORED_HOT_TABLE_SQL = f"""
+    WITH drifted AS (
+        SELECT {sql.HOT_COLUMNS} FROM ({UPSERTED_HOT_TABLE_SQL})
+        WHERE published IS NULL OR published >= {sql.at("2024-01-01")})
+    SELECT *, CASE WHEN id NOT IN (SELECT id FROM drifted) THEN 'recovered'
+        WHEN id IN (SELECT id FROM (FROM drifted EXCEPT FROM hot_store)) THEN 'reverted'
+        ELSE 'unchanged' END AS action
+    FROM hot_store
+    UNION ALL BY NAME SELECT id, 'removed' AS action FROM drifted ANTI JOIN hot_store USING (id)"""
+
+
 def get_article(
     spark: SparkSession,
     data_dir: str,
@@ -105,7 +127,7 @@ RECENT_ARTICLES_SQL = """
 
 def recent_articles_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored view of all dated served articles, numbered newest first for paging."""
-    view = serving_jobs.RecentView(spark, new_workspace(spark).folder("recent_articles"))
+    view = serving_jobs.recent_view(new_workspace(spark))
     view.rebuild(load(spark, data_dir, "hot_store"))
     return view.read()
 
@@ -115,6 +137,23 @@ RECENT_VIEW_SQL = """
     FROM hot_store WHERE published IS NOT NULL"""
 
 
+def page_recent_articles(
+    spark: SparkSession, data_dir: str, page_size: int = serving.RECENT_LIMIT
+) -> DataFrame:
+    """The first two, the middle and the last page of the stored view, and the empty one after."""
+    stores = _with_serving_table(spark, data_dir)
+    view = serving_jobs.recent_view(stores)
+    view.refresh(stores.hot)
+    last = ceil(view.read().count() / page_size)
+    numbers = sorted({1, 2, ceil(last / 2), last, last + 1} - {0})
+    return reduce(DataFrame.unionByName, (view.page(number, page_size) for number in numbers))
+
+
+RECENT_PAGES_SQL = f"""
+    SELECT (rank_no + 9) // 10 AS page_no, * FROM ({RECENT_VIEW_SQL})
+    QUALIFY page_no IN (1, 2, (max(page_no) OVER () + 1) // 2, max(page_no) OVER ())"""
+
+
 def current_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each article in the append-only analytical table."""
     return versions.current_articles(load(spark, data_dir, "stored_articles"))

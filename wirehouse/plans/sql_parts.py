@@ -49,7 +49,8 @@ def iso_time(text: str) -> str:
             THEN TRY_CAST({text} AS TIMESTAMPTZ) END"""
 
 
-def _member_time(name: str) -> str:
+def member_time(name: str) -> str:
+    """The instant in a member of the JSON object `body`, or null."""
     text = f"(body ->> '{name}')"
     return f"""CASE WHEN json_type(body, '{name}') IN ('BIGINT', 'UBIGINT')
         THEN to_timestamp(TRY_CAST({text} AS BIGINT)) ELSE {iso_time(text)} END"""
@@ -61,6 +62,12 @@ def newest(rows: str, keys: str = "id") -> str:
         QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {NEWEST_FIRST}) = 1)"""
 
 
+def is_stored_in(table: str) -> str:
+    """Whether a row of `table` equals the row `parsed` in all but the processing time."""
+    equal = (f"stored.{name} IS NOT DISTINCT FROM parsed.{name}" for name in _VERSION)
+    return f"EXISTS (FROM {table} AS stored WHERE {' AND '.join(equal)})"
+
+
 def tier(moment: str) -> str:
     """The tier of a row at a moment."""
     age = f"epoch_us({moment}) - epoch_us(published)"
@@ -82,9 +89,7 @@ IS_VALID = "(" + " AND ".join(f"{name} IS NOT NULL" for name in _REQUIRED) + ")"
 _VERSION = "key id title description author url published category language tags".split()
 NEWEST_FIRST = ", ".join(f"{name} DESC NULLS LAST" for name in ["processing_timestamp", *_VERSION])
 LAST_ARRIVAL_FIRST = "arrived_at DESC, partition_no DESC, offset_no DESC"
-IS_STORED = "EXISTS (FROM stored_articles AS stored WHERE {})".format(
-    " AND ".join(f"stored.{name} IS NOT DISTINCT FROM parsed.{name}" for name in _VERSION)
-)
+IS_STORED = is_stored_in("stored_articles")
 
 CATEGORY = """CASE WHEN lower(trim(category, ' ')) IN ('politics', 'sports', 'technology',
         'business', 'entertainment', 'health', 'science', 'general')
@@ -106,9 +111,9 @@ PARSED = f"""(
     SELECT partition_no, offset_no, arrived_at, value, body, key,
         body ->> 'id' AS id, body ->> 'title' AS title, body ->> 'description' AS description,
         body ->> 'author' AS author, body ->> 'url' AS url,
-        {_member_time("published")} AS published,
+        {member_time("published")} AS published,
         body ->> 'category' AS category, body ->> 'language' AS language, body ->> 'tags' AS tags,
-        {_member_time("processing_timestamp")} AS processing_timestamp
+        {member_time("processing_timestamp")} AS processing_timestamp
     FROM {DECODED})"""
 
 STAMPED = f"(SELECT * REPLACE ({STAMP}) FROM {PARSED})"

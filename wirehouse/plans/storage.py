@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 from wirehouse.functions.times import DAY
 from wirehouse.jobs import analytical, compaction, migration, serving
 from wirehouse.operators import ages, versions
+from wirehouse.operators.joins import side_by_side
 from wirehouse.plans import sql_parts as sql
-from wirehouse.plans.inputs import EXPORTED_AT, RETENTION, load, load_spread, new_workspace
+from wirehouse.plans.inputs import (
+    EXPORTED_AT,
+    RETENTION,
+    append_in_parts,
+    load,
+    load_spread,
+    new_workspace,
+)
 from wirehouse.schemas import ARTICLE
 from wirehouse.scratch import materialize
 from wirehouse.sources.stores import inventory
 from wirehouse.sources.tables import Table
 
-_FRAGMENTING_APPENDS = 3
-
 
 def _loaded_table(spark: SparkSession, data_dir: str) -> Table:
     table = new_workspace(spark).articles.create()
@@ -27,10 +33,7 @@ def _loaded_table(spark: SparkSession, data_dir: str) -> Table:
 def _fragmented_table(spark: SparkSession, data_dir: str) -> Table:
     """All stored articles, in a table that got them in several appends as from a stream."""
     table = new_workspace(spark).articles.create()
-    articles = load(spark, data_dir, "stored_articles")
-    append_no = F.pmod(F.xxhash64("id", "processing_timestamp"), F.lit(_FRAGMENTING_APPENDS))
-    for number in range(_FRAGMENTING_APPENDS):
-        table.append(articles.where(append_no == number))
+    append_in_parts(table, load(spark, data_dir, "stored_articles"), "id", "processing_timestamp")
     return table
 
 
@@ -149,11 +152,8 @@ def maintenance_pass(spark: SparkSession, data_dir: str, now: datetime = EXPORTE
 
     before = materialize(per_day(table.read(), "rows_before"))
     added = analytical.maintenance_pass(table, load_spread(spark, data_dir, "raw_news"), now)
-    counts = before.unionByName(per_day(added, "rows_added"), allowMissingColumns=True)
-    counts = counts.unionByName(per_day(table.read(), "rows_after"), allowMissingColumns=True)
-    return counts.groupBy("published_day").agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:])
-    )
+    after = per_day(table.read(), "rows_after")
+    return side_by_side(["published_day"], before, per_day(added, "rows_added"), after)
 
 
 MAINTAINED_DAYS_SQL = f"""

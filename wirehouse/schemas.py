@@ -104,5 +104,33 @@ LEGACY_ARTICLE = struct(
 CELL = struct(row_key=TEXT, qualifier=TEXT, written_at=TIME, cell_value=TEXT)
 LOOKUP_REQUEST = struct(request_id=LONG, requested_at=TIME, article_id=TEXT, category=TEXT)
 SENTIMENT_LABEL = struct(label_id=LONG, article_id=TEXT, sentiment=TEXT)
+ENTITY_LABEL = struct(
+    label_id=LONG, article_id=TEXT, description=TEXT, names=TEXTS, labelled_at=TIME
+)
 SENTIMENT_TERM = struct(term=TEXT, weight=INT)
 TOPIC_TERM = struct(topic=TEXT, term=TEXT, weight=INT)
+
+# The tables that streams keep up to date.
+ARTICLE_RECORD = struct(ARTICLE, ORIGIN)
+HEADLINE = struct(struct(id=TEXT, category=TEXT, title=TEXT, published=TIME), ORIGIN)
+RANKED_HEADLINE = struct(HEADLINE, rank_no=INT)
+HOURLY_COUNTS = struct(hour_start=TIME, category=TEXT, record_count=LONG, last_arrival=TIME)
+LATE_DAYS = struct(
+    published_day=DATE, late_count=LONG, never_hot_count=LONG, first_arrival=TIME, last_arrival=TIME
+)
+TAG_COUNTS = struct(window_start=TIME, window_end=TIME, tag=TEXT, record_count=LONG)
+FEED_ACTIVITY = struct(
+    key=TEXT,
+    slot_start=TIME,
+    first_arrival=TIME,
+    last_arrival=TIME,
+    record_count=LONG,
+    value_bytes=LONG,
+)
+# A request for an article or, without a `request_id`, the arrival of a record of it.
+LOOKUP_EVENT = struct(article_id=TEXT, happened_at=TIME, request_id=LONG)
+OUTDATED_LOOKUP = struct(request_id=LONG, article_id=TEXT, requested_at=TIME, next_arrival=TIME)
+
+# Stored summaries.
+DAILY_SKETCH = struct(published_day=DATE, row_count=LONG, ids=BYTES, authors=BYTES)
+FILTER_WORD = struct(word_no=LONG, bits=LONG, word_count=LONG)

@@ -9,15 +9,24 @@ from pyspark.sql.types import StructType
 
 from wirehouse import schemas
 from wirehouse.functions.times import utc_now
-from wirehouse.jobs import analytical, compaction, migration, serving, tiers
+from wirehouse.jobs import (
+    analytical,
+    compaction,
+    intake,
+    migration,
+    serving,
+    summaries,
+    tiers,
+    upkeep,
+)
 from wirehouse.operators import audits
 from wirehouse.operators.enrichment import Enricher
-from wirehouse.operators.serving import RECENT_LIMIT, recent_articles
+from wirehouse.operators.parsing import ALTERNATIVE_NAMES
+from wirehouse.operators.serving import RECENT_LIMIT
 from wirehouse.settings import Settings
-from wirehouse.sources.copies import Snapshot
 from wirehouse.sources.stores import Stores, inventory
 from wirehouse.sources.topics import open_topic
-from wirehouse.streaming import aggregates, ingest, records
+from wirehouse.streaming import aggregates, ingest, maintained, records
 from wirehouse.streaming.consumer import Consumer
 
 LIVE_TABLES = {
@@ -51,6 +60,14 @@ class Service:
         """Stream every record of the topic into the analytical table."""
         ingest.ingest(self._consumer)
 
+    def serve(self) -> None:
+        """Run the ingest, and beside it `maintain` once a day."""
+        maintained.ingest_with_maintenance(self._consumer, lambda _now: self.maintain())
+
+    def ingest_user_table(self) -> None:
+        """Stream every record of the topic into the catalog table `storage.user_table`."""
+        ingest.ingest_into_user_table(self._consumer)
+
     def ingest_hot(self) -> None:
         """Stream the topic's recent articles into the serving table."""
         ingest.ingest_hot(self._consumer)
@@ -78,6 +95,10 @@ class Service:
             self._stores.articles, self._records(), self.clock(), self._target_bytes
         )
 
+    def upkeep(self) -> None:
+        """The daily job for all tables: delete what has outlived its retention, and compact."""
+        upkeep.maintain_all(self._stores, self.settings.retention, self.clock())
+
     def compact(self) -> None:
         """Merge the small files of the analytical table."""
         compaction.compact(self._stores.articles, self._target_bytes)
@@ -91,24 +112,45 @@ class Service:
         analytical.remove_repeats(self._stores.articles)
 
     def expire(self) -> None:
-        """Delete the articles that have outlived their retention from both main tables."""
-        now, retention = self.clock(), self.settings.retention
-        analytical.expire(self._stores.articles, now, retention.analytical_days)
-        serving.clean_up(self._stores.hot, now, retention.serving_days)
+        """Delete the rows that have outlived their retention from all tables."""
+        for policy in upkeep.policies(self._stores, self.settings.retention):
+            upkeep.expire(policy, self.clock())
+
+    def withdraw(self, path: str) -> None:
+        """Take down everywhere the articles whose ids a Parquet table lists in its column id."""
+        upkeep.withdraw(self._stores, self.spark.read.parquet(path))
+
+    def reprocess(self, alternatives: str | None = None) -> DataFrame:
+        """Recover quarantined articles. Other member names are given as id=ID,url=link."""
+        names = ALTERNATIVE_NAMES
+        if alternatives:
+            names = dict(pair.split("=", 1) for pair in alternatives.split(","))
+        stores = self._stores
+        return intake.reprocess_quarantine(stores.valid_articles.create(), stores.quarantine, names)
 
     def tier(self) -> None:
         """Move aged articles on to their next storage tier, and copy new ones into theirs."""
         now, retention = self.clock(), self.settings.retention
         tiers.roll_over(self._stores, now, retention)
-        tiers.fill_tiers(self._stores, self._stores.articles.require().read(), now, retention)
+        tiers.fill_changed_days(self._stores, self._stores.articles.require(), now, retention)
+
+    def convert_tiers(self) -> None:
+        """Rewrite the tiers whose format or compression has changed in the settings."""
+        tiers.convert_tiers(self._stores)
+
+    def summarize(self) -> None:
+        """Store the sketches and the id filter from which `distinct` and `screen` answer."""
+        articles = self._stores.articles.require().read()
+        summaries.update_daily_sketches(self._stores, articles)
+        summaries.update_id_filter(self._stores, articles)
 
     def back_up(self) -> None:
         """Replace the store's backup of the serving table."""
-        self._backup.write(self._stores.hot.require().read())
+        self._stores.backup.write(self._stores.hot.require().read())
 
-    def restore(self) -> None:
-        """Put the articles of the backup into the serving table again."""
-        self._stores.hot.create().overwrite_keys(self._backup.read())
+    def restore(self) -> DataFrame:
+        """Make the serving table what it was at its backup, and count what that changed."""
+        return serving.restore(self._stores.hot, self._stores.backup).groupBy("action").count()
 
     def migrate_legacy(self, path: str) -> None:
         """Add a Parquet export of the retired client's table to the analytical table."""
@@ -123,9 +165,20 @@ class Service:
         """Fetch one served article by its id, optionally only within a category."""
         return serving.get_article(self._stores.hot, article_id, category)
 
-    def recent(self, limit: int = RECENT_LIMIT) -> DataFrame:
-        """List the most recently published served articles."""
-        return recent_articles(self._stores.hot.require().read(), limit)
+    def recent(self, limit: int = RECENT_LIMIT, page: int = 1) -> DataFrame:
+        """List a page of the most recently published served articles, from the stored view."""
+        view = serving.recent_view(self._stores)
+        view.refresh(self._stores.hot, self.settings.storage.view_max_lag_seconds)
+        return view.page(page, limit)
+
+    def distinct(self) -> DataFrame:
+        """Estimate the distinct articles and authors per day, month and overall."""
+        return summaries.distinct_counts(self._stores)
+
+    def screen(self, path: str) -> DataFrame:
+        """Tell which ids in the column id of a Parquet table were not stored at `summarize`."""
+        ids = self.spark.read.parquet(path).select("id").dropna().distinct()
+        return summaries.screen_ids(self._stores, ids)
 
     def between(self, start: datetime, end: datetime, category: str | None = None) -> DataFrame:
         """List the stored articles published from start until end, optionally of one category."""
@@ -148,13 +201,9 @@ class Service:
     def _consumer(self) -> Consumer:
         return Consumer(self.spark, self.settings, self.clock)
 
-    @property
-    def _backup(self) -> Snapshot:
-        return Snapshot(self.spark, self._stores.folder("backup"), schemas.HOT_ARTICLE)
-
     @property
     def _target_bytes(self) -> int:
-        return self.settings.storage.target_file_mb << 20
+        return self.settings.storage.target_file_bytes
 
     def _records(self) -> DataFrame:
         return open_topic(self.spark, self.settings.topic).read()

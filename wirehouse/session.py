@@ -10,6 +10,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process, and so see the same local disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in defaults for tables of many partitions. Values that the user set are kept."""
     defaults = {

@@ -1,12 +1,15 @@
 """The settings of the service and its jobs, read from a TOML file."""
 
 import tomllib
-from dataclasses import dataclass, field, fields
+from dataclasses import astuple, dataclass, field, fields
 from pathlib import Path
-from typing import Self
+from typing import NamedTuple, Self
 
 START_POSITIONS = ("earliest", "latest")
 TOPIC_KINDS = ("kafka", "folder")
+DATED_TIERS = ("hot", "warm", "cold", "archive")
+# The formats that give every value back exactly.
+FILE_FORMATS = ("parquet", "orc", "avro")
 
 
 def _require_one_of(setting: str, value: str, choices: tuple[str, ...]) -> None:
@@ -54,31 +57,60 @@ class ConsumerSettings:
         _require_one_of("consumer.start", self.start, START_POSITIONS)
 
 
+class Encoding(NamedTuple):
+    """How the files of a table are written."""
+
+    file_format: str = "parquet"
+    compression: str = "snappy"
+
+
 @dataclass(frozen=True)
 class StorageSettings:
-    """Where tables, folders and checkpoints live. `key_buckets` is fixed once tables exist."""
+    """Where tables, folders and checkpoints live. `key_buckets` is fixed once tables exist.
+
+    `user_table` is the catalog name of a table of your own, for `ingest-user-table`. `tier_format`
+    and `tier_compression` are by the name of a tier.
+    """
 
     base_path: str = "/data/news"
     namespace: str = "news"
     analytical_table: str = "articles"
     hot_table: str = "news_articles"
+    user_table: str = ""
     key_buckets: int = 64
     max_versions: int = 3
     target_file_mb: int = 128
+    view_max_lag_seconds: int = 0
+    tier_format: dict[str, str] = field(default_factory=dict)
+    tier_compression: dict[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        for tier in (*self.tier_format, *self.tier_compression):
+            _require_one_of("the name of a tier", tier, DATED_TIERS)
+        for tier, file_format in self.tier_format.items():
+            _require_one_of(f"storage.tier_format.{tier}", file_format, FILE_FORMATS)
+
+    @property
+    def target_file_bytes(self) -> int:
+        return self.target_file_mb << 20
 
 
 @dataclass(frozen=True)
 class Retention:
-    """Ages in days: the limits of the three tiers, and how long two tables keep their rows."""
+    """Ages in days: the limits of the three tiers, and how long the tables keep their rows."""
 
     hot_days: int = 7
     warm_days: int = 30
     cold_days: int = 365
     serving_days: int = 30
     analytical_days: int = 365
+    enriched_days: int = 365
+    metrics_days: int = 30
+    quarantine_days: int = 7
+    lookup_days: int = 7
 
     def __post_init__(self) -> None:
-        if min(self.hot_days, self.serving_days, self.analytical_days) < 0:
+        if min(astuple(self)) < 0:
             raise ValueError("retention periods cannot be negative")
         if not self.hot_days <= self.warm_days <= self.cold_days:
             raise ValueError("retention needs hot_days <= warm_days <= cold_days")

@@ -1,6 +1,7 @@
 """Copies of rows outside the store's own tables: snapshot folders and outside stores."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +24,36 @@ class Snapshot:
     path: str
     schema: StructType
 
+    def exists(self) -> bool:
+        """Whether the snapshot was ever written, be it without rows."""
+        return files.exists(self.spark, self._partition)
+
+    def require(self) -> Self:
+        """The snapshot, or an error that names it if it was never written."""
+        if not self.exists():
+            raise MissingTableError(f"Nothing was written to {self.path}")
+        return self
+
     def write(self, rows: DataFrame) -> None:
-        """Replace the snapshot. Without any rows, the old one stays."""
+        """Replace the snapshot, also by an empty one."""
+        before = self._file_names()
         latest = rows.select(*self.schema.names, F.lit("latest").alias("copy"))
         writer = latest.write.option("partitionOverwriteMode", "dynamic").partitionBy("copy")
         writer.mode("overwrite").parquet(self.path)
+        # Without any row, Spark has no partition to swap.
+        if self._file_names() == before:
+            latest.drop("copy").limit(0).write.mode("overwrite").parquet(self._partition)
 
     def read(self) -> DataFrame:
         """The rows last written; none before the first write."""
-        latest = f"{self.path}/copy=latest"
-        paths = [latest] if files.exists(self.spark, latest) else []
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*[self._partition] * self.exists())
+
+    @property
+    def _partition(self) -> str:
+        return f"{self.path}/copy=latest"
+
+    def _file_names(self) -> set[str]:
+        return set(files.modification_times(self.spark, self._partition) if self.exists() else ())
 
 
 def require_mirror(spark: SparkSession, mirror: Mirror) -> None:

@@ -1,7 +1,8 @@
 """Tables that are looked up by key and keep only the newest writes of each key."""
 
+import time
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,15 +10,19 @@ from pyspark.sql import functions as F
 
 from wirehouse import files
 from wirehouse.operators.ranking import top_per_group
-from wirehouse.sources.layouts import KEY_BUCKET, key_bucket
+from wirehouse.schemas import FLAG, LONG, struct
+from wirehouse.sources.layouts import INBOX, KEY_BUCKET, WRITE_NO, key_bucket
 from wirehouse.sources.tables import Table
 
 VERSION_NO = "version_no"
 
-INBOX = -1
+# What a row in the inbox has besides: its write's number, and whether that voids all earlier ones.
+INBOX_COLUMNS = struct(**{WRITE_NO: LONG, "replaces": FLAG})
+
 MAX_INBOX_SHARE = 0.25
 MAX_INBOX_FILES = 500
 
+_SMALL_FILE_BYTES = 16 << 20
 _INBOX_PARTITION = (str(INBOX),)
 
 
@@ -25,10 +30,9 @@ _INBOX_PARTITION = (str(INBOX),)
 class KeyedTable:
     """A table with at most `versions` rows per key, in hash buckets of the first key column.
 
-    Even a small batch of random ids touches every bucket, so merging each micro-batch at once
-    would rewrite the whole table every few seconds. `upsert` therefore appends to one extra
-    partition, the inbox, and merges it into the buckets when it has grown large enough to be worth
-    that. Readers always see the merged result.
+    Even a few random ids touch every bucket, so merging each write at once would rewrite the whole
+    table every time. Writes are therefore appended to one extra partition, the inbox, which the
+    daily upkeep merges into the buckets. Readers always see the merged result.
     """
 
     table: Table
@@ -48,9 +52,9 @@ class KeyedTable:
     def scan(self) -> DataFrame:
         """The kept rows, with bookkeeping columns. Only keys in the inbox need to be ranked."""
         rows = self.table.scan()
-        if _INBOX_PARTITION in self.table.partitions():
+        if self._has_inbox():
             rows = self._merged(rows)
-        return rows.select(*self.table.stored_columns)
+        return _settled(rows.select(*self.table.stored_columns))
 
     def read(self) -> DataFrame:
         """The kept rows."""
@@ -58,7 +62,7 @@ class KeyedTable:
 
     def read_versions(self) -> DataFrame:
         """The kept rows with their `version_no`, which is 1 for the newest of a key."""
-        return self.newest(self.table.scan()).select(*self.table.schema.names, VERSION_NO)
+        return self._kept(self.table.scan()).select(*self.table.schema.names, VERSION_NO)
 
     def lookup(self, *values: str) -> DataFrame:
         """The kept rows for a few values of the first key column, read from their buckets only."""
@@ -66,7 +70,7 @@ class KeyedTable:
         key_type = self.table.schema[self.keys[0]].dataType
         buckets = (key_bucket(F.lit(value).cast(key_type), self.buckets) for value in values)
         rows = self.table.scan().where(F.col(KEY_BUCKET).isin(INBOX, *buckets) & key.isin(*values))
-        return self.newest(rows).select(*self.table.schema.names)
+        return self._kept(rows).select(*self.table.schema.names)
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that the table would keep, numbered. A repeated write counts once."""
@@ -77,56 +81,86 @@ class KeyedTable:
         return kept.dropDuplicates([*self.keys, VERSION_NO])
 
     def upsert(self, rows: DataFrame) -> None:
-        """Write rows that compete with the stored ones by `newest_first`. Safe to repeat."""
-        self.table.recover()
-        if not self.table.partitions():
-            self.table.append(self.newest(rows))
-            return
-        [bucket] = self.table.layout.partitions
-        to_inbox = replace(self.table.layout, partitions=(bucket._replace(value=F.lit(INBOX)),))
-        replace(self.table, layout=to_inbox).append(self.newest(rows))
-        if self._inbox_is_full():
-            self.merge_inbox()
+        """Write rows that compete with the stored ones by `newest_first`. Safe to repeat.
+
+        So that a stream stays fast without any upkeep, an inbox of very many small files is
+        compacted by itself, and one that has grown to a large share of the table is merged.
+        """
+        with self.table.writing():
+            self._write(self.newest(rows), replaces=False)
+            inbox = self._usage(INBOX)
+            # Hash buckets are even, so one of them tells the size of all.
+            if inbox.size > MAX_INBOX_SHARE * self._usage(0).size * self.buckets:
+                self.merge_inbox()
+            elif inbox.files > MAX_INBOX_FILES + inbox.size // _SMALL_FILE_BYTES:
+                self.table.rewrite([_INBOX_PARTITION], _inbox(self.table.scan()))
 
     def overwrite_keys(self, rows: DataFrame) -> None:
         """Replace whatever is stored under the keys of `rows`, which hold no surplus versions."""
-        self.merge_inbox()
-        if not self.table.partitions():
-            self.table.append(rows)
-            return
-        touched = self.table.partitions_for(rows)
-        stored = self.table.scan().where(self.table.in_partitions(touched))
-        others = stored.join(rows.select(*self.keys), list(self.keys), "left_anti")
-        self.table.rewrite(touched, others.unionByName(rows, allowMissingColumns=True))
+        with self.table.writing():
+            self._write(rows, replaces=True)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make `rows`, which hold no surplus versions, the whole content of the table."""
+        with self.table.writing():
+            buckets = [(str(bucket),) for bucket in range(self.buckets)]
+            self.table.rewrite([_INBOX_PARTITION, *buckets], _settled(rows))
 
     def delete_where(self, condition: Column) -> None:
-        """Delete the kept rows for which `condition` is true. No older write reappears."""
-        self.merge_inbox()
-        self.table.delete_where(condition)
+        """Delete the kept rows for which `condition` is true. No older write reappears.
+
+        The inbox is merged in the same pass.
+        """
+        with self.table.writing():
+            if not self._has_inbox():
+                self.table.delete_where(condition)
+                return
+            rows = self.table.scan()
+            changing = _inbox(rows).unionByName(rows.where(condition))
+            touched = [_INBOX_PARTITION, *self.table.partitions_for(_settled(changing))]
+            kept = self._kept(rows.where(self.table.in_partitions(touched)))
+            self.table.rewrite(touched, _settled(kept.where(~F.coalesce(condition, F.lit(False)))))
 
     def merge_inbox(self) -> None:
         """Move the inbox into the buckets, dropping the rows that it supersedes."""
-        self.table.recover()
-        if _INBOX_PARTITION not in self.table.partitions():
-            return
-        rows = self.table.scan()
-        touched = [_INBOX_PARTITION, *self.table.partitions_for(self._inbox(rows))]
-        self.table.rewrite(touched, self.newest(rows.where(self.table.in_partitions(touched))))
-
-    def _inbox(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(KEY_BUCKET) == INBOX)
+        self.delete_where(F.lit(False))
+
+    def _write(self, rows: DataFrame, replaces: bool) -> None:
+        if self.table.partitions():
+            marks = {WRITE_NO: F.lit(self._next_write_no()), "replaces": F.lit(replaces)}
+            self.table.append(rows.withColumns(marks))
+        else:
+            self.table.append(_settled(rows))
+
+    def _next_write_no(self) -> int:
+        # The clock orders the writes if the file is lost, and the file does if clocks disagree.
+        spark, path = self.table.spark, f"{self.table.location}/_last_write"
+        number = max(time.time_ns(), int(files.read_text(spark, path) or 0) + 1)
+        files.write_text(spark, path, str(number))
+        return number
+
+    def _kept(self, stored: DataFrame) -> DataFrame:
+        replacing = F.when(F.col("replaces"), F.col(WRITE_NO))
+        last_replaced = F.max(replacing).over(Window.partitionBy(*self.keys))
+        stands = F.zeroifnull(WRITE_NO) >= F.zeroifnull(last_replaced)
+        return self.newest(stored.withColumn("_stands", stands).where("_stands").drop("_stands"))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        rewritten_keys = self._inbox(rows).select(*self.keys)
+        rewritten_keys = _inbox(rows).select(*self.keys)
         settled = rows.join(rewritten_keys, list(self.keys), "left_anti")
         contested = rows.join(rewritten_keys, list(self.keys), "left_semi")
-        return settled.unionByName(self.newest(contested).drop(VERSION_NO))
+        return settled.unionByName(self._kept(contested).drop(VERSION_NO))
+
+    def _has_inbox(self) -> bool:
+        return _INBOX_PARTITION in self.table.partitions()
+
+    def _usage(self, bucket: int) -> files.Usage:
+        return files.usage(self.table.spark, self.table.folder_of((str(bucket),)))
+
+
+def _inbox(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(KEY_BUCKET) == INBOX)
 
-    def _inbox_is_full(self) -> bool:
-        def usage(bucket: int) -> files.Usage:
-            return files.usage(self.table.spark, f"{self.table.location}/{KEY_BUCKET}={bucket}")
 
-        inbox = usage(INBOX)
-        # Hash buckets are even, so one of them tells the size of all.
-        settled_size = usage(0).size * self.buckets
-        return inbox.files > MAX_INBOX_FILES or inbox.size > MAX_INBOX_SHARE * settled_size
+def _settled(rows: DataFrame) -> DataFrame:
+    return rows.drop(*INBOX_COLUMNS.names)

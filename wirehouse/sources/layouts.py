@@ -3,7 +3,8 @@
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -11,11 +12,19 @@ from pyspark.sql.types import DataType
 from wirehouse.functions.fields import normalized_category
 from wirehouse.functions.times import utc_day
 from wirehouse.schemas import DATE, INT, TEXT
+from wirehouse.scratch import temporary_folder
+from wirehouse.settings import Encoding
 
 PUBLISHED_DAY = "published_day"
 CATEGORY_KEY = "category_key"
 KEY_BUCKET = "key_bucket"
 
+# In a table by key, rows that have a value in this column wait in the bucket `INBOX`.
+WRITE_NO = "write_no"
+INBOX = -1
+
+DEFAULT_ENCODING = Encoding()
+
 
 class PartitionColumn(NamedTuple):
     """A column that exists only to name a row's folder."""
@@ -27,13 +36,18 @@ class PartitionColumn(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """Partitioning, row order and file format. `label` is recorded when a table is created."""
+    """Partitioning, row order and encoding. `label` is recorded when a table is created.
+
+    Rows that agree in the columns `keeps_together` share a folder with others, but compaction
+    treats them as a partition of their own.
+    """
 
     label: str
     partitions: tuple[PartitionColumn, ...]
     sort_by: tuple[str, ...] = ()
-    file_format: str = "parquet"
+    encoding: Encoding = DEFAULT_ENCODING
     options: dict[str, str] = field(default_factory=dict)
+    keeps_together: tuple[str, ...] = ()
 
 
 def key_bucket(key: Column, buckets: int) -> Column:
@@ -41,10 +55,10 @@ def key_bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def by_day(time: str, name: str, file_format: str = "parquet") -> Layout:
+def by_day(time: str, name: str, encoding: Encoding = DEFAULT_ENCODING) -> Layout:
     """One partition, called `name`, per UTC day of the column `time`."""
     day = PartitionColumn(name, DATE, utc_day(time))
-    return Layout(f"day of {time}", (day,), (time,), file_format)
+    return Layout(f"day of {time}", (day,), (time,), encoding)
 
 
 def by_month(day: Column, name: str) -> Layout:
@@ -65,12 +79,14 @@ def by_category() -> Layout:
 def by_day_and_category() -> Layout:
     """One partition per UTC day of publication and category."""
     partitions = by_day("published", PUBLISHED_DAY).partitions + by_category().partitions
-    return Layout("day of published and category", partitions, ("published",))
+    label = "day of published and category"
+    return Layout(label, partitions, ("published",), keeps_together=("category",))
 
 
 def by_key(key: str, buckets: int) -> Layout:
     """Hash buckets of sorted files with Bloom filters, so that one key is found without a scan."""
-    bucket = PartitionColumn(KEY_BUCKET, INT, key_bucket(F.col(key), buckets))
+    place = F.when(F.col(WRITE_NO).isNull(), key_bucket(F.col(key), buckets)).otherwise(INBOX)
+    bucket = PartitionColumn(KEY_BUCKET, INT, place)
     options = {
         f"parquet.bloom.filter.enabled#{key}": "true",
         "parquet.bloom.filter.adaptive.enabled": "true",
@@ -85,3 +101,13 @@ def archive_format(spark: SparkSession) -> str:
     except AnalysisException:
         return "orc"
     return "avro"
+
+
+def require_encoding(spark: SparkSession, encoding: Encoding) -> None:
+    """Fail unless Spark can write this format with this compression, which only a trial shows."""
+    with temporary_folder(spark, "trial") as folder:
+        trial = spark.range(0, 1, 1, 1).write.option("compression", encoding.compression)
+        try:
+            trial.save(f"{folder.path}/rows", encoding.file_format)
+        except (PySparkException, Py4JJavaError) as error:
+            raise ValueError(f"Spark cannot write {' with '.join(encoding)} here") from error

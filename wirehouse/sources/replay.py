@@ -1,6 +1,7 @@
 """Playing recorded topic records back in instalments, as they once arrived."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wirehouse import files
 from wirehouse.schemas import RECORD
@@ -28,3 +29,11 @@ class Replay:
         """Let the records of one delivery arrive, if it has any."""
         if number in self.deliveries:
             self._folder.move(f"waiting/delivery={number}", f"topic/{number}")
+
+
+def replay_in_two(records: DataFrame, opens_second: Column) -> Replay:
+    """Deliveries 0 and 1. In each partition, 1 starts at the first record that `opens_second`."""
+    cuts = records.where(opens_second).groupBy("partition_no").agg(F.min("offset_no").alias("cut"))
+    # The broadcast has one row per topic partition.
+    placed = records.join(F.broadcast(cuts), "partition_no", "left")
+    return Replay(placed, F.coalesce(F.col("offset_no") >= F.col("cut"), F.lit(False)))

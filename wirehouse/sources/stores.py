@@ -1,6 +1,6 @@
 """The tables and folders of one article store."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wirehouse import files, schemas
+from wirehouse.functions.times import utc_day
 from wirehouse.operators.versions import descending
-from wirehouse.settings import StorageSettings
+from wirehouse.session import is_single_machine
+from wirehouse.settings import Encoding, StorageSettings
 from wirehouse.sources import layouts
-from wirehouse.sources.keyed import KeyedTable
+from wirehouse.sources.copies import Snapshot
+from wirehouse.sources.keyed import INBOX_COLUMNS, KeyedTable
+from wirehouse.sources.summed import LAST_BATCH, SummedTable
 from wirehouse.sources.tables import Table
 
 # Identifies a stored row, even among exact repeats, while it moves from tier to tier.
@@ -27,6 +31,12 @@ class Stores:
         self.spark = spark
         self.settings = settings
         self._base_path = files.qualified(spark, settings.base_path)
+        is_local = self._base_path.startswith("file:") and not is_single_machine(spark)
+        if is_local and not settings.base_path.startswith("file:"):
+            raise ValueError(
+                f"On this cluster, {settings.base_path} is on each machine's own disk. Give "
+                "storage.base_path a scheme, which may be file: for a folder that all have mounted"
+            )
 
     def folder(self, name: str) -> str:
         """The path of a folder in the store."""
@@ -62,6 +72,7 @@ class Stores:
     ) -> KeyedTable:
         """A table in the store that is looked up by the first of `keys`."""
         buckets = self.settings.key_buckets
+        bookkeeping = schemas.struct(bookkeeping, INBOX_COLUMNS)
         table = self.table(name, schema, layouts.by_key(keys[0], buckets), bookkeeping)
         return KeyedTable(table, keys, newest_first, buckets, versions)
 
@@ -140,12 +151,141 @@ class Stores:
             "article_cells", schemas.CELL, keys, newest_first, self.settings.max_versions
         )
 
-    def tier(self, name: str) -> Table:
-        """The store of one age tier. The archive has its own file format."""
-        file_format = layouts.archive_format(self.spark) if name == "archive" else "parquet"
-        layout = layouts.by_day("published", layouts.PUBLISHED_DAY, file_format)
+    @property
+    def backup(self) -> Snapshot:
+        """The backup of the serving table."""
+        return Snapshot(self.spark, self.folder("backup"), schemas.HOT_ARTICLE)
+
+    @property
+    def latest_batch(self) -> Snapshot:
+        """The articles of the most recent batch."""
+        return Snapshot(self.spark, self.folder("latest_batch"), schemas.ARTICLE)
+
+    @property
+    def unique_articles(self) -> Table:
+        """An analytical table without the records that were sent again."""
+        layout, digest = layouts.by_day_and_category(), schemas.struct(digest=schemas.TEXT)
+        return self.table("unique_articles", schemas.ARTICLE_RECORD, layout, digest)
+
+    @property
+    def article_versions(self) -> KeyedTable:
+        """The last few records of each article."""
+        last_first, kept = descending(schemas.ARRIVAL_ORDER), self.settings.max_versions
+        schema = schemas.ARTICLE_RECORD
+        return self.keyed_table("article_versions", schema, ["id"], last_first, kept)
+
+    @property
+    def headlines(self) -> KeyedTable:
+        """The category, title and time of every article's last record."""
+        last_first = descending(schemas.ARRIVAL_ORDER)
+        return self.keyed_table("headlines", schemas.HEADLINE, ["id"], last_first)
+
+    @property
+    def recent_by_category(self) -> Table:
+        """The newest articles of each category."""
+        return self.table("recent_by_category", schemas.RANKED_HEADLINE, layouts.by_category())
+
+    @property
+    def recent_reserve(self) -> Table:
+        """Longer lists of the same. `is_cut` says that a category has more articles still."""
+        schema = schemas.struct(schemas.RANKED_HEADLINE, is_cut=schemas.FLAG)
+        return self.table("recent_reserve", schema, layouts.by_category())
+
+    @property
+    def hourly_counts(self) -> Table:
+        """The records per hour of publication and category."""
+        layout = layouts.by_month(utc_day("hour_start"), "published_month")
+        return self.table("hourly_category_counts", schemas.HOURLY_COUNTS, layout)
+
+    def _by_published_month(self, name: str, schema: StructType) -> Table:
+        return self.table(name, schema, layouts.by_month(F.col("published_day"), "published_month"))
+
+    @property
+    def late_days(self) -> Table:
+        """The days that got articles after they ended."""
+        return self._by_published_month("late_days", schemas.LATE_DAYS)
+
+    @property
+    def daily_sketches(self) -> Table:
+        """For each day, sketches of its distinct articles and authors."""
+        return self._by_published_month("daily_sketches", schemas.DAILY_SKETCH)
+
+    @property
+    def id_filter(self) -> Snapshot:
+        """A Bloom filter of the stored ids."""
+        return Snapshot(self.spark, self.folder("id_filter"), schemas.FILTER_WORD)
+
+    def _summed(
+        self,
+        name: str,
+        schema: StructType,
+        layout: layouts.Layout,
+        **combiners: Callable[[str], Column],
+    ) -> SummedTable:
+        last_batch = schemas.struct(**{LAST_BATCH: schemas.LONG})
+        return SummedTable(self.table(name, schema, layout, last_batch), combiners)
+
+    @property
+    def tag_counts(self) -> SummedTable:
+        """The records per tag and window of arrival."""
+        layout = layouts.by_day("window_start", "window_day")
+        return self._summed("sliding_tag_counts", schemas.TAG_COUNTS, layout, record_count=F.sum)
+
+    @property
+    def feed_activity(self) -> SummedTable:
+        """Each feed's traffic per half hour."""
+        return self._summed(
+            "feed_activity",
+            schemas.FEED_ACTIVITY,
+            layouts.by_day("slot_start", "arrival_day"),
+            first_arrival=F.min,
+            last_arrival=F.max,
+            record_count=F.sum,
+            value_bytes=F.sum,
+        )
+
+    @property
+    def lookups(self) -> Table:
+        """The log of readers' requests."""
+        layout = layouts.by_day("requested_at", "request_day")
+        return self.table("lookups", schemas.LOOKUP_REQUEST, layout)
+
+    @property
+    def lookup_events(self) -> Table:
+        """Requests for articles and arrivals of their records, on one timeline."""
+        layout = layouts.by_day("happened_at", "event_day")
+        return self.table("lookup_events", schemas.LOOKUP_EVENT, layout)
+
+    @property
+    def outdated_lookups(self) -> KeyedTable:
+        """The requests whose answer was soon outdated, with the earliest record that did so."""
+        keys, earliest_first = ["request_id"], [F.asc("next_arrival")]
+        return self.keyed_table("outdated_lookups", schemas.OUTDATED_LOOKUP, keys, earliest_first)
+
+    def tier_encoding(self, tier: str) -> Encoding:
+        """The format and compression that the settings give a tier."""
+        file_format, compression = layouts.DEFAULT_ENCODING
+        if tier == "archive":
+            file_format = layouts.archive_format(self.spark)
+        return Encoding(
+            self.settings.tier_format.get(tier, file_format),
+            self.settings.tier_compression.get(tier, compression).lower(),
+        )
+
+    def tier(self, tier: str, encoding: Encoding | None = None) -> Table:
+        """The store of one age tier. It has a table for each encoding, by default the settings'."""
+        encoding = encoding or self.tier_encoding(tier)
+        layout = layouts.by_day("published", layouts.PUBLISHED_DAY, encoding)
         row_id = schemas.struct(**{ROW_ID: schemas.TEXT})
-        return self.table(f"tier_{name}", schemas.ARTICLE, layout, row_id)
+        return self.table("_".join(["tier", tier, *encoding]), schemas.ARTICLE, layout, row_id)
+
+    def stored_tiers(self, tier: str) -> list[Table]:
+        """The tables that a tier has, under these settings or earlier ones."""
+        prefix, has_folder = f"tier_{tier}_", files.exists(self.spark, self._base_path)
+        names = files.subfolders(self.spark, self._base_path) if has_folder else []
+        endings = sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        tables = (self.tier(tier, Encoding(*ending.split("_", 1))) for ending in endings)
+        return [table for table in tables if table.exists()]
 
 
 def inventory(tables: Iterable[Table | KeyedTable]) -> DataFrame:

@@ -2,15 +2,18 @@
 
 All changes are Spark's own table commands: insert, dynamic partition overwrite and drop partition.
 None of them is atomic over plain files, so a table notes each change in a small file before it
-starts. The next writer finishes whatever is noted there. A table has one writer at a time.
+starts. The next writer finishes whatever is noted there. Writers take turns through a lease.
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import batched
 from operator import and_
 from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ from wirehouse import files
 from wirehouse.operators.joins import missing_from
 from wirehouse.schemas import struct
 from wirehouse.sources.layouts import Layout
+from wirehouse.sources.leases import lease
 
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
@@ -27,11 +31,13 @@ Partition = tuple[str | None, ...]
 # Rows that carry this column are written to one file per partition and value of it.
 FILE_NO = "_file_no"
 
+# A job over many partitions changes at most this many at once.
+PARTITIONS_PER_CHANGE = 1_000
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _TABLE_OPTIONS = {
     "partitionOverwriteMode": "dynamic",
-    "compression": "snappy",
     # Small row groups let several tasks share a file, and let a lookup skip most of it.
     "parquet.block.size": str(16 << 20),
 }
@@ -109,7 +115,7 @@ class Table:
         """All rows, with bookkeeping and partition columns. A noted rewrite counts as done."""
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
-        change = self._unfinished_change()
+        change = self._last_note()
         if "staged" not in change:
             return rows
         untouched = rows.where(~self.in_partitions(change["partitions"]))
@@ -125,6 +131,15 @@ class Table:
         values = ([part.partition("=")[2] for part in spec[0].split("/")] for spec in specs)
         return [tuple(None if text == _NULL_PARTITION else text for text in row) for row in values]
 
+    def folder_of(self, partition: Partition) -> str:
+        """The folder of a partition, or of the leading values of one."""
+        pairs = zip(self.partition_columns, partition, strict=False)
+        return "/".join([self.location, *(f"{n}={text or _NULL_PARTITION}" for n, text in pairs)])
+
+    def version(self) -> str | None:
+        """A token that is different after every change."""
+        return self._last_note().get("version")
+
     def partition_value(self) -> Column:
         """A scanned row's partition, as a list of texts."""
         return F.array(*(F.col(name).cast("string") for name in self.partition_columns))
@@ -136,7 +151,7 @@ class Table:
 
     def partitions_for(self, rows: DataFrame) -> list[Partition]:
         """The partitions to which new `rows` would be written."""
-        return self.partitions_in(rows.select(*self._partition_values()))
+        return self.partitions_in(self._completed(rows).select(*self._partition_values()))
 
     def in_partitions(self, partitions: Collection[Partition]) -> Column:
         """A filter that prunes a scan to `partitions`. It is never null."""
@@ -154,29 +169,40 @@ class Table:
             conditions.append(among(f"({path})", paths))
         return reduce(and_, conditions)
 
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Be the table's only writer until the block ends, waiting for those that came earlier.
+
+        Each change does this by itself. A job that decides on a change by reading the table wraps
+        both. What an earlier writer noted and did not complete is finished first.
+        """
+        with lease(self.spark, self._queue_folder):
+            self._recover()
+            yield
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
-        self.recover()
-        self._note({"appending": True})
-        self._insert(self._conform(rows), overwrite=False)
-        self._note({})
-
-    def lacking(self, rows: DataFrame, identity: Column) -> DataFrame:
-        """Those `rows` whose `identity` is not yet in the partitions where they belong."""
-        self.recover()
-        if not self.partitions():
-            return rows
-        stored = self.scan().where(self.in_partitions(self.partitions_for(rows)))
-        return missing_from(rows, stored, identity, spread_by=rows.columns)
+        self._write(rows, overwrite=False)
 
     def append_missing(self, rows: DataFrame, identity: Column) -> None:
-        """Add those rows that the table lacks, so that a retry doubles none."""
-        self.append(self.lacking(rows, identity))
+        """Add those rows whose `identity` is not yet where they belong, so a retry doubles none."""
+        with self.writing():
+            if self.partitions():
+                stored = self.scan().where(self.in_partitions(self.partitions_for(rows)))
+                rows = missing_from(rows, stored, identity, spread_by=rows.columns)
+            self.append(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in, for rows that can be derived again."""
-        self.recover()
-        self._insert(self._conform(rows), overwrite=True)
+        self._write(rows, overwrite=True)
+
+    def replace_rows(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put `rows` in place of those with the same `keys`, which must decide the partition."""
+        with self.writing():
+            touched = self.partitions_for(rows)
+            stored = self.scan().where(self.in_partitions(touched))
+            others = stored.join(rows, list(keys), "left_anti")
+            self.rewrite(touched, others.unionByName(rows, allowMissingColumns=True))
 
     def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make `rows`, which may be read from the table itself, the content of `partitions`.
@@ -185,52 +211,63 @@ class Table:
         """
         if not partitions:
             return
-        self.recover()
-        staging = files.OwnFolder(self.spark, self.location, "_staged")
-        conformed = self._conform(rows)
-        change = {
-            "staged": f"{staging.path}/rows",
-            "schema": conformed.schema.jsonValue(),
-            "partitions": list(partitions),
-        }
-        try:
-            conformed.write.parquet(change["staged"])
-            filled = set(self.partitions_in(self._staged_rows(change)))
-            if not filled <= set(partitions):
-                raise ValueError(f"Rows for {self.name} lie outside the partitions to rewrite")
-        except Exception:
+        with self.writing():
+            staging = files.OwnFolder(self.spark, self.location, "_staged")
+            try:
+                change = self._stage(self._conform(rows), set(partitions), f"{staging.path}/rows")
+            except Exception:
+                staging.remove()
+                raise
+            self._note(change)
+            self._publish(change)
             staging.remove()
-            raise
-        change["emptied"] = list(set(partitions) - filled)
-        self._note(change)
-        self._publish(change)
-        staging.remove()
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which `condition` is true, rewriting only their partitions."""
-        self.recover()
-        rows = self.scan()
-        affected = self.partitions_in(rows.where(condition))
         survives = ~F.coalesce(condition, F.lit(False))
-        self.rewrite(affected, rows.where(self.in_partitions(affected) & survives))
+        with self.writing():
+            affected = self.partitions_in(self.scan().where(condition))
+            for group in batched(affected, PARTITIONS_PER_CHANGE):
+                self.rewrite(group, self.scan().where(self.in_partitions(group) & survives))
+
+    def delete_matching(self, key: Column, listed: DataFrame) -> None:
+        """Delete the rows whose `key` is in the one column of `listed`, a table of any size."""
+        listed, matches = listed.toDF("_listed"), key == F.col("_listed")
+        with self.writing():
+            affected = self.partitions_in(self.scan().join(listed, matches, "left_semi"))
+            for group in batched(affected, PARTITIONS_PER_CHANGE):
+                rows = self.scan().where(self.in_partitions(group))
+                self.rewrite(group, rows.join(listed, matches, "left_anti"))
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Delete all rows of `partitions` without reading them."""
-        self.recover()
-        self._drop(partitions)
-
-    def recover(self) -> None:
-        """Finish a change that an earlier writer noted and did not complete."""
-        change = self._unfinished_change()
+        if partitions:
+            with self.writing():
+                self._note({})
+                self._drop(partitions)
+
+    def _recover(self) -> None:
+        change = self._last_note()
+        has_metastore = self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+        if not has_metastore and change.get("writer", self._writer) != self._writer:
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         if "staged" in change:
             self._publish(change)
-        elif change:
+        elif "inserting" in change:
             # An empty insert commits finished tasks that a killed job left behind, which would
             # otherwise surface with the next real one.
             self._insert(self.spark.table(self.name).limit(0), overwrite=False)
             self.spark.catalog.recoverPartitions(self.name)
             self._note({})
 
+    @property
+    def _writer(self) -> str:
+        return self.spark.sparkContext.applicationId
+
+    @property
+    def _queue_folder(self) -> str:
+        return f"{self.location}/_writers"
+
     @property
     def _definition_file(self) -> str:
         return f"{self.location}/_definition"
@@ -242,7 +279,7 @@ class Table:
     @property
     def _definition(self) -> str:
         columns = struct(self.schema, self.bookkeeping).simpleString()
-        return f"{self.layout.file_format} by {self.layout.label}: {columns}"
+        return f"{self.layout.encoding.file_format} by {self.layout.label}: {columns}"
 
     def _register(self) -> None:
         # The table is managed, so that dropping a partition deletes its rows. Spark creates managed
@@ -251,10 +288,11 @@ class Table:
         home = f"{self.location.rpartition('/')[0]}/_namespace"
         partition_types = {column.name: column.data_type for column in self.layout.partitions}
         columns = struct(self.schema, self.bookkeeping, **partition_types)
-        pairs = (_TABLE_OPTIONS | self.layout.options).items()
+        file_format, compression = self.layout.encoding
+        pairs = (_TABLE_OPTIONS | {"compression": compression} | self.layout.options).items()
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(home)}")
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns.toDDL()}) USING {self.layout.file_format} "
+            f"CREATE TABLE {self.name} ({columns.toDDL()}) USING {file_format} "
             f"OPTIONS ({', '.join(f'{_quoted(key)} {_quoted(value)}' for key, value in pairs)}) "
             f"PARTITIONED BY ({', '.join(self.partition_columns)})"
         )
@@ -263,17 +301,27 @@ class Table:
     def _partition_values(self) -> list[Column]:
         return [column.value.alias(column.name) for column in self.layout.partitions]
 
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        absent = (column for column in self.bookkeeping if column.name not in rows.columns)
+        return rows.select("*", *(F.lit(None).cast(c.dataType).alias(c.name) for c in absent))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        optional = (
-            column.name
-            if column.name in given
-            else F.lit(None).cast(column.dataType).alias(column.name)
-            for column in self.bookkeeping
-        )
-        return rows.select(
-            *self.schema.names, *optional, *self._partition_values(), *given & {FILE_NO}
-        )
+        placement = *self._partition_values(), *{FILE_NO}.intersection(rows.columns)
+        return self._completed(rows).select(*self.stored_columns, *placement)
+
+    def _write(self, rows: DataFrame, overwrite: bool) -> None:
+        with self.writing():
+            self._note({"inserting": True})
+            self._insert(self._conform(rows), overwrite)
+            self._note({})
+
+    def _stage(self, rows: DataFrame, partitions: set[Partition], path: str) -> dict:
+        change = {"staged": path, "schema": rows.schema.jsonValue(), "partitions": list(partitions)}
+        rows.write.parquet(path)
+        filled = set(self.partitions_in(self._staged_rows(change)))
+        if not filled <= partitions:
+            raise ValueError(f"Rows for {self.name} lie outside the partitions to rewrite")
+        return change | {"emptied": list(partitions - filled)}
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         if FILE_NO in rows.columns:
@@ -289,14 +337,17 @@ class Table:
             pairs = zip(self.partition_columns, partition, strict=True)
             return f"PARTITION ({', '.join(f'{name} = {_quoted(text)}' for name, text in pairs)})"
 
-        if partitions:
-            specs = ", ".join(map(spec, partitions))
+        for group in batched(partitions, PARTITIONS_PER_CHANGE):
+            specs = ", ".join(map(spec, group))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
 
     def _note(self, change: dict) -> None:
-        files.write_text(self.spark, self._change_file, json.dumps(change))
+        note = change | {"writer": self._writer, "version": uuid4().hex}
+        # Entering the lease again fails if it has lapsed meanwhile.
+        with lease(self.spark, self._queue_folder):
+            files.write_text(self.spark, self._change_file, json.dumps(note))
 
-    def _unfinished_change(self) -> dict:
+    def _last_note(self) -> dict:
         return json.loads(files.read_text(self.spark, self._change_file) or "{}")
 
     def _staged_rows(self, change: dict) -> DataFrame:

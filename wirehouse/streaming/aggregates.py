@@ -2,13 +2,12 @@
 
 None of the jobs has a watermark, since that would drop late records. Counts with a few keys per
 hour or day live in Spark's state. Counts whose keys grow with the data, such as tags and feeds,
-keep no state: each batch's partial counts are added to the days of the table that it touches.
+keep no state: each batch appends its own counts, which readers and the daily upkeep add up.
 """
 
-from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirehouse.functions.fields import distinct_tags, normalized_category
@@ -16,62 +15,25 @@ from wirehouse.functions.json import utf8_text
 from wirehouse.functions.times import HOUR, micros, micros_between, slot_start, utc_day
 from wirehouse.operators import ages
 from wirehouse.operators.parsing import parse_records
-from wirehouse.schemas import DATE, LONG, TEXT, TIME, struct
-from wirehouse.sources import layouts
+from wirehouse.schemas import TAG_COUNTS
+from wirehouse.sources.summed import LAST_BATCH, SummedTable
 from wirehouse.sources.tables import Table
 from wirehouse.streaming.consumer import Batch, Consumer
 
-HOURLY_COUNTS = struct(hour_start=TIME, category=TEXT, record_count=LONG, last_arrival=TIME)
-LATE_DAYS = struct(
-    published_day=DATE, late_count=LONG, never_hot_count=LONG, first_arrival=TIME, last_arrival=TIME
-)
-TAG_COUNTS = struct(window_start=TIME, window_end=TIME, tag=TEXT, record_count=LONG)
-FEED_ACTIVITY = struct(
-    key=TEXT,
-    slot_start=TIME,
-    first_arrival=TIME,
-    last_arrival=TIME,
-    record_count=LONG,
-    value_bytes=LONG,
-)
-
 TAG_WINDOW = "24 hours"
 TAG_WINDOW_STEP = "6 hours"
 BURST_GAP = timedelta(minutes=30)
 
-_LAST_BATCH = struct(last_batch=LONG)
-
-Combiners = dict[str, Callable[[str], Column]]
-
-
-def _replace_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    touched = table.partitions_for(rows)
-    stored = table.scan().where(table.in_partitions(touched)).select(*rows.columns)
-    table.rewrite(touched, stored.join(rows, list(keys), "left_anti").unionByName(rows))
-
 
-def _add_partials(table: Table, batch: Batch, partials: DataFrame, combiners: Combiners) -> None:
-    partials = partials.withColumn("last_batch", F.lit(batch.number).cast("long")).persist()
-    try:
-        touched = table.partitions_for(partials)
-        stored = table.scan().where(table.in_partitions(touched)).select(*partials.columns)
-        # A rewrite takes effect whole or not at all, so one row shows that the batch is counted.
-        if batch.is_retry and not stored.where(F.col("last_batch") == batch.number).isEmpty():
-            table.recover()
-            return
-        keys = [name for name in table.schema.names if name not in combiners]
-        combined = (combine(name).alias(name) for name, combine in combiners.items())
-        totals = stored.unionByName(partials).groupBy(*keys)
-        table.rewrite(touched, totals.agg(*combined, F.max("last_batch").alias("last_batch")))
-    finally:
-        partials.unpersist()
+def _add_partials(totals: SummedTable, batch: Batch, partials: DataFrame) -> None:
+    numbered = partials.withColumn(LAST_BATCH, F.lit(batch.number).cast("long"))
+    batch.append_once(totals.table, numbered, *totals.keys, LAST_BATCH)
 
 
 def count_by_hour_and_category(consumer: Consumer) -> Table:
     """Keep a table of the records per hour of publication and category."""
     job = "hourly_category_counts"
-    layout = layouts.by_month(utc_day("hour_start"), "published_month")
-    table = consumer.stores.table(job, HOURLY_COUNTS, layout).create()
+    table = consumer.stores.hourly_counts.create()
     counts = (
         parse_records(consumer.records(job), ["published", "category"])
         .dropna(subset=["published"])
@@ -82,15 +44,14 @@ def count_by_hour_and_category(consumer: Consumer) -> Table:
         .agg(F.count("*").alias("record_count"), F.max("arrived_at").alias("last_arrival"))
     )
     keys = ["hour_start", "category"]
-    consumer.run(job, counts, lambda batch: _replace_rows(table, batch.rows, keys), "update")
+    consumer.run(job, counts, lambda batch: table.replace_rows(batch.rows, keys), "update")
     return table
 
 
 def track_late_days(consumer: Consumer) -> Table:
     """Keep a table of the days that got articles after they ended, and so need another look."""
     job = "late_days"
-    layout = layouts.by_month(F.col("published_day"), "published_month")
-    table = consumer.stores.table(job, LATE_DAYS, layout).create()
+    table = consumer.stores.late_days.create()
     days = (
         parse_records(consumer.records(job), ["published"])
         .where(utc_day("arrived_at") > utc_day("published"))
@@ -103,15 +64,14 @@ def track_late_days(consumer: Consumer) -> Table:
         )
     )
     keys = ["published_day"]
-    consumer.run(job, days, lambda batch: _replace_rows(table, batch.rows, keys), "update")
+    consumer.run(job, days, lambda batch: table.replace_rows(batch.rows, keys), "update")
     return table
 
 
-def count_tags_in_windows(consumer: Consumer) -> Table:
+def count_tags_in_windows(consumer: Consumer) -> SummedTable:
     """Keep a table of the records per tag in day-long windows of arrival, six hours apart."""
     job = "sliding_tag_counts"
-    layout = layouts.by_day("window_start", "window_day")
-    table = consumer.stores.table(job, TAG_COUNTS, layout, _LAST_BATCH).create()
+    table = consumer.stores.tag_counts.create()
 
     def store(batch: Batch) -> None:
         partials = (
@@ -121,7 +81,7 @@ def count_tags_in_windows(consumer: Consumer) -> Table:
             .select("window.start", "window.end", "tag", "count")
             .toDF(*TAG_COUNTS.names)
         )
-        _add_partials(table, batch, partials, {"record_count": F.sum})
+        _add_partials(table, batch, partials)
 
     parsed = parse_records(consumer.records(job), ["tags"])
     tags = distinct_tags(F.col("tags")).alias("tags")
@@ -129,17 +89,10 @@ def count_tags_in_windows(consumer: Consumer) -> Table:
     return table
 
 
-def track_feed_activity(consumer: Consumer) -> Table:
+def track_feed_activity(consumer: Consumer) -> SummedTable:
     """Keep a table of each feed's traffic per half hour, from which `feed_bursts` follow."""
     job = "feed_activity"
-    layout = layouts.by_day("slot_start", "arrival_day")
-    table = consumer.stores.table(job, FEED_ACTIVITY, layout, _LAST_BATCH).create()
-    combiners = {
-        "first_arrival": F.min,
-        "last_arrival": F.max,
-        "record_count": F.sum,
-        "value_bytes": F.sum,
-    }
+    table = consumer.stores.feed_activity.create()
 
     def store(batch: Batch) -> None:
         slot = slot_start("arrived_at", BURST_GAP).alias("slot_start")
@@ -149,7 +102,7 @@ def track_feed_activity(consumer: Consumer) -> Table:
             F.count("*").alias("record_count"),
             F.zeroifnull(F.sum("size")).alias("value_bytes"),
         )
-        _add_partials(table, batch, partials, combiners)
+        _add_partials(table, batch, partials)
 
     keyed = consumer.records(job).dropna(subset=["key"])
     size = F.octet_length("value").alias("size")

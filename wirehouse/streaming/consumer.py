@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +16,7 @@ from wirehouse import files, scratch
 from wirehouse.functions.times import as_utc, utc_now
 from wirehouse.schemas import ORIGIN
 from wirehouse.settings import Settings
+from wirehouse.sources.backfills import may_be_backfilled
 from wirehouse.sources.stores import Stores
 from wirehouse.sources.tables import Table
 from wirehouse.sources.topics import open_topic
@@ -25,25 +26,37 @@ logger = logging.getLogger(__name__)
 _ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 _POLL_SECONDS = 0.05
 
+# Gives one row of counts for the rows and the clock time of a batch, the number of all rows first.
+Counting = Callable[[DataFrame, datetime], DataFrame]
+
 
 @dataclass(frozen=True)
 class Batch:
-    """One non-empty micro-batch. A retry has the same rows, `number` and `clock` time."""
+    """One non-empty micro-batch. A retry has the same rows, `number` and `clock` time.
+
+    `counts` starts with the number of rows.
+    """
 
     rows: DataFrame
     number: int
     clock: datetime
     is_retry: bool
+    counts: Row
 
     def append_once(self, table: Table, rows: DataFrame, *identity: str) -> None:
-        """Append rows of this batch. A retry adds only what the failed attempt did not store.
+        """Append rows of this batch, but none that a failed attempt or a backfill has stored.
 
         Rows are told apart by `identity`, by default their position in the topic.
         """
-        if self.is_retry:
-            table.append_missing(rows, F.struct(*identity or ORIGIN.names))
-        else:
-            table.append(rows)
+        with table.writing():
+            if self.is_retry or may_be_backfilled(table, rows):
+                table.append_missing(rows, F.struct(*identity or ORIGIN.names))
+            else:
+                table.append(rows)
+
+
+def _row_count(rows: DataFrame, _clock: datetime) -> DataFrame:
+    return rows.groupBy().count()
 
 
 @dataclass(frozen=True)
@@ -74,6 +87,7 @@ class Consumer:
         rows: DataFrame,
         store: Callable[[Batch], None],
         output_mode: str = "append",
+        count: Counting = _row_count,
     ) -> None:
         """Hand each non-empty batch of the stream `rows` to `store`, until the stream ends.
 
@@ -87,7 +101,7 @@ class Consumer:
             .outputMode(output_mode)
             .option("checkpointLocation", self.checkpoint(job))
             .trigger(**trigger)
-            .foreachBatch(lambda frame, number: self._deliver(job, frame, number, store))
+            .foreachBatch(lambda frame, number: self._deliver(job, frame, number, store, count))
             .start()
         )
         try:
@@ -104,26 +118,33 @@ class Consumer:
         return f"{self.settings.storage.namespace}.{self.settings.consumer.group}.{job}"
 
     def _deliver(
-        self, job: str, rows: DataFrame, number: int, store: Callable[[Batch], None]
+        self,
+        job: str,
+        rows: DataFrame,
+        number: int,
+        store: Callable[[Batch], None],
+        count: Counting,
     ) -> None:
         with scratch.scope(), self._batch_execution(rows.sparkSession):
             rows.persist()
             try:
-                if rows.count():
-                    store(self._begin(job, rows, number))
+                batch = self._begin(job, rows, number, count)
+                if batch.counts[0]:
+                    store(batch)
                 else:
                     logger.info("%s: batch %d is empty", job, number)
             finally:
                 rows.unpersist()
 
-    def _begin(self, job: str, rows: DataFrame, number: int) -> Batch:
+    def _begin(self, job: str, rows: DataFrame, number: int, count: Counting) -> Batch:
         attempt_file = f"{self.checkpoint(job)}/attempt"
         attempt = json.loads(files.read_text(self.spark, attempt_file) or "{}")
         is_retry = attempt.get("number") == number
         if not is_retry:
             attempt = {"number": number, "clock": as_utc(self.clock()).isoformat()}
             files.write_text(self.spark, attempt_file, json.dumps(attempt))
-        return Batch(rows, number, datetime.fromisoformat(attempt["clock"]), is_retry)
+        clock = datetime.fromisoformat(attempt["clock"])
+        return Batch(rows, number, clock, is_retry, count(rows, clock).first())
 
     @contextmanager
     def _batch_execution(self, stream_session: SparkSession) -> Iterator[None]:

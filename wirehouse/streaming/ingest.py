@@ -5,8 +5,9 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wirehouse.functions.times import instant, iso_text
@@ -14,11 +15,10 @@ from wirehouse.operators import ages, quality
 from wirehouse.operators.enrichment import Enricher
 from wirehouse.operators.parsing import parse_records
 from wirehouse.schemas import ARRIVAL_ORDER, ARTICLE, HOT_ARTICLE, ORIGIN
-from wirehouse.settings import Retention
 from wirehouse.sources.copies import Snapshot, append_to_mirror, require_mirror
 from wirehouse.sources.keyed import KeyedTable
-from wirehouse.sources.stores import Stores
 from wirehouse.sources.tables import Table
+from wirehouse.sources.user_tables import UserTable
 from wirehouse.streaming.consumer import Batch, Consumer
 
 logger = logging.getLogger(__name__)
@@ -36,26 +36,20 @@ def preview(articles: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
     return articles.orderBy(*ARRIVAL_ORDER).limit(limit)
 
 
-def latest_batch(stores: Stores) -> Snapshot:
-    """The folder that holds the articles of the most recent batch."""
-    return Snapshot(stores.spark, stores.folder("latest_batch"), ARTICLE)
-
-
 @dataclass(frozen=True)
 class MetricsLog:
     """Writes one row to the metrics table for each batch that one run of a service stores."""
 
     table: Table
-    retention: Retention
     run_id: int = field(default_factory=time.time_ns)
 
     @contextmanager
-    def storing(self, batch: Batch, articles: DataFrame) -> Iterator[None]:
-        """Time the block that stores `articles`. Nothing is logged if it fails."""
+    def storing(self, batch: Batch, counts: Row) -> Iterator[None]:
+        """Time the block that stores articles of these `batch_counts`. A failure logs nothing."""
         started = time.perf_counter()
         yield
         elapsed_ms = (time.perf_counter() - started) * 1000
-        total, hot = ages.batch_counts(articles, batch.clock, self.retention).first()
+        total, hot = counts
         row = self.table.spark.range(0, 1, 1, 1).withColumns(
             {
                 "run_id": F.lit(self.run_id),
@@ -79,17 +73,39 @@ def ingest(consumer: Consumer) -> None:
     stores, settings = consumer.stores, consumer.settings
     table = stores.articles.require()
     require_mirror(consumer.spark, settings.analytical_mirror)
-    metrics = MetricsLog(stores.metrics.create(), settings.retention)
+    metrics = MetricsLog(stores.metrics.create())
 
     def store(batch: Batch) -> None:
         articles = quality.stamp(batch.rows, batch.clock)
-        with metrics.storing(batch, articles):
+        with metrics.storing(batch, batch.counts):
             batch.append_once(table, articles)
             append_to_mirror(articles.select(*ARTICLE.names), settings.analytical_mirror)
-            latest_batch(stores).write(articles)
+            stores.latest_batch.write(articles)
         _log_preview(batch, articles)
 
-    consumer.run("ingest", parse_articles(consumer.records("ingest")), store)
+    count = partial(ages.batch_counts, retention=settings.retention)
+    consumer.run("ingest", parse_articles(consumer.records("ingest")), store, count=count)
+
+
+def ingest_into_user_table(
+    consumer: Consumer, after_write: Callable[[Batch], None] | None = None
+) -> None:
+    """Append every record to the catalog table that `storage.user_table` names, which must exist.
+
+    `after_write` runs before the batch is recorded as done; if it fails, the batch comes again.
+    """
+    name = consumer.settings.storage.user_table
+    if not name:
+        raise ValueError("storage.user_table names no table")
+    job = f"into_{name}"
+    table = UserTable(consumer.spark, name, f"{consumer.checkpoint(job)}/appends").require()
+
+    def store(batch: Batch) -> None:
+        table.append_once(quality.stamp(batch.rows, batch.clock), batch.number)
+        if after_write:
+            after_write(batch)
+
+    consumer.run(job, parse_articles(consumer.records(job)), store)
 
 
 def append_parsed(
@@ -136,23 +152,21 @@ def ingest_enriched(consumer: Consumer, enricher: Enricher) -> None:
     stores = consumer.stores
     table, quarantine = stores.enriched_articles.create(), stores.quarantine.create()
     serving = _ServingWriter.of(consumer, stores.enriched_hot.create())
-    metrics = MetricsLog(stores.enriched_metrics.create(), consumer.settings.retention)
+    metrics = MetricsLog(stores.enriched_metrics.create())
 
     def store(batch: Batch) -> None:
         valid, rejected = quality.split_valid(batch.rows)
         enriched = enricher(quality.apply_defaults(valid.drop("value"), batch.clock)).persist()
         try:
-            with metrics.storing(batch, enriched):
+            counts = ages.batch_counts(valid, batch.clock, consumer.settings.retention).first()
+            with metrics.storing(batch, counts):
                 batch.append_once(quarantine, rejected)
                 batch.append_once(table, enriched)
                 serving.write(batch, enriched)
         finally:
             enriched.unpersist()
 
-    # Only the quarantine needs the original bytes.
-    parsed = parse_records(consumer.records("enriched")).withColumn(
-        "value", F.when(~quality.is_valid(), F.col("value"))
-    )
+    parsed = quality.without_valid_bytes(parse_records(consumer.records("enriched")))
     consumer.run("enriched", parsed, store)
 
 

@@ -8,18 +8,14 @@ from pyspark.sql import functions as F
 from wirehouse.functions.times import micros, micros_between
 from wirehouse.operators.joins import FrequentKeys, salted_join
 from wirehouse.operators.parsing import parse_records
+from wirehouse.operators.periods import around_hours_of
 from wirehouse.operators.sequences import as_of_join
-from wirehouse.schemas import LONG, TEXT, TIME, struct
+from wirehouse.schemas import LOOKUP_EVENT
 from wirehouse.scratch import materialize
-from wirehouse.sources import layouts
 from wirehouse.sources.keyed import KeyedTable
 from wirehouse.sources.tables import Table
 from wirehouse.streaming.consumer import Batch, Consumer
 
-# A request for an article or, without a `request_id`, the arrival of a record of it.
-EVENT = struct(article_id=TEXT, happened_at=TIME, request_id=LONG)
-OUTDATED_LOOKUP = struct(request_id=LONG, article_id=TEXT, requested_at=TIME, next_arrival=TIME)
-
 OUTDATED_WITHIN = timedelta(hours=1)
 
 
@@ -42,31 +38,29 @@ def track_outdated_lookups(consumer: Consumer, requests: DataFrame) -> KeyedTabl
 
     A stream-stream join would need a watermark, which drops late rows, and would pair each request
     for a live report with all its versions. Instead both streams go to one table of events by day.
-    Each batch matches its own articles again, on the days within an hour of its events. A later
+    Each batch matches its own articles again, in the hours next to those of its events. A later
     batch can only find an earlier next arrival, so the earliest one is kept.
     """
     job = "outdated_lookups"
-    stores = consumer.stores
-    events = stores.table("lookup_events", EVENT, layouts.by_day("happened_at", "event_day"))
-    events.create()
-    outdated = stores.keyed_table(job, OUTDATED_LOOKUP, ["request_id"], [F.asc("next_arrival")])
-    outdated.create()
+    events = consumer.stores.lookup_events.create()
+    outdated = consumer.stores.outdated_lookups.create()
 
     def store(batch: Batch) -> None:
-        batch.append_once(events, batch.rows, *EVENT.names)
+        batch.append_once(events, batch.rows, *LOOKUP_EVENT.names)
         affected = salted_join(
             _stored_around(events, batch.rows),
             batch.rows.select("article_id").distinct(),
             ["article_id"],
-            EVENT.names,
+            LOOKUP_EVENT.names,
             "left_semi",
         )
-        outdated.upsert(outdated_lookups(materialize(affected.select(*EVENT.names).distinct())))
+        timelines = materialize(affected.select(*LOOKUP_EVENT.names).distinct())
+        outdated.upsert(outdated_lookups(timelines))
 
     arrivals = parse_records(consumer.records(job), ["id"]).select(
         F.col("id").alias("article_id"), F.col("arrived_at").alias("happened_at")
     )
-    both = requests.withColumnRenamed("requested_at", "happened_at").select(*EVENT.names)
+    both = requests.withColumnRenamed("requested_at", "happened_at").select(*LOOKUP_EVENT.names)
     both = both.unionByName(arrivals, allowMissingColumns=True)
     consumer.run(job, both.dropna(subset=["article_id"]), store)
     return outdated
@@ -77,8 +71,5 @@ def _stored_around(events: Table, new_events: DataFrame) -> DataFrame:
     time, reach = F.unix_micros("happened_at"), micros(OUTDATED_WITHIN)
     ends = F.array(F.timestamp_micros(time - reach), F.timestamp_micros(time + reach))
     reached = new_events.select(F.explode(ends).alias("happened_at"))
-    first, last = reached.agg(F.min(time), F.max(time)).first()
-    return events.scan().where(
-        events.in_partitions(events.partitions_for(reached))
-        & F.col("happened_at").between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
-    )
+    days = events.in_partitions(events.partitions_for(reached))
+    return events.scan().where(days & around_hours_of(new_events, "happened_at", OUTDATED_WITHIN))

@@ -4,43 +4,41 @@ What these jobs must remember grows with the topic, so it lives in their tables,
 state. The order of arrival decides, never the order in which batches happen to be read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirehouse.functions.fields import fingerprint, normalized_category
 from wirehouse.operators import quality
 from wirehouse.operators.parsing import parse_records
+from wirehouse.operators.periods import around_hours_of
 from wirehouse.operators.ranking import first_per_group
 from wirehouse.operators.serving import RECENT_LIMIT, recent_per_group
-from wirehouse.operators.versions import descending
-from wirehouse.schemas import ARRIVAL_ORDER, ARTICLE, INT, ORIGIN, TEXT, TIME, struct
+from wirehouse.schemas import ARRIVAL_ORDER, HEADLINE
 from wirehouse.scratch import materialize
-from wirehouse.sources import layouts
 from wirehouse.sources.keyed import KeyedTable
 from wirehouse.sources.tables import Table
 from wirehouse.streaming.consumer import Batch, Consumer
 from wirehouse.streaming.ingest import parse_articles
 
-ARTICLE_RECORD = struct(ARTICLE, ORIGIN)
-HEADLINE = struct(struct(id=TEXT, category=TEXT, title=TEXT, published=TIME), ORIGIN)
-RANKED_HEADLINE = struct(HEADLINE, rank_no=INT)
+# The reserve of a category holds this many times the articles that are shown.
+RESERVE_FACTOR = 10
 
 
 def drop_resent(consumer: Consumer) -> Table:
     """Keep an analytical table with only the first of the records that have the same bytes.
 
-    Records without a value are dropped. Equal bytes parse to the same partition, so a batch is
-    compared only with the partitions that it would be written to, however old its first copies are.
+    Records without a value are dropped. Equal bytes parse to the same category and time, so a batch
+    is compared only with the hours that it would be written to, however old its first copies are.
     """
     job = "unique_articles"
-    layout = layouts.by_day_and_category()
-    table = consumer.stores.table(job, ARTICLE_RECORD, layout, struct(digest=TEXT)).create()
+    table = consumer.stores.unique_articles.create()
     arrival = F.struct(*ARRIVAL_ORDER)
 
+    @table.writing()
     def store(batch: Batch) -> None:
-        table.recover()
         articles = quality.stamp(batch.rows, batch.clock)
-        stored = table.scan().where(table.in_partitions(table.partitions_for(articles)))
+        folders = table.in_partitions(table.partitions_for(articles))
+        stored = table.scan().where(folders & around_hours_of(articles, "published"))
         # Spark broadcasts the digests of a small batch, so the stored ones are not shuffled.
         rivals = stored.join(articles.select("digest").distinct(), "digest", "left_semi")
         firsts = (
@@ -49,7 +47,7 @@ def drop_resent(consumer: Consumer) -> Table:
             .where(F.col("rival").isNull() | (arrival < F.col("rival")))
         )
         writes = materialize(firsts)
-        _displace(table, writes.where(F.col("rival").isNotNull()))
+        table.replace_rows(writes.where(F.col("rival").isNotNull()), ["digest"])
         table.append(writes.where(F.col("rival").isNull()))
 
     records = consumer.records(job).where(F.octet_length("value") > 0)
@@ -58,41 +56,37 @@ def drop_resent(consumer: Consumer) -> Table:
     return table
 
 
-def _displace(table: Table, earlier_copies: DataFrame) -> None:
-    affected = table.partitions_for(earlier_copies)
-    stored = table.scan().where(table.in_partitions(affected))
-    others = stored.join(earlier_copies, "digest", "left_anti")
-    table.rewrite(affected, others.unionByName(earlier_copies, allowMissingColumns=True))
-
-
 def keep_last_versions(consumer: Consumer) -> KeyedTable:
     """Keep a table with the last few records of each article id."""
     job = "article_versions"
-    versions = consumer.settings.storage.max_versions
-    table = consumer.stores.keyed_table(
-        job, ARTICLE_RECORD, ["id"], descending(ARRIVAL_ORDER), versions
-    ).create()
+    table = consumer.stores.article_versions.create()
     articles = parse_articles(consumer.records(job)).dropna(subset=["id"])
     consumer.run(job, articles, lambda batch: table.upsert(batch.rows))
     return table
 
 
 def keep_recent_view(consumer: Consumer, limit: int = RECENT_LIMIT) -> Table:
-    """Keep a table of each category's newest articles, as of every article's last record."""
-    job = "recent_by_category"
-    stores = consumer.stores
-    headlines = stores.keyed_table("headlines", HEADLINE, ["id"], descending(ARRIVAL_ORDER))
-    headlines.create()
-    view = stores.table(job, RANKED_HEADLINE, layouts.by_category()).create()
+    """Keep a table of each category's newest articles, as of every article's last record.
+
+    Each list has a reserve of runners-up, which move up when a revision takes an article out. So
+    all headlines are read only at the start, and if revisions use up a reserve before it is
+    refilled.
+    """
+    job, stores, depth = "recent_by_category", consumer.stores, RESERVE_FACTOR * limit
+    headlines, view = stores.headlines.create(), stores.recent_by_category.create()
+    reserve = stores.recent_reserve.create()
 
+    @reserve.writing()
     def store(batch: Batch) -> None:
         headlines.upsert(batch.rows)
-        shown = view.read()
-        contenders = headlines.newest(shown.select(*HEADLINE.names).unionByName(batch.rows))
-        proposal = materialize(recent_per_group(contenders, "category", limit))
-        if not _is_complete(proposal, shown, headlines, limit):
-            proposal = materialize(recent_per_group(headlines.read(), "category", limit))
-        view.rewrite({*view.partitions(), *view.partitions_for(proposal)}, proposal)
+        lists = None
+        if reserve.partitions():
+            lists = _updated_lists(reserve.read(), batch.rows, headlines, limit, depth)
+        if lists is None:
+            lists = materialize(_lists(headlines.read(), depth, F.lit(False)))
+        partitions = {*reserve.partitions(), *view.partitions(), *view.partitions_for(lists)}
+        reserve.rewrite(partitions, lists)
+        view.rewrite(partitions, lists.where(F.col("rank_no") <= limit))
 
     parsed = parse_records(consumer.records(job), ["id", "category", "title", "published"])
     records = parsed.withColumn("category", normalized_category(F.col("category")))
@@ -100,20 +94,34 @@ def keep_recent_view(consumer: Consumer, limit: int = RECENT_LIMIT) -> Table:
     return view
 
 
-def _is_complete(proposal: DataFrame, shown: DataFrame, headlines: KeyedTable, limit: int) -> bool:
-    """Whether the best of the old view and one batch are the best of all articles.
+def _lists(headlines: DataFrame, depth: int, was_cut: Column) -> DataFrame:
+    is_full = F.count("*").over(Window.partitionBy("category")) == depth
+    return recent_per_group(headlines, "category", depth).withColumn("is_cut", was_cut | is_full)
+
+
+def _updated_lists(
+    old: DataFrame, arrived: DataFrame, headlines: KeyedTable, limit: int, depth: int
+) -> DataFrame | None:
+    """The lists after a batch, or None if one no longer surely has its `limit` newest articles.
 
-    Mostly they are, which saves a scan of all headlines. They may not be if a full list now ends
-    lower than before, or if a proposed record is not its article's last one.
+    A list that is cut knows all articles down to its old end, and none below.
     """
-    old_ends = shown.where(F.col("rank_no") == limit).alias("old")
-    new_ends = proposal.where(F.col("rank_no") == limit).alias("new")
-    holds_level = (F.col("new.published") > F.col("old.published")) | (
-        (F.col("new.published") == F.col("old.published")) & (F.col("new.id") <= F.col("old.id"))
-    )
-    same_list = F.col("new.category") == F.col("old.category")
-    if not old_ends.join(new_ends, same_list & holds_level, "left_anti").isEmpty():
-        return False
-    # At most `limit` ids for each of the nine categories.
-    last_records = headlines.lookup(*(row.id for row in proposal.select("id").collect()))
-    return proposal.join(last_records, ["id", *ARRIVAL_ORDER], "left_anti").isEmpty()
+    place = F.struct((-F.unix_micros("published")).alias("age"), "id")
+    ends = old.where("is_cut").groupBy("category").agg(F.max(place).alias("end"))
+    contenders = headlines.newest(old.select(*HEADLINE.names).unionByName(arrived))
+    is_known = F.col("end").isNull() | (place <= F.col("end"))
+    known = contenders.join(ends, "category", "left").where(is_known)
+    proposed = materialize(_lists(known, depth, F.col("end").isNotNull()))
+
+    # A record that came out of order is not its article's last one. At most `depth` ids for each of
+    # the nine categories are looked up.
+    record = ["id", *ARRIVAL_ORDER]
+    entering = proposed.join(old, record, "left_anti")
+    last_records = headlines.lookup(*(row.id for row in entering.select("id").collect()))
+    overtaken = entering.join(last_records, record, "left_anti")
+    confirmed = proposed.join(overtaken, "id", "left_anti")
+    lists = materialize(recent_per_group(confirmed, "category", depth))
+
+    cut = ends.select("category").union(proposed.where("is_cut").select("category"))
+    too_short = cut.join(lists.where(F.col("rank_no") == limit), "category", "left_anti")
+    return lists if too_short.isEmpty() else None
