@@ -9,7 +9,7 @@ from string import ascii_lowercase
 import pytest
 
 from tests.builders import ago, article, bag, frame, mapping
-from wirehouse.operators import graphs, links
+from wirehouse.operators import graphs, links, related
 from wirehouse.operators.related import related_articles
 from wirehouse.schemas import LONG, TEXT, struct
 
@@ -48,7 +48,9 @@ def plain_page_rank(weights: dict[tuple[str, str], int]) -> dict[str, float]:
 
 
 @pytest.mark.parametrize("short_tail", [1, 4, 12])
-def test_related_articles_are_exact_by_either_method(spark, short_tail):
+def test_related_articles_are_exact_by_either_method(spark, short_tail, monkeypatch):
+    monkeypatch.setattr(related, "SUBSETS_PER_RIVAL", 0.25)
+    monkeypatch.setattr(related, "TAILS_PER_BLOCK", 3)
     dice = random.Random(short_tail)
     names = {f"{number:03}": random_names(dice, 16) for number in range(90)}
     names |= {f"copy {number}": set(NAMES[:9]) for number in range(20)}
@@ -58,8 +60,27 @@ def test_related_articles_are_exact_by_either_method(spark, short_tail):
         best = [(two, -shared) for shared, two in overlaps if -shared >= 2][:5]
         expected.update((one, *match, rank) for rank, match in enumerate(best, 1))
     articles = frame(spark, (mentioning(*pair) for pair in names.items()))
-    related = related_articles(articles, short_tail=short_tail)
-    assert bag(related, "id", "related_id", "shared_entities", "rank_no") == expected
+    found = related_articles(articles, short_tail=short_tail)
+    assert bag(found, "id", "related_id", "shared_entities", "rank_no") == expected
+
+
+def test_work_on_common_names_grows_far_less_than_with_the_square(spark, monkeypatch):
+    rows_made = Counter()
+
+    def counting(step):
+        def counted(tails):
+            rows_made[article_count] += step(tails).count()
+            return step(tails.limit(0))
+
+        return counted
+
+    for step in ("_subsets", "_meetings"):
+        monkeypatch.setattr(related, step, counting(getattr(related, step)))
+    dice = random.Random(1)
+    for article_count in (500, 1000):
+        rows = (mentioning(str(number), dice.sample(NAMES, 11)) for number in range(article_count))
+        related_articles(frame(spark, rows))
+    assert rows_made[1000] < 2.5 * rows_made[500]
 
 
 def test_threads_chain_articles_with_two_shared_names_within_two_days(spark):

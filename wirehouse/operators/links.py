@@ -83,13 +83,22 @@ def _ties(mentions: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFra
     return salted_join(mentions, shared, keys, ["id"]).select("id", "first_id")
 
 
+def _with_shared_names(articles: DataFrame) -> DataFrame:
+    """Rows of distinct `id`, without those of their `names` that no other row has."""
+    mentions = articles.withColumn("name", F.explode("names")).drop("names")
+    shared = mentions.groupBy("name").count().where(F.col("count") > 1)
+    kept = salted_join(mentions, shared, ["name"], ["id"], "left_semi")
+    names = F.sort_array(F.collect_list("name")).alias("names")
+    return kept.groupBy(*articles.drop("names").columns).agg(names)
+
+
 def story_threads(articles: DataFrame, gap: timedelta = STORY_GAP) -> DataFrame:
     """For each article, the thread of those chained to it by two shared names within `gap`.
 
     Articles are never compared with each other. Time is cut into slots as long as the gap, so all
     articles with the same two names in one slot are linked, and are tied to the slot's first id.
     Two successive slots are linked when their closest articles are. Of a slot's articles with
-    exactly the same names, only the first is taken apart into pairs of names.
+    exactly the same names, only the first is taken apart into pairs, of the names that others have.
     """
     current = materialize(current_articles(articles).select("id", "published", _sorted_names()))
     published = F.col("published")
@@ -101,8 +110,8 @@ def story_threads(articles: DataFrame, gap: timedelta = STORY_GAP) -> DataFrame:
     continues = micros_between(F.lag("end").over(in_time), "start") <= micros(gap)
     with temporary_folder(articles.sparkSession, "slots") as folder:
         copies = materialize(_spans(linkable, same_names), folder)
-        firsts = copies.withColumnRenamed("first_id", "id")
-        mentions = _name_pairs(firsts, "id", "slot_no", "start", "end")
+        firsts = _with_shared_names(copies.withColumnRenamed("first_id", "id"))
+        mentions = materialize(_name_pairs(firsts, "id", "slot_no", "start", "end"), folder)
         slots = materialize(
             _spans(mentions, same_pair)
             .withColumn("continued_id", F.when(continues, F.lag("first_id").over(in_time)))

@@ -7,8 +7,10 @@ of each set of names. Second, with names ordered rarest first, what two articles
 their rarest common name and lies in both articles' *tails* from that name on. Tails that start at
 a common name hold only even more common ones, so they are short and few are distinct.
 
-Short tails find the leaders of all their subsets by grouping. A long tail has too many subsets,
-and is counted against the distinct tails that have its first name and one more.
+A tail finds the leaders of all its subsets by grouping, at a cost that does not depend on the
+number of articles. Only a *long* tail, which has far more subsets than there are tails with its
+first name, is counted against those tails instead. So the more articles share names, the fewer
+tails are long.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,9 @@ from wirehouse.scratch import materialize
 
 MIN_SHARED = 2
 SHORT_TAIL = 7
+# A tail is long if it has more than this many subsets for each tail with its first name.
+SUBSETS_PER_RIVAL = 4
+TAILS_PER_BLOCK = 1_000
 
 
 def related_articles(
@@ -34,9 +39,14 @@ def related_articles(
     leader_count = limit + 1
     tails = materialize(_tails(articles))
     distinct_tails = materialize(_leaders(tails, "tail", leader_count))
-    is_long = F.size("tail") > short_tail
-    matches = _subset_matches(distinct_tails.where(~is_long), leader_count).unionByName(
-        _counted_matches(distinct_tails, is_long)
+    first_name = F.get("tail", 0).alias("first_name")
+    rivals = materialize(distinct_tails.groupBy(first_name).count())
+    subsets = F.pow(2, F.size("tail") - 1)
+    is_long = (F.size("tail") > short_tail) & (subsets > SUBSETS_PER_RIVAL * F.col("count"))
+    classed = distinct_tails.select("*", first_name).join(rivals, "first_name")
+    classed = classed.withColumn("is_long", is_long)
+    matches = _subset_matches(classed.where(~F.col("is_long")), leader_count).unionByName(
+        _counted_matches(classed)
     )
     offers = (
         _best(matches, "tail_key", leader_count)
@@ -75,51 +85,74 @@ def _leaders(rows: DataFrame, group: str, count: int) -> DataFrame:
     return first.groupBy(group).agg(F.collect_list("id").alias("leaders"))
 
 
-def _subset_matches(tails: DataFrame, leader_count: int) -> DataFrame:
+def _subsets(tails: DataFrame) -> DataFrame:
     def subset(choice: Column) -> Column:
         # The lowest bit is always set, since every subset starts at the tail's first name.
         return F.filter("tail", lambda _name, place: F.getbit(2 * choice + 1, place) == 1)
 
-    choices = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), F.size("tail") - 1) - 1)
-    subsets = tails.select(
-        _key("tail").alias("tail_key"),
-        "leaders",
-        F.explode(F.transform(choices, subset)).alias("subset"),
-    )
-    contenders = subsets.withColumn("id", F.explode("leaders"))
-    subset_leaders = _leaders(contenders, "subset", leader_count)
-    return salted_join(subsets.drop("leaders"), subset_leaders, ["subset"], ["tail_key"]).select(
-        "tail_key",
-        F.explode("leaders").alias("related_id"),
-        F.size("subset").alias("shared_entities"),
+    one = F.lit(1).cast("long")
+    choices = F.sequence(one, F.call_function("shiftleft", one, F.size("tail") - 1) - 1)
+    chosen = tails.withColumn("tail_key", _key("tail")).withColumn("choice", F.explode(choices))
+    return chosen.select("tail_key", "leaders", subset(F.col("choice")).alias("subset"))
+
+
+def _subset_matches(tails: DataFrame, leader_count: int) -> DataFrame:
+    subsets = _subsets(tails)
+    leaders = _leaders(subsets.withColumn("id", F.explode("leaders")), "subset", leader_count)
+    shared = materialize(leaders.where(F.size("leaders") > 1))
+    return (
+        subsets.drop("leaders")
+        .join(shared, "subset")
+        .withColumn("shared_entities", F.size("subset"))
+        .select("tail_key", F.explode("leaders").alias("related_id"), "shared_entities")
     )
 
 
-def _counted_matches(tails: DataFrame, is_long: Column) -> DataFrame:
-    def by_name_pair(side: DataFrame, name: str) -> DataFrame:
-        return side.withColumn("tail_key", _key("tail")).select(
-            F.struct("tail_key", "leaders").alias(name),
-            F.get("tail", 0).alias("first_name"),
-            F.explode(F.slice("tail", 2, F.size("tail"))).alias("later_name"),
+def _meetings(tails: DataFrame) -> DataFrame:
+    """A row for each `long` tail, each `other` with its first name, and each further shared name.
+
+    Both sides of a common pair of names are cut into blocks, and each two blocks meet in any task.
+    """
+    pair = ["first_name", "later_name"]
+    listed = tails.withColumn("tail_key", _key("tail")).select(
+        F.struct("tail_key", "leaders").alias("tail"),
+        "is_long",
+        "first_name",
+        F.explode(F.slice("tail", 2, F.size("tail"))).alias("later_name"),
+    )
+    sizes = {"long": F.count_if("is_long"), "other": F.count("*")}
+    blocks = listed.groupBy(*pair).agg(
+        *(F.ceil(size / TAILS_PER_BLOCK).alias(f"{name}_blocks") for name, size in sizes.items())
+    )
+    listed = listed.join(materialize(blocks.where(F.col("long_blocks") > 0)), pair)
+
+    def side(rows: DataFrame, name: str, opposite: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64("tail.tail_key"), f"{name}_blocks")
+        each_opposite = F.explode(F.sequence(F.lit(0), F.col(f"{opposite}_blocks") - 1))
+        return rows.select(
+            *pair,
+            F.col("tail").alias(name),
+            own_block.alias(f"{name}_block"),
+            each_opposite.alias(f"{opposite}_block"),
         )
 
+    long, other = side(listed.where("is_long"), "long", "other"), side(listed, "other", "long")
+    return long.join(other, [*pair, "long_block", "other_block"])
+
+
+def _counted_matches(tails: DataFrame) -> DataFrame:
     def offer(to: str, of: str) -> Column:
         tail_key, leaders = F.col(to)["tail_key"], F.col(of)["leaders"]
         return F.struct(tail_key.alias("tail_key"), leaders.alias("leaders"))
 
-    overlaps = (
-        salted_join(
-            by_name_pair(tails, "other"),
-            by_name_pair(tails.where(is_long), "long"),
-            ["first_name", "later_name"],
-            ["other"],
-        )
-        .groupBy("long", "other")
-        .agg((F.count("*") + 1).cast("int").alias("shared_entities"))
-    )
+    shared = (F.count("*") + 1).cast("int").alias("shared_entities")
     both_ways = F.inline(F.array(offer("long", "other"), offer("other", "long")))
-    return overlaps.select(both_ways, "shared_entities").select(
-        "tail_key", F.explode("leaders").alias("related_id"), "shared_entities"
+    return (
+        _meetings(tails)
+        .groupBy("long", "other")
+        .agg(shared)
+        .select(both_ways, "shared_entities")
+        .select("tail_key", F.explode("leaders").alias("related_id"), "shared_entities")
     )
 
 
