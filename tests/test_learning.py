@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 from statistics import mean
 
+import pytest
+
 from tests.builders import ago, article, bag, dicts, frame, mapping
 from wirehouse.learning import labels, topics
 from wirehouse.learning.features import article_text
@@ -114,6 +116,31 @@ def test_three_training_tags_are_suggested_best_first(spark):
     assert [sorted(row["suggested_tags"]) for row in by_id.values()] == [sorted(THEMES)] * 2
 
 
+def test_a_word_votes_for_any_number_of_tags(spark):
+    def tagged(word: str, tags: list[str]) -> list[dict]:
+        fields = {"title": None, "description": word, "tags": ",".join(tags), "published": ago(20)}
+        return [article(f"{word} {number}", **fields) for number in range(20)]
+
+    # Each word has twelve tags of its own that sort before the one that both have.
+    old = [row for word in "ab" for row in tagged(word, [*(f"{word}{n}" for n in range(12)), "z"])]
+    old += [row for word in "cdefgh" for row in tagged(word, ["w", "x", "y"])]
+    suggested = labels.suggest_tags(frame(spark, [*old, article("new", description="a b")]), TRAIN_BEFORE)
+    assert mapping(suggested, "id", "suggested_tags")["new"][0] == "z"
+
+
+def test_a_classifier_learns_any_number_of_classes(spark):
+    examples = spark.range(600).selectExpr("string(id % 150) AS class", "array(class, 'the') AS words")
+    predicted = labels.train_classifier(examples, "class").predict(examples, 1)
+    assert all(row["labels"] == [row["class"]] for row in dicts(predicted))
+
+
+def test_names_of_every_form_are_found_in_held_out_readings(spark, large_export):
+    measured = {row["form"]: row for row in dicts(learning.entity_accuracy(spark, large_export))}
+    for form in ("any", "one word", "lower case", "all capitals"):
+        assert measured[form]["marked_count"] >= 100, measured
+        assert min(measured[form]["precision"], measured[form]["recall"]) >= 0.7, measured
+
+
 def test_every_article_with_a_word_gets_a_described_topic(spark):
     odd = [article(title, title=title, description=None) for title in ["unheard", "123"]]
     rows = frame(spark, themed(10) + odd).select("id", "title", "description")
@@ -123,9 +150,21 @@ def test_every_article_with_a_word_gets_a_described_topic(spark):
     for row in found:
         assert 1 <= len(set(row["topic_words"])) == len(row["topic_words"]) <= 10
         themes_by_topic[row["topic_no"]] |= THEMES.keys() & row["id"].split()
+    [stranger] = (row for row in found if row["id"] == "unheard")
+    assert stranger["topic_words"] == ["unheard"] and not themes_by_topic.pop(stranger["topic_no"])
     assert all(len(themes) == 1 for themes in themes_by_topic.values())
 
 
+@pytest.mark.parametrize("count", [40, 60, 1000])
+def test_the_same_themes_are_found_at_any_size(spark, count):
+    rows = themed(count)[: 2 * count + 3]
+    found = dicts(topics.discover_topics(frame(spark, rows).select("id", "title", "description")))
+    assert len(found) == len(rows)
+    for row in found:
+        own_words = THEMES[row["id"].split()[0]]
+        assert row["topic_words"][0] in own_words and set(row["topic_words"]) <= {"the", *own_words}
+
+
 def test_copies_of_a_single_text_form_one_topic(spark):
     rows = frame(spark, (article(name, title="Only", description=None) for name in "abcd"))
     found = topics.discover_topics(rows.select("id", "title", "description"))

@@ -1,10 +1,9 @@
 """Predicting an article's category, sentiment or tags from its words.
 
 The models are tables of word counts. They are trained by grouping, in one pass and with no limit
-on the vocabulary, and are applied within each row.
+on the words or the labels, and are applied within each row.
 """
 
-import math
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -12,30 +11,22 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirehouse.functions.arrays import total
 from wirehouse.functions.fields import distinct_tags, known_category
 from wirehouse.learning.features import split_by_time
 from wirehouse.operators import tallies
 from wirehouse.operators.dictionary import VOTES, Dictionary
 from wirehouse.operators.joins import salted_join
-from wirehouse.operators.ranking import top_per_group
 from wirehouse.operators.versions import current_articles
 from wirehouse.scratch import materialize
 
-MAX_CLASSES = 100
 SUGGESTED_TAGS = 3
 
 # A word's counts are mixed with this many imagined articles that have the overall label shares.
 _SMOOTHING = 8
 # A word informs on the class if its chi-square statistic is this many times what chance gives.
 _MIN_CHI_SQUARE_RATIO = 2
-# A word informs on a tag if their G statistic reaches this, about three standard deviations.
-_MIN_G_STATISTIC = 9
-_TAGS_PER_WORD = 8
-
-
-def _vote(label: Column, weight: Column) -> Column:
-    return F.struct(label.alias("label"), weight.alias("weight"))
+# A vote for a tag shrinks to nothing as its G statistic falls to this, two standard deviations.
+_MIN_G_STATISTIC = 4
 
 
 def _per_word(examples: DataFrame) -> DataFrame:
@@ -44,82 +35,72 @@ def _per_word(examples: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class WordVotes:
-    """A linear model: each word of a text votes for labels, on top of their prior weights."""
+    """A linear model: each word of a text votes for labels, on top of their prior weights.
+
+    Every vote carries its label's prior. `priors` has the rows of `label` and `prior`.
+    """
 
     votes: Dictionary
-    priors: dict[str, float]
+    priors: DataFrame
 
     def predict(self, examples: DataFrame, count: int) -> DataFrame:
         """Add `labels`: the best `count` labels for each row's `words`, best first."""
-        best = partial(tallies.best_labels, limit=count, priors=self.priors)
+        likeliest = self.priors.orderBy(F.desc("prior"), "label").select("label", "prior")
+        best = partial(tallies.best_labels, limit=count, priors=dict(likeliest.take(count)))
         voted = self.votes.summarize(examples, "words", lambda words: words, best, "labels", VOTES)
         return voted.withColumn("labels", F.col("labels.label"))
 
 
+def _votes() -> Column:
+    return F.collect_list(F.struct("label", "weight", "prior")).alias("value")
+
+
 def train_classifier(examples: DataFrame, label: str) -> WordVotes:
-    """Naive Bayes over the words that a chi-square test finds related to the class in `label`."""
-    sizes = dict(examples.groupBy(label).count().orderBy(label).take(MAX_CLASSES + 1))
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    counts = materialize(_per_word(examples).groupBy(label, "term").count())
-    class_words = dict(counts.groupBy(label).agg(F.sum("count")).orderBy(label).collect())
-    word_total = sum(class_words.values())
-    shares = F.array(
-        *(_vote(F.lit(name), F.lit(words / word_total)) for name, words in class_words.items())
-    ).cast(VOTES)
-
-    def observed(share: Column) -> Column:
-        return F.coalesce(F.try_element_at("per_class", share["label"]), F.lit(0))
-
-    def deviation(share: Column) -> Column:
-        expected = F.col("articles") * share["weight"]
-        return (observed(share) - expected) ** 2 / expected
-
-    def log_ratio(share: Column) -> Column:
-        smoothed = observed(share) / share["weight"] + _SMOOTHING
-        return _vote(share["label"], F.log(smoothed / (F.col("articles") + _SMOOTHING)))
-
-    chi_square = total(F.transform(shares, deviation), "double")
+    """Naive Bayes over the words that a chi-square test finds related to the class in `label`.
+
+    Votes are relative to a class that never had the word, so only pairs that were seen are stored.
+    """
+    examples = examples.withColumnRenamed(label, "label")
+    priors = materialize(examples.groupBy("label").agg(F.log(F.count("*")).alias("prior")))
+    counts = materialize(_per_word(examples).groupBy("label", "term").count())
+    share = F.sum("count") / (counts.agg(F.sum("count")).first()[0] or 1)
+    classes = materialize(counts.groupBy("label").agg(share.alias("share")).join(priors, "label"))
+    observed = F.col("count")
+    chi_square = F.sum(observed**2 / F.col("share")) / F.sum(observed) - F.sum(observed)
     informative = (
-        counts.groupBy("term")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(label, "count"))).alias("per_class"),
-            F.sum("count").alias("articles"),
-        )
-        .where(chi_square >= _MIN_CHI_SQUARE_RATIO * (len(sizes) - 1))
-        .select("term", "articles", F.transform(shares, log_ratio).alias("value"))
+        counts.join(classes, "label")
+        .withColumn("weight", F.log1p(observed / (F.col("share") * _SMOOTHING)))
+        .groupBy("term")
+        .agg(F.sum(observed).alias("articles"), chi_square.alias("chi_square"), _votes())
+        .where(F.col("chi_square") >= _MIN_CHI_SQUARE_RATIO * (priors.count() - 1))
     )
-    votes = Dictionary.of(materialize(informative), F.col("articles"))
-    return WordVotes(votes, {name: math.log(size) for name, size in sizes.items()})
+    return WordVotes(Dictionary.of(materialize(informative), F.col("articles")), priors)
 
 
 def train_tagger(examples: DataFrame, tags: str) -> WordVotes:
-    """A model in which each word votes for the few tags that it makes clearly more likely.
+    """A model in which each word votes for every tag that it makes more likely.
 
-    Its vote is the rise in the tag's share. Any number of tags can be learned this way.
+    Its vote is the rise in the tag's share, shrunk by how far chance could explain that. A tag's
+    prior is its share of all articles.
     """
-    article_count = examples.count()
     tagged = examples.withColumn("label", F.explode(tags))
-    tag_shares = materialize(
-        tagged.groupBy("label").agg((F.count("*") / max(article_count, 1)).alias("share"))
-    )
-    word_counts = _per_word(examples).groupBy("term").agg(F.count("*").alias("articles"))
-    together = materialize(_per_word(tagged).groupBy("label", "term").count().where("count > 1"))
-    with_shares = salted_join(together, tag_shares, ["label"], ["term"])
-    observed, expected = F.col("count"), F.col("articles") * F.col("share")
+    share = F.count("*") / max(examples.count(), 1)
+    priors = materialize(tagged.groupBy("label").agg(share.alias("prior")))
+    holders = F.count("*").alias("articles")
+    word_counts = materialize(_per_word(examples).groupBy("term").agg(holders))
+    together = materialize(_per_word(tagged).groupBy("label", "term").count())
+    observed, expected = F.col("count"), F.col("articles") * F.col("prior")
     g_statistic = 2 * (observed * F.log(observed / expected) - (observed - expected))
-    related = (
-        salted_join(with_shares, word_counts, ["term"], ["label"])
-        .where((observed > expected) & (g_statistic >= _MIN_G_STATISTIC))
-        .withColumn("weight", (observed - expected) / (F.col("articles") + _SMOOTHING))
-    )
+    trust = 1 - _MIN_G_STATISTIC / F.greatest(g_statistic, F.lit(_MIN_G_STATISTIC))
     votes = (
-        top_per_group(related, ["term"], [F.desc("weight"), "label"], _TAGS_PER_WORD)
+        together.join(priors, "label")
+        .join(word_counts, "term")
+        .withColumn("weight", trust**2 * (observed - expected) / (F.col("articles") + _SMOOTHING))
+        .where(F.col("weight") > 0)
         .groupBy("term", "articles")
-        .agg(F.collect_list(F.struct("label", "weight")).alias("value"))
+        .agg(_votes())
     )
-    commonest = tag_shares.orderBy(F.desc("share"), "label").take(SUGGESTED_TAGS)
-    return WordVotes(Dictionary.of(materialize(votes), F.col("articles")), dict(commonest))
+    return WordVotes(Dictionary.of(materialize(votes), F.col("articles")), priors)
 
 
 def _predict_class(articles: DataFrame, known: str, name: str, train_before: datetime) -> DataFrame:

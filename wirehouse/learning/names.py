@@ -2,10 +2,13 @@
 
 Ordinary prose labels itself: a word written with a capital in mid-sentence is a name there. From
 those places the model counts, without regard to case, how often each word and each pair of words
-is a name, and how often a word opens or closes one. It then knows names where capitals say
-nothing: at the start of a sentence, in lower case and in all capitals. It also finds one-word
+is a name, and how often a word opens, closes or precedes one. It then knows names where capitals
+say nothing: at the start of a sentence, in lower case and in all capitals. It also finds one-word
 names, and parts two names that stand side by side. The idea is that of statistical truecasing
 (Lita et al., 2003). In a language that capitalizes all nouns, those count as names too.
+
+Texts in which readers marked the names are counted in the same way, by their marks instead of their
+capitals. They teach the names that are never written with a capital.
 """
 
 from dataclasses import dataclass
@@ -15,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wirehouse.functions.arrays import let, or_empty
+from wirehouse.functions.arrays import let, names_where, or_empty
 from wirehouse.functions.text import matches
 from wirehouse.operators import tallies
 from wirehouse.operators.dictionary import Dictionary
@@ -32,12 +35,18 @@ _PRIOR_PLAIN = 0.45
 # The factors by which a capital in mid-sentence, or a small letter, changes the odds of a name.
 _CAPITAL_EVIDENCE = 20.0
 _SMALL_LETTER_EVIDENCE = 0.5
+# Imagined uses of a word that are followed by a name as often as any word is.
+_PRIOR_FOLLOWED = 10
+
+
+def _terms(words: Column) -> Column:
+    return F.split(F.replace(F.lower(F.array_join(words, " ")), F.lit("ß"), F.lit("ss")), " ")
 
 
 def _tokens(text: Column) -> Column:
     """Per word: as `written`, its `term`, whether it `adjoins` the last, and if it is `capital`.
 
-    `capital` is null where a capital is no sign of a name.
+    `capital` is null where case is no sign of a name, as in a text whose words all start alike.
     """
 
     def of_parts(parts: Column) -> Column:
@@ -56,19 +65,32 @@ def _tokens(text: Column) -> Column:
                 word.alias("written"),
                 term.alias("term"),
                 ((place > 0) & gap.isin(*_SPACES)).alias("adjoins"),
-                F.when(is_small, False).when(is_telling, True).alias("capital"),
+                F.when(parts["is_cased"] & (is_small | is_telling), ~is_small).alias("capital"),
             )
 
         return F.transform(parts["words"], token)
 
     def of_words(words: Column) -> Column:
-        folded = F.replace(F.lower(F.array_join(words, " ")), F.lit("ß"), F.lit("ss"))
-        terms, gaps = F.split(folded, " ").alias("terms"), F.split(text, _WORD).alias("gaps")
-        return let(F.struct(words.alias("words"), terms, gaps), of_parts)
+        terms, gaps = _terms(words).alias("terms"), F.split(text, _WORD).alias("gaps")
+        is_cased = text.rlike(r"\p{Lu}") & text.rlike(r"(?<![\p{L}\p{M}])\p{Ll}")
+        parts = F.struct(words.alias("words"), terms, gaps, is_cased.alias("is_cased"))
+        return let(parts, of_parts)
 
     return let(matches(text, _WORD), of_words)
 
 
+def _marked_tokens(text: Column, names: Column) -> Column:
+    """`_tokens`, where `capital` says instead whether the word is part of one of `names`."""
+
+    def marked_by(name_terms: Column) -> Column:
+        return F.transform(
+            _tokens(text),
+            lambda token: token.withField("capital", F.array_contains(name_terms, token["term"])),
+        )
+
+    return let(_terms(matches(F.array_join(names, " "), _WORD)), marked_by)
+
+
 def _pair_term(before: Column, token: Column) -> Column:
     return F.when(token["adjoins"], F.concat(before["term"], F.lit(" "), token["term"]))
 
@@ -85,13 +107,13 @@ def _observations(texts: DataFrame) -> DataFrame:
     goes_on = after.isNotNull() & after["adjoins"] & after["capital"]
     pair = F.when(token["capital"] & continues, _pair_term(before, token))
     return (
-        texts.select(_tokens(F.col("text")).alias("tokens"))
-        .select(F.inline(in_context).alias("before", "token", "after"))
+        texts.select(F.inline(in_context).alias("before", "token", "after"))
         .select(
             F.explode(F.array(token["term"], pair)).alias("term"),
             token["capital"].alias("named"),
             F.when(token["capital"], ~continues).alias("opens"),
             F.when(token["capital"], ~goes_on).alias("closes"),
+            F.when(after["adjoins"], after["capital"]).alias("leads"),
         )
         .dropna(subset=["term", "named"])
     )
@@ -103,10 +125,14 @@ class NameModel:
 
     counts: Dictionary
     plain_total: int
+    usual_lead: float
 
     @classmethod
-    def train(cls, articles: DataFrame, text: Column) -> Self:
-        """Learn from the `text` of each article, in one pass. Copies of a text count once."""
+    def train(cls, articles: DataFrame, text: Column, readings: DataFrame | None = None) -> Self:
+        """Learn from the `text` of each article, in one pass. Copies of a text count once.
+
+        `readings` are rows of a `description` and the `names` marked in it, or null if skipped.
+        """
 
         def share(flag: str) -> Column:
             return ((F.count_if(flag) + 0.5) / (F.count(flag) + 1)).alias(flag)
@@ -116,12 +142,19 @@ class NameModel:
             F.count_if(~F.col("named")).alias("plain"),
             share("opens"),
             share("closes"),
+            F.count_if("leads").alias("leads"),
+            F.count("leads").alias("followed"),
         )
         texts = articles.select(text.alias("text")).distinct()
+        texts = texts.select(_tokens(F.col("text")).alias("tokens"))
+        if readings is not None:
+            marked = _marked_tokens(F.col("description"), F.col("names"))
+            texts = texts.union(readings.dropna(subset=["names"]).select(marked))
         counts = materialize(_observations(texts).groupBy("term").agg(statistics.alias("value")))
-        plain_total = counts.agg(F.sum("value.plain")).first()[0] or 1
+        sums = (F.zeroifnull(F.sum(f"value.{name}")) for name in ("plain", "leads", "followed"))
+        plain_total, leads, followed = counts.agg(*sums).first()
         uses = F.col("value.named") + F.col("value.plain")
-        return cls(Dictionary.of(counts, uses), plain_total)
+        return cls(Dictionary.of(counts, uses), plain_total or 1, (leads + 1) / (followed + 2))
 
     def with_names(self, articles: DataFrame, text: Column) -> DataFrame:
         """Add `names`: the distinct names in `text`, as written and in order of appearance."""
@@ -158,7 +191,13 @@ class NameModel:
         odds = F.when(named == 0, word_odds).otherwise(
             F.greatest(word_odds, pair_odds(place), pair_odds(place + 1))
         )
-        return odds * evidence > 1
+        return odds * evidence * F.when(token["adjoins"], self._cue(place - 1)).otherwise(1.0) > 1
+
+    def _cue(self, place: Column) -> Column:
+        """The factor by which the word at `place` changes the odds that the next is a name."""
+        leads, followed = _count(place, "leads"), _count(place, "followed")
+        before_plain = (followed - leads) / (1 - self.usual_lead)
+        return (leads / self.usual_lead + _PRIOR_FOLLOWED) / (before_plain + _PRIOR_FOLLOWED)
 
 
 def _count(place: Column, name: str, unseen: float = 0) -> Column:
@@ -171,3 +210,32 @@ def _name_piece(token: Column, place: Column) -> Column:
     continues = token["adjoins"] & F.get("_is_name", place - 1) & ~parts_here
     piece = F.concat(F.when(continues, " ").otherwise("|"), token["written"])
     return F.when(F.get("_is_name", place), piece)
+
+
+def accuracy_by_form(model: NameModel, readings: DataFrame) -> DataFrame:
+    """How well the model finds the `names` that readers marked in each `description`.
+
+    There is a row for `any` name, and for the forms that a rule of capitals misses: `one word`,
+    `lower case` and `all capitals`. A name counts as found only if it is spelled out exactly.
+    """
+    judged = readings.dropna(subset=["names"]).select("description", F.col("names").alias("marked"))
+    name = F.col("name")
+    forms = {
+        "any": F.lit(True),
+        "one word": ~name.contains(" "),
+        "lower case": name == F.lower(name),
+        "all capitals": name == F.upper(name),
+    }
+    is_marked, is_found = F.array_contains("marked", name), F.array_contains("names", name)
+    return (
+        model.with_names(judged, F.col("description"))
+        .withColumn("name", F.explode(F.array_union("marked", "names")))
+        .withColumn("form", F.explode(names_where(forms)))
+        .groupBy("form")
+        .agg(
+            F.count_if(is_marked).alias("marked_count"),
+            F.count_if(is_found).alias("found_count"),
+            F.try_divide(F.count_if(is_marked & is_found), F.count_if(is_found)).alias("precision"),
+            F.try_divide(F.count_if(is_marked & is_found), F.count_if(is_marked)).alias("recall"),
+        )
+    )

@@ -1,79 +1,69 @@
-"""Discovering topics from the text alone, by spherical k-means over TF-IDF vectors.
+"""Discovering topics from the text alone, by spherical k-means over hashed TF-IDF vectors.
 
 News items are short and mostly about one thing, which suits clustering better than a mixture of
 topics per text.
 """
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, ElementwiseProduct
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirehouse.learning.features import article_words
+from wirehouse.operators.ranking import top_per_group
 from wirehouse.scratch import materialize, temporary_folder
 from wirehouse.session import shuffle_width
 
 MAX_TOPICS = 24
 WORDS_PER_TOPIC = 10
-MAX_VOCABULARY = 1 << 17
+FEATURES = 1 << 15
 
-# Words outside these limits are too rare to tie texts together, or are the function words of a
-# language, which would make the topics follow languages.
-_MIN_TEXTS_PER_WORD = 3
-_MAX_SHARE_OF_TEXTS = 0.05
-_NEVER_TOO_COMMON = 50
-
-_LEAST_WEIGHT = 0.01
 
+def _word_weigher(texts: DataFrame) -> ElementwiseProduct:
+    """Weighs a feature by its rarity and by the evidence for it. No weight is zero.
 
-def _word_counter(texts: DataFrame) -> CountVectorizerModel:
-    any_words = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=MAX_VOCABULARY)
-    most = max(_MAX_SHARE_OF_TEXTS * texts.count(), _NEVER_TOO_COMMON)
-    topical = any_words.fit(texts, {any_words.minDF: _MIN_TEXTS_PER_WORD, any_words.maxDF: most})
-    return topical if topical.vocabulary else any_words.fit(texts)
+    A word that nearly all texts have, or hardly any, does little to tie the right texts together.
+    """
+    statistics = IDF(inputCol="counts").fit(texts)
+    holders = np.maximum(statistics.docFreq, 1)
+    weights = np.log((statistics.numDocs + 1) / holders) ** 2 * np.log1p(holders) ** 1.5
+    return ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
 
 
-def _word_weigher(texts: DataFrame) -> ElementwiseProduct:
-    # A word that is in every text must keep some weight, since a zero vector has no direction.
-    rarities = IDF(inputCol="counts").fit(texts).idf.toArray().clip(min=_LEAST_WEIGHT)
-    return ElementwiseProduct(scalingVec=rarities, inputCol="counts", outputCol="features")
+def _descriptions(assigned: DataFrame) -> DataFrame:
+    """Each topic's `topic_words`: those that many of its articles have, and few others."""
+    uses = assigned.select("topic_no", F.explode("words").alias("word"))
+    counts = uses.groupBy("topic_no", "word").count()
+    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    weighed = counts.withColumn("weight", F.col("count") * own_share**2)
+    best = top_per_group(weighed, ["topic_no"], [F.desc("weight"), "word"], WORDS_PER_TOPIC)
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
+    return best.groupBy("topic_no").agg(in_order.alias("topic_words"))
 
 
-def discover_topics(articles: DataFrame, max_topics: int = MAX_TOPICS, seed: int = 1) -> DataFrame:
+def discover_topics(
+    articles: DataFrame, max_topics: int = MAX_TOPICS, features: int = FEATURES, seed: int = 1
+) -> DataFrame:
     """The articles that have a word, with `topic_no` and `topic_words` in place of their text.
 
-    Copies of one text count once in training. An article without any word of the vocabulary gets
-    the largest topic.
+    Every word counts, hashed to one of `features` dimensions. Copies of one text count once in
+    training.
     """
-    spark = articles.sparkSession
     details = articles.drop("title", "description").columns
-    has_features = F.size(F.unwrap_udt("counts")["values"]) > 0
-    with temporary_folder(spark, "topics") as folder:
-        worded = materialize(articles.select(*details, article_words()), folder)
-        worded = worded.where(F.size("words") > 0)
-        if worded.isEmpty():
-            return materialize(_described(worded.withColumn("topic_no", F.lit(0)), details, [[""]]))
-        counter = _word_counter(worded)
-        counted = materialize(counter.transform(worded).drop("words"))
-        distinct = counted.select("counts").where(has_features).distinct()
-        texts = materialize(distinct.repartition(shuffle_width(spark), "counts"), folder)
-        weigher = _word_weigher(texts)
-        clusters = KMeans(
-            k=max_topics, predictionCol="topic_no", distanceMeasure="cosine", seed=seed
-        ).fit(weigher.transform(texts))
-        sizes = clusters.summary.clusterSizes
-    vocabulary = counter.vocabulary
-    descriptions = [
-        [vocabulary[index] for index in (-centre).argsort()[:WORDS_PER_TOPIC] if centre[index] > 0]
-        for centre in clusters.clusterCenters()
-    ]
-    assigned = clusters.transform(weigher.transform(counted.where(has_features))).unionByName(
-        counted.where(~has_features).withColumn("topic_no", F.lit(sizes.index(max(sizes)))),
-        allowMissingColumns=True,
-    )
-    return _described(assigned, details, descriptions)
-
-
-def _described(assigned: DataFrame, details: list[str], descriptions: list[list[str]]) -> DataFrame:
-    topic_words = F.get(F.array(*map(F.lit, descriptions)), "topic_no")
-    return assigned.select(*details, "topic_no", topic_words.alias("topic_words"))
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=features, binary=True)
+    learner = KMeans(k=max_topics, predictionCol="topic_no", distanceMeasure="cosine", seed=seed)
+    with temporary_folder(articles.sparkSession, "topics") as folder:
+        worded = articles.select(*details, article_words())
+        counted = materialize(hashing.transform(worded), folder).where(F.size("words") > 0)
+        assigned = counted.withColumn("topic_no", F.lit(0))
+        if not counted.isEmpty():
+            texts = counted.select("counts").distinct()
+            texts = texts.repartition(shuffle_width(articles.sparkSession), "counts")
+            texts = materialize(texts, folder)
+            weigher = _word_weigher(texts)
+            assigned = learner.fit(weigher.transform(texts)).transform(weigher.transform(counted))
+        assigned = materialize(assigned.select(*details, "topic_no", "words"))
+    # The broadcast has one row per topic.
+    described = assigned.join(F.broadcast(materialize(_descriptions(assigned))), "topic_no")
+    return described.select(*details, "topic_no", "topic_words")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from wirehouse.functions.fields import known_category
 from wirehouse.functions.text import entities
+from wirehouse.functions.times import instant
 from wirehouse.learning import labels, topics
 from wirehouse.learning.features import article_text
-from wirehouse.learning.names import NameModel
+from wirehouse.learning.names import NameModel, accuracy_by_form
 from wirehouse.operators.ages import cutoff
 from wirehouse.operators.versions import current_articles
 from wirehouse.plans.inputs import EXPORTED_AT, RETENTION, load, load_spread
@@ -60,3 +61,20 @@ def learn_entities(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array_except("names", entities(text)).alias("missed_by_rule"),
         )
     )
+
+
+def entity_accuracy(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
+    """How well the name model agrees with the last week's readers, on texts that it never saw.
+
+    It is trained on the other stored articles and on the earlier readings.
+    """
+    readings = load_spread(spark, data_dir, "entity_labels")
+    is_recent = F.col("labelled_at") >= instant(cutoff(now, RETENTION.hot_days))
+    held_out = readings.where(is_recent)
+
+    def unseen(rows: DataFrame) -> DataFrame:
+        return rows.join(held_out.select("description"), "description", "left_anti")
+
+    articles = unseen(load_spread(spark, data_dir, "stored_articles"))
+    model = NameModel.train(articles, article_text(), unseen(readings.where(~is_recent)))
+    return accuracy_by_form(model, held_out)
