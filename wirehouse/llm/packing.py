@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from wirehouse.llm import ragged
 from wirehouse.llm.frames import text_or_empty, unused_name
@@ -21,7 +21,8 @@ from wirehouse.scratch import materialize
 
 MAX_LENGTH = 4096
 
-_MAX_REMEMBERED_BYTES = 48 << 20
+_MAX_REMEMBERED_BYTES = 80 << 20
+_WORDS_PER_CALL = 500
 _PIECES_PER_SHARD = 1_000_000
 _MIN_SHARDS, _MAX_SHARDS = 256, 16_384
 
@@ -37,41 +38,48 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         probe = " It's 12\tor\n\n(more)  words,\r\n\v\f! "
-        whole, by_word = (self._encode(texts).flatten() for texts in ([probe], probe.split()))
-        self._drops_white_space = whole == by_word
-        self._forget()
+        by_word = [token for word in probe.split() for token in self._encode(word).ids]
+        self._drops_white_space = self._encode(probe).ids == by_word
+        self._remembered: list[tuple[pa.Array, pa.ListArray]] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and their offsets by text."""
         if not self._drops_white_space:
-            return ragged.from_lists(self._encode(texts.to_pylist()))
+            whole = [np.array(self._encode(text).ids, np.uint32) for text in texts.to_pylist()]
+            return np.concatenate(whole), ragged.offsets_of([len(ids) for ids in whole])
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         ids, offsets = ragged.from_lists(self._look_up(words.dictionary).take(words.indices))
         return ids, offsets[split.offsets]
 
-    def _encode(self, texts: list[str]) -> pa.ListArray:
-        def encoded(start: int) -> pa.ListArray:
-            batch = self._tokenizer.encode_batch_fast(texts[start:][:4096], add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in batch], pa.list_(pa.uint32()))
+    def _encode(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
 
-        return pa.concat_arrays([encoded(start) for start in range(0, len(texts) + 1, 4096)])
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), self._encode([])
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        # A call costs as much as a word does, so words go in together and are told apart by offset.
+        encoding = self._encode(" ".join(words.to_numpy(zero_copy_only=False)))
+        token_starts = [start for start, _ in encoding.offsets]
+        word_starts = ragged.offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        ids = np.array(encoding.ids, np.uint32)
+        return ragged.to_lists(ids, np.searchsorted(token_starts, word_starts))
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
-        # The few new words are indexed and the many old ones probe, which is the cheaper way round.
-        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new).cast(pa.string())])
-        self._ids = pa.concat_arrays([self._ids, self._encode(words.take(new).to_pylist())])
-        return self._ids.take(places)
+        """The ids of each of some distinct words."""
+        places, lists = [], []
+        if self._remembered:
+            # The few new words are indexed and the many old ones probe, the cheaper way round.
+            old_words, old_ids = map(pa.chunked_array, zip(*self._remembered, strict=True))
+            found = pc.index_in(old_words, words)
+            places, lists = [found.drop_null().to_numpy()], old_ids.filter(found.is_valid()).chunks
+        new = np.delete(np.arange(len(words)), places)
+        new_words = words.take(new)
+        calls = (new_words[at:][:_WORDS_PER_CALL] for at in range(0, len(new) + 1, _WORDS_PER_CALL))
+        new_ids = pa.concat_arrays([self._encode_words(call) for call in calls])
+        # Common words come early, so once the memory is full the first words are the ones to keep.
+        size = sum(array.nbytes for pair in self._remembered for array in pair)
+        if len(new) and size < _MAX_REMEMBERED_BYTES:
+            self._remembered.append((new_words, new_ids))
+        return pa.concat_arrays([*lists, new_ids]).take(np.argsort(np.concatenate([*places, new])))
 
 
 def _binary_pieces(sizes: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,12 +107,15 @@ def decompose(
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"The longest sequence must be a power of two, not {max_length}")
 
+    # A worker keeps a broadcast from task to task, and with it the encoder that is put there.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer_json})
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
         for batch in batches:
-            encoder = encoder or _Encoder(tokenizer_json)
             for rows in ragged.slice_bounds(batch["text"], 2 * ragged.SLICE_BYTES):
-                ids, offsets = encoder.encode(batch["text"][rows])
+                ids, offsets = shared.value["encoder"].encode(batch["text"][rows])
                 ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
                 owner, lengths = _binary_pieces(sizes, max_length)
                 bounds = ragged.offsets_of(lengths)
