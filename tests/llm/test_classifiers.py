@@ -1,4 +1,4 @@
-"""The toxicity and quality models on held-out and odd texts. The insults and the junk are made up."""
+"""The toxicity and quality models on held-out and odd texts. Insults and junk are made up."""
 
 import random
 from zlib import crc32
@@ -34,7 +34,9 @@ def test_folds_follow_the_checksum_of_the_id(spark):
 
 def test_the_optimizer_finds_the_minimum():
     scales, target = np.array([1.0, 10.0, 100.0]), np.array([3.0, -2.0, 0.5])
-    found = training.minimize(lambda x: (scales @ (x - target) ** 2, 2 * scales * (x - target)), np.zeros(3))
+    found = training.minimize(
+        lambda x: (scales @ (x - target) ** 2, 2 * scales * (x - target)), np.zeros(3)
+    )
     assert found == pytest.approx(target, abs=1e-2)
 
 
@@ -79,7 +81,9 @@ def test_chunks_cover_every_stretch_of_bytes(size):
 
 def test_the_gradients_of_the_network_match_finite_differences():
     dice = np.random.default_rng(3)
-    model = quality.QualityModel(*(a + dice.normal(0, 0.1, a.shape) for a in quality.untrained_model()))
+    model = quality.QualityModel(
+        *(a + dice.normal(0, 0.1, a.shape) for a in quality.untrained_model())
+    )
     chunks = dice.integers(256, size=(4, quality.CHUNK_BYTES), dtype=np.uint8)
     offsets, labels = np.array([0, 3, 4]), np.array([1, 0])
 

@@ -1,6 +1,7 @@
 """Finding benchmark items in documents. The questions are made up for the test."""
 
 import random
+from collections import Counter
 
 from tests.builders import bag, dicts, frame, listed
 from tests.llm.corpora import documents, prose
@@ -38,10 +39,9 @@ def test_copies_and_consistent_rewordings_are_found(spark):
     }
     docs = documents(spark, [(doc_id, text) for text in verdicts for doc_id in (1, 1, None)])
     leaks = find_leaks(docs, benchmark(spark, [ORIGINAL, SHORT, "Yes or no?", "", None]))
-    assert bag(contamination_report(docs, leaks), "item_id", "reworded", "contaminated", "n_items") == {
-        (item, reworded, item is not None, item is not None): 3 * list(verdicts.values()).count((item, reworded))
-        for item, reworded in verdicts.values()
-    }
+    report = contamination_report(docs, leaks)
+    assert bag(report, "item_id", "reworded") == Counter(3 * list(verdicts.values()))
+    assert bag(report, "contaminated", "n_items") == {(True, 1): 18, (False, 0): 18}
     kept = drop_contaminated(docs, leaks)
     assert kept.columns == docs.columns
     assert bag(kept, "text") == {(text,): 3 for text, (item, _) in verdicts.items() if item is None}
@@ -51,7 +51,9 @@ def test_a_passage_is_found_at_any_offset_and_measured_exactly(spark):
     dice = random.Random(2)
     item = [f"{word}x" for word in prose(dice, 40).split()]
     cases = [(lead, start, size) for lead in range(7) for start in (0, 1, 2, 32) for size in (7, 8)]
-    texts = (" ".join([prose(dice, lead), *item[start : start + size]]) for lead, start, size in cases)
+    texts = (
+        " ".join([prose(dice, lead), *item[start : start + size]]) for lead, start, size in cases
+    )
     docs = documents(spark, enumerate(texts))
     leaks = find_leaks(docs, benchmark(spark, [" ".join(item)]), min_matched_words=1)
     assert listed(leaks, "doc_id") == [number for number, case in enumerate(cases) if case[2] == 8]

@@ -15,8 +15,8 @@ from wirehouse.llm.html_extraction import fit_extractor, label_by_markup
 from wirehouse.schemas import LONG, TEXT, struct
 
 HEADLINE = "River town opens its new bridge"
-FIRST = "After three years of work, the bridge over the lower river opened on Monday to a large crowd."
-SECOND = "The mayor said that the old ferry will still run in summer, since many visitors ask for it."
+FIRST = "After three years of work, the bridge over the river opened on Monday to a large crowd."
+SECOND = "The mayor said that the old ferry will still run in summer, since visitors ask for it."
 STORY = f"<h1>{HEADLINE}</h1><p>{FIRST}<h2>Ferry stays</h2><p>{SECOND}<ul><li>Open daily</ul>"
 MENU = '<ul><li><a href="/">Home</a><li><a href="/n">News</a><li><a href="/s">Sport</a></ul>'
 REMARK = "<p>I have crossed it twice already and must say that it was well worth the long wait.</p>"
@@ -55,10 +55,17 @@ def test_markup_is_cut_into_visible_blocks(html, expected):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' a&", "<p>", "</p>", "<h1>", "<td>", "<a href>", "</div>", "<!--"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [*"<>/=\"' a&", "<p>", "</p>", "<h1>", "<td>", "<a href>", "</div>", "<!--"]
+        )
+    )
+)
 def test_any_markup_can_be_described(fragments):
     blocks, elements = html_blocks.parse("".join(fragments))
-    assert len(html_blocks.describe(blocks, elements)) == len(html_blocks.joints(blocks)) == len(blocks)
+    described, joints = html_blocks.describe(blocks, elements), html_blocks.joints(blocks)
+    assert len(described) == len(joints) == len(blocks)
 
 
 def test_the_field_agrees_with_listing_all_labellings():
@@ -69,7 +76,8 @@ def test_the_field_agrees_with_listing_all_labellings():
         labels: weights @ labels + transitions[joints[1:], labels[:-1], labels[1:]].sum()
         for labels in product((0, 1), repeat=6)
     }
-    assert tuple(crf.viterbi(weights.tolist(), joints, transitions.tolist())) == max(scores, key=scores.get)
+    decoded = crf.viterbi(weights.tolist(), joints, transitions.tolist())
+    assert tuple(decoded) == max(scores, key=scores.get)
 
     labels = (0, 1, 1, 0, 1, 0)
     chains = crf.Chains(np.array([6]), np.array(labels), joints, items, items)
@@ -77,7 +85,9 @@ def test_the_field_agrees_with_listing_all_labellings():
     assert loss == pytest.approx(np.logaddexp.reduce(list(scores.values())) - scores[labels])
     steps = dice.normal(0, 1e-7, weights.shape), dice.normal(0, 1e-7, transitions.shape)
     moved, *_ = crf.negative_log_likelihood(chains, weights + steps[0], transitions + steps[1])
-    assert moved - loss == pytest.approx(by_weight @ steps[0] + (by_transition * steps[1]).sum(), rel=1e-3)
+    assert moved - loss == pytest.approx(
+        by_weight @ steps[0] + (by_transition * steps[1]).sum(), rel=1e-3
+    )
 
 
 def test_articles_are_extracted_from_unseen_layouts(spark):

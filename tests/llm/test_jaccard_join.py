@@ -34,7 +34,7 @@ def plain_links(sets: list[set], threshold: Fraction) -> set[tuple[int, int]]:
 
 
 def families(dice: random.Random, count: int, size: int) -> list[str]:
-    """Texts that each differ a little from an earlier one of their family, under one shared line."""
+    """Texts that each differ a little from an earlier one of their family, after a shared line."""
     shared, texts = prose(dice, 25), []
     for _ in range(count):
         family = [f"{shared} {prose(dice, dice.choice([2, 10, 40, 110]))}".split()]

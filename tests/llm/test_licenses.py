@@ -32,7 +32,9 @@ UNSEEN = {
 
 
 def test_every_notice_passes_the_filter_for_paragraphs():
-    assert all(re.search(LICENSE_TALK, text.lower()) for texts in NOTICES.values() for text in texts)
+    assert all(
+        re.search(LICENSE_TALK, text.lower()) for texts in NOTICES.values() for text in texts
+    )
 
 
 def test_known_and_unseen_wording_gets_its_family(spark):
@@ -46,5 +48,6 @@ def test_known_and_unseen_wording_gets_its_family(spark):
     assert len(report) == len(texts) + 2
     by_text = {texts[row["doc_id"] or 0]: row for row in report}
     assert {text: row["license"] for text, row in by_text.items()} == expected
-    assert by_text["All rights reserved.\nUse it under the MIT license."]["licenses"] == ["MIT", RESERVED]
-    assert by_text[None]["licenses"] == by_text["His fishing license ran out last year."]["licenses"] == []
+    confirmed = {text: row["licenses"] for text, row in by_text.items()}
+    assert confirmed["All rights reserved.\nUse it under the MIT license."] == ["MIT", RESERVED]
+    assert confirmed[None] == confirmed["His fishing license ran out last year."] == []

@@ -1,4 +1,4 @@
-"""Finding and masking personal data. Every address, number and code here is made up for the test."""
+"""Finding and masking personal data. Every address, number and code is made up for the test."""
 
 import random
 import re
@@ -37,9 +37,13 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 def spans_by_text(spark, texts: list[str | None], by_rule: bool, **options) -> dict:
     docs = documents(spark, enumerate(texts))
-    marked = personal_data.with_spans(docs, personal_data.find_personal_data(docs, **options), "found")
+    marked = personal_data.with_spans(
+        docs, personal_data.find_personal_data(docs, **options), "found"
+    )
     return {
-        row["text"]: {(s["kind"], s["start"], s["end"]) for s in row["found"] if s["by_rule"] == by_rule}
+        row["text"]: {
+            (s["kind"], s["start"], s["end"]) for s in row["found"] if s["by_rule"] == by_rule
+        }
         for row in dicts(marked)
     }
 
@@ -50,12 +54,16 @@ def learned(spark, texts: list[str], **options) -> dict[str, str]:
 
 
 def test_the_rules_find_what_plain_patterns_do(spark):
-    fragments = ["a@b.c", "_d@e.f", "4111 1111-1111 1111", "4111111111111112", "1.2.3.4", "0255.", "256"]
+    fragments = [
+        "a@b.c", "_d@e.f", "4111 1111-1111 1111", "4111111111111112", "1.2.3.4", "0255.", "256"
+    ]
     fragments += ["+1 (555) 010-9999", "+4", "é", "😀", *" .-@\n", "  ", "x"]
     dice = random.Random(1)
     texts = ["".join(dice.choices(fragments, k=dice.randrange(15))) for _ in range(500)]
     texts += [None, "", "é a@b.c, " * 127, "a@b.c " * 128, "😀 1.2.3.4 x" * 3_000]
-    assert spans_by_text(spark, texts, by_rule=True) == {text: set(plain_spans(text)) for text in texts}
+    assert spans_by_text(spark, texts, by_rule=True) == {
+        text: set(plain_spans(text)) for text in texts
+    }
 
 
 def test_very_long_runs_neither_overflow_nor_stall(spark):
@@ -82,7 +90,9 @@ def test_a_context_of_copies_or_of_mostly_other_values_proves_nothing(spark):
 
 def test_own_seeds_teach_a_new_kind(spark):
     codes = [f"KD{number:05}" for number in range(11)]
-    seeds = frame(spark, ({"value": c, "kind": "customer"} for c in codes[:10]), struct(value=TEXT, kind=TEXT))
+    seeds = frame(
+        spark, ({"value": c, "kind": "customer"} for c in codes[:10]), struct(value=TEXT, kind=TEXT)
+    )
     texts = [*(f"Customer no. {code}" for code in codes), "Part no XY12345 is out of stock"]
     found = learned(spark, [*texts, *(f"Item no ZZ{n:05}" for n in range(40))], seeds=seeds)
     assert found == dict.fromkeys(codes, "customer")

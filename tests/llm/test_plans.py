@@ -37,11 +37,15 @@ def test_query_matches_its_statement(spark, small_export, query, statement):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "rare"), [(plans.toxicity_scores, "toxic", 1), (plans.quality_scores, "quality", 0)]
+    ("query", "label", "rare"), [
+        (plans.toxicity_scores, "toxic", 1), (plans.quality_scores, "quality", 0)
+    ]
 )
 def test_the_rare_class_is_found_among_held_out_documents(spark, large_export, query, label, rare):
     held_out = query(spark, large_export).where("held_out")
-    counts = bag(held_out.join(plans.load(spark, large_export, "labels"), "doc_id"), label, "predicted")
+    counts = bag(
+        held_out.join(plans.load(spark, large_export, "labels"), "doc_id"), label, "predicted"
+    )
     assert counts[rare, rare] >= 0.9 * (counts[rare, rare] + counts[rare, 1 - rare])
     assert counts[rare, rare] >= 0.9 * (counts[rare, rare] + counts[1 - rare, rare])
 
@@ -84,10 +88,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small_export):
     given, civil, distinct, unleaked, masked = (mapping(r, "doc_id", "text") for r in results[:-1])
 
     toxic = mapping(plans.load(spark, small_export, "labels"), "doc_id", "toxic")
-    assert {toxic[name] for name in toxic.keys() - civil.keys()} == {1} and civil.items() < given.items()
+    assert {toxic[name] for name in toxic.keys() - civil.keys()} == {1}
+    assert civil.items() < given.items()
     assert distinct.items() < civil.items() and len(set(distinct.values())) == len(distinct)
     items = [text.lower() for text in listed(plans.load(spark, small_export, "benchmark"), "text")]
-    leaking = {name for name, text in distinct.items() if any(i in (text or "").lower() for i in items)}
+    leaking = {
+        name for name, text in distinct.items() if any(i in (text or "").lower() for i in items)
+    }
     assert leaking and distinct.keys() - unleaked.keys() == leaking
     changed = {name for name in unleaked if masked[name] != unleaked[name]}
     assert changed and changed == {name for name, text in unleaked.items() if plain_spans(text)}

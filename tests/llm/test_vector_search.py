@@ -34,14 +34,21 @@ def searched(vectors: np.ndarray, queries: np.ndarray, k: int) -> Hits:
 
 @pytest.mark.parametrize(
     "vectors",
-    [clustered(2000), clustered(300, 10**7), clustered(3), np.zeros((99, 2), int), clustered(500) % 2],
+    [
+        clustered(2000),
+        clustered(300, 10**7),
+        clustered(3),
+        np.zeros((99, 2), int),
+        clustered(500) % 2,
+    ],
     ids=["clusters", "beyond doubles", "fewer than k", "zeros", "ties"],
 )
 def test_a_tree_finds_exactly_the_best(vectors, monkeypatch):
     monkeypatch.setattr(mtree, "_MAX_PENDING_HITS", 100)
     queries = np.arange(0, len(vectors), 7)
     expected = [
-        (place, *hit) for place, query in enumerate(queries) for hit in plain_best(vectors, query, 5)
+        (place, *hit)
+        for place, query in enumerate(queries) for hit in plain_best(vectors, query, 5)
     ]
     assert list(zip(*searched(vectors, queries, 5).best().tolist(), strict=True)) == expected
 
@@ -58,8 +65,12 @@ def test_only_finite_vectors_are_quantized(spark):
 
 
 def test_many_trees_and_blocks_give_the_exact_result(spark):
-    vectors = np.vstack([clustered(400), np.tile([50, 0, 0, 0, 0, 0], (200, 1)), np.zeros((1, 6), int)])
-    rows = [{"vec_id": n, "embedding": np.trim_zeros(v, "b").tolist()} for n, v in enumerate(vectors)]
+    vectors = np.vstack(
+        [clustered(400), np.tile([50, 0, 0, 0, 0, 0], (200, 1)), np.zeros((1, 6), int)]
+    )
+    rows = [
+        {"vec_id": n, "embedding": np.trim_zeros(v, "b").tolist()} for n, v in enumerate(vectors)
+    ]
     rows += [rows[0], {"vec_id": None, "embedding": [999]}, {"vec_id": 700}]
     table = frame(spark, [*rows, {"vec_id": 710, "embedding": [999, None]}], VECTOR)
     sizes = {"vectors_per_tree": 40, "queries_per_block": 8, "leaf_entries": 8}
