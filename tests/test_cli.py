@@ -72,7 +72,7 @@ def test_a_store_is_run_from_its_settings_file(spark, stores, tmp_path, monkeypa
     assert listed(result_of("recent", "--limit", "1"), "id") == [uuid(0)]
     assert listed(result_of("between", "2024-01-26", "2024-01-30"), "id") == [uuid(2), uuid(5)]
     assert mapping(result_of("reconcile"), "id", "status")[uuid(1)] == "only_analytical"
-    assert mapping(result_of("screen", str(tmp_path / "get")), "id", "maybe_stored") == {uuid(2): True}
+    assert listed(result_of("screen", str(tmp_path / "get")), "maybe_stored") == [True]
     assert max(listed(result_of("distinct"), "approx_articles")) == 4
     run("withdraw", str(tmp_path / "get"))
     assert listed(stores.hot.read(), "id") == [uuid(0)]

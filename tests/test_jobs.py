@@ -68,13 +68,17 @@ def test_compaction_splits_a_partition_beyond_the_target_size(stores):
 
 
 def test_a_small_category_in_a_large_folder_ends_in_one_file(stores):
-    appends = [[article("a", description=noise(100 * part + n)) for n in range(60)] for part in range(6)]
+    appends = [
+        [article("a", description=noise(100 * part + n)) for n in range(60)] for part in range(6)
+    ]
     appends[0] += [article(str(number), category="Politics") for number in range(20)]
     for part in (1, 4):
         appends[part].append(article("b", category="POLITICS"))
     table = filled(stores, *appends)
     compact(table, target_bytes=200_000)
-    files_by_category = bag(table.scan().select("category", "_metadata.file_path").distinct(), "category")
+    files_by_category = bag(
+        table.scan().select("category", "_metadata.file_path").distinct(), "category"
+    )
     assert files_by_category["Politics",] == files_by_category["POLITICS",] == 1
     assert 1 < files_by_category["politics",] < 6
 
@@ -224,7 +228,9 @@ def test_a_merge_never_lets_an_older_version_win(spark, stores):
 def test_batch_upserts_and_merges_leave_the_buckets_untouched(spark, stores):
     hot, current = stores.hot.create(), stores.current_articles.create()
     old = [article(uuid(number), title="old") for number in range(200)]
-    new = [article(uuid(number), title="new", processing_timestamp=NOW) for number in range(150, 250)]
+    new = [
+        article(uuid(number), title="new", processing_timestamp=NOW) for number in range(150, 250)
+    ]
     hot.overwrite_keys(frame(spark, old, HOT_ARTICLE))
     current.overwrite_keys(frame(spark, old))
     settled = [data_files(table.table) for table in (hot, current)]
@@ -274,7 +280,9 @@ def test_the_recent_view_is_rebuilt_only_after_a_change(spark, stores):
         return [row.id for row in view.page(1).collect()]
 
     assert shown() == []
-    hot.overwrite_keys(frame(spark, [article("old", published=ago(40)), article("new")], HOT_ARTICLE))
+    hot.overwrite_keys(
+        frame(spark, [article("old", published=ago(40)), article("new")], HOT_ARTICLE)
+    )
     assert shown(max_lag_seconds=3600) == []
     assert shown() == ["new", "old"]
     serving.clean_up(hot, NOW)
@@ -307,7 +315,9 @@ def test_quarantined_records_move_once_they_can_be_read(spark, stores):
     again = intake.reprocess_quarantine(valid, quarantine, {"url": "link"})
     assert mapping(again, "offset_no", "recovered") == {3: False, 4: False, 5: True, 6: False}
     intake.sort_records(valid, quarantine, frame(spark, sent, RECORD))
-    assert mapping(quarantine.read(), "offset_no", "value") == {n: sent[n]["value"] for n in (3, 4, 6)}
+    assert mapping(quarantine.read(), "offset_no", "value") == {
+        n: sent[n]["value"] for n in (3, 4, 6)
+    }
 
 
 def test_clean_up_keeps_undated_articles_and_those_at_the_limit(spark, stores):

@@ -124,12 +124,16 @@ def test_a_word_votes_for_any_number_of_tags(spark):
     # Each word has twelve tags of its own that sort before the one that both have.
     old = [row for word in "ab" for row in tagged(word, [*(f"{word}{n}" for n in range(12)), "z"])]
     old += [row for word in "cdefgh" for row in tagged(word, ["w", "x", "y"])]
-    suggested = labels.suggest_tags(frame(spark, [*old, article("new", description="a b")]), TRAIN_BEFORE)
+    suggested = labels.suggest_tags(
+        frame(spark, [*old, article("new", description="a b")]), TRAIN_BEFORE
+    )
     assert mapping(suggested, "id", "suggested_tags")["new"][0] == "z"
 
 
 def test_a_classifier_learns_any_number_of_classes(spark):
-    examples = spark.range(600).selectExpr("string(id % 150) AS class", "array(class, 'the') AS words")
+    examples = spark.range(600).selectExpr(
+        "string(id % 150) AS class", "array(class, 'the') AS words"
+    )
     predicted = labels.train_classifier(examples, "class").predict(examples, 1)
     assert all(row["labels"] == [row["class"]] for row in dicts(predicted))
 

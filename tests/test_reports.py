@@ -35,14 +35,24 @@ def rows_of(result) -> set[tuple]:
 
 def requests_for(spark, *asked: tuple[str | None, str | None]):
     rows = [
-        {"request_id": number, "requested_at": ago(hours=1), "article_id": name, "category": category}
+        {
+            "request_id": number,
+            "requested_at": ago(hours=1),
+            "article_id": name,
+            "category": category,
+        }
         for number, (name, category) in enumerate(asked)
     ]
     return frame(spark, [*rows, rows[0]], schemas.LOOKUP_REQUEST)
 
 
 def test_the_rollup_tells_subtotals_from_null_values(spark):
-    rows = [article("a"), article("a"), article("b", key="other", language=None), article(None, category=None)]
+    rows = [
+        article("a"),
+        article("a"),
+        article("b", key="other", language=None),
+        article(None, category=None),
+    ]
     assert rows_of(reports.publishing_rollup(frame(spark, rows))) == {
         (3, YESTERDAY, "politics", "en", 2, 1, 1),
         (3, YESTERDAY, "politics", None, 1, 1, 1),
@@ -57,7 +67,9 @@ def test_the_rollup_tells_subtotals_from_null_values(spark):
 def test_top_tags_count_each_article_once_and_break_ties_by_name(spark):
     tags = [("a", "Z, y"), ("a", "y, x"), ("b", '["z"]'), (None, "y")]
     rows = frame(spark, (article(name, tags=text) for name, text in tags))
-    assert rows_of(reports.top_tags(rows, limit=2)) == {("politics", "z", 2, 1), ("politics", "x", 1, 2)}
+    assert rows_of(reports.top_tags(rows, limit=2)) == {
+        ("politics", "z", 2, 1), ("politics", "x", 1, 2)
+    }
 
 
 def test_trends_compare_the_last_week_with_the_one_before(spark):
@@ -88,8 +100,12 @@ def test_the_tone_of_a_topic_looks_back_seven_days(spark):
 
 
 def test_feed_quality_counts_each_fault(spark):
-    sent = [article("a"), article("a"), article("b", published=NOW), article(None, published=ago(9))]
-    records = [*map(record, range(4), sent), raw_record(4, None, key=None), raw_record(5, None, key=None)]
+    sent = [
+        article("a"), article("a"), article("b", published=NOW), article(None, published=ago(9))
+    ]
+    records = [
+        *map(record, range(4), sent), raw_record(4, None, key=None), raw_record(5, None, key=None)
+    ]
     assert rows_of(audits.feed_quality(frame(spark, records, schemas.RECORD), Retention())) == {
         ("feed", 4, 1, 1, 1, 1, 0.75),
         (None, 2, 2, 0, 0, 0, 0.0),
@@ -132,7 +148,9 @@ def test_lookups_go_to_the_serving_table_first_and_respect_the_category(spark):
 
 
 def test_demand_goes_by_an_articles_first_publication(spark):
-    stored = [article("a", published=ago(7, hours=1)), article("b"), article("b", published=ago(40))]
+    stored = [
+        article("a", published=ago(7, hours=1)), article("b"), article("b", published=ago(40))
+    ]
     requests = requests_for(spark, ("a", None), ("a", None), ("b", None), ("unheard of", None))
     assert rows_of(serving.demand_by_tier(requests, frame(spark, stored), Retention())) == {
         (YESTERDAY, "hot", 2, 1, 0.5),
@@ -149,7 +167,9 @@ def test_each_feed_lists_its_newest_articles_with_ties_by_id(spark):
 
 def test_a_row_exactly_at_a_limit_is_in_the_younger_tier(spark):
     times = {"hot": ago(7), "warm": ago(7, microseconds=1), "cold": ago(365), "unknown": None}
-    rows = [article(tier, published=time, title="é", description=None) for tier, time in times.items()]
+    rows = [
+        article(tier, published=time, title="é", description=None) for tier, time in times.items()
+    ]
     articles = frame(spark, [*rows, rows[0]])
     assigned = articles.distinct().withColumn("tier", ages.tier_at(instant(NOW), Retention()))
     assert mapping(assigned, "id", "tier") == {tier: tier for tier in times}
@@ -169,8 +189,13 @@ def test_daily_metrics_count_retries_but_not_lines_logged_twice(spark):
 
 def test_ties_between_versions_go_to_the_greatest_columns_in_order(spark):
     winners = [article("time"), article("key", key="z", title="a"), article("null", author="")]
-    losers = [article("time", processing_timestamp=None, key="z"), article("key", title="z"), article("null")]
-    assert bag(versions.current_articles(frame(spark, [*losers, *winners, article(None)]))) == bag(winners)
+    losers = [
+        article("time", processing_timestamp=None, key="z"),
+        article("key", title="z"),
+        article("null"),
+    ]
+    current = versions.current_articles(frame(spark, [*losers, *winners, article(None)]))
+    assert bag(current) == bag(winners)
 
 
 def test_a_late_row_adds_only_its_own_hour_to_a_scan(spark, monkeypatch):

@@ -150,7 +150,9 @@ def test_records_that_were_backfilled_during_a_pause_are_not_stored_again(spark,
     assert listed(table.scan(), "offset_no") == [0, 1, 2, 3, 4]
 
 
-def test_a_failed_pass_is_reported_and_retried_while_the_ingest_goes_on(topic, stores, caplog, monkeypatch):
+def test_a_failed_pass_is_reported_and_retried_while_the_ingest_goes_on(
+    topic, stores, caplog, monkeypatch
+):
     def fail(_now) -> None:
         raise Stopped("maintenance")
 

@@ -15,7 +15,9 @@ from wirehouse.sources.tables import Table
 def test_every_table_of_a_store_has_a_policy(stores):
     names = (name for name, member in vars(Stores).items() if isinstance(member, property))
     named = (getattr(stores, name) for name in names)
-    tables = [upkeep.Policy(store.create()).table for store in named if not isinstance(store, Snapshot)]
+    tables = [
+        upkeep.Policy(store.create()).table for store in named if not isinstance(store, Snapshot)
+    ]
     covered = [policy.table.name for policy in upkeep.policies(stores, Retention())]
     assert sorted(covered) == sorted(table.name for table in tables)
 
@@ -51,7 +53,9 @@ def test_withdrawn_articles_leave_every_store_and_nothing_else_does(spark, store
     for title in ("settled", "in the inbox"):
         served = (article(name, title=title) for name in ("gone", "other"))
         hot.overwrite_keys(frame(spark, served, HOT_ARTICLE))
-    cells = ({"row_key": name, "qualifier": "title", "written_at": NOW} for name in ("gOne", "other"))
+    cells = (
+        {"row_key": name, "qualifier": "title", "written_at": NOW} for name in ("gOne", "other")
+    )
     stores.cells.create().overwrite_keys(frame(spark, cells, CELL))
     stores.backup.write(hot.read())
     view.refresh(hot)

@@ -15,7 +15,6 @@ from wirehouse.functions.fields import distinct_tags, known_category
 from wirehouse.learning.features import split_by_time
 from wirehouse.operators import tallies
 from wirehouse.operators.dictionary import VOTES, Dictionary
-from wirehouse.operators.joins import salted_join
 from wirehouse.operators.versions import current_articles
 from wirehouse.scratch import materialize
 
