@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import ago, article, listed, mapping, record, uuid, write_file
 from wirehouse import cli
+from wirehouse.schemas import LOOKUP_REQUEST
 from wirehouse.settings import Settings
 
 EXAMPLE = Path(__file__).parents[1] / "settings.example.toml"
@@ -76,5 +77,8 @@ def test_a_store_is_run_from_its_settings_file(spark, stores, tmp_path, monkeypa
     assert max(listed(result_of("distinct"), "approx_articles")) == 4
     run("withdraw", str(tmp_path / "get"))
     assert listed(stores.hot.read(), "id") == [uuid(0)]
+    write_file(tmp_path / "requests", [{"request_id": 7, "requested_at": ago(1)}], LOOKUP_REQUEST)
+    run("log-lookups", str(tmp_path / "requests"))
+    assert listed(stores.lookups.read(), "request_id") == [7]
     with pytest.raises(ValueError, match="hourly-counts"):
         run("follow", "nothing")

@@ -96,6 +96,13 @@ def test_a_history_that_is_cut_equals_one_in_one_piece(spark, dice):
     assert bag(result, *result.columns) == expected
 
 
+def test_a_burst_within_one_second_is_cut_into_even_blocks(spark):
+    position = F.when(F.col("id") < 90_000, F.col("id")).otherwise(F.col("id") * 10**9)
+    rows = spark.range(100_000)
+    sizes = rows.groupBy(sequences.even_blocks(rows, F.lit(True), position)).count()
+    assert sizes.agg(F.max("count")).first()[0] < 100_000 / 16
+
+
 def test_streaks_are_joined_across_blocks(spark, dice):
     positions = sorted({*dice.sample(range(-40, 90), 80), *range(100, 130)})
     consecutive = groupby(enumerate(positions), key=lambda pair: pair[1] - pair[0])

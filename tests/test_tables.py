@@ -59,6 +59,17 @@ def test_a_catalog_that_never_saw_the_table_finds_it_on_disk(spark, stores):
     assert bag(Stores(spark, elsewhere).articles.require().read()) == bag(ODD_ROWS)
 
 
+def test_a_writer_catches_up_with_one_that_has_its_own_catalog(spark, stores):
+    ours = stores.articles.create()
+    ours.append(frame(spark, [article("dropped", published=ago(9))]))
+    elsewhere = replace(stores.settings, namespace=f"{stores.settings.namespace}_again")
+    theirs = Stores(spark, elsewhere).articles.require()
+    theirs.drop_partitions(theirs.partitions())
+    theirs.append(frame(spark, [article("theirs")]))
+    ours.append_missing(frame(spark, [article("theirs"), article("ours")]), F.col("id"))
+    assert listed(ours.read(), "id") == ["ours", "theirs"] and len(ours.partitions()) == 1
+
+
 def test_a_changed_number_of_buckets_is_refused(spark, stores):
     stores.hot.create()
     with pytest.raises(ValueError, match="3 buckets of id"):

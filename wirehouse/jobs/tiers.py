@@ -111,9 +111,11 @@ def scan_tier(stores: Stores, tier: str) -> DataFrame:
     tables = stores.stored_tiers(tier)
     if not tables:
         raise MissingTableError(f"Table {stores.tier(tier).name} does not exist")
-    file_format = F.substring_index("_metadata.file_name", ".", -1)
     filled = [table for table in tables if table.require().partitions()] or tables[:1]
-    parts = [table.scan().withColumn("file_format", file_format) for table in filled]
+    parts = (
+        table.scan().withColumn("file_format", F.lit(table.layout.encoding.file_format))
+        for table in filled
+    )
     return reduce(lambda rows, more: rows.unionByName(more.join(rows, ROW_ID, "left_anti")), parts)
 
 

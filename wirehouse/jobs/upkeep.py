@@ -106,8 +106,8 @@ def withdraw(stores: Stores, articles: DataFrame) -> None:
     """Delete every version and copy of the articles that have an `id` in `articles`, in any case.
 
     The list may be of any size. Only partitions that hold such an article are rewritten. The
-    backup, the latest batch and the recent view lose them too, so that nothing brings them back.
-    Quarantined records are raw bytes without an id; they leave by their retention.
+    backup, the latest batch and the recent view lose them too. Records in the topic and the
+    quarantine are raw bytes; they leave by their retention.
     """
     ids = materialize(articles.select(F.lower("id").alias("withdrawn")).dropna().distinct())
     for policy in policies(stores, Retention()):

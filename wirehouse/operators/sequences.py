@@ -10,8 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wirehouse.functions.times import MINUTE, floor_div, micros
+from wirehouse.functions.times import floor_div
 from wirehouse.operators.joins import FrequentKeys
+from wirehouse.session import shuffle_width
 
 POSITIONS_PER_BLOCK = 1 << 16
 
@@ -78,6 +79,27 @@ def greatest(value: Column) -> Carry:
     )
 
 
+def even_blocks(rows: DataFrame, is_cut: Column, position: Column) -> Column:
+    """A `block` for `in_order` that parts the rows that are cut evenly, by a whole-number position.
+
+    The cuts are estimated quantiles, so a burst within one minute is spread like any other stretch.
+    """
+    levels = (2 * shuffle_width(rows.sparkSession)).bit_length()
+    blocks = 1 << levels
+    shares = F.expr(f"array({', '.join(f'{number / blocks}D' for number in range(1, blocks))})")
+    quantiles = F.percentile_approx(position, shares, 4 * blocks)
+    [listed] = rows.where(is_cut).agg(F.to_json(quantiles)).first()
+    if listed is None:
+        return F.lit(None).cast("int")
+    cuts = F.from_json(F.lit(listed), "array<long>")
+
+    def bisect(block: Column, step: Column) -> Column:
+        return F.when(cuts[block + step - 1] <= position, block + step).otherwise(block)
+
+    steps = F.lit([1 << level for level in reversed(range(levels))])
+    return F.when(is_cut, F.aggregate(steps, F.lit(0), bisect))
+
+
 def in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -128,7 +150,7 @@ def as_of_join(
     and time; probes without one get nulls. `final_time` is the time of the key's very last event.
 
     Both sides are merged into one timeline per key, so no probe is ever paired with all of its
-    key's events. Timelines of `busy_keys` are cut by minute.
+    key's events. Timelines of `busy_keys` are cut into blocks.
     """
     details = [name for name in events.columns if name != key]
     direction = -1 if forward else 1
@@ -145,12 +167,12 @@ def as_of_join(
         timeline_rows(events, event_time, F.struct(*details).alias("_event"), second=forward),
         allowMissingColumns=True,
     )
-    minute = F.when(F.col("_rows").isNotNull(), floor_div(F.col("_position"), micros(MINUTE)))
+    marked = busy_keys.mark(timeline, "_rows")
     matched = in_order(
-        busy_keys.mark(timeline, "_rows"),
+        marked,
         keys=[key],
         order=["_position", "_second"],
-        block=minute,
+        block=even_blocks(marked, F.col("_rows").isNotNull(), F.col("_position")),
         _match=previous(F.col("_event")),
         final_time=greatest(F.col("_event")[event_time]),
     )

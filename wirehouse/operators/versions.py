@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from wirehouse.functions.arrays import names_where
 from wirehouse.functions.fields import fingerprint
-from wirehouse.functions.times import MINUTE, slot_no
 from wirehouse.operators.joins import FREQUENT_ROWS, FrequentKeys
 from wirehouse.operators.ranking import first_per_group
-from wirehouse.operators.sequences import following, in_order, previous, running_sum
+from wirehouse.operators.sequences import even_blocks, following, in_order, previous, running_sum
 from wirehouse.schemas import ARRIVAL_ORDER, ARTICLE, CONTENT_FIELDS, TIME
 
 # What makes one version of an id newer than another. The fields after the first only break ties.
@@ -64,14 +63,14 @@ def dated_versions(articles: DataFrame, fields: Sequence[str], *same_per_id: str
 def revision_history(articles: DataFrame, long_history: int = FREQUENT_ROWS) -> DataFrame:
     """Each article's versions, numbered, with their validity period and the fields they changed.
 
-    A live report can have a large share of all versions, so a `long_history` is cut by minute.
+    A live report can have a large share of all versions, so a `long_history` is cut into blocks.
     """
     marked = FrequentKeys(articles, ["id"], long_history).mark(articles, "rows")
     history = in_order(
         dated_versions(marked, VERSION_ORDER[1:], "rows"),
         keys=["id"],
         order=["processing_timestamp"],
-        block=F.when(F.col("rows").isNotNull(), slot_no("processing_timestamp", MINUTE)),
+        block=even_blocks(marked, F.col("rows").isNotNull(), F.unix_micros("processing_timestamp")),
         before=previous(F.struct(*CONTENT_FIELDS)),
         valid_to=following(F.col("processing_timestamp")),
         version_no=running_sum(F.lit(1)),

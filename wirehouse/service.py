@@ -24,9 +24,10 @@ from wirehouse.operators.enrichment import Enricher
 from wirehouse.operators.parsing import ALTERNATIVE_NAMES
 from wirehouse.operators.serving import RECENT_LIMIT
 from wirehouse.settings import Settings
+from wirehouse.sources.folders import stream_folder
 from wirehouse.sources.stores import Stores, inventory
 from wirehouse.sources.topics import open_topic
-from wirehouse.streaming import aggregates, ingest, maintained, records
+from wirehouse.streaming import aggregates, ingest, lookups, maintained, records
 from wirehouse.streaming.consumer import Consumer
 
 LIVE_TABLES = {
@@ -89,6 +90,15 @@ class Service:
             raise ValueError(f"The live tables are {', '.join(LIVE_TABLES)}, not {table!r}")
         LIVE_TABLES[table](self._consumer)
 
+    def log_lookups(self, path: str) -> None:
+        """Stream the readers' requests that appear as Parquet files in a folder into their log."""
+        lookups.log_lookups(self._consumer, stream_folder(self.spark, path, schemas.LOOKUP_REQUEST))
+
+    def follow_lookups(self, path: str) -> None:
+        """Keep a table of those requests in a folder whose answer was outdated within an hour."""
+        requests = stream_folder(self.spark, path, schemas.LOOKUP_REQUEST)
+        lookups.track_outdated_lookups(self._consumer, requests)
+
     def maintain(self) -> None:
         """The daily job: compact the analytical table, then backfill yesterday."""
         analytical.maintenance_pass(

@@ -250,6 +250,7 @@ class Table:
         change = self._last_note()
         has_metastore = self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
         if not has_metastore and change.get("writer", self._writer) != self._writer:
+            # The last writer had a catalog of its own, so this one has missed its partitions.
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         if "staged" in change:
             self._publish(change)
@@ -262,7 +263,7 @@ class Table:
 
     @property
     def _writer(self) -> str:
-        return self.spark.sparkContext.applicationId
+        return f"{self.spark.sparkContext.applicationId}/{self.name}"
 
     @property
     def _queue_folder(self) -> str:

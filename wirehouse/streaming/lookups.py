@@ -19,6 +19,13 @@ from wirehouse.streaming.consumer import Batch, Consumer
 OUTDATED_WITHIN = timedelta(hours=1)
 
 
+def log_lookups(consumer: Consumer, requests: DataFrame) -> Table:
+    """Keep a table of the stream `requests` by day."""
+    table = consumer.stores.lookups.create()
+    consumer.run("lookups", requests, lambda got: got.append_once(table, got.rows, "request_id"))
+    return table
+
+
 def outdated_lookups(events: DataFrame) -> DataFrame:
     """The requests among distinct `events` that a record of their article followed in an hour."""
     is_request = F.col("request_id").isNotNull()
