@@ -5,13 +5,14 @@ in toxic than in clean texts (Wang and Manning, "Baselines and Bigrams", 2012).
 ratios over all labelled documents. A logistic regression is then fitted on a bounded sample.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirehouse.llm import ragged
@@ -22,6 +23,7 @@ from wirehouse.scratch import materialize, temporary_folder
 NGRAM_LENGTHS = range(3, 9)
 BUCKET_BITS = 22
 MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_VALUES = 4_000_000
 MAX_FEATURES = 100_000
 # Rates are per this many characters. A shorter text counts as that long.
 RATE_CHARACTERS = 1_000
@@ -31,6 +33,7 @@ _MIN_G_STATISTIC = 10.0
 _MIN_RATIO = 0.25
 _SMOOTHING = 2.0
 _PENALTY = 1.0
+_BLOCKS = 1024
 _ROLLING_FACTOR = np.uint32(0x9E3779B1)
 
 
@@ -114,15 +117,28 @@ class ToxicityModel:
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many clean and toxic texts of a task have each bucket."""
-    counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    """How many clean and toxic texts of a task have each bucket, as compressed blocks of counts."""
+    counts = np.zeros(2 << BUCKET_BITS, np.int32)
     for batch in batches:
         for rows in ragged.slice_bounds(batch["text"], ragged.SLICE_BYTES // 8):
-            labels = batch["label"][rows].to_numpy()
             owner, buckets, _ = _occurrences(batch["text"][rows])
-            np.add.at(counts.reshape(-1), labels[owner] << BUCKET_BITS | buckets, np.int32(1))
-    seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
-    yield pa.record_batch([seen, counts[0, seen], counts[1, seen]], ["bucket", "clean", "toxic"])
+            np.add.at(counts, 2 * buckets + batch["label"][rows].to_numpy()[owner], np.int32(1))
+    blocks = [pa.compress(block, "zstd", asbytes=True) for block in np.split(counts, _BLOCKS)]
+    yield pa.record_batch({"block": np.arange(_BLOCKS), "counts": blocks})
+
+
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The totals of the buckets that occur, given all tasks' counts of some blocks."""
+    size = (1 << BUCKET_BITS) // _BLOCKS
+    totals = defaultdict(lambda: np.zeros(2 * size, np.int64))
+    for batch in batches:
+        for block, counts in zip(*batch.to_pydict().values(), strict=True):
+            totals[block] += np.frombuffer(pa.decompress(counts, 8 * size, "zstd"), np.int32)
+    for block, counts in totals.items():
+        clean, toxic = counts[0::2], counts[1::2]
+        seen = np.flatnonzero(clean + toxic)
+        buckets = block * size + seen
+        yield pa.record_batch({"bucket": buckets, "clean": clean[seen], "toxic": toxic[seen]})
 
 
 def _surprise_and_ratio(toxic_share: float) -> tuple[Column, Column]:
@@ -140,9 +156,9 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
     with temporary_folder(examples.sparkSession, "ngram-counts") as folder:
         counts = materialize(
             examples.select("label", "text")
-            .mapInArrow(_count_buckets, "bucket int, clean int, toxic int")
-            .groupBy("bucket")
-            .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")),
+            .mapInArrow(_count_buckets, "block long, counts binary")
+            .repartition("block")
+            .mapInArrow(_add_blocks, "bucket long, clean long, toxic long"),
             folder,
         )
         totals = counts.agg(F.sum("clean"), F.sum("toxic")).first()
@@ -161,6 +177,16 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
     return telling["bucket"].to_numpy(), telling["ratio"].to_numpy()
 
 
+def _collect_up_to(vectors: DataFrame, max_values: int) -> pa.Table:
+    """As many of a bounded number of rows, in hash order, as have `max_values` between them."""
+    with temporary_folder(vectors.sparkSession, "sample") as folder:
+        vectors = materialize(vectors, folder)
+        sizes = vectors.select("id", F.size("number").alias("size"))
+        so_far = F.sum("size").over(Window.orderBy(F.hash("id"), "id"))
+        fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_values)
+        return vectors.join(F.broadcast(fitting), "id", "left_semi").toArrow().sort_by("id")
+
+
 def _fit_logistic(sample: pa.Table, ratios: np.ndarray) -> tuple[np.ndarray, float]:
     labels = sample["label"].to_numpy()
     numbers, offsets = ragged.from_lists(sample["number"].combine_chunks())
@@ -185,26 +211,23 @@ def fit_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_training_rows: int = MAX_TRAINING_ROWS,
+    max_training_values: int = MAX_TRAINING_VALUES,
     max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Learn from those `docs` that `labels` marks with 0 or 1.
 
-    The ratios count every labelled document, and the regression sees at most `max_training_rows`.
-    Null labels and ids are ignored. Without any labelled document, every score is close to 0.
+    The ratios count every labelled document. The regression sees at most `max_training_rows` of
+    them, with at most `max_training_values` feature values in all. Null labels and ids are ignored.
+    Without any labelled document, every score is close to 0.
     """
     known = binary_labels(labels, label_column, id_column)
     examples = with_texts(known, docs, id_column, text_column)
     buckets, ratios = _log_count_ratios(examples, max_features)
     vector_type = "struct<number array<int>, rate array<float>>"
     features = map_texts("text", lambda: _Features(buckets).vectors, vector_type)
-    sample = (
-        with_texts(sample_by_id(known, max_training_rows), docs, id_column, text_column)
-        .select("id", "label", features.alias("features"))
-        .select("id", "label", "features.*")
-        .dropDuplicates(["id"])
-        .toArrow()
-        .sort_by("id")
-    )
+    chosen = with_texts(sample_by_id(known, max_training_rows), docs, id_column, text_column)
+    vectors = chosen.withColumn("features", features).select("id", "label", "features.*")
+    sample = _collect_up_to(vectors.dropDuplicates(["id"]), max_training_values)
     if not sample.num_rows:
         return ToxicityModel(buckets[:0], ratios[:0], bias=-20.0)
     return ToxicityModel(buckets, *_fit_logistic(sample, ratios))
