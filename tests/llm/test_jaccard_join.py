@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from tests.builders import bag, listed
 from tests.llm.corpora import documents, prose
-from wirehouse.llm import count_tree
+from wirehouse.llm import count_tree, jaccard_join
 from wirehouse.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from wirehouse.llm.shingles import shingle_sets
 
@@ -99,6 +99,23 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, width, threshold, set
     }
 
 
+def test_a_large_group_of_close_copies_needs_no_meeting_of_pages(spark, monkeypatch):
+    dice, meetings, counts = random.Random(4), jaccard_join._meetings, []
+    words = prose(dice, 200).split()
+
+    def counted(*arguments):
+        counts.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    def copy(number: int) -> tuple[int, str]:
+        at = dice.randrange(len(words))
+        return number, " ".join([*words[:at], f"own{number}", *words[at + 1 :]])
+
+    monkeypatch.setattr(jaccard_join, "_meetings", counted)
+    result = jaccard_classes(documents(spark, map(copy, range(3_000))), sets_per_page=16)
+    assert bag(result, "component_id", "n_links") == {(0, 2_999): 3_000} and counts == [0]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(random.Random(3), 100)
     rows = [(5, text), (2, f"{text} more"), (2, f"{text} more"), (7, ""), (8, ""), (None, text)]

@@ -1,6 +1,6 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Every link is found by R-trees of count vectors and verified on the sets (`count_tree`). This module
+Links are found by R-trees of count vectors and verified on the sets (`count_tree`). This module
 spreads that work over the cluster without losing a link:
 
 1. A document that is seen to have too many shingles of its own is set aside. That is most of a
@@ -11,6 +11,9 @@ spreads that work over the cluster without losing a link:
 4. Two pages meet if they share one of the rarest shingles of their sets, as any two similar sets
    must (the prefix filter), and if their boxes allow a link.
 5. A meeting reports each point's number of links and a spanning forest, never the pairs.
+
+The pages of a large group of near copies would all meet each other. So its *core* is found first:
+the sets so close to the group's common text that any two must link. They are only counted.
 """
 
 from collections.abc import Iterator
@@ -131,7 +134,8 @@ def _prefixes(points: DataFrame, threshold: Fraction, folder: OwnFolder) -> Data
     """Each point's `prefix`: the rarest shingles, of which any partner's prefix has one too.
 
     Shingles that no other point has are left out, and so are points with no other in their prefix.
-    `anchor` is the least id that has any shingle of the prefix. Near copies mostly agree on it.
+    A `group` is of points of like size, with the same least id that has any shingle of the prefix.
+    Near copies mostly agree on that.
     """
     held = points.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(
@@ -150,20 +154,63 @@ def _prefixes(points: DataFrame, threshold: Fraction, folder: OwnFolder) -> Data
             "doc_id",
             "size",
             F.col("rarest.shingle").alias("prefix"),
-            F.array_min("rarest.first").alias("anchor"),
+            F.xxhash64(F.array_min("rarest.first"), F.floor(F.log2("size"))).alias("group"),
         )
     )
 
 
-def _paged(prefixes: DataFrame, sets_per_page: int, folder: OwnFolder) -> DataFrame:
-    """Give the points of an anchor one `page`, or as many as they need, by size and by hash."""
+def _cores(crowd: DataFrame, threshold: Fraction, folder: OwnFolder) -> DataFrame:
+    """`doc_id` and `core`, its group, of the points that link to all others of that core.
+
+    A group's template has the shingles that most of its points hold. Two sets share at least what
+    neither lacks of it. That bound is linear in both, so if it suffices for each of two sets paired
+    with its like, it suffices for the two.
+    """
+    templates = (
+        crowd.select("group", "points", F.explode("shingles").alias("shingle"))
+        .groupBy("group", "points", "shingle")
+        .count()
+        .where(2 * F.col("count") > F.col("points"))
+        .groupBy("group")
+        .agg(F.collect_list("shingle").alias("template"))
+    )
+    held = F.size(F.array_intersect("shingles", "template")).cast("long")
+    overlap = 2 * held - F.size("template")
+    return (
+        crowd.join(materialize(templates, folder), "group")
+        .where(count_tree.is_enough(overlap, F.col("size"), F.col("size"), threshold))
+        .select("doc_id", F.col("group").alias("core"), "copies")
+    )
+
+
+def _paged(
+    points: DataFrame, threshold: Fraction, sets_per_page: int, folder: OwnFolder
+) -> DataFrame:
+    """The `prefix` and `page` of each point that may have a link, and in a `core` its `copies`.
+
+    A group gets one page, or if it is crowded as many as it needs, with its core apart.
+    """
+    prefixes = materialize(_prefixes(points, threshold, folder), folder)
     load = F.sum(F.greatest("size", F.lit(_USUAL_SET_SIZE))) / (sets_per_page * _USUAL_SET_SIZE)
-    banded = prefixes.withColumn("band", F.floor(F.log2("size")))
-    parts = banded.groupBy("anchor", "band").agg(F.ceil(load).alias("parts"))
-    crowded = broadcast_if_few(materialize(parts.where(F.col("parts") > 1), folder))
-    page = F.xxhash64("anchor", "band", F.pmod(F.xxhash64("doc_id"), "parts"))
-    parted = banded.join(crowded, ["anchor", "band"], "left")
-    return parted.select("doc_id", "prefix", page.alias("page"))
+    sizes = prefixes.groupBy("group").agg(F.count("*").alias("points"), F.ceil(load).alias("parts"))
+    crowded = broadcast_if_few(materialize(sizes.where(F.col("parts") > 1), folder))
+    crowd = materialize(prefixes.select("doc_id", "group").join(crowded, "group"), folder)
+    cores = _cores(points.join(broadcast_if_few(crowd), "doc_id"), threshold, folder)
+    page = F.xxhash64("group", "core", F.pmod(F.xxhash64("doc_id"), "parts"))
+    return (
+        prefixes.join(crowded, "group", "left")
+        .join(broadcast_if_few(materialize(cores, folder)), "doc_id", "left")
+        .select("doc_id", "prefix", page.alias("page"), "core", "copies")
+    )
+
+
+def _core_links(paged: DataFrame, folder: OwnFolder) -> DataFrame:
+    """What the meetings within each core would report."""
+    members = paged.dropna(subset="core")
+    cores = members.groupBy("core").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("all"))
+    links = (F.col("all") - F.col("copies")).alias("links")
+    linked = members.join(materialize(cores, folder), "core").select("doc_id", "root", links)
+    return linked.where(F.col("links") > 0)
 
 
 def _pages(points: DataFrame, paged: DataFrame) -> DataFrame:
@@ -174,8 +221,8 @@ def _pages(points: DataFrame, paged: DataFrame) -> DataFrame:
         lambda upper, point: F.zip_with(upper, point, lambda a, b: F.greatest(a, b)),
     )
     return (
-        points.join(paged.select("doc_id", "page"), "doc_id")
-        .groupBy("page")
+        points.join(paged.select("doc_id", "page", "core"), "doc_id")
+        .groupBy("page", "core")
         .agg(
             F.collect_list(F.struct("doc_id", "copies", "point", "shingles")).alias("members"),
             F.min("size").alias("min_size"),
@@ -184,29 +231,41 @@ def _pages(points: DataFrame, paged: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(pages: DataFrame, paged: DataFrame, threshold: Fraction) -> DataFrame:
-    """`members` and `other_members` of pages that may hold a link; null for a page by itself."""
+def _other(rows: DataFrame, *shared: str) -> DataFrame:
+    return rows.toDF(*(name if name in shared else f"other_{name}" for name in rows.columns))
 
-    def other(rows: DataFrame) -> DataFrame:
-        return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
-    listed = paged.select("page", F.explode("prefix").alias("shingle")).distinct()
-    touching = (F.col("shingle") == F.col("other_shingle")) & (F.col("page") < F.col("other_page"))
+def _touching_pages(paged: DataFrame) -> DataFrame:
+    """Each two pages that share a shingle of their prefixes, unless they are of one core."""
+    unit = F.coalesce("core", "page").alias("unit")
+    listed = paged.select("page", unit, F.explode("prefix").alias("shingle")).distinct()
+    units = listed.select("shingle", "unit").distinct()
+    return (
+        units.join(_other(units, "shingle"), "shingle")
+        .where(F.col("unit") < F.col("other_unit"))
+        .join(listed, ["shingle", "unit"])
+        .join(_other(listed, "shingle"), ["shingle", "other_unit"])
+        .select("page", "other_page")
+        .distinct()
+    )
+
+
+def _meetings(pages: DataFrame, paged: DataFrame, threshold: Fraction) -> DataFrame:
+    """`members` and `other_members` of pages that may hold a link; null for a page by itself."""
     boxes, contents = pages.select("page", "min_size", "corner"), pages.select("page", "members")
+    alone = pages.where(F.col("core").isNull() & (F.size("members") > 1))
     bound = total(F.zip_with("corner", "other_corner", lambda a, b: F.least(a, b)))
     neighbours = (
-        listed.join(other(listed), touching)
-        .select("page", "other_page")
-        .distinct()
+        _touching_pages(paged)
         .join(boxes, "page")
-        .join(other(boxes), "other_page")
+        .join(_other(boxes), "other_page")
         .where(count_tree.is_enough(bound, F.col("min_size"), F.col("other_min_size"), threshold))
-        .join(other(contents), "other_page")
+        .join(_other(contents), "other_page")
         .join(contents, "page")
     )
     # A meeting is much work for its size, so meetings are dealt out one by one.
     return (
-        neighbours.unionByName(contents.where(F.size("members") > 1), allowMissingColumns=True)
+        neighbours.unionByName(alone, allowMissingColumns=True)
         .repartition(shuffle_width(pages.sparkSession), "page", "other_page")
         .select("members", "other_members")
     )
@@ -255,11 +314,10 @@ def jaccard_classes(
         if sets.count() > members.count():
             points = points.dropDuplicates(["doc_id"])
 
-        prefixes = materialize(_prefixes(points, tasks.threshold, folder), folder)
-        paged = _paged(prefixes, sets_per_page, folder)
+        paged = _paged(points, tasks.threshold, sets_per_page, folder)
         pages = materialize(_pages(points, paged), folder)
-        meetings = _meetings(pages, paged, tasks.threshold)
-        links = materialize(meetings.mapInArrow(tasks.links, _LINKS), folder)
+        found = _meetings(pages, paged, tasks.threshold).mapInArrow(tasks.links, _LINKS)
+        links = materialize(found.union(_core_links(paged, folder)), folder)
 
         by_digest = leaders.join(_components(links, folder), "doc_id", "left").select(
             "digest",
