@@ -103,6 +103,7 @@ def test_masking_changes_the_spans_alone(spark):
         "😀 ana@mail.example, 10.0.0.1.": "😀 [EMAIL], [IP].",
         "+4111111111111111@mail.example": "[EMAIL]",
         "a@b.c " * 300: "[EMAIL] " * 300,
+        "\ufeffa@b.c\ufeff\ufffe": "\ufeff[EMAIL]\ufeff\ufffe",
         "Version 2.0 of 2024": "Version 2.0 of 2024",
         "": "",
         None: None,

@@ -5,6 +5,7 @@ quantifiers and look behind, so that a very long run of letters or digits takes
 stack. That changes none of their matches.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 from operator import add
 from typing import NamedTuple
@@ -165,7 +166,8 @@ def masked(text: Column, spans: Column) -> Column:
         characters, ordered = parts["characters"], parts["spans"]
 
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            piece = F.substring(characters, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
 
         def pieces(reached: Column) -> Column:
             def up_to(span: Column, index: Column) -> Column:
@@ -173,10 +175,12 @@ def masked(text: Column, spans: Column) -> Column:
                 is_apart = span["start"] >= reached[index]
                 return F.when(is_apart, F.concat(between(reached[index], span["start"]), mask))
 
-            rest = between(F.element_at(reached, -1), F.size(characters))
+            rest = between(F.element_at(reached, -1), F.length(text))
             return F.concat_ws("", F.transform(ordered, up_to), rest)
 
         return let(_running(ordered["end"], F.greatest), pieces)
 
-    parts = F.struct(F.split(text, "").alias("characters"), F.sort_array(spans).alias("spans"))
+    # At four bytes each, a character is found by its place without reading those before it.
+    characters = F.encode(text, "UTF-32").alias("characters")
+    parts = F.struct(characters, F.sort_array(spans).alias("spans"))
     return F.when(F.size(spans) > 0, let(parts, rebuild)).otherwise(text)
