@@ -7,7 +7,7 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the co
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirehouse.llm import decontamination, jaccard_join, personal_data, plans
+from wirehouse.llm import decontamination, jaccard_join, packing, personal_data, plans
 from wirehouse.scratch import materialize
 
 
@@ -28,14 +28,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and count `n_chars` anew. Every row stays, one without text as it is."""
-    masked = personal_data.redact(docs, personal_data.find_personal_data(docs))
-    return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Mask personal data and adjust `n_chars`. Every row stays, one without any as it is."""
+    without_text = docs.withColumn("n_chars", F.col("n_chars") - F.zeroifnull(F.length("text")))
+    masked = personal_data.redact(without_text, personal_data.find_personal_data(docs))
+    return masked.withColumn("n_chars", F.col("n_chars") + F.zeroifnull(F.length("text")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The manifest of the packed sequences. A null or empty text is one end-of-document token."""
-    return plans.packing_manifest(docs)
+    """The sequences with their token ids. A null or empty text is one end-of-document token."""
+    return packing.number_sequences(plans.token_pieces(docs))
 
 
 STAGES = [

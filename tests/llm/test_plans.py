@@ -87,8 +87,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small_export):
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     given, civil, distinct, unleaked, masked = (mapping(r, "doc_id", "text") for r in results[:-1])
 
-    toxic = mapping(plans.load(spark, small_export, "labels"), "doc_id", "toxic")
-    assert {toxic[name] for name in toxic.keys() - civil.keys()} == {1}
+    scores = plans.toxicity_scores(spark, small_export)
+    rejected = set(listed(scores.where("predicted = 1"), "doc_id"))
+    assert rejected and given.keys() - civil.keys() == rejected - {3}
     assert civil.items() < given.items()
     assert distinct.items() < civil.items() and len(set(distinct.values())) == len(distinct)
     items = [text.lower() for text in listed(plans.load(spark, small_export, "benchmark"), "text")]

@@ -47,7 +47,7 @@ WITH RECURSIVE worded AS (
 ), held AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
         range(1, greatest(len(words) - 1, 2)),
-        i -> array_to_string(words[i:i + 2], ' '))) AS shingle
+        lambda i: array_to_string(words[i:i + 2], ' '))) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN held USING (doc_id) GROUP BY ALL
@@ -153,9 +153,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
     FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
@@ -181,17 +181,17 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Which sequence holds which piece of which of `docs`, with a checksum of its tokens."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of `docs` that become sequences, with their token `ids` and a checksum of them."""
     tokenizer = read_tokenizer(PACKING_TOKENIZER, tokenizer_dir)
     pieces = packing.decompose(docs, tokenizer, END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    listed = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return packing.number_sequences(listed)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The manifest of all documents, packed into sequences whose lengths are powers of two."""
-    return packing_manifest(load(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = token_pieces(load(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.number_sequences(pieces.drop("ids"))
