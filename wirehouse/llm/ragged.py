@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Tasks work on about this much text at once, which bounds their memory whatever Spark sends.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -61,6 +61,12 @@ def _ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _occurrences(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Text, bucket and count of each pair that occurs, for the buckets that `wanted` marks."""
+    if len(texts) == 1 and texts.nbytes > ragged.SLICE_BYTES:
+        # A table of all buckets takes less memory than sorting the n-grams of one long text.
+        counts = sum(np.bincount(b, minlength=1 << BUCKET_BITS) for _, b in _ngram_buckets(texts))
+        counts[0] = 0
+        buckets = np.flatnonzero(counts if wanted is None else counts * wanted)
+        return np.zeros_like(buckets), buckets, counts[buckets]
     pairs = []
     for owner, buckets in _ngram_buckets(texts):
         kept = np.flatnonzero(buckets if wanted is None else wanted[buckets])
@@ -101,7 +107,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is toxic. Null and empty texts get the bias alone."""
+        """The probability that the whole text is toxic. Null and empty texts get the bias alone.
+
+        It goes by rates, so one insult does not condemn a long text. Score paragraphs to find that.
+        """
 
         def start():
             finder = _Features(self.buckets)
@@ -120,7 +129,7 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """How many clean and toxic texts of a task have each bucket, as compressed blocks of counts."""
     counts = np.zeros(2 << BUCKET_BITS, np.int32)
     for batch in batches:
-        for rows in ragged.slice_bounds(batch["text"], ragged.SLICE_BYTES // 8):
+        for rows in ragged.slice_bounds(batch["text"]):
             owner, buckets, _ = _occurrences(batch["text"][rows])
             np.add.at(counts, 2 * buckets + batch["label"][rows].to_numpy()[owner], np.int32(1))
     blocks = [pa.compress(block, "zstd", asbytes=True) for block in np.split(counts, _BLOCKS)]
