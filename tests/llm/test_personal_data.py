@@ -73,12 +73,12 @@ def test_very_long_runs_neither_overflow_nor_stall(spark):
     assert all(found[text] == {("email", len(text) - 5, len(text))} for text in texts)
 
 
-def test_contexts_of_seeds_lead_to_unseen_identifiers_round_by_round(spark):
+def test_contexts_of_seeds_lead_to_unseen_identifiers_step_by_step(spark):
     local = [f"555-010-{number:04}" for number in range(12)]
     texts = [f"Please call me at +1 555 020 {number:04}" for number in range(60)]
     texts += [f"{lead} {number}" for number in local for lead in ("Call me at", "Hotline:")]
     texts += ["Hotline: 030/1234567", "Call me at 4111111111111112", "It costs 1234567 in 2024."]
-    assert learned(spark, texts, rounds=1) == dict.fromkeys(local, "phone")
+    assert learned(spark, texts, iterations=1) == dict.fromkeys(local, "phone")
     assert learned(spark, texts) == dict.fromkeys([*local, "030/1234567"], "phone")
 
 

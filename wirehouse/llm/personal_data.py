@@ -1,9 +1,9 @@
 """Finding personal data by rules, and more of it by the contexts that the rules' finds stand in.
 
 Values that pass a rule are seeds. The words before and after any possible identifier are lexical
-patterns, which form a bipartite graph with the distinct values. In each round Spark scores every
+patterns, which form a bipartite graph with the distinct values. In each pass Spark scores every
 pattern by the known values that it holds, and then every unknown value by the confident patterns
-that hold it. Accepted values count as known in the next round, at their lower confidence
+that hold it. Accepted values count as known in the next pass, at their lower confidence
 (Agichtein and Gravano, "Snowball", 2000).
 
 Everything here is built-in Spark SQL.
@@ -18,7 +18,7 @@ from wirehouse.llm.frames import row_key, unused_name
 from wirehouse.llm.identifiers import LOOK_ALIKE
 from wirehouse.scratch import materialize, temporary_folder
 
-ROUNDS = 3
+ITERATIONS = 3
 MIN_CONFIDENCE = 0.7
 
 # A pattern is taken to hold this many wrong values besides those seen: a few seeds prove nothing.
@@ -79,10 +79,10 @@ def _confident_patterns(edges: DataFrame, known: DataFrame, min_confidence: floa
 
 
 def _bootstrap(
-    edges: DataFrame, known: DataFrame, rounds: int, min_confidence: float, folder: OwnFolder
+    edges: DataFrame, known: DataFrame, iterations: int, min_confidence: float, folder: OwnFolder
 ) -> DataFrame:
     """`known` and the values that it leads to, each as sure as the best pattern that holds it."""
-    for _ in range(rounds):
+    for _ in range(iterations):
         patterns = materialize(_confident_patterns(edges, known, min_confidence), folder)
         found = materialize(
             edges.join(patterns, "pattern")
@@ -103,7 +103,7 @@ def find_personal_data(
     seeds: DataFrame | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
-    rounds: int = ROUNDS,
+    iterations: int = ITERATIONS,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """One row per span: `key` (see `row_key`), `start`, `end`, `kind`, `by_rule` and `confidence`.
@@ -122,7 +122,7 @@ def find_personal_data(
         certain = F.lit(1.0).alias("confidence")
         known = listed.dropna().groupBy("value").agg(F.max("kind").alias("kind"), certain)
         known = materialize(known, folder)
-        known = _bootstrap(materialize(edges, folder), known, rounds, min_confidence, folder)
+        known = _bootstrap(materialize(edges, folder), known, iterations, min_confidence, folder)
 
         by_rule = mentions.select("*", certain, F.lit(True).alias("by_rule"))
         learned = mentions.where(F.col("kind").isNull()).drop("kind").join(known, "value")

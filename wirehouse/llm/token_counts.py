@@ -1,7 +1,7 @@
 """Counting the tokens of a byte-level BPE vocabulary by merging whole batches in step.
 
 A task cuts its texts into pre-tokens and holds the distinct ones as one ragged array of symbols. In
-each round every sequence merges all occurrences of its own lowest-ranked pair, and a sequence
+each step every sequence merges all occurrences of its own lowest-ranked pair, and a sequence
 without a mergeable pair retires with the number of symbols that survive. No token is ever built.
 """
 
