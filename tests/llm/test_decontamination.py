@@ -47,7 +47,8 @@ def test_copies_and_consistent_rewordings_are_found(spark):
     assert bag(kept, "text") == {(text,): 3 for text, (item, _) in verdicts.items() if item is None}
 
 
-def test_a_passage_is_found_at_any_offset_and_measured_exactly(spark):
+def test_a_passage_is_found_at_any_offset_and_measured_exactly(spark, monkeypatch):
+    monkeypatch.setattr("wirehouse.llm.decontamination._SEGMENT_WORDS", 3)
     dice = random.Random(2)
     item = [f"{word}x" for word in prose(dice, 40).split()]
     cases = [(lead, start, size) for lead in range(7) for start in (0, 1, 2, 32) for size in (7, 8)]

@@ -9,6 +9,7 @@ Everything here is built-in Spark SQL.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +39,27 @@ COMMON_WORDS = """A An The This That These Those There It We You I If When While
 # Words that change along with a name.
 PRONOUNS = "he she him her his hers himself herself".split()
 
+
+def _any_of(words: Sequence[str]) -> str:
+    """A pattern for any of `words`, branching letter by letter so that few steps rule all out."""
+    by_letter = groupby(sorted(filter(None, words)), key=lambda word: word[0])
+    branches = [letter + _any_of([word[1:] for word in group]) for letter, group in by_letter]
+    branches += [""] * ("" in words)
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+
 _WORD = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++)*+|[%\p{Sc}]"
 # What each placeholder replaces, in this order, in a text whose words each follow one space.
 _PLACEHOLDERS = {
-    "<number>": rf" (?:\p{{N}}[^ ]*+|(?i:{'|'.join(NUMBER_WORDS)})(?= ))",
-    "<unit>": rf" (?:[%\p{{Sc}}]|(?<=<number> )(?i:(?:{'|'.join(UNITS)})(?:e?s)?)(?= ))",
-    "<pronoun>": rf" (?i:{'|'.join(PRONOUNS)})(?= )",
-    "<name>": rf" (?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(COMMON_WORDS)}) )[^ ]++",
+    "<number>": rf" (?:\p{{N}}[^ ]*+|(?i:{_any_of(NUMBER_WORDS)})(?= ))",
+    "<unit>": rf" (?:[%\p{{Sc}}]|(?<=<number> )(?i:{_any_of(UNITS)}(?:e?s)?)(?= ))",
+    "<pronoun>": rf" (?i:{_any_of(PRONOUNS)})(?= )",
+    "<name>": rf" (?=\p{{Lu}}\p{{Ll}})(?!{_any_of(COMMON_WORDS)} )[^ ]++",
 }
+_VIEWS = ("words", "template")
 # Equal numbers in an item are often unrelated, so only these slots must be filled consistently.
 _BOUND_SLOTS = ("<name>", "<unit>")
+_SEGMENT_WORDS = 4096
 _MAX_BROADCAST_WINDOWS = 100_000
 
 
@@ -66,7 +78,12 @@ def _with_templates(rows: DataFrame, *kept: str) -> DataFrame:
     return spaced.select(*kept, plain, entries(template).alias("template"))
 
 
-def _windows(width: Column, stride: int = 1, **details: Callable[[Column], Column]) -> Column:
+def _starts(width: Column, stride: int = 1) -> Column:
+    last = F.size("words") - width + 1
+    return F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(stride))).otherwise(F.array())
+
+
+def _windows(width: Column, **details: Callable[[Column], Column]) -> Column:
     """Two entries per window: the `hash` of its words, which is `verbatim`, and of its template.
 
     Each has its `start` and the `details` of it. They are listed within the row of the text, so
@@ -82,9 +99,17 @@ def _windows(width: Column, stride: int = 1, **details: Callable[[Column], Colum
             *(detail(start).alias(name) for name, detail in details.items()),
         )
 
-    last = F.size("words") - width + 1
-    starts = F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(stride))).otherwise(F.array())
-    return F.concat(F.transform(starts, of("words")), F.transform(starts, of("template")))
+    return F.concat(*(F.transform(_starts(width), of(entries)) for entries in _VIEWS))
+
+
+def _probes(starts: Column, width: int) -> Column:
+    """One `hash` of the words and one of the template from each of `starts`."""
+
+    def of(entries: Column) -> Column:
+        places = range(-1, width - 1)
+        return F.transform(starts, lambda start: F.xxhash64(*(entries[start + n] for n in places)))
+
+    return F.explode(F.concat(*(of(F.col(entries)) for entries in _VIEWS))).alias("hash")
 
 
 def _fillers(width: Column) -> Callable[[Column], Column]:
@@ -117,24 +142,42 @@ def _suspects(texts: DataFrame, items: DataFrame, windows: DataFrame, width: int
     alone misses nothing, at a fraction of the cost.
     """
     stride = max(1, width - MIN_LITERAL_WORDS - 1)
-    short = F.lit(width - stride + 1)
-    starts = F.explode(F.sequence("item_start", F.col("item_start") + stride - 1)).alias("start")
-    inside = items.select("item_key", F.inline(_windows(short))).join(
-        windows.select("item_key", starts), ["item_key", "start"], "left_semi"
+    short = width - stride + 1
+    inner_starts = F.sequence("item_start", F.col("item_start") + stride - 1)
+    starts = windows.groupBy("item_key").agg(_union_of(inner_starts).alias("starts"))
+    inside = items.join(starts, "item_key").select(_probes(F.col("starts"), short))
+    known = materialize(inside.distinct())
+    return (
+        _with_templates(texts, "key")
+        .select("key", _probes(_starts(F.lit(short), stride), short))
+        .join(broadcast_if_few(known), "hash", "left_semi")
+        .select("key")
+        .distinct()
     )
-    known = broadcast_if_few(materialize(inside.select("hash").distinct()))
-    probes = _with_templates(texts, "key").select("key", F.inline(_windows(short, stride)))
-    return probes.join(known, "hash", "left_semi").select("key").distinct()
 
 
 def _union_of(lists: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(lists)))
 
 
+def _segments(overlap: int) -> Column:
+    """A text's arrays in overlapping parts, so that the windows of one part fit in memory."""
+
+    def segment(first: Column) -> Column:
+        parts = (F.slice(view, first, _SEGMENT_WORDS + overlap).alias(view) for view in _VIEWS)
+        return F.struct((first - 1).alias("offset"), *parts)
+
+    return F.transform(_starts(F.lit(1), _SEGMENT_WORDS), segment)
+
+
 def _alignments(texts: DataFrame, windows: DataFrame, widths: Sequence[int]) -> DataFrame:
     """For each place at which an item lines up with a document, the item's words that count."""
     listed = F.concat(*(_windows(width, fillers=_fillers(width)) for width in map(F.lit, widths)))
-    probes = _with_templates(texts, "key", "doc_id").select("key", "doc_id", F.inline(listed))
+    probes = (
+        _with_templates(texts, "key", "doc_id")
+        .select("key", "doc_id", F.inline(_segments(overlap=max(widths) - 1)))
+        .select("key", "doc_id", "offset", F.inline(listed))
+    )
     covered = F.sequence("item_start", F.col("item_start") + F.size("fillers") - 1)
     bindings = F.transform(
         "slots",
@@ -148,7 +191,7 @@ def _alignments(texts: DataFrame, windows: DataFrame, widths: Sequence[int]) ->
     )
     return (
         probes.join(broadcast_if_few(windows, _MAX_BROADCAST_WINDOWS), "hash")
-        .withColumn("shift", F.col("start") - F.col("item_start"))
+        .withColumn("shift", F.col("offset") + F.col("start") - F.col("item_start"))
         .groupBy("key", "doc_id", "item_key", "item_id", "item_words", "shift")
         .agg(
             _union_of(covered).alias("fitting"),
