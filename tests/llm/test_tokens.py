@@ -12,13 +12,13 @@ from tokenizers import Tokenizer
 
 from tests.builders import dicts, evaluate, listed
 from tests.llm.corpora import documents, prose
-from wirehouse.llm import packing
+from wirehouse.llm import packing, word_encoder
 from wirehouse.llm.plans import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from wirehouse.llm.token_counts import load_counter, token_count
 from wirehouse.llm.vocabularies import read_tokenizer
 
 FRAGMENTS = [
-    *"' s t re ve m ll d S a aa 1 ½ . é é ́ Σ İ 中 😀 \x00 \x1c".split(" "),
+    *"' s t re ve m ll d S a aa 1 ½ . , ǅ ª é é ́ Σ İ 中 😀 \x00 \x1c".split(" "),
     *[" ", "  ", "\n", "\t", "\x85", " ", " ", "<|endoftext|>", "<|startoftext|>", "<|end"],
 ]
 
@@ -41,7 +41,9 @@ def counters():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+)
 def test_any_batch_is_counted_as_the_library_counts_it(counters, texts):
     ours, library = counters
     assert ours(texts) == library(texts)
@@ -82,7 +84,8 @@ def test_the_written_buckets_give_every_document_back(spark, tmp_path, name):
     for number, text in enumerate(texts):
         expected, ids = [*library.encode(text or "", add_special_tokens=False).ids, 2], []
         for piece in by_document[number]:
-            assert (piece["start"], piece["doc_tokens"], piece["offset"]) == (len(ids), len(expected), 0)
+            assert (piece["start"], piece["offset"]) == (len(ids), 0)
+            assert piece["doc_tokens"] == len(expected)
             ids += np.frombuffer(piece["ids"], "<u4", piece["length"]).tolist()
         assert ids == expected
         assert len(by_document[number]) == len(ids) // 4096 + (len(ids) % 4096).bit_count()
@@ -90,9 +93,11 @@ def test_the_written_buckets_give_every_document_back(spark, tmp_path, name):
 
 def test_remembered_and_forgotten_words_are_encoded_alike(monkeypatch):
     definition, dice = read_tokenizer(PACKING_TOKENIZER), random.Random(2)
-    encoder, library = packing._Encoder(definition), Tokenizer.from_str(definition)
-    monkeypatch.setattr(packing, "_MAX_REMEMBERED_BYTES", 10_000)
-    for text in (prose(dice, 300) for _ in range(10)):
+    encoder, library = word_encoder.WordEncoder(definition), Tokenizer.from_str(definition)
+    monkeypatch.setattr(word_encoder, "MAX_REMEMBERED_BYTES", 10_000)
+    assert encoder.goes_by_word
+    latin = " ".join(f"{chr(code)} a{chr(code)}b, {chr(code) * 2}." for code in range(0x400))
+    for text in [*(prose(dice, 300) for _ in range(10)), latin, *awkward_texts()[1:]]:
         assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text).ids
 
 

@@ -10,78 +10,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Encoding, Tokenizer
 
 from wirehouse.llm import ragged
 from wirehouse.llm.frames import text_or_empty, unused_name
+from wirehouse.llm.word_encoder import WordEncoder
 from wirehouse.scratch import materialize
 
 MAX_LENGTH = 4096
 
-_MAX_REMEMBERED_BYTES = 80 << 20
-_WORDS_PER_CALL = 500
+# Larger than usual, since every slice searches all the words that the encoder remembers.
+_SLICE_BYTES = 6 << 20
 _PIECES_PER_SHARD = 1_000_000
 _MIN_SHARDS, _MAX_SHARDS = 256, 16_384
 
 
-class _Encoder:
-    """Encodes texts with the `tokenizers` library, which is asked only once for each word.
-
-    That is exact if the tokenizer drops white space. Any other is given the whole texts.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = " It's 12\tor\n\n(more)  words,\r\n\v\f! "
-        by_word = [token for word in probe.split() for token in self._encode(word).ids]
-        self._drops_white_space = self._encode(probe).ids == by_word
-        self._remembered: list[tuple[pa.Array, pa.ListArray]] = []
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of all texts, and their offsets by text."""
-        if not self._drops_white_space:
-            whole = [np.array(self._encode(text).ids, np.uint32) for text in texts.to_pylist()]
-            return np.concatenate(whole), ragged.offsets_of([len(ids) for ids in whole])
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids, offsets = ragged.from_lists(self._look_up(words.dictionary).take(words.indices))
-        return ids, offsets[split.offsets]
-
-    def _encode(self, text: str) -> Encoding:
-        return self._tokenizer.encode(text, add_special_tokens=False)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        # A call costs as much as a word does, so words go in together and are told apart by offset.
-        encoding = self._encode(" ".join(words.to_numpy(zero_copy_only=False)))
-        token_starts = [start for start, _ in encoding.offsets]
-        word_starts = ragged.offsets_of(pc.utf8_length(words).to_numpy() + 1)
-        ids = np.array(encoding.ids, np.uint32)
-        return ragged.to_lists(ids, np.searchsorted(token_starts, word_starts))
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each of some distinct words."""
-        places, lists = [], []
-        if self._remembered:
-            # The few new words are indexed and the many old ones probe, the cheaper way round.
-            old_words, old_ids = map(pa.chunked_array, zip(*self._remembered, strict=True))
-            found = pc.index_in(old_words, words)
-            places, lists = [found.drop_null().to_numpy()], old_ids.filter(found.is_valid()).chunks
-        new = np.delete(np.arange(len(words)), places)
-        new_words = words.take(new)
-        calls = (new_words[at:][:_WORDS_PER_CALL] for at in range(0, len(new) + 1, _WORDS_PER_CALL))
-        new_ids = pa.concat_arrays([self._encode_words(call) for call in calls])
-        # Common words come early, so once the memory is full the first words are the ones to keep.
-        size = sum(array.nbytes for pair in self._remembered for array in pair)
-        if len(new) and size < _MAX_REMEMBERED_BYTES:
-            self._remembered.append((new_words, new_ids))
-        return pa.concat_arrays([*lists, new_ids]).take(np.argsort(np.concatenate([*places, new])))
-
-
 def _binary_pieces(sizes: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
     """The document and length of every piece, in order, with each document's longest first."""
     powers = max_length >> np.arange(max_length.bit_length())
@@ -112,9 +56,9 @@ def decompose(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["definition"])
+            shared.value["encoder"] = WordEncoder(shared.value["definition"])
         for batch in batches:
-            for rows in ragged.slice_bounds(batch["text"], 2 * ragged.SLICE_BYTES):
+            for rows in ragged.slice_bounds(batch["text"], _SLICE_BYTES):
                 ids, offsets = shared.value["encoder"].encode(batch["text"][rows])
                 ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
                 owner, lengths = _binary_pieces(sizes, max_length)
