@@ -15,6 +15,16 @@ MAX_BROADCAST_ROWS = 500_000
 TextFunction = Callable[[pa.Array], pa.Array]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in batches of a few MB, unless the user has set their size.
+
+    Both sides hold several copies of a batch, outside the heap that an executor is sized by.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "4m")
+
+
 def text_or_empty(text: Column | str) -> Column:
     """`text`, with the empty text in place of null."""
     return F.coalesce(text, F.lit(""))

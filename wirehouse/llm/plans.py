@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirehouse.llm import decontamination, licenses, packing, personal_data
+from wirehouse.llm.frames import prefer_small_batches
 from wirehouse.llm.html_extraction import fit_extractor, label_by_markup
 from wirehouse.llm.identifiers import RULES
 from wirehouse.llm.jaccard_join import jaccard_classes
@@ -34,6 +35,7 @@ END_OF_DOCUMENT = 2
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the corpus. If it has only a few small files, they are dealt out to more tasks."""
+    prefer_small_batches(spark)
     path = f"{data_dir}/{name}.parquet"
     return spread(spark.read.parquet(path), path)
 
