@@ -99,21 +99,44 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, width, threshold, set
     }
 
 
-def test_a_large_group_of_close_copies_needs_no_meeting_of_pages(spark, monkeypatch):
-    dice, meetings, counts = random.Random(4), jaccard_join._meetings, []
-    words = prose(dice, 200).split()
+@pytest.fixture
+def meeting_counts(monkeypatch) -> list[int]:
+    """How many meetings of pages each join of a test has held."""
+    meetings, counts = jaccard_join._meetings, []
 
     def counted(*arguments):
         counts.append(meetings(*arguments).count())
         return meetings(*arguments)
 
+    monkeypatch.setattr(jaccard_join, "_meetings", counted)
+    return counts
+
+
+# With 260 words, the copies' sizes lie on both sides of a power of two.
+@pytest.mark.parametrize(("length", "most_replaced"), [(200, 1), (260, 2)])
+def test_a_large_group_of_close_copies_needs_no_meeting_of_pages(
+    spark, meeting_counts, length, most_replaced
+):
+    dice = random.Random(4)
+    words = prose(dice, length).split()
+
     def copy(number: int) -> tuple[int, str]:
         at = dice.randrange(len(words))
-        return number, " ".join([*words[:at], f"own{number}", *words[at + 1 :]])
+        rest = words[at + 1 + number % most_replaced :]
+        return number, " ".join([*words[:at], f"own{number}", *rest])
 
-    monkeypatch.setattr(jaccard_join, "_meetings", counted)
     result = jaccard_classes(documents(spark, map(copy, range(3_000))), sets_per_page=16)
-    assert bag(result, "component_id", "n_links") == {(0, 2_999): 3_000} and counts == [0]
+    assert bag(result, "component_id", "n_links") == {(0, 2_999): 3_000} and meeting_counts == [0]
+
+
+def test_texts_with_a_common_passage_meet_only_those_that_they_can_link_to(spark, meeting_counts):
+    passage = prose(random.Random(5), 104)
+    # Each is similar to the bare passage (100 / 120), but to none of the others (100 / 140).
+    texts = [" ".join([passage, *(f"own{n}x{at}" for at in range(20))]) for n in range(1_600)]
+    result = jaccard_classes(documents(spark, enumerate([passage, *texts])), sets_per_page=16)
+    assert bag(result, "component_id", "n_links") == {(0, 1_600): 1, (0, 1): 1_600}
+    pages = len(texts) // 16 + 1
+    assert meeting_counts[0] <= 2 * pages
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):

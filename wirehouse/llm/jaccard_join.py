@@ -9,7 +9,8 @@ spreads that work over the cluster without losing a link:
 3. Points are dealt to pages of bounded size, likely partners to the same page. The pages and their
    bounding boxes are the upper level of the R-tree.
 4. Two pages meet if they share one of the rarest shingles of their sets, as any two similar sets
-   must (the prefix filter), and if their boxes allow a link.
+   must (the prefix filter), and if their boxes allow a link. The smaller set has it earlier still,
+   so texts with a common passage and too much of their own do not meet.
 5. A meeting reports each point's number of links and a spanning forest, never the pairs.
 
 The pages of a large group of near copies would all meet each other. So its *core* is found first:
@@ -134,8 +135,8 @@ def _prefixes(points: DataFrame, threshold: Fraction, folder: OwnFolder) -> Data
     """Each point's `prefix`: the rarest shingles, of which any partner's prefix has one too.
 
     Shingles that no other point has are left out, and so are points with no other in their prefix.
-    A `group` is of points of like size, with the same least id that has any shingle of the prefix.
-    Near copies mostly agree on that.
+    A partner of at least the point's size has one of the first `lead` of them. `family` is the
+    least id that has any shingle of the prefix. Near copies mostly agree on that.
     """
     held = points.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(
@@ -154,11 +155,23 @@ def _prefixes(points: DataFrame, threshold: Fraction, folder: OwnFolder) -> Data
             "doc_id",
             "size",
             F.col("rarest.shingle").alias("prefix"),
-            F.xxhash64(F.array_min("rarest.first"), F.floor(F.log2("size"))).alias("group"),
+            (F.size("shared") - _least_overlap(2 * threshold / (1 + threshold)) + 1).alias("lead"),
+            F.array_min("rarest.first").alias("family"),
         )
     )
 
 
+def _grouped(prefixes: DataFrame, folder: OwnFolder) -> DataFrame:
+    """`prefixes` with a `group` for the points of one family and of like size.
+
+    The ranges of sizes are centred on the family's commonest, so no bound parts its near copies.
+    """
+    usual = prefixes.groupBy("family").agg(F.mode("size", deterministic=True).alias("usual"))
+    group = F.xxhash64("family", F.floor(F.log2(F.col("size") / F.col("usual")) + 0.5))
+    sized = prefixes.join(broadcast_if_few(materialize(usual, folder)), "family")
+    return sized.select("doc_id", "size", "prefix", "lead", group.alias("group"))
+
+
 def _cores(crowd: DataFrame, threshold: Fraction, folder: OwnFolder) -> DataFrame:
     """`doc_id` and `core`, its group, of the points that link to all others of that core.
 
@@ -191,6 +204,7 @@ def _paged(
     A group gets one page, or if it is crowded as many as it needs, with its core apart.
     """
     prefixes = materialize(_prefixes(points, threshold, folder), folder)
+    prefixes = materialize(_grouped(prefixes, folder), folder)
     load = F.sum(F.greatest("size", F.lit(_USUAL_SET_SIZE))) / (sets_per_page * _USUAL_SET_SIZE)
     sizes = prefixes.groupBy("group").agg(F.count("*").alias("points"), F.ceil(load).alias("parts"))
     crowded = broadcast_if_few(materialize(sizes.where(F.col("parts") > 1), folder))
@@ -200,7 +214,7 @@ def _paged(
     return (
         prefixes.join(crowded, "group", "left")
         .join(broadcast_if_few(materialize(cores, folder)), "doc_id", "left")
-        .select("doc_id", "prefix", page.alias("page"), "core", "copies")
+        .select("doc_id", "prefix", "lead", page.alias("page"), "core", "copies")
     )
 
 
@@ -236,16 +250,24 @@ def _other(rows: DataFrame, *shared: str) -> DataFrame:
 
 
 def _touching_pages(paged: DataFrame) -> DataFrame:
-    """Each two pages that share a shingle of their prefixes, unless they are of one core."""
-    unit = F.coalesce("core", "page").alias("unit")
-    listed = paged.select("page", unit, F.explode("prefix").alias("shingle")).distinct()
-    units = listed.select("shingle", "unit").distinct()
+    """Each two pages, not of one core, of which one leads with a prefix shingle of the other."""
+
+    def listed(shingles: Column) -> DataFrame:
+        unit = F.coalesce("core", "page").alias("unit")
+        return paged.select("page", unit, F.explode(shingles).alias("shingle")).distinct()
+
+    leading = listed(F.slice("prefix", 1, F.greatest("lead", F.lit(0))))
+    holding = _other(listed(F.col("prefix")), "shingle")
+    pair = "page", "other_page"
     return (
-        units.join(_other(units, "shingle"), "shingle")
-        .where(F.col("unit") < F.col("other_unit"))
-        .join(listed, ["shingle", "unit"])
-        .join(_other(listed, "shingle"), ["shingle", "other_unit"])
-        .select("page", "other_page")
+        leading.drop("page")
+        .distinct()
+        .join(holding.drop("other_page").distinct(), "shingle")
+        .where(F.col("unit") != F.col("other_unit"))
+        .join(leading, ["shingle", "unit"])
+        .join(holding, ["shingle", "other_unit"])
+        .select(F.least(*pair), F.greatest(*pair))
+        .toDF(*pair)
         .distinct()
     )
 
