@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import bag, listed
 from tests.llm.corpora import documents, prose
@@ -145,3 +147,21 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and listed(kept, "doc_id") == [None, 2, 7, 8]
+
+
+def test_different_texts_under_one_id_are_different_documents(spark):
+    dice = random.Random(6)
+    first, second, third = prose(dice, 30), prose(dice, 60), prose(dice, 200)
+    rows = [(4, first), (4, second), (4, second), (4, third), (4, None), (1, first), (9, second)]
+    docs = documents(spark, rows).withColumns({"number": F.lit(0), "repeated": F.lit(0)})
+    assert bag(jaccard_classes(docs), "doc_id", "n_shingles", "component_id", "n_links") == {
+        (1, 26, 1, 1): 1,
+        (4, 26, 1, 1): 1,
+        (4, 56, 4, 1): 1,
+        (9, 56, 4, 1): 1,
+        (4, 196, 4, 0): 1,
+        (4, 0, 4, 0): 1,
+    }
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert bag(kept, "doc_id", "text") == Counter([(1, first), (4, second), (4, third), (4, None)])

@@ -33,6 +33,7 @@ from wirehouse.functions.arrays import total
 from wirehouse.llm import count_tree, ragged
 from wirehouse.llm.count_tree import GROUPS, Sets
 from wirehouse.llm.frames import broadcast_if_few
+from wirehouse.llm.numbering import Numbering
 from wirehouse.llm.shingles import shingle_sets
 from wirehouse.operators.graphs import connected_components
 from wirehouse.scratch import materialize, temporary_folder
@@ -301,34 +302,15 @@ def _components(links: DataFrame, folder: OwnFolder) -> DataFrame:
     return links.groupBy("doc_id").agg(F.sum("links").alias("links")).join(components, "doc_id")
 
 
-def jaccard_classes(
-    docs: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    threshold: float = THRESHOLD,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    sets_per_page: int = SETS_PER_PAGE,
-) -> DataFrame:
-    """One row per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
-
-    Two documents link if the Jaccard similarity of their sets, as `shingle_sets` defines them, is
-    at least `threshold`. `component_id` is the least id that links lead to, the document's own
-    included. A null, empty or blank text has no shingle and no link. Ids are integers. A row
-    without one takes no part, and rows that repeat one are a single document.
-    """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("The threshold must lie in (0, 1], and a shingle have a word at least")
-    tasks = _Tasks(shingle_words, Fraction(threshold).limit_denominator(10_000))
-    texts = docs.select(F.col(id_column).cast("long"), text_column).toDF("doc_id", "text")
-    texts = texts.dropna(subset="doc_id")
-    with temporary_folder(docs.sparkSession, "jaccard") as folder:
+def _classes(texts: DataFrame, tasks: _Tasks, sets_per_page: int) -> DataFrame:
+    """The result of `jaccard_classes` for rows whose `doc_id` stands for one `text`."""
+    with temporary_folder(texts.sparkSession, "jaccard") as folder:
         loners = materialize(_loners(texts, tasks), folder)
         others = materialize(texts.select("doc_id").join(loners, "doc_id", "left_anti"), folder)
         undecided = texts.join(broadcast_if_few(others), "doc_id", "left_semi")
         sets = materialize(undecided.mapInArrow(tasks.sets, _SETS), folder)
 
-        members = sets.groupBy("doc_id").agg(F.min(F.struct("digest", "size")).alias("set"))
-        members = materialize(members.select("doc_id", "set.*"), folder)
+        members = materialize(sets.select("doc_id", "digest", "size").distinct(), folder)
         equal = members.where(F.col("size") > 0).groupBy("digest")
         leaders = equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         leaders = materialize(leaders, folder)
@@ -357,6 +339,45 @@ def jaccard_classes(
         )
 
 
+def _classes_by_number(
+    numbering: Numbering, shingle_words: int, threshold: float, sets_per_page: int
+) -> DataFrame:
+    """The result of `jaccard_classes`, with each document's `number` and its class's `leader`."""
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("The threshold must lie in (0, 1], and a shingle have a word at least")
+    tasks = _Tasks(shingle_words, Fraction(threshold).limit_denominator(10_000))
+    classes = _classes(numbering.texts().toDF("doc_id", "text"), tasks, sets_per_page)
+    classes = classes.withColumns({"number": F.col("doc_id"), "leader": F.col("component_id")})
+    if not numbering.has_repeats:
+        return classes
+    named = classes.drop("doc_id").join(materialize(numbering.ids()), "number")
+    least = named.groupBy("leader").agg(F.min(F.struct("doc_id", "number")).alias("least"))
+    return named.join(materialize(least), "leader").withColumns(
+        {"component_id": F.col("least.doc_id"), "leader": F.col("least.number")}
+    )
+
+
+def jaccard_classes(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    sets_per_page: int = SETS_PER_PAGE,
+) -> DataFrame:
+    """One row per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+
+    Two documents link if the Jaccard similarity of their sets, as `shingle_sets` defines them, is
+    at least `threshold`. `component_id` is the least id that links lead to, the document's own
+    included. A null, empty or blank text has no shingle and no link. Ids are integers, and a row
+    without one takes no part. Rows with the same id and text are a single document. Different texts
+    under one id are different documents.
+    """
+    numbering = Numbering(docs, id_column, text_column)
+    classes = _classes_by_number(numbering, shingle_words, threshold, sets_per_page)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -364,14 +385,11 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """`docs` with one row of each class of `jaccard_classes`: the one with the least id.
+    """`docs` with one row of each class of `jaccard_classes`: one with the least id.
 
     Documents without words and rows without an id are similar to nothing, so they all stay.
     """
-    classes = jaccard_classes(docs, shingle_words, threshold, id_column, text_column)
-    surplus = materialize(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    kept = docs.join(broadcast_if_few(surplus.toDF(id_column)), id_column, "left_anti")
-    has_id = F.col(id_column).isNotNull()
-    if docs.where(has_id).count() > classes.count():
-        kept = kept.where(has_id).dropDuplicates([id_column]).unionByName(kept.where(~has_id))
-    return kept.select(*(f"`{name}`" for name in docs.columns))
+    numbering = Numbering(docs, id_column, text_column)
+    classes = _classes_by_number(numbering, shingle_words, threshold, SETS_PER_PAGE)
+    surplus = classes.where(F.col("number") != F.col("leader")).select("number")
+    return numbering.documents_except(materialize(surplus))
