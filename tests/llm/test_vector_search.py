@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql.types import ArrayType
 
-from tests.builders import bag, evaluate, frame
-from wirehouse.llm import mtree
+from tests.builders import bag, evaluate, frame, listed, physical_plan
+from wirehouse.llm import mtree, vector_search
 from wirehouse.llm.mtree import NO_FLOOR, Hits, MTree, Space
 from wirehouse.llm.vector_search import quantize, top_inner_products
 from wirehouse.schemas import DOUBLE, LONG, struct
@@ -81,3 +81,11 @@ def test_many_trees_and_blocks_give_the_exact_result(spark):
         for rank, hit in enumerate(plain_best(vectors, query, 50), 1)
     }
     assert top_inner_products(table, table.limit(0), k=5).isEmpty()
+
+
+def test_copies_that_must_lose_every_tie_are_merged_before_the_shuffle(spark, capsys):
+    rows = ({"vec_id": number, "embedding": [min(number, 2), 1]} for number in range(1_000))
+    table = frame(spark, rows, VECTOR).select("vec_id", "embedding").toDF("id", "vector")
+    contenders = vector_search._contenders(table, k=3)
+    assert listed(contenders, "id") == [0, 1, 2, 3, 4, 5]
+    assert "row_number(), 4, Partial" in physical_plan(contenders, capsys)

@@ -65,6 +65,14 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return named.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """Those `vectors` that can be among a query's best `k`, however many copies one of them has.
+
+    Copies tie and the smaller id wins. So only the first `k` can, and one more if the query is one.
+    """
+    return top_per_group(vectors, ["vector"], ["id"], k + 1, "copy").select("id", "vector")
+
+
 def _directory(vectors: DataFrame, queries: DataFrame, vectors_per_tree: int) -> _Directory:
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     dimensions, max_square = (
@@ -176,6 +184,7 @@ def top_inner_products(
         materialize(_usable(rows, id_column, vector_column).groupBy("id").agg(least))
         for rows in (queries, vectors)
     )
+    vectors = materialize(_contenders(vectors, k))
     directory = _directory(vectors, queries, vectors_per_tree)
     trees = _build_trees(_in_groups(vectors, directory, vectors_per_tree), directory, leaf_entries)
     cells = trees.groupBy("cell").agg(F.max("radius").alias("radius"), F.max("part").alias("last"))
