@@ -31,6 +31,11 @@ NO_OBJECTS = [
     b'{"id":"x"},{"id":"y"}]} junk',
     b'{"id":"x"},{"id":[1',
     b'1],"items":[{"id":"x"}',
+    b'{"id":"x"},{"id":1.5}',
+    b'{"id":"x",1.5:2}',
+    b'{"id":01.5}',
+    b'{"id":1.,"url":1.5}',
+    b'{"id":1.5e,"url":1.5}',
 ]
 FIELDS_BY_VALUE = {
     b'{"id":"1","published":"2024-01-01T10:00:00","tags":[ "x", "y" ],"extra":1}': {
@@ -49,6 +54,12 @@ FIELDS_BY_VALUE = {
     b'{"title":{"n": 1},"language":false}': {"title": '{"n":1}', "language": "false"},
     b'{"id":"first","id":"last","url":"u","url":null}': {"id": "last"},
     b'{"title":"caf\xe9 \\u00e9\\n"}': {"title": "caf� é\n"},
+    b'{"id":12345678901234567890.5,"url": -1e999 ,"tags":[1.50, {"n":2E-7}, 3]}': {
+        "id": "12345678901234567890.5",
+        "url": "-1e999",
+        "tags": '[1.50,{"n":2E-7},3]',
+    },
+    b'{"title":"\\":1.50, [2.50]\\\\","id":0.10}': {"title": '":1.50, [2.50]\\', "id": "0.10"},
     b'{"ID":"8"}': {},
     b"{}": {},
     **{value: {} for value in NO_OBJECTS},

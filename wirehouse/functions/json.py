@@ -18,6 +18,13 @@ _STANDARD_JSON = {
 
 # No producer can know this text, so none can imitate the envelope. No result depends on it.
 _SEAL = f"seal_{token_hex(12)}"
+_NUMBER_MARK = f"number_{token_hex(12)}"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_VALUE_END = r"(?=\s*+[,\]}])"
+_FRACTION = rf"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+{_VALUE_END}"
+_BEFORE_FRACTION = rf'(?:{_STRING}|[^":,\[]++|[:,\[](?!\s*+{_FRACTION}))*+[:,\[]\s*+'
+_MAYBE_FRACTION = rf"\d[.eE][+-]?\d++{_VALUE_END}"
 
 
 def utf8_text(data: Column | str) -> Column:
@@ -26,22 +33,44 @@ def utf8_text(data: Column | str) -> Column:
     return F.make_valid_utf8(column.cast("string"))
 
 
+def _with_fractions_quoted(text: Column) -> Column:
+    """JSON with marked strings for the numbers that Spark would round to doubles and respell."""
+    next_fraction = rf"\G({_BEFORE_FRACTION})({_FRACTION})"
+    quoted = F.regexp_replace(text, next_fraction, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(_MAYBE_FRACTION), quoted).otherwise(text)
+
+
+def _with_fractions_restored(texts: Column, data_type: ArrayType | MapType | StructType) -> Column:
+    def restored(text: Column) -> Column:
+        bare = F.regexp_replace(text, f'"?{_NUMBER_MARK}([^"]++)"?', "$1")
+        return F.when(text.contains(_NUMBER_MARK), bare).otherwise(text)
+
+    if isinstance(data_type, ArrayType):
+        return F.transform(texts, restored)
+    if isinstance(data_type, MapType):
+        return F.transform_values(texts, lambda _name, text: restored(text))
+    members = (restored(texts[name]).alias(name) for name in data_type.names)
+    return F.when(texts.isNotNull(), F.struct(*members))
+
+
 def strict_json(text: Column, data_type: ArrayType | MapType | StructType) -> Column:
     """`text` decoded as a container of texts, or null unless all of it is one such JSON value.
 
     `from_json` stops reading after the first value and salvages parts of broken ones. So the text
     is decoded as the first of two items in an envelope, which must be read without error and have
     the seal as its second item. Text that closes the envelope's list itself leaves the seal
-    outside.
+    outside. A number with a fraction or an exponent keeps the digits that it was written with.
     """
     member = data_type.names[0] if isinstance(data_type, StructType) else "seal"
     seal = json.dumps([_SEAL] if isinstance(data_type, ArrayType) else {member: _SEAL})
-    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    content = _with_fractions_quoted(text)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), content, F.lit(f",{seal}]}}"))
     shape = struct(**{_SEAL: ArrayType(data_type)}, unreadable=TEXT)
 
     def first_item(decoded: Column) -> Column:
         items = decoded[_SEAL]
         is_sealed = F.get(items, 1).cast("string").contains(_SEAL)
-        return F.when(decoded["unreadable"].isNull() & is_sealed, F.get(items, 0))
+        value = _with_fractions_restored(F.get(items, 0), data_type)
+        return F.when(decoded["unreadable"].isNull() & is_sealed, value)
 
     return let(F.from_json(envelope, shape, _STANDARD_JSON), first_item)
