@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import evaluate, frame, listed, mapping
 from tests.llm.corpora import LABEL, documents, prose
-from wirehouse.llm import quality, training
+from wirehouse.llm import quality, toxicity, training
 from wirehouse.llm.quality import fit_quality
 from wirehouse.llm.toxicity import fit_toxicity
 from wirehouse.schemas import LONG
@@ -56,6 +56,14 @@ def test_insults_are_found_in_unseen_texts_of_any_length(spark):
     assert len(set(evaluate(spark, model.score, ["snarf", "wit", "snarf", "xx"])[::2])) == 1
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 8, 100])
+def test_a_long_text_has_the_same_ngrams_in_stretches_as_whole(monkeypatch, stretch):
+    texts = pa.array([f"Ünï😀 {prose(random.Random(3), 60)}\nEND"])
+    whole = toxicity._occurrences(texts)
+    monkeypatch.setattr(toxicity, "_SLICE_BYTES", stretch)
+    assert np.array_equal(toxicity._occurrences(texts), whole)
+
+
 def test_junk_is_told_from_prose_wherever_it_stands(spark):
     dice = random.Random(2)
 

@@ -34,17 +34,19 @@ _MIN_RATIO = 0.25
 _SMOOTHING = 2.0
 _PENALTY = 1.0
 _BLOCKS = 1024
+# Smaller than usual, since sorting all n-grams of a slice takes some 300 times its size.
+_SLICE_BYTES = 128 << 10
 _ROLLING_FACTOR = np.uint32(0x9E3779B1)
 
 
 def _ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram length, the text and the hash bucket of the n-gram at every character.
 
-    Texts are lower-cased and padded with a space. Bucket 0 takes the n-grams that run past an end.
+    Case does not matter. Bucket 0 takes the n-grams that run past an end.
     """
-    padded = pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " ")
-    lengths = pc.utf8_length(padded).to_numpy()
-    data, _ = ragged.utf8(padded)
+    lowered = pc.utf8_lower(texts)
+    lengths = pc.utf8_length(lowered).to_numpy()
+    data, _ = ragged.utf8(lowered)
     characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     characters = np.maximum(characters, ord(" "))
     owner, ends = ragged.owners(lengths), np.cumsum(lengths)
@@ -59,16 +61,26 @@ def _ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield owner[: len(buckets)], buckets
 
 
+def _count_long_text(text: str) -> np.ndarray:
+    """How often a text has each bucket. Overlapping stretches keep the memory for it bounded."""
+    counts = np.zeros(1 << BUCKET_BITS, np.int32)
+    for start in range(0, len(text), _SLICE_BYTES):
+        stretch = text[start : start + _SLICE_BYTES + max(NGRAM_LENGTHS) - 1]
+        for _, buckets in _ngram_buckets(pa.array([stretch])):
+            np.add.at(counts, buckets[:_SLICE_BYTES], np.int32(1))
+    counts[0] = 0
+    return counts
+
+
 def _occurrences(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """Text, bucket and count of each pair that occurs, for the buckets that `wanted` marks."""
-    if len(texts) == 1 and texts.nbytes > ragged.SLICE_BYTES:
-        # A table of all buckets takes less memory than sorting the n-grams of one long text.
-        counts = sum(np.bincount(b, minlength=1 << BUCKET_BITS) for _, b in _ngram_buckets(texts))
-        counts[0] = 0
-        buckets = np.flatnonzero(counts if wanted is None else counts * wanted)
-        return np.zeros_like(buckets), buckets, counts[buckets]
+    padded = pc.binary_join_element_wise("", texts, "", " ")
+    if len(texts) == 1 and texts.nbytes > _SLICE_BYTES:
+        counts = _count_long_text(padded[0].as_py())
+        buckets = np.flatnonzero(counts if wanted is None else wanted & (counts > 0))
+        return np.zeros(len(buckets), np.int8), buckets.astype(np.int32), counts[buckets]
     pairs = []
-    for owner, buckets in _ngram_buckets(texts):
+    for owner, buckets in _ngram_buckets(padded):
         kept = np.flatnonzero(buckets if wanted is None else wanted[buckets])
         pairs.append(owner[kept] << BUCKET_BITS | buckets[kept])
     distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
@@ -129,7 +141,7 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """How many clean and toxic texts of a task have each bucket, as compressed blocks of counts."""
     counts = np.zeros(2 << BUCKET_BITS, np.int32)
     for batch in batches:
-        for rows in ragged.slice_bounds(batch["text"]):
+        for rows in ragged.slice_bounds(batch["text"], _SLICE_BYTES):
             owner, buckets, _ = _occurrences(batch["text"][rows])
             np.add.at(counts, 2 * buckets + batch["label"][rows].to_numpy()[owner], np.int32(1))
     blocks = [pa.compress(block, "zstd", asbytes=True) for block in np.split(counts, _BLOCKS)]
