@@ -33,6 +33,7 @@ _MIN_G_STATISTIC = 10.0
 _MIN_RATIO = 0.25
 _SMOOTHING = 2.0
 _PENALTY = 1.0
+_EXAMPLES_AT_ONCE = 512
 _BLOCKS = 1024
 # Smaller than usual, since sorting all n-grams of a slice takes some 300 times its size.
 _SLICE_BYTES = 128 << 10
@@ -208,18 +209,27 @@ def _collect_up_to(vectors: DataFrame, max_values: int) -> pa.Table:
         return vectors.join(F.broadcast(fitting), "id", "left_semi").toArrow().sort_by("id")
 
 
-def _fit_logistic(sample: pa.Table, ratios: np.ndarray) -> tuple[np.ndarray, float]:
-    labels = sample["label"].to_numpy()
-    numbers, offsets = ragged.from_lists(sample["number"].combine_chunks())
-    values = ragged.from_lists(sample["rate"].combine_chunks())[0] * ratios[numbers]
+def _log_loss(batch: pa.RecordBatch, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The loss of some examples and its gradient. The last of the `weights` is the bias."""
+    labels = batch["label"].to_numpy()
+    (numbers, offsets), (rates, _) = map(ragged.from_lists, (batch["number"], batch["rate"]))
     owner = ragged.owners(np.diff(offsets))
+    logits = weights[-1] + np.bincount(owner, weights[numbers] * rates, len(labels))
+    errors = sigmoid(logits) - labels
+    slopes = np.bincount(numbers, errors[owner] * rates, len(weights) - 1)
+    return np.sum(np.logaddexp(0, logits) - labels * logits), np.append(slopes, errors.sum())
+
+
+def _fit_logistic(sample: pa.Table, ratios: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias. The sample is read in batches, so the fit needs no second copy of it."""
+    batches, scales = sample.to_batches(_EXAMPLES_AT_ONCE), np.append(ratios, 1)
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = point[-1] + np.bincount(owner, point[numbers] * values, len(labels))
-        errors = sigmoid(logits) - labels
-        slopes = np.bincount(numbers, errors[owner] * values, len(ratios))
-        value = np.sum(np.logaddexp(0, logits) - labels * logits) + _PENALTY / 2 * (point @ point)
-        return value, np.append(slopes, errors.sum()) + _PENALTY * point
+        value, gradient, weights = _PENALTY / 2 * (point @ point), _PENALTY * point, point * scales
+        for batch in batches:
+            share, slopes = _log_loss(batch, weights)
+            value, gradient = value + share, gradient + slopes * scales
+        return value, gradient
 
     fitted = minimize(loss, np.zeros(len(ratios) + 1))
     return fitted[:-1] * ratios, float(fitted[-1])
