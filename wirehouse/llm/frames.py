@@ -25,6 +25,18 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, "4m")
 
 
+def releasing_memory[Batch](batches: Iterator[Batch]) -> Iterator[Batch]:
+    """A task's `batches`. The memory that each has needed goes back to the system afterwards.
+
+    Workers outlive their tasks, and would keep the most that Arrow and NumPy had each ever used.
+    """
+    pool = pa.system_memory_pool()
+    pa.set_memory_pool(pool)
+    for batch in batches:
+        yield batch
+        pool.release_unused()
+
+
 def text_or_empty(text: Column | str) -> Column:
     """`text`, with the empty text in place of null."""
     return F.coalesce(text, F.lit(""))
@@ -58,7 +70,7 @@ def map_texts(text: Column | str, start: Callable[[], TextFunction], result_type
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
-        for texts in batches:
+        for texts in releasing_memory(batches):
             for rows in ragged.slice_bounds(texts):
                 yield function(texts[rows].fill_null(""))
 

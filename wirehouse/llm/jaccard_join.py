@@ -32,7 +32,7 @@ from wirehouse.files import OwnFolder
 from wirehouse.functions.arrays import total
 from wirehouse.llm import count_tree, ragged
 from wirehouse.llm.count_tree import GROUPS, Sets
-from wirehouse.llm.frames import broadcast_if_few
+from wirehouse.llm.frames import broadcast_if_few, releasing_memory
 from wirehouse.llm.numbering import Numbering
 from wirehouse.llm.shingles import shingle_sets
 from wirehouse.operators.graphs import connected_components
@@ -89,13 +89,13 @@ class _Tasks:
 
     def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each meeting of pages, the points that have links there."""
-        for batch in batches:
+        for batch in releasing_memory(batches):
             meetings = zip(batch["members"], batch["other_members"], strict=True)
             found = np.hstack([self._meet(ours.values, theirs.values) for ours, theirs in meetings])
             yield pa.record_batch(list(np.ascontiguousarray(found)), ["doc_id", "root", "links"])
 
     def _shingled(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for rows in ragged.slice_bounds(batch["text"]):
                 yield batch["doc_id"][rows], *shingle_sets(batch["text"][rows], self.shingle_words)
 

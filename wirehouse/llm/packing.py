@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirehouse.llm import ragged
-from wirehouse.llm.frames import text_or_empty, unused_name
+from wirehouse.llm.frames import releasing_memory, text_or_empty, unused_name
 from wirehouse.llm.word_encoder import WordEncoder
 from wirehouse.scratch import materialize
 
 MAX_LENGTH = 4096
 
 # Larger than usual, since every slice searches all the words that the encoder remembers.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 1_200_000
 _PIECES_PER_SHARD = 1_000_000
 _MIN_SHARDS, _MAX_SHARDS = 256, 16_384
 
@@ -57,7 +57,7 @@ def decompose(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = WordEncoder(shared.value["definition"])
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for rows in ragged.slice_bounds(batch["text"], _SLICE_BYTES):
                 ids, offsets = shared.value["encoder"].encode(batch["text"][rows])
                 ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1

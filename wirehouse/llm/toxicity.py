@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirehouse.llm import ragged
-from wirehouse.llm.frames import map_texts
+from wirehouse.llm.frames import map_texts, releasing_memory
 from wirehouse.llm.training import binary_labels, minimize, sample_by_id, sigmoid, with_texts
 from wirehouse.scratch import materialize, temporary_folder
 
@@ -141,7 +141,7 @@ class ToxicityModel:
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many clean and toxic texts of a task have each bucket, as compressed blocks of counts."""
     counts = np.zeros(2 << BUCKET_BITS, np.int32)
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for rows in ragged.slice_bounds(batch["text"], _SLICE_BYTES):
             owner, buckets, _ = _occurrences(batch["text"][rows])
             np.add.at(counts, 2 * buckets + batch["label"][rows].to_numpy()[owner], np.int32(1))

@@ -9,7 +9,7 @@ from tokenizers import Encoding, Tokenizer
 
 from wirehouse.llm import ragged
 
-MAX_REMEMBERED_BYTES = 80 << 20
+MAX_REMEMBERED_BYTES = 16 << 20
 
 _WORDS_PER_CALL = 500
 _END_OF_LATIN = 0x250
