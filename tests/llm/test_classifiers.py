@@ -56,6 +56,38 @@ def test_insults_are_found_in_unseen_texts_of_any_length(spark):
     assert len(set(evaluate(spark, model.score, ["snarf", "wit", "snarf", "xx"])[::2])) == 1
 
 
+def insulting(dice: random.Random) -> str:
+    return " ".join(f"{prose(dice, 30)} snarfwit" for _ in range(3))
+
+
+def rude_and_clean(dice: random.Random) -> list[tuple[str, int]]:
+    return [(insulting(dice), 1) for _ in range(40)] + [(prose(dice, 90), 0) for _ in range(200)]
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_text_that_is_a_third_of_the_examples_counts_once(spark, label):
+    dice = random.Random(4)
+    copied = prose(dice, 5_000) + " snarfwit" * 150 * label
+    examples = [*rude_and_clean(dice), (copied, label)]
+    copies = [(copied, label)] * 118 + [(copied, 1 - label)]
+    model = fit_toxicity(*labelled(spark, "toxic", examples + copies))
+    unseen = [insulting(dice) for _ in range(20)] + [prose(dice, 90) for _ in range(20)]
+    scores = evaluate(spark, model.score, unseen)
+    assert [score >= 0.3 for score in scores] == [True] * 20 + [False] * 20
+    without_copies = fit_toxicity(*labelled(spark, "toxic", examples))
+    assert np.array_equal(model.buckets, without_copies.buckets)
+    assert model.weights == pytest.approx(without_copies.weights, abs=1e-3)
+
+
+def test_a_sample_too_large_to_collect_gives_the_same_model(spark, monkeypatch):
+    tables = labelled(spark, "toxic", rude_and_clean(random.Random(5)))
+    collected = fit_toxicity(*tables)
+    monkeypatch.setattr(toxicity, "_MAX_COLLECTED_BYTES", 0)
+    distributed = fit_toxicity(*tables)
+    assert distributed.weights == pytest.approx(collected.weights, abs=1e-4)
+    assert distributed.bias == pytest.approx(collected.bias, abs=1e-4)
+
+
 @pytest.mark.parametrize("stretch", [1, 7, 8, 100])
 def test_a_long_text_has_the_same_ngrams_in_stretches_as_whole(monkeypatch, stretch):
     texts = pa.array([f"Ünï😀 {prose(random.Random(3), 60)}\nEND"])

@@ -2,28 +2,35 @@
 
 A feature is the rate of an n-gram in a text, scaled by the log of how much likelier that n-gram is
 in toxic than in clean texts (Wang and Manning, "Baselines and Bigrams", 2012). Spark counts the
-ratios over all labelled documents. A logistic regression is then fitted on a bounded sample.
+ratios over all distinct labelled texts. A logistic regression is then fitted on a sample of them.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirehouse.llm import ragged
 from wirehouse.llm.frames import map_texts, releasing_memory
-from wirehouse.llm.training import binary_labels, minimize, sample_by_id, sigmoid, with_texts
+from wirehouse.llm.training import (
+    Objective,
+    binary_labels,
+    minimize,
+    sample_by_id,
+    sigmoid,
+    with_texts,
+)
 from wirehouse.scratch import materialize, temporary_folder
 
 NGRAM_LENGTHS = range(3, 9)
 BUCKET_BITS = 22
 MAX_TRAINING_ROWS = 20_000
-MAX_TRAINING_VALUES = 4_000_000
 MAX_FEATURES = 100_000
 # Rates are per this many characters. A shorter text counts as that long.
 RATE_CHARACTERS = 1_000
@@ -33,7 +40,9 @@ _MIN_G_STATISTIC = 10.0
 _MIN_RATIO = 0.25
 _SMOOTHING = 2.0
 _PENALTY = 1.0
-_EXAMPLES_AT_ONCE = 512
+# A larger sample stays with Spark, which is slower at each step of the fit but gives the same sums.
+_MAX_COLLECTED_BYTES = 96 << 20
+_ENTRY = np.dtype([("number", np.int32), ("rate", np.float32)])
 _BLOCKS = 1024
 # Smaller than usual, since sorting all n-grams of a slice takes some 300 times its size.
 _SLICE_BYTES = 128 << 10
@@ -103,12 +112,11 @@ class _Features:
         return owner, np.searchsorted(self._buckets, buckets), counts * scales[owner]
 
     def vectors(self, texts: pa.Array) -> pa.Array:
-        """The same as a sparse vector for each text."""
+        """The same as a sparse vector for each text: the bytes of its `_ENTRY` records."""
         owner, numbers, rates = self.entries(texts)
-        fields = {"number": numbers.astype(np.int32), "rate": rates.astype(np.float32)}
-        offsets = np.searchsorted(owner, np.arange(len(texts) + 1))
-        lists = [ragged.to_lists(values, offsets) for values in fields.values()]
-        return pa.StructArray.from_arrays(lists, list(fields))
+        entries = np.empty(len(owner), _ENTRY)
+        entries["number"], entries["rate"] = numbers, rates
+        return ragged.to_binary(entries, np.searchsorted(owner, np.arange(len(texts) + 1)))
 
 
 @dataclass(frozen=True)
@@ -199,42 +207,84 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
     return telling["bucket"].to_numpy(), telling["ratio"].to_numpy()
 
 
-def _collect_up_to(vectors: DataFrame, max_values: int) -> pa.Table:
-    """As many of a bounded number of rows, in hash order, as have `max_values` between them."""
-    with temporary_folder(vectors.sparkSession, "sample") as folder:
-        vectors = materialize(vectors, folder)
-        sizes = vectors.select("id", F.size("number").alias("size"))
-        so_far = F.sum("size").over(Window.orderBy(F.hash("id"), "id"))
-        fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_values)
-        return vectors.join(F.broadcast(fitting), "id", "left_semi").toArrow().sort_by("id")
-
-
-def _log_loss(batch: pa.RecordBatch, weights: np.ndarray) -> tuple[float, np.ndarray]:
+def _log_loss(batches: Iterable[pa.RecordBatch], weights: np.ndarray) -> tuple[float, np.ndarray]:
     """The loss of some examples and its gradient. The last of the `weights` is the bias."""
-    labels = batch["label"].to_numpy()
-    (numbers, offsets), (rates, _) = map(ragged.from_lists, (batch["number"], batch["rate"]))
-    owner = ragged.owners(np.diff(offsets))
-    logits = weights[-1] + np.bincount(owner, weights[numbers] * rates, len(labels))
-    errors = sigmoid(logits) - labels
-    slopes = np.bincount(numbers, errors[owner] * rates, len(weights) - 1)
-    return np.sum(np.logaddexp(0, logits) - labels * logits), np.append(slopes, errors.sum())
+    loss, gradient = 0.0, np.zeros(len(weights))
+    for batch in batches:
+        for rows in ragged.slice_bounds(batch["vector"]):
+            labels = batch["label"][rows].to_numpy()
+            data, offsets = ragged.utf8(batch["vector"][rows])
+            entries, owner = data.view(_ENTRY), ragged.owners(np.diff(offsets) // _ENTRY.itemsize)
+            numbers, rates = entries["number"].astype(int), entries["rate"].astype(float)
+            logits = weights[-1] + np.bincount(owner, weights[numbers] * rates, len(labels))
+            errors = sigmoid(logits) - labels
+            np.add.at(gradient, numbers, errors[owner] * rates)
+            gradient[-1] += errors.sum()
+            loss += np.sum(np.logaddexp(0, logits) - labels * logits)
+    return loss, gradient
+
+
+def _distributed_log_loss(sample: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The same, summed by Spark."""
+    context = sample.sparkSession.sparkContext
+    shared = context.broadcast(weights)
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.append(*_log_loss(releasing_memory(batches), shared.value))
+        places = np.flatnonzero(sums)
+        yield pa.record_batch({"place": places, "share": sums[places]})
+
+    try:
+        summed = (
+            sample.coalesce(context.defaultParallelism)
+            .mapInArrow(task_sums, "place long, share double")
+            .groupBy("place")
+            .agg(F.sum("share").alias("total"))
+            .toArrow()
+        )
+    finally:
+        shared.destroy()
+    totals = np.zeros(1 + len(weights))
+    totals[summed["place"].to_numpy()] = summed["total"].to_numpy()
+    return totals[0], totals[1:]
 
 
-def _fit_logistic(sample: pa.Table, ratios: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias. The sample is read in batches, so the fit needs no second copy of it."""
-    batches, scales = sample.to_batches(_EXAMPLES_AT_ONCE), np.append(ratios, 1)
+def _fit_logistic(log_loss: Objective, ratios: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights and the bias with the least penalized loss."""
+    scales = np.append(ratios, 1)
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        value, gradient, weights = _PENALTY / 2 * (point @ point), _PENALTY * point, point * scales
-        for batch in batches:
-            share, slopes = _log_loss(batch, weights)
-            value, gradient = value + share, gradient + slopes * scales
-        return value, gradient
+        value, gradient = log_loss(point * scales)
+        return value + _PENALTY / 2 * (point @ point), gradient * scales + _PENALTY * point
 
     fitted = minimize(loss, np.zeros(len(ratios) + 1))
     return fitted[:-1] * ratios, float(fitted[-1])
 
 
+def _digest() -> Column:
+    return F.unhex(F.md5("text"))
+
+
+def _distinct_texts(examples: DataFrame) -> DataFrame:
+    """For each text: its `digest`, its least `id`, its `copies` and the `label` of most of them."""
+    return examples.groupBy(_digest().alias("digest")).agg(
+        F.min("id").alias("id"),
+        F.count("*").alias("copies"),
+        (F.avg("label") >= 0.5).cast("int").alias("label"),
+    )
+
+
+def _each_once(distinct: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One `label` and `text` for each of `_distinct_texts`. Only copied texts are shuffled."""
+
+    def examples(chosen: Column) -> DataFrame:
+        rows = with_texts(distinct.where(chosen), docs, id_column, text_column)
+        return rows.where(F.col("digest") == _digest()).select("label", "text")
+
+    is_single = F.col("copies") == 1
+    return examples(is_single).union(examples(~is_single).distinct())
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -242,23 +292,26 @@ def fit_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_training_values: int = MAX_TRAINING_VALUES,
     max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Learn from those `docs` that `labels` marks with 0 or 1.
 
-    The ratios count every labelled document. The regression sees at most `max_training_rows` of
-    them, with at most `max_training_values` feature values in all. Null labels and ids are ignored.
-    Without any labelled document, every score is close to 0.
+    Copies of a text are one example, with the label that most of them have, or 1 in a tie. The
+    ratios count every example, and the regression sees `max_training_rows` of them, each whole.
+    Null labels and ids are ignored. Without any labelled document, every score is close to 0.
     """
-    known = binary_labels(labels, label_column, id_column)
-    examples = with_texts(known, docs, id_column, text_column)
-    buckets, ratios = _log_count_ratios(examples, max_features)
-    vector_type = "struct<number array<int>, rate array<float>>"
-    features = map_texts("text", lambda: _Features(buckets).vectors, vector_type)
-    chosen = with_texts(sample_by_id(known, max_training_rows), docs, id_column, text_column)
-    vectors = chosen.withColumn("features", features).select("id", "label", "features.*")
-    sample = _collect_up_to(vectors.dropDuplicates(["id"]), max_training_values)
-    if not sample.num_rows:
-        return ToxicityModel(buckets[:0], ratios[:0], bias=-20.0)
-    return ToxicityModel(buckets, *_fit_logistic(sample, ratios))
+    known, corpus = binary_labels(labels, label_column, id_column), (docs, id_column, text_column)
+    with temporary_folder(docs.sparkSession, "examples") as folder:
+        distinct = materialize(_distinct_texts(with_texts(known, *corpus)), folder)
+        buckets, ratios = _log_count_ratios(_each_once(distinct, *corpus), max_features)
+        vector = map_texts("text", lambda: _Features(buckets).vectors, "binary")
+        chosen = _each_once(materialize(sample_by_id(distinct, max_training_rows), folder), *corpus)
+        sample = materialize(chosen.select("label", vector.alias("vector")), folder)
+        rows, size = sample.agg(F.count("*"), F.sum(F.octet_length("vector"))).first()
+        if not rows:
+            return ToxicityModel(buckets[:0], ratios[:0], bias=-20.0)
+        if size <= _MAX_COLLECTED_BYTES:
+            log_loss = partial(_log_loss, sample.toArrow().to_batches())
+        else:
+            log_loss = partial(_distributed_log_loss, sample)
+        return ToxicityModel(buckets, *_fit_logistic(log_loss, ratios))
