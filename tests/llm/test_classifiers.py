@@ -1,6 +1,7 @@
 """The toxicity and quality models on held-out and odd texts. Insults and junk are made up."""
 
 import random
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -88,6 +89,18 @@ def test_a_sample_too_large_to_collect_gives_the_same_model(spark, monkeypatch):
     assert distributed.bias == pytest.approx(collected.bias, abs=1e-4)
 
 
+def test_every_telling_ngram_is_kept_however_many_there_are(spark):
+    dice = random.Random(6)
+    rant, essay = ("".join(dice.choices(ascii_lowercase, k=30_000)) for _ in range(2))
+    examples = [(f"{text} {n}", int(text == rant)) for n in range(20) for text in (rant, essay)]
+    model = fit_toxicity(*labelled(spark, "toxic", examples))
+    texts, labels = zip(*examples, strict=True)
+    owner, buckets, _ = toxicity._occurrences(pa.array(texts))
+    lead = np.bincount(buckets, 2 * np.array(labels)[owner] - 1)
+    telling = np.flatnonzero(np.abs(lead) == 20)
+    assert len(telling) > 200_000 and np.isin(telling, model.buckets).all()
+
+
 @pytest.mark.parametrize("stretch", [1, 7, 8, 100])
 def test_a_long_text_has_the_same_ngrams_in_stretches_as_whole(monkeypatch, stretch):
     texts = pa.array([f"Ünï😀 {prose(random.Random(3), 60)}\nEND"])

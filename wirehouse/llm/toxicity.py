@@ -31,7 +31,6 @@ from wirehouse.scratch import materialize, temporary_folder
 NGRAM_LENGTHS = range(3, 9)
 BUCKET_BITS = 22
 MAX_TRAINING_ROWS = 20_000
-MAX_FEATURES = 100_000
 # Rates are per this many characters. A shorter text counts as that long.
 RATE_CHARACTERS = 1_000
 
@@ -171,18 +170,18 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"bucket": buckets, "clean": clean[seen], "toxic": toxic[seen]})
 
 
-def _surprise_and_ratio(toxic_share: float) -> tuple[Column, Column]:
-    """A bucket's G statistic and its shrunken ratio, given the toxic texts' share of all counts."""
+def _ratio(toxic_share: float) -> Column:
+    """A bucket's shrunken ratio, given the toxic texts' share of all counts."""
     classes = (F.col("clean"), 1 - toxic_share), (F.col("toxic"), toxic_share)
     both = F.col("clean") + F.col("toxic")
     surprise = 2 * sum(n * F.log(F.greatest(n, F.lit(1)) / (both * share)) for n, share in classes)
     trust = 1 - F.sqrt(_MIN_G_STATISTIC / F.greatest(surprise, F.lit(_MIN_G_STATISTIC)))
     clean, toxic = (F.log(n / share + _SMOOTHING) for n, share in classes)
-    return surprise, trust * (toxic - clean)
+    return trust * (toxic - clean)
 
 
-def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling buckets, in order, and their ratios."""
+def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All telling buckets, in order, and their ratios. `BUCKET_BITS` bounds their number."""
     with temporary_folder(examples.sparkSession, "ngram-counts") as folder:
         counts = materialize(
             examples.select("label", "text")
@@ -194,13 +193,9 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
         totals = counts.agg(F.sum("clean"), F.sum("toxic")).first()
         if not all(totals):
             return np.zeros(0, int), np.zeros(0)
-        surprise, ratio = _surprise_and_ratio(totals[1] / sum(totals))
         telling = (
-            counts.withColumn("surprise", surprise)
-            .withColumn("ratio", ratio)
+            counts.select("bucket", _ratio(totals[1] / sum(totals)).alias("ratio"))
             .where(F.abs("ratio") >= _MIN_RATIO)
-            .orderBy(F.desc("surprise"), "bucket")
-            .limit(max_features)
             .toArrow()
             .sort_by("bucket")
         )
@@ -292,7 +287,6 @@ def fit_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Learn from those `docs` that `labels` marks with 0 or 1.
 
@@ -303,7 +297,7 @@ def fit_toxicity(
     known, corpus = binary_labels(labels, label_column, id_column), (docs, id_column, text_column)
     with temporary_folder(docs.sparkSession, "examples") as folder:
         distinct = materialize(_distinct_texts(with_texts(known, *corpus)), folder)
-        buckets, ratios = _log_count_ratios(_each_once(distinct, *corpus), max_features)
+        buckets, ratios = _log_count_ratios(_each_once(distinct, *corpus))
         vector = map_texts("text", lambda: _Features(buckets).vectors, "binary")
         chosen = _each_once(materialize(sample_by_id(distinct, max_training_rows), folder), *corpus)
         sample = materialize(chosen.select("label", vector.alias("vector")), folder)
