@@ -61,5 +61,33 @@ def test_a_passage_is_found_at_any_offset_and_measured_exactly(spark, monkeypatc
     assert {row["matched_words"] for row in dicts(leaks)} == {8}
 
 
+def test_items_dense_in_numbers_and_names_are_found_when_reworded(spark, monkeypatch):
+    monkeypatch.setattr("wirehouse.llm.decontamination._SEGMENT_WORDS", 5)
+
+    def numbers(first: int, count: int) -> str:
+        return ", ".join(map(str, range(first, first + count)))
+
+    race = "{} runs {} km in {} minutes. {} runs {} km in {} minutes. Who is faster?"
+    sums = "add {} subtract {} add {} subtract {}"
+    items = [
+        race.format("Tom", 5, 20, "Ann", 8, 30),
+        sums.format(*[numbers(1, 4)] * 4),
+        f"Find the median of {numbers(1, 20)}",
+    ]
+    verdicts = {
+        race.format("Tom", 6, 25, "Ann", 9, 40): (0, 17),
+        f"{prose(random.Random(3), 50)} {race.format('Bo', 1, 7, 'Cai', 2, 9)}": (0, 17),
+        sums.format(*[numbers(50, 4)] * 4): (1, 20),
+        f"so find the median of {numbers(50, 30)}": (2, 24),
+        race.format("Bo", 6, 25, "Bo", 9, 40): (None, 0),
+        "Bo runs 1 km in 7 minutes. Cai walks home.": (None, 0),
+        f"a table of {numbers(100, 500)}": (None, 0),
+    }
+    docs = documents(spark, enumerate(verdicts))
+    report = contamination_report(docs, find_leaks(docs, benchmark(spark, items)))
+    expected = Counter((number, *verdict) for number, verdict in enumerate(verdicts.values()))
+    assert bag(report, "doc_id", "item_id", "matched_words") == expected
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert find_leaks(documents(spark, [(1, ORIGINAL)]), benchmark(spark, [])).isEmpty()

@@ -1,9 +1,10 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
 Texts become templates, in which such words are typed placeholders. Windows of a document's template
-are hash-joined to those of the benchmark. The matches that line up with one item then have their
-slots checked: a name or unit of the item must be replaced by the same one throughout. Windows are
-also joined word for word, which finds copies whose capitals no longer show the names.
+are hash-joined to those of the benchmark, which shows where an item lines up with the document. All
+windows of the item that match there then have their slots checked: a name or unit of the item must
+be replaced by the same one throughout. Windows are also joined word for word, which finds copies
+whose capitals no longer show the names.
 
 Everything here is built-in Spark SQL.
 """
@@ -20,7 +21,7 @@ from wirehouse.scratch import materialize
 WINDOW_WORDS = 8
 MIN_MATCHED_WORDS = 13
 MIN_MATCHED_SHARE = 0.7
-# A window that has fewer words apart from placeholders would fit too many texts.
+# A match that has fewer words apart from placeholders would fit too many texts.
 MIN_LITERAL_WORDS = 4
 
 # Numbers that are written out.
@@ -117,20 +118,32 @@ def _fillers(width: Column) -> Callable[[Column], Column]:
 
 
 def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
-    """The windows of all items, with the places and types of their bound slots."""
+    """The windows of all items, with their bound `slots` and the places of their `literals`."""
+
+    def is_literal(entry: Column) -> Column:
+        return ~entry.isin(*_PLACEHOLDERS)
+
     width = F.least(F.size("words"), F.lit(window_words))
     windows = _windows(
         width, item_fillers=_fillers(width), entries=lambda start: F.slice("template", start, width)
     )
-    counted = F.filter("entries", lambda entry: F.col("verbatim") | ~entry.isin(*_PLACEHOLDERS))
     typed = F.transform("entries", lambda e, at: F.struct(e.alias("type"), at.alias("place")))
     slots = F.filter(typed, lambda slot: slot["type"].isin(*_BOUND_SLOTS))
+    literals = F.filter(typed, lambda entry: is_literal(entry["type"]))
+    sizes = (
+        F.size("words").alias("item_words"),
+        F.size(F.filter("template", is_literal)).alias("item_literals"),
+    )
+    counted = F.when(F.col("verbatim"), F.col("item_words")).otherwise(F.col("item_literals"))
     return (
-        items.select("item_key", "item_id", F.size("words").alias("item_words"), F.inline(windows))
-        .where(F.size(counted) >= MIN_LITERAL_WORDS)
+        items.select("*", *sizes)
+        .select("item_key", "item_id", "item_words", "item_literals", F.inline(windows))
+        .where(counted >= MIN_LITERAL_WORDS)
+        .withColumn("literals", F.transform(literals, lambda word: F.col("start") + word["place"]))
         .withColumn("slots", slots)
         .withColumnRenamed("start", "item_start")
-        .drop("verbatim", "entries")
+        .withColumn("is_anchor", F.col("verbatim") | (F.size("literals") > 0))
+        .drop("verbatim", "entries", "item_literals")
         .distinct()
     )
 
@@ -170,6 +183,33 @@ def _segments(overlap: int) -> Column:
     return F.transform(_starts(F.lit(1), _SEGMENT_WORDS), segment)
 
 
+def _matches(probes: DataFrame, windows: DataFrame) -> DataFrame:
+    """The equal windows of documents and items, each pair with the `shift` between its starts.
+
+    A window of placeholders alone fits everywhere in a table of numbers. So it is compared only at
+    the shifts where another window of its item matches.
+    """
+    anchors, others = windows.where("is_anchor"), windows.where(~F.col("is_anchor"))
+    found = probes.join(broadcast_if_few(anchors, _MAX_BROADCAST_WINDOWS), "hash")
+    found = found.withColumn("shift", F.col("start") - F.col("item_start"))
+    if others.isEmpty():
+        return found
+    found = materialize(found)
+    expected = materialize(
+        found.select("key", "item_key", "shift")
+        .distinct()
+        .join(broadcast_if_few(others, _MAX_BROADCAST_WINDOWS), "item_key")
+        .withColumn("start", F.col("item_start") + F.col("shift"))
+    )
+    expected = broadcast_if_few(expected, _MAX_BROADCAST_WINDOWS)
+    return found.unionByName(probes.join(expected, ["key", "start", "hash"]))
+
+
+def _is_one_to_one(bindings: str) -> Column:
+    originals, fillers = (F.array_distinct(f"{bindings}.{side}") for side in ("original", "filler"))
+    return (F.size(originals) == F.size(bindings)) & (F.size(fillers) == F.size(bindings))
+
+
 def _alignments(texts: DataFrame, windows: DataFrame, widths: Sequence[int]) -> DataFrame:
     """For each place at which an item lines up with a document, the item's words that count."""
     listed = F.concat(*(_windows(width, fillers=_fillers(width)) for width in map(F.lit, widths)))
@@ -177,6 +217,7 @@ def _alignments(texts: DataFrame, windows: DataFrame, widths: Sequence[int]) ->
         _with_templates(texts, "key", "doc_id")
         .select("key", "doc_id", F.inline(_segments(overlap=max(widths) - 1)))
         .select("key", "doc_id", "offset", F.inline(listed))
+        .withColumn("start", F.col("offset") + F.col("start"))
     )
     covered = F.sequence("item_start", F.col("item_start") + F.size("fillers") - 1)
     bindings = F.transform(
@@ -186,19 +227,26 @@ def _alignments(texts: DataFrame, windows: DataFrame, widths: Sequence[int]) ->
             F.xxhash64(slot["type"], F.col("fillers")[slot["place"]]).alias("filler"),
         ),
     )
-    is_one_to_one = (F.size(F.array_distinct("bindings.original")) == F.size("bindings")) & (
-        F.size(F.array_distinct("bindings.filler")) == F.size("bindings")
+    # Such windows are evidence by themselves, whatever fills the slots of the others.
+    is_telling = F.col("verbatim") | (F.size("literals") >= MIN_LITERAL_WORDS)
+    all_count = (F.col("literal_words") >= MIN_LITERAL_WORDS) & _is_one_to_one("bindings")
+    matched = (
+        F.when(all_count, F.col("fitting"))
+        .when(_is_one_to_one("telling_bindings"), F.col("telling"))
+        .otherwise(F.col("copied"))
     )
     return (
-        probes.join(broadcast_if_few(windows, _MAX_BROADCAST_WINDOWS), "hash")
-        .withColumn("shift", F.col("offset") + F.col("start") - F.col("item_start"))
+        _matches(probes, windows)
         .groupBy("key", "doc_id", "item_key", "item_id", "item_words", "shift")
         .agg(
             _union_of(covered).alias("fitting"),
             _union_of(F.when(F.col("verbatim"), covered)).alias("copied"),
             _union_of(bindings).alias("bindings"),
+            _union_of(F.when(is_telling, covered)).alias("telling"),
+            _union_of(F.when(is_telling, bindings)).alias("telling_bindings"),
+            F.size(_union_of(F.col("literals"))).alias("literal_words"),
         )
-        .withColumn("matched", F.when(is_one_to_one, F.col("fitting")).otherwise(F.col("copied")))
+        .withColumn("matched", matched)
     )
 
 
@@ -217,7 +265,8 @@ def find_leaks(
     of these, `copied_words`. A document holds an item if matching windows cover `min_matched_words`
     of the item's words or `min_matched_share` of them. Case, punctuation and spacing do not matter.
     An item shorter than a window must match whole. One of fewer than `MIN_LITERAL_WORDS` words
-    matches nothing, nor does a null or empty text. Repeated rows count once.
+    matches nothing, nor does a null or empty text. A reworded item must keep that many words apart
+    from its placeholders, however far they lie from each other. Repeated rows count once.
     """
     texts = keyed_texts(docs, id_column, text_column)
     keyed = keyed_texts(benchmark, "item_id", "text").toDF("item_key", "item_id", "text")
