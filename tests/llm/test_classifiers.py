@@ -123,6 +123,28 @@ def test_junk_is_told_from_prose_wherever_it_stands(spark):
     assert all(0 <= score <= 1 for score in scores) and scores[4] == scores[5]
 
 
+def test_junk_is_learned_from_any_part_of_a_long_text(spark):
+    dice = random.Random(7)
+
+    def text(good: int) -> str:
+        plain = prose(dice, 1_000)[:4_000]
+        return plain if good else plain[:350] + "### | " * 50 + plain[650:]
+
+    examples = [(text(good), good) for good in [0, 1] * 40]
+    model = fit_quality(*labelled(spark, "quality", examples), steps=100)
+    scores = evaluate(spark, model.score, [text(good) for good in [0, 1] * 10])
+    assert [score >= 0.3 for score in scores] == [False, True] * 10
+
+
+def test_the_gradients_are_the_same_in_blocks_as_at_once(monkeypatch):
+    model = quality.untrained_model()._replace(output=np.full(2 * quality.HIDDEN_UNITS, 0.1))
+    batch = *quality._chunks(pa.array([prose(random.Random(8), 500), "short"])), np.array([0, 1])
+    at_once = model.gradients(*batch)
+    monkeypatch.setattr(quality, "_CHUNKS_PER_BLOCK", 3)
+    for gradient, expected in zip(model.gradients(*batch), at_once, strict=True):
+        assert gradient == pytest.approx(expected, abs=1e-5)
+
+
 @pytest.mark.parametrize("size", [255, 256, 257, 496, 497, 3000])
 def test_chunks_cover_every_stretch_of_bytes(size):
     text = prose(random.Random(size), size)[:size]

@@ -3,10 +3,9 @@
 A text is covered by overlapping chunks. Learned filters slide over the embedded bytes of each chunk
 and are max-pooled. A hidden layer describes the chunk, and the mean and the maximum of these
 descriptions over all chunks give one probability. Spark applies the network to every byte of every
-document. It is trained on a bounded sample.
+document. It is trained on every byte of a sample of documents.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +26,6 @@ FILTER_STRIDE = 2
 HIDDEN_UNITS = 16
 
 MAX_TRAINING_ROWS = 8_000
-MAX_TRAINING_CHUNKS = 6
 TRAINING_STEPS = 600
 
 _BATCH_ROWS = 24
@@ -35,7 +33,7 @@ _LEARNING_RATE = 0.01
 _CHUNKS_PER_BLOCK = 32
 
 
-def _chunks(texts: pa.Array, max_chunks: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The chunks of all texts as the rows of a matrix, and their offsets by text.
 
     Chunks lie evenly from the first to the last byte. A shorter text is repeated to fill its chunk,
@@ -45,8 +43,6 @@ def _chunks(texts: pa.Array, max_chunks: int | None = None) -> tuple[np.ndarray,
     sizes = np.diff(offsets)
     slack = np.maximum(sizes - CHUNK_BYTES, 0)
     counts = 1 + -(-slack // (CHUNK_BYTES - CHUNK_OVERLAP))
-    if max_chunks:
-        counts = np.minimum(counts, max_chunks)
     owner = ragged.owners(counts)
     steps = np.maximum(counts - 1, 1)
     starts = offsets[owner] + ragged.places(counts) * slack[owner] // steps[owner]
@@ -58,6 +54,11 @@ def _chunks(texts: pa.Array, max_chunks: int | None = None) -> tuple[np.ndarray,
     return chunks, ragged.offsets_of(counts)
 
 
+def _blocks(by_chunk: np.ndarray) -> list[np.ndarray]:
+    """A few rows at a time, since the filters' work on a chunk takes some 150 times its size."""
+    return np.split(by_chunk, range(_CHUNKS_PER_BLOCK, len(by_chunk), _CHUNKS_PER_BLOCK))
+
+
 def _windows(chunks: np.ndarray) -> np.ndarray:
     """The bytes under a filter, by position, chunk and place in the filter."""
     return sliding_window_view(chunks, FILTER_WIDTH, axis=1)[:, ::FILTER_STRIDE].transpose(1, 0, 2)
@@ -83,16 +84,14 @@ class QualityModel(NamedTuple):
 
     def probabilities(self, chunks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The output of the network for texts that are given as their chunks."""
-        blocks = np.split(chunks, range(_CHUNKS_PER_BLOCK, len(chunks), _CHUNKS_PER_BLOCK))
-        pooled = np.concatenate([self._responses(block).max(axis=0) for block in blocks])
+        pooled = np.concatenate([self._responses(block).max(axis=0) for block in _blocks(chunks)])
         summary = _summary(self._described(pooled), offsets)
         return sigmoid(summary.astype(np.float64) @ self.output + self.output_bias)
 
     def gradients(self, chunks: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple:
         """The gradient of the mean log loss over some texts, for each parameter in turn."""
-        responses = self._responses(chunks)
-        peaks = responses.argmax(axis=0)
-        pooled = np.take_along_axis(responses, peaks[None], axis=0)[0]
+        by_block = zip(*map(self._peaks, _blocks(chunks)), strict=True)
+        peaks, pooled = map(np.concatenate, by_block)
         described = self._described(pooled)
         summary = _summary(described, offsets)
         errors = (sigmoid(summary @ self.output + self.output_bias) - labels) / len(labels)
@@ -105,20 +104,35 @@ class QualityModel(NamedTuple):
         at_hidden *= errors[owner, None] * (described > 0)
         at_pooled = at_hidden @ self.hidden.T
 
-        # Only the window at which a filter peaks has any effect on the loss.
-        peak_bytes = _windows(chunks)[peaks, np.arange(len(chunks))[:, None]]
-        peak_inputs = self.embedding[peak_bytes].reshape(len(chunks), FILTERS, -1)
-        at_inputs = (at_pooled[:, :, None] * self.filters.T).reshape(-1, EMBEDDING_SIZE)
-        at_embedding = [np.bincount(peak_bytes.ravel(), column, 256) for column in at_inputs.T]
+        at_embedding, at_filters = np.zeros(self.embedding.shape), np.zeros(self.filters.shape)
+        for block in zip(*map(_blocks, (chunks, peaks, at_pooled)), strict=True):
+            to_embedding, to_filters = self._filter_gradients(*block)
+            at_embedding += to_embedding
+            at_filters += to_filters
         return (
-            np.stack(at_embedding, axis=1),
-            np.einsum("cfi,cf->if", peak_inputs, at_pooled),
+            at_embedding,
+            at_filters,
             pooled.T @ at_hidden,
             at_hidden.sum(axis=0),
             errors @ summary,
             errors.sum(keepdims=True),
         )
 
+    def _peaks(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        responses = self._responses(chunks)
+        pooled = responses.max(axis=0)
+        return (responses == pooled).argmax(axis=0), pooled
+
+    def _filter_gradients(
+        self, chunks: np.ndarray, peaks: np.ndarray, at_pooled: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        # Only the window at which a filter peaks has any effect on the loss.
+        peak_bytes = _windows(chunks)[peaks, np.arange(len(chunks))[:, None]].ravel().astype(int)
+        peak_inputs = self.embedding.take(peak_bytes, axis=0).reshape(len(chunks), FILTERS, -1)
+        at_inputs = (at_pooled[:, :, None] * self.filters.T).reshape(-1, EMBEDDING_SIZE)
+        at_embedding = [np.bincount(peak_bytes, column, 256) for column in at_inputs.T]
+        return np.stack(at_embedding, axis=1), np.einsum("cfi,cf->if", peak_inputs, at_pooled)
+
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
         inputs = self.embedding.take(_windows(chunks), axis=0)
         responses = inputs.reshape(-1, len(self.filters)) @ self.filters
@@ -148,25 +162,15 @@ def untrained_model(seed: int = 0) -> QualityModel:
     return QualityModel(*(array.astype(np.float32) for array in arrays))
 
 
-def _training_chunks(max_chunks: int) -> Callable[[pa.Array], pa.Array]:
-    def packed(texts: pa.Array) -> pa.Array:
-        chunks, offsets = _chunks(texts, max_chunks)
-        return ragged.to_binary(chunks.ravel(), offsets * CHUNK_BYTES)
-
-    return packed
-
-
 def _train(sample: pa.Table, steps: int, seed: int) -> QualityModel:
     model = untrained_model(seed)
     if not sample.num_rows:
         return model
-    labels, packed = sample["label"].to_numpy(), sample["chunks"].to_pylist()
+    labels, texts = sample["label"].to_numpy(), sample["text"]
     optimizer, random = Adam(model), np.random.default_rng(seed)
     for step in range(steps):
         rows = random.integers(len(labels), size=_BATCH_ROWS)
-        batch = [packed[row] for row in rows]
-        chunks = np.frombuffer(b"".join(batch), np.uint8).reshape(-1, CHUNK_BYTES)
-        offsets = ragged.offsets_of(np.array([len(text) // CHUNK_BYTES for text in batch]))
+        chunks, offsets = _chunks(pa.array([texts[row].as_py() for row in rows]))
         rate = _LEARNING_RATE * min(1, 2 * (1 - step / steps))
         optimizer.step(model.gradients(chunks, offsets, labels[rows]), rate)
     return model
@@ -179,21 +183,15 @@ def fit_quality(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_training_chunks: int = MAX_TRAINING_CHUNKS,
     steps: int = TRAINING_STEPS,
     seed: int = 0,
 ) -> QualityModel:
     """Learn from those `docs` that `labels` marks with 0 or 1.
 
-    The sample has at most `max_training_rows` documents, each with at most `max_training_chunks`
-    chunks from along its whole length: 12 MB by default. Null labels and ids are ignored, and a
-    repeated id counts once. Without any labelled document, every score is 0.5.
+    The sample has at most `max_training_rows` documents, whose whole texts are collected and
+    learned from. Null labels and ids are ignored, and a repeated id counts once. Without any
+    labelled document, every score is 0.5.
     """
     chosen = sample_by_id(binary_labels(labels, label_column, id_column), max_training_rows)
-    chunks = map_texts("text", lambda: _training_chunks(max_training_chunks), "binary")
-    sample = (
-        with_texts(chosen, docs, id_column, text_column)
-        .select("id", "label", chunks.alias("chunks"))
-        .dropDuplicates(["id"])
-    )
+    sample = with_texts(chosen, docs, id_column, text_column).dropDuplicates(["id"])
     return _train(sample.toArrow().sort_by("id"), steps, seed)
