@@ -1,5 +1,6 @@
 """Held-out accuracy of the models, and their behaviour on odd rows. All names are made up."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from statistics import mean
@@ -130,6 +131,39 @@ def test_a_word_votes_for_any_number_of_tags(spark):
     assert mapping(suggested, "id", "suggested_tags")["new"][0] == "z"
 
 
+@pytest.mark.parametrize("leading_tags", [2, 8])
+def test_votes_for_rarer_tags_all_count_without_following_the_texts(spark, leading_tags):
+    dice = random.Random(2)
+
+    def some(kind: str, among: int, count: int) -> list[str]:
+        return sorted({f"{kind}{int(among * dice.random() ** 2)}" for _ in range(count)})
+
+    old = [(some("w", 150, 6), some("t", 80, 3)) for _ in range(400)]
+    new = [*(some("w", 170, dice.randrange(9)) for _ in range(200)), ["unheard"], ["w1"], ["w1"]]
+    tag_uses = Counter(tag for _words, tags in old for tag in tags)
+    holders = Counter(word for words, _tags in old for word in words)
+    together = Counter((word, tag) for words, tags in old for word in words for tag in tags)
+
+    def weight(words: list[str], tag: str) -> float:
+        total = prior = tag_uses[tag] / len(old)
+        for word in (word for word in words if together[word, tag]):
+            seen, expected = together[word, tag], holders[word] * prior
+            g_statistic = 2 * (seen * math.log(seen / expected) - (seen - expected))
+            trust = 1 - 4 / max(g_statistic, 4)
+            total += trust**2 * max(seen - expected, 0) / (holders[word] + 8)
+        return round(total, 9)
+
+    def best(words: list[str]) -> tuple[str, ...]:
+        return tuple(sorted(tag_uses, key=lambda tag: (-weight(words, tag), tag))[:3])
+
+    training = spark.createDataFrame(old, "words array<string>, tags array<string>")
+    tagger = labels.train_tagger(training, "tags", leading_tags, votes_per_block=30)
+    assert tagger.others.blocks.count() > 2
+    assert all(len(row.value) <= leading_tags for row in tagger.leading.votes.common.collect())
+    predicted = tagger.predict(spark.createDataFrame(zip(new), "words array<string>"), 3)
+    assert bag(predicted, "words", "labels") == Counter((tuple(text), best(text)) for text in new)
+
+
 def test_a_classifier_learns_any_number_of_classes(spark):
     examples = spark.range(600).selectExpr(
         "string(id % 150) AS class", "array(class, 'the') AS words"

@@ -1,7 +1,8 @@
 """Predicting an article's category, sentiment or tags from its words.
 
 The models are tables of word counts. They are trained by grouping, in one pass and with no limit
-on the words or the labels, and are applied within each row.
+on the words or the labels, and are applied within each row. The votes for rarer tags, which are too
+many for that, are applied block by block.
 """
 
 from dataclasses import dataclass
@@ -13,12 +14,17 @@ from pyspark.sql import functions as F
 
 from wirehouse.functions.fields import distinct_tags, known_category
 from wirehouse.learning.features import split_by_time
+from wirehouse.learning.vote_blocks import VOTES_PER_BLOCK, VoteBlocks, label_counts
 from wirehouse.operators import tallies
 from wirehouse.operators.dictionary import VOTES, Dictionary
+from wirehouse.operators.ranking import number_all, top_per_group
 from wirehouse.operators.versions import current_articles
 from wirehouse.scratch import materialize
+from wirehouse.session import shuffle_width
 
 SUGGESTED_TAGS = 3
+# The votes for this many of the commonest tags are summed first. No result depends on the number.
+LEADING_TAGS = 32
 
 # A word's counts are mixed with this many imagined articles that have the overall label shares.
 _SMOOTHING = 8
@@ -27,6 +33,10 @@ _MIN_CHI_SQUARE_RATIO = 2
 # A vote for a tag shrinks to nothing as its G statistic falls to this, two standard deviations.
 _MIN_G_STATISTIC = 4
 
+# A longer list of tags is joined by a shuffle.
+_MAX_BROADCAST_TAGS = 500_000
+_PAIRS_PER_TASK = 1 << 20
+
 
 def _per_word(examples: DataFrame) -> DataFrame:
     return examples.withColumn("term", F.explode("words"))
@@ -44,10 +54,48 @@ class WordVotes:
 
     def predict(self, examples: DataFrame, count: int) -> DataFrame:
         """Add `labels`: the best `count` labels for each row's `words`, best first."""
+        return self.weigh(examples, count).withColumn("labels", F.col("labels.label"))
+
+    def weigh(self, examples: DataFrame, count: int) -> DataFrame:
+        """Like `predict`, but each item of `labels` is a `label` with its `weight`."""
         likeliest = self.priors.orderBy(F.desc("prior"), "label").select("label", "prior")
         best = partial(tallies.best_labels, limit=count, priors=dict(likeliest.take(count)))
-        voted = self.votes.summarize(examples, "words", lambda words: words, best, "labels", VOTES)
-        return voted.withColumn("labels", F.col("labels.label"))
+        return self.votes.summarize(examples, "words", lambda words: words, best, "labels", VOTES)
+
+
+@dataclass(frozen=True)
+class Tagger:
+    """The model of `WordVotes`, for so many labels that a word's votes cannot follow its texts.
+
+    The best of the `leading` labels set the weight that any of the `others` has to reach.
+    """
+
+    leading: WordVotes
+    others: VoteBlocks | None
+
+    def predict(self, examples: DataFrame, count: int) -> DataFrame:
+        """Add `labels`: the best `count` labels for each row's `words`, best first."""
+        if self.others is None:
+            return self.leading.predict(examples, count)
+
+        def in_order(label: Column, weight: Column) -> Column:
+            return F.struct((-weight).alias("order"), label.alias("label"))
+
+        weighed = self.leading.weigh(examples, count)
+        weighed = materialize(weighed.withColumn("_text_no", F.monotonically_increasing_id()))
+        floor = F.zeroifnull(F.get("labels.weight", count - 1)).alias("floor")
+        texts = weighed.select(F.col("_text_no").alias("text_no"), "words", floor)
+        contenders = self.others.contenders(texts, count)
+        rivals = (
+            top_per_group(contenders, ["text_no"], [F.desc("weight"), "label"], count)
+            .groupBy(F.col("text_no").alias("_text_no"))
+            .agg(F.collect_list(in_order(F.col("label"), F.col("weight"))).alias("_rivals"))
+        )
+        leaders = F.transform("labels", lambda vote: in_order(vote["label"], vote["weight"]))
+        ranked = F.sort_array(F.concat(leaders, F.coalesce("_rivals", F.array())))
+        best = F.slice(F.array_distinct(ranked["label"]), 1, count)
+        joined = weighed.join(rivals, "_text_no", "left")
+        return joined.withColumn("labels", best).drop("_text_no", "_rivals")
 
 
 def _votes() -> Column:
@@ -76,30 +124,50 @@ def train_classifier(examples: DataFrame, label: str) -> WordVotes:
     return WordVotes(Dictionary.of(materialize(informative), F.col("articles")), priors)
 
 
-def train_tagger(examples: DataFrame, tags: str) -> WordVotes:
+def train_tagger(
+    examples: DataFrame,
+    tags: str,
+    leading_tags: int = LEADING_TAGS,
+    votes_per_block: int = VOTES_PER_BLOCK,
+) -> Tagger:
     """A model in which each word votes for every tag that it makes more likely.
 
     Its vote is the rise in the tag's share, shrunk by how far chance could explain that. A tag's
     prior is its share of all articles.
     """
+    pairs = F.zeroifnull(F.sum(F.array_size("words").cast("long") * F.array_size(tags)))
+    article_count, pair_count = examples.agg(F.count("*"), pairs).first()
     tagged = examples.withColumn("label", F.explode(tags))
-    share = F.count("*") / max(examples.count(), 1)
+    share = F.count("*") / max(article_count, 1)
     priors = materialize(tagged.groupBy("label").agg(share.alias("prior")))
-    holders = F.count("*").alias("articles")
-    word_counts = materialize(_per_word(examples).groupBy("term").agg(holders))
-    together = materialize(_per_word(tagged).groupBy("label", "term").count())
+    numbered = number_all(priors, [F.desc("prior"), "label"])
+    numbered = numbered.select(F.col("rank_no").cast("int").alias("label_no"), "label", "prior")
+    if priors.count() <= _MAX_BROADCAST_TAGS:
+        numbered = F.broadcast(numbered)
+    word_counts = _per_word(examples).groupBy("term").agg(F.count("*").alias("articles"))
+    tasks = max(shuffle_width(examples.sparkSession), pair_count // _PAIRS_PER_TASK)
+    # The pairs are shuffled once, as lists. The join and the grouping keep that partitioning.
+    together = (
+        label_counts(tagged.join(numbered, "label"))
+        .repartition(tasks, "term")
+        .join(word_counts, "term")
+        .select("term", "articles", F.inline(F.arrays_zip("label_nos", "counts")))
+        .groupBy("term", "articles", F.col("label_nos").alias("label_no"))
+        .agg(F.sum("counts").alias("count"))
+    )
     observed, expected = F.col("count"), F.col("articles") * F.col("prior")
     g_statistic = 2 * (observed * F.log(observed / expected) - (observed - expected))
     trust = 1 - _MIN_G_STATISTIC / F.greatest(g_statistic, F.lit(_MIN_G_STATISTIC))
-    votes = (
-        together.join(priors, "label")
-        .join(word_counts, "term")
+    votes = materialize(
+        together.join(numbered, "label_no")
         .withColumn("weight", trust**2 * (observed - expected) / (F.col("articles") + _SMOOTHING))
         .where(F.col("weight") > 0)
-        .groupBy("term", "articles")
-        .agg(_votes())
-    )
-    return WordVotes(Dictionary.of(materialize(votes), F.col("articles")), priors)
+        .select("term", "articles", "label_no", "weight")
+    ).join(numbered, "label_no")
+    leads = F.col("label_no") <= leading_tags
+    entries = materialize(votes.where(leads).groupBy("term", "articles").agg(_votes()))
+    leading = WordVotes(Dictionary.of(entries, F.col("articles")), priors)
+    return Tagger(leading, VoteBlocks.of(votes.where(~leads).drop("articles"), votes_per_block))
 
 
 def _predict_class(articles: DataFrame, known: str, name: str, train_before: datetime) -> DataFrame:

@@ -65,22 +65,23 @@ def best_labels(found: Found, limit: int, priors: Mapping[str, float]) -> pa.Lis
     """
     votes = found.values.flatten()
     voters = found.row_nos[pc.list_parent_indices(found.values).to_numpy()]
-    ballots = [_ballot(voters, *votes.flatten())]
+    ballots = [ballot(voters, *votes.flatten())]
     for label, prior in priors.items():
         columns = (pa.repeat(value, found.row_count) for value in (label, 0.0, prior))
-        ballots.append(_ballot(np.arange(found.row_count), *columns))
-    return _heaviest(pa.concat_tables(ballots), found.row_count, limit)
+        ballots.append(ballot(np.arange(found.row_count), *columns))
+    return _heaviest_per_row(pa.concat_tables(ballots), found.row_count, limit)
 
 
 def best_terms(found: Found, limit: int, unknown_weight: float) -> pa.ListArray:
     """For each row, the terms that weigh most when each occurrence adds the term's value."""
-    ballot = _ballot(found.row_nos, found.terms, found.values.fill_null(unknown_weight))
-    return _heaviest(ballot, found.row_count, limit)
+    votes = ballot(found.row_nos, found.terms, found.values.fill_null(unknown_weight))
+    return _heaviest_per_row(votes, found.row_count, limit)
 
 
-def _ballot(
+def ballot(
     row_nos: np.ndarray, labels: pa.Array, weights: pa.Array, priors: pa.Array | None = None
 ) -> pa.Table:
+    """A table of the votes that rows cast for labels."""
     return pa.table(
         {
             "row_no": row_nos,
@@ -91,18 +92,23 @@ def _ballot(
     )
 
 
-def _heaviest(ballot: pa.Table, row_count: int, limit: int) -> pa.ListArray:
-    by_label = ballot.group_by(["row_no", "label"], use_threads=False)
+def heaviest(votes: pa.Table, limit: int) -> pa.Table:
+    """The `row_no`, `label` and `weight` of each row's heaviest labels on a `ballot`, in order."""
+    by_label = votes.group_by(["row_no", "label"], use_threads=False)
     sums = by_label.aggregate([("weight", "sum"), ("prior", "max")])
     weight = pc.round(pc.add(sums["weight_sum"], sums["prior_max"]), TIE_DECIMALS)
     ranked = sums.append_column("weight", weight).sort_by(
         [("row_no", "ascending"), ("weight", "descending"), ("label", "ascending")]
     )
     row_nos = ranked["row_no"].to_numpy()
-    is_kept = np.arange(len(row_nos)) - _row_starts(row_nos, row_count)[row_nos] < limit
-    kept = ranked.select(["label", "weight"]).filter(is_kept)
-    votes = pa.StructArray.from_arrays([part.combine_chunks() for part in kept], kept.column_names)
-    return _per_row(votes, row_nos[is_kept], row_count)
+    is_kept = np.arange(len(row_nos)) - np.searchsorted(row_nos, row_nos) < limit
+    return ranked.select(["row_no", "label", "weight"]).filter(is_kept)
+
+
+def _heaviest_per_row(votes: pa.Table, row_count: int, limit: int) -> pa.ListArray:
+    row_nos, *parts = (part.combine_chunks() for part in heaviest(votes, limit))
+    kept = pa.StructArray.from_arrays(parts, ["label", "weight"])
+    return _per_row(kept, row_nos.to_numpy(), row_count)
 
 
 def _row_starts(row_nos: np.ndarray, row_count: int) -> np.ndarray:
