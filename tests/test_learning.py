@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from statistics import mean
 
 import pytest
@@ -11,8 +12,10 @@ from tests.builders import ago, article, bag, dicts, frame, mapping
 from wirehouse.learning import labels, topics
 from wirehouse.learning.features import article_text
 from wirehouse.learning.names import NameModel
+from wirehouse.operators import dictionary
 from wirehouse.plans import learning
 from wirehouse.schemas import SENTIMENT_LABEL
+from wirehouse.scratch import materialize
 
 TRAIN_BEFORE = ago(7)
 THEMES = {
@@ -226,3 +229,24 @@ def test_names_are_found_where_capitals_say_nothing(spark):
     }
     rows = frame(spark, (article("b", title=None, description=text) for text in held_out))
     assert mapping(model.with_names(rows, article_text()), "description", "names") == held_out
+
+
+def test_a_large_name_model_is_asked_only_for_the_words_and_pairs_that_it_has(spark, monkeypatch):
+    words = [first + second for first in "bcdfgh" for second in "aeiou"]
+    prose = [" ".join([*words, "Ana Belor"]), "So ana is near belor."]
+    training = frame(spark, (article("a", title=None, description=text) for text in prose))
+    model = NameModel.train(training, article_text())
+    unshipped = replace(model, counts=dictionary.Dictionary.of(model.counts.common, max_bytes=0))
+    text = " ".join([*(f"{first} {second}" for first in words for second in words), "ana belor"])
+    rows = frame(spark, [article("b", title=None, description=text)])
+    stored = []
+
+    def recorded(table):
+        stored.append(materialize(table))
+        return stored[-1]
+
+    monkeypatch.setattr(dictionary, "materialize", recorded)
+    for either in (model, unshipped):
+        named = either.with_names(rows, article_text())
+        assert mapping(named, "id", "names") == {"b": ["ana belor"]}
+    assert 0 < sum(table.count() for table in stored) < 3 * len(words)

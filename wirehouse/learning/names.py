@@ -12,111 +12,58 @@ capitals. They teach the names that are never written with a capital.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wirehouse.functions.arrays import let, names_where, or_empty
+from wirehouse.functions.arrays import let, names_where
 from wirehouse.functions.text import matches
-from wirehouse.operators import tallies
+from wirehouse.learning import casing
 from wirehouse.operators.dictionary import Dictionary
+from wirehouse.schemas import LONG, TEXT, struct
 from wirehouse.scratch import materialize
 
 # A word with its combining marks.
 _WORD = r"\p{L}[\p{L}\p{M}]*+"
-_SENTENCE_BREAK = r"[.!?:\n>…。]"
-_SPACES = (" ", "\u00a0")
 
-# Imagined uses of a word, as a name and as a plain word, before any is seen.
-_PRIOR_NAMED = 0.05
-_PRIOR_PLAIN = 0.45
-# The factors by which a capital in mid-sentence, or a small letter, changes the odds of a name.
-_CAPITAL_EVIDENCE = 20.0
-_SMALL_LETTER_EVIDENCE = 0.5
-# Imagined uses of a word that are followed by a name as often as any word is.
-_PRIOR_FOLLOWED = 10
+_USES = struct(term=TEXT, **dict.fromkeys(casing.USES, LONG))
 
 
-def _terms(words: Column) -> Column:
-    return F.split(F.replace(F.lower(F.array_join(words, " ")), F.lit("ß"), F.lit("ss")), " ")
+def _written(text: Column) -> Column:
+    return F.array_join(matches(text, _WORD), " ")
 
 
-def _tokens(text: Column) -> Column:
-    """Per word: as `written`, its `term`, whether it `adjoins` the last, and if it is `capital`.
+def _terms(text: Column) -> Column:
+    return F.replace(F.lower(_written(text)), F.lit("ß"), F.lit("ss"))
 
-    `capital` is null where case is no sign of a name, as in a text whose words all start alike.
-    """
 
-    def of_parts(parts: Column) -> Column:
-        def in_capitals(place: Column) -> Column:
-            return ~F.get(parts["words"], place).rlike(r"\p{Ll}")
-
-        def token(word: Column, place: Column) -> Column:
-            gap, term = F.get(parts["gaps"], place), F.get(parts["terms"], place)
-            neighbours = in_capitals(place - 1), in_capitals(place + 1)
-            is_shouted = in_capitals(place) & F.greatest(*neighbours, F.lit(False))
-            opens_sentence = (place == 0) | gap.rlike(_SENTENCE_BREAK)
-            # Most words equal their term, which spares them the patterns.
-            is_small = (word == term) | ~word.rlike(r"\A\p{Lu}")
-            is_telling = ~opens_sentence & ~is_shouted
-            return F.struct(
-                word.alias("written"),
-                term.alias("term"),
-                ((place > 0) & gap.isin(*_SPACES)).alias("adjoins"),
-                F.when(parts["is_cased"] & (is_small | is_telling), ~is_small).alias("capital"),
-            )
-
-        return F.transform(parts["words"], token)
-
-    def of_words(words: Column) -> Column:
-        terms, gaps = _terms(words).alias("terms"), F.split(text, _WORD).alias("gaps")
-        is_cased = text.rlike(r"\p{Lu}") & text.rlike(r"(?<![\p{L}\p{M}])\p{Ll}")
-        parts = F.struct(words.alias("words"), terms, gaps, is_cased.alias("is_cased"))
-        return let(parts, of_parts)
-
-    return let(matches(text, _WORD), of_words)
-
-
-def _marked_tokens(text: Column, names: Column) -> Column:
-    """`_tokens`, where `capital` says instead whether the word is part of one of `names`."""
-
-    def marked_by(name_terms: Column) -> Column:
-        return F.transform(
-            _tokens(text),
-            lambda token: token.withField("capital", F.array_contains(name_terms, token["term"])),
-        )
+def _tokenized(text: Column, names: Column | None = None) -> Column:
+    """A text as `casing` reads it, with the terms of any `names` that were marked in it.
 
-    return let(_terms(matches(F.array_join(names, " "), _WORD)), marked_by)
+    Each part is made from the whole text at once, since expressions within a list are interpreted
+    item by item, which is many times slower.
+    """
+    marked = F.lit(None).cast(TEXT) if names is None else _terms(F.array_join(names, " "))
+    return F.struct(
+        _written(text).alias("written"),
+        _terms(text).alias("terms"),
+        F.regexp_replace(text, _WORD, casing.WORD_MARK).alias("shape"),
+        (text.rlike(r"\p{Lu}") & text.rlike(r"(?<![\p{L}\p{M}])\p{Ll}")).alias("is_cased"),
+        marked.alias("marked"),
+    )
 
 
-def _pair_term(before: Column, token: Column) -> Column:
-    return F.when(token["adjoins"], F.concat(before["term"], F.lit(" "), token["term"]))
+def _words_and_pairs(text: Column) -> Column:
+    def pair(first: Column, second: Column) -> Column:
+        return F.concat_ws(" ", first, second)
 
+    def with_pairs(terms: Column) -> Column:
+        return F.concat(terms, F.zip_with(terms, F.slice(terms, 2, F.array_size(terms)), pair))
 
-def _observations(texts: DataFrame) -> DataFrame:
-    """One row for each use of a word whose case is telling, and of a pair of words in a name."""
-    in_context = F.arrays_zip(
-        F.concat(F.array(F.lit(None)), "tokens").alias("before"),
-        F.col("tokens").alias("token"),
-        F.slice("tokens", 2, F.size("tokens")).alias("after"),
-    )
-    before, token, after = F.col("before"), F.col("token"), F.col("after")
-    continues = token["adjoins"] & before["capital"]
-    goes_on = after.isNotNull() & after["adjoins"] & after["capital"]
-    pair = F.when(token["capital"] & continues, _pair_term(before, token))
-    return (
-        texts.select(F.inline(in_context).alias("before", "token", "after"))
-        .select(
-            F.explode(F.array(token["term"], pair)).alias("term"),
-            token["capital"].alias("named"),
-            F.when(token["capital"], ~continues).alias("opens"),
-            F.when(token["capital"], ~goes_on).alias("closes"),
-            F.when(after["adjoins"], after["capital"]).alias("leads"),
-        )
-        .dropna(subset=["term", "named"])
-    )
+    return let(F.split(_terms(text), " "), with_pairs)
 
 
 @dataclass(frozen=True)
@@ -134,23 +81,24 @@ class NameModel:
         `readings` are rows of a `description` and the `names` marked in it, or null if skipped.
         """
 
-        def share(flag: str) -> Column:
-            return ((F.count_if(flag) + 0.5) / (F.count(flag) + 1)).alias(flag)
+        def share(use: str, opposite: str) -> Column:
+            return ((F.sum(use) + 0.5) / (F.sum(use) + F.sum(opposite) + 1)).alias(use)
 
         statistics = F.struct(
-            F.count_if("named").alias("named"),
-            F.count_if(~F.col("named")).alias("plain"),
-            share("opens"),
-            share("closes"),
-            F.count_if("leads").alias("leads"),
-            F.count("leads").alias("followed"),
+            F.sum("named").alias("named"),
+            F.sum("plain").alias("plain"),
+            share("opens", "continues"),
+            share("closes", "goes_on"),
+            F.sum("leads").alias("leads"),
+            F.sum("followed").alias("followed"),
         )
         texts = articles.select(text.alias("text")).distinct()
-        texts = texts.select(_tokens(F.col("text")).alias("tokens"))
+        texts = texts.select(_tokenized(F.col("text")).alias("text"))
         if readings is not None:
-            marked = _marked_tokens(F.col("description"), F.col("names"))
+            marked = _tokenized(F.col("description"), F.col("names"))
             texts = texts.union(readings.dropna(subset=["names"]).select(marked))
-        counts = materialize(_observations(texts).groupBy("term").agg(statistics.alias("value")))
+        by_batch = texts.mapInArrow(casing.count_uses, _USES)
+        counts = materialize(by_batch.groupBy("term").agg(statistics.alias("value")))
         sums = (F.zeroifnull(F.sum(f"value.{name}")) for name in ("plain", "leads", "followed"))
         plain_total, leads, followed = counts.agg(*sums).first()
         uses = F.col("value.named") + F.col("value.plain")
@@ -158,58 +106,11 @@ class NameModel:
 
     def with_names(self, articles: DataFrame, text: Column) -> DataFrame:
         """Add `names`: the distinct names in `text`, as written and in order of appearance."""
-
-        def pair_ending_in(token: Column, place: Column) -> Column:
-            return _pair_term(F.get("_tokens", place - 1), token)
-
-        tokens = articles.withColumn("_tokens", _tokens(text))
-        tokens = tokens.withColumn("_pairs", F.transform("_tokens", pair_ending_in))
-        known = self._counted(tokens, "_tokens.term", "_word_counts")
-        known = self._counted(known, "_pairs", "_pair_counts")
-        judged = known.withColumn("_is_name", F.transform("_tokens", self._is_name))
-        pieces = F.split(F.array_join(F.transform("_tokens", _name_piece), ""), r"\|")
-        names = F.array_distinct(F.array_remove(pieces, ""))
-        return judged.select(*articles.columns, or_empty(names).alias("names"))
-
-    def _counted(self, rows: DataFrame, terms: str, into: str) -> DataFrame:
-        counts = ArrayType(self.counts.value_type)
-        return self.counts.summarize(rows, terms, lambda same: same, tallies.values, into, counts)
-
-    def _is_name(self, token: Column, place: Column) -> Column:
-        def pair_odds(second: Column) -> Column:
-            # Two plain words are taken to meet by chance.
-            by_chance = _count(second - 1, "plain") / self.plain_total * _count(second, "plain")
-            return F.get("_pair_counts", second)["named"] / (by_chance + _PRIOR_PLAIN)
-
-        named = _count(place, "named")
-        word_odds = (named + _PRIOR_NAMED) / (_count(place, "plain") + _PRIOR_PLAIN)
-        evidence = (
-            F.when(token["capital"], _CAPITAL_EVIDENCE)
-            .when(~token["capital"], _SMALL_LETTER_EVIDENCE)
-            .otherwise(1.0)
-        )
-        odds = F.when(named == 0, word_odds).otherwise(
-            F.greatest(word_odds, pair_odds(place), pair_odds(place + 1))
+        find = partial(casing.find_names, plain_total=self.plain_total, usual_lead=self.usual_lead)
+        found = self.counts.consult(
+            articles, text, _words_and_pairs, _tokenized, find, "_names", ArrayType(TEXT)
         )
-        return odds * evidence * F.when(token["adjoins"], self._cue(place - 1)).otherwise(1.0) > 1
-
-    def _cue(self, place: Column) -> Column:
-        """The factor by which the word at `place` changes the odds that the next is a name."""
-        leads, followed = _count(place, "leads"), _count(place, "followed")
-        before_plain = (followed - leads) / (1 - self.usual_lead)
-        return (leads / self.usual_lead + _PRIOR_FOLLOWED) / (before_plain + _PRIOR_FOLLOWED)
-
-
-def _count(place: Column, name: str, unseen: float = 0) -> Column:
-    return F.coalesce(F.get("_word_counts", place)[name], F.lit(unseen))
-
-
-def _name_piece(token: Column, place: Column) -> Column:
-    """A name word, after a space if it continues a name or a bar if it opens one; else null."""
-    parts_here = _count(place - 1, "closes", 0.5) + _count(place, "opens", 0.5) > 1
-    continues = token["adjoins"] & F.get("_is_name", place - 1) & ~parts_here
-    piece = F.concat(F.when(continues, " ").otherwise("|"), token["written"])
-    return F.when(F.get("_is_name", place), piece)
+        return found.select(*articles.columns, F.array_distinct("_names").alias("names"))
 
 
 def accuracy_by_form(model: NameModel, readings: DataFrame) -> DataFrame:

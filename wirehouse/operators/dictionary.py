@@ -14,10 +14,13 @@ from pyspark.sql.types import ArrayType, DataType
 
 from wirehouse.operators import tallies
 from wirehouse.operators.joins import salted_join
+from wirehouse.operators.sketches import id_filter, with_maybe_stored
 from wirehouse.schemas import DOUBLE, TEXT, struct
 from wirehouse.scratch import materialize
 
 MAX_SHIPPED_BYTES = 32 << 20
+# The filter of the other terms is broadcast too, with at most this many words of 64 bits.
+_MAX_FILTER_WORDS = 1 << 19
 
 # What `tallies.best_labels` and `tallies.best_terms` return: heaviest first, ties by label.
 VOTES = ArrayType(struct(label=TEXT, weight=DOUBLE))
@@ -29,12 +32,14 @@ class Dictionary:
 
     Exploding texts into words, joining and regrouping would shuffle several times the size of the
     corpus. Instead the commonest terms, up to a measured number of bytes, are broadcast and looked
-    up where the row is. Only the entries of rarer words are fetched by a join.
+    up where the row is. Only the entries of rarer words are fetched by a join. A Bloom filter of
+    those keeps the terms that have no entry at all out of that join.
     """
 
     shipped: Broadcast[tuple[pd.Index, pa.Array]]
     common: DataFrame
     rare: DataFrame | None
+    rare_filter: DataFrame | None
 
     @classmethod
     def of(
@@ -56,7 +61,10 @@ class Dictionary:
         rare = entries.where(~band.isin(fitting)) if len(fitting) < len(commonest_first) else None
         terms, values = common.select("term", "value").toArrow().columns
         shipped = pd.Index(terms.to_numpy(), object), values.combine_chunks()
-        return cls(entries.sparkSession.sparkContext.broadcast(shipped), common, rare)
+        rare_filter = None
+        if rare is not None:
+            rare_filter = materialize(id_filter(rare.select("term").toDF("id"), _MAX_FILTER_WORDS))
+        return cls(entries.sparkSession.sparkContext.broadcast(shipped), common, rare, rare_filter)
 
     @property
     def value_type(self) -> DataType:
@@ -72,23 +80,45 @@ class Dictionary:
         data_type: DataType,
     ) -> DataFrame:
         """Add the column `into`: a `summary`, from `tallies`, of the `terms` in column `source`."""
+
+        def summarized(term_lists: pa.Array, look_up: tallies.LookUp) -> pa.Array:
+            return summary(tallies.find(term_lists, look_up))
+
+        return self.consult(rows, F.col(source), terms, terms, summarized, into, data_type)
+
+    def consult(
+        self,
+        rows: DataFrame,
+        source: Column,
+        terms: Callable[[Column], Column],
+        question: Callable[[Column], Column],
+        answer: Callable[[pa.Array, tallies.LookUp], pa.Array],
+        into: str,
+        data_type: DataType,
+    ) -> DataFrame:
+        """Add the column `into`: batch by batch, the `answer` to the `question` of `source`.
+
+        The answer may look up any of the `terms` of `source`.
+        """
         shipped = self.shipped
 
         @F.arrow_udf(data_type)
-        def summarized(term_lists: pa.Array, *fetched: pa.Array) -> pa.Array:
-            return summary(tallies.find(term_lists, *shipped.value, next(iter(fetched), None)))
+        def answered(questions: pa.Array, *fetched: pa.Array) -> pa.Array:
+            return answer(questions, lambda some: tallies.values_of(some, *shipped.value, *fetched))
 
-        row_terms = terms(F.col(source))
         if self.rare is None:
-            return rows.withColumn(into, summarized(row_terms))
-        supplied = self._with_rare_entries(rows, source, row_terms)
-        return supplied.select(*rows.columns, summarized(row_terms, "_entries").alias(into))
+            return rows.withColumn(into, answered(question(source)))
+        supplied = self._with_rare_entries(rows, source, terms(source))
+        return supplied.select(*rows.columns, answered(question(source), "_entries").alias(into))
 
-    def _with_rare_entries(self, rows: DataFrame, source: str, terms: Column) -> DataFrame:
+    def _with_rare_entries(self, rows: DataFrame, source: Column, terms: Column) -> DataFrame:
         # Copies of a text ask once. Texts whose hashes collide only get entries they do not need.
         asking = rows.withColumn("_text", F.xxhash64(source))
+        used = asking.select("_text", F.explode(terms).alias("id"))
         asked = materialize(
-            asking.select("_text", F.explode(terms).alias("term"))
+            with_maybe_stored(used, F.broadcast(self.rare_filter))
+            .where("maybe_stored")
+            .select("_text", F.col("id").alias("term"))
             .join(F.broadcast(self.common.select("term")), "term", "left_anti")
             .distinct()
         )

@@ -124,15 +124,16 @@ def _id_bits() -> Column:
     return reduce(lambda bits, other: bits.bitwiseOR(other), map(bit, range(FILTER_BITS_PER_ID)))
 
 
-def id_filter(articles: DataFrame) -> DataFrame:
+def id_filter(articles: DataFrame, max_words: int | None = None) -> DataFrame:
     """A blocked Bloom filter of the ids, as a table of 64-bit words.
 
     All bits of an id lie in one word. The filter is therefore built by a grouping and probed by a
-    join, and never has to fit on one machine.
+    join, and never has to fit on one machine. Held to `max_words`, it lets more strangers pass.
     """
     ids = articles.select("id").dropna()
     id_count = ids.agg(F.approx_count_distinct("id")).first()[0]
-    word_count = id_count // FILTER_IDS_PER_WORD + 1
+    wanted = id_count // FILTER_IDS_PER_WORD + 1
+    word_count = min(wanted, max_words or wanted)
     return (
         ids.groupBy(_word_no(word_count).alias("word_no"))
         .agg(F.bit_or(_id_bits()).alias("bits"))
@@ -144,6 +145,8 @@ def with_maybe_stored(ids: DataFrame, words: DataFrame) -> DataFrame:
     """Add `maybe_stored` to rows of distinct `id`: false only for ids that the filter lacks."""
     any_word = words.select("word_count").first()
     probes = ids.withColumn("word_no", _word_no(any_word[0] if any_word else 1))
-    has_bits = F.col("bits").bitwiseAND(_id_bits()).eqNullSafe(_id_bits())
+    # Computed before the join, since a filter after it would hash the id anew for every bit.
+    probes = probes.withColumn("_id_bits", _id_bits())
+    has_bits = F.col("bits").bitwiseAND(F.col("_id_bits")).eqNullSafe(F.col("_id_bits"))
     probed = probes.join(words, "word_no", "left")
     return probed.select(*ids.columns, has_bits.alias("maybe_stored"))

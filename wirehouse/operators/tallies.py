@@ -1,7 +1,7 @@
 """Per-row sums over the words that a `Dictionary` has looked up, on one Arrow batch at a time."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Weights that agree to this many decimals are a tie.
 TIE_DECIMALS = 9
 
+# Gives the value of each of some terms, or null.
+LookUp = Callable[[pa.Array], pa.Array]
+
 
 class Found(NamedTuple):
     """The terms of a batch of rows, end to end, each with its row and its value or null."""
@@ -26,14 +29,13 @@ class Found(NamedTuple):
     values: pa.Array
 
 
-def find(
-    term_lists: pa.ListArray, index: pd.Index, indexed: pa.Array, fetched: pa.ListArray | None
-) -> Found:
+def values_of(
+    terms: pa.Array, index: pd.Index, indexed: pa.Array, fetched: pa.ListArray | None = None
+) -> pa.Array:
     """Look every term up in `index`, whose values are `indexed`, or among the `fetched` entries.
 
     The index builds its hash table on first use and keeps it, so a batch costs only its own terms.
     """
-    terms = term_lists.flatten()
     encoded = terms.dictionary_encode()
     places = index.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))
     values = indexed.take(pa.array(places, mask=places < 0))
@@ -41,13 +43,13 @@ def find(
         more_terms, more_values = fetched.flatten().flatten()
         more = more_values.take(pc.index_in(encoded.dictionary, more_terms))
         values = pc.coalesce(values, more.cast(values.type))
-    row_nos = pc.list_parent_indices(term_lists).to_numpy()
-    return Found(len(term_lists), row_nos, terms, values.take(encoded.indices))
+    return values.take(encoded.indices)
 
 
-def values(found: Found) -> pa.ListArray:
-    """For each row, the values of its terms in their order."""
-    return _per_row(found.values, found.row_nos, found.row_count)
+def find(term_lists: pa.ListArray, look_up: LookUp) -> Found:
+    """Look up the terms of every row."""
+    terms, row_nos = term_lists.flatten(), pc.list_parent_indices(term_lists).to_numpy()
+    return Found(len(term_lists), row_nos, terms, look_up(terms))
 
 
 def total(found: Found) -> pa.Array:
@@ -108,12 +110,10 @@ def heaviest(votes: pa.Table, limit: int) -> pa.Table:
 def _heaviest_per_row(votes: pa.Table, row_count: int, limit: int) -> pa.ListArray:
     row_nos, *parts = (part.combine_chunks() for part in heaviest(votes, limit))
     kept = pa.StructArray.from_arrays(parts, ["label", "weight"])
-    return _per_row(kept, row_nos.to_numpy(), row_count)
-
-
-def _row_starts(row_nos: np.ndarray, row_count: int) -> np.ndarray:
-    return np.searchsorted(row_nos, np.arange(row_count + 1)).astype(np.int32)
+    return per_row(kept, row_nos.to_numpy(), row_count)
 
 
-def _per_row(items: pa.Array, row_nos: np.ndarray, row_count: int) -> pa.ListArray:
-    return pa.ListArray.from_arrays(_row_starts(row_nos, row_count), items)
+def per_row(items: pa.Array, row_nos: np.ndarray, row_count: int) -> pa.ListArray:
+    """The list of each row's `items`, which come in the order of their `row_nos`."""
+    starts = np.searchsorted(row_nos, np.arange(row_count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(starts, items)
