@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 from dataclasses import replace
 from statistics import mean
@@ -11,7 +12,7 @@ import pytest
 from tests.builders import ago, article, bag, dicts, frame, mapping
 from wirehouse.learning import labels, topics
 from wirehouse.learning.features import article_text
-from wirehouse.learning.names import NameModel
+from wirehouse.learning.names import NameModel, accuracy_by_form
 from wirehouse.operators import dictionary
 from wirehouse.plans import learning
 from wirehouse.schemas import SENTIMENT_LABEL
@@ -250,3 +251,14 @@ def test_a_large_name_model_is_asked_only_for_the_words_and_pairs_that_it_has(sp
         named = either.with_names(rows, article_text())
         assert mapping(named, "id", "names") == {"b": ["ana belor"]}
     assert 0 < sum(table.count() for table in stored) < 3 * len(words)
+
+
+def test_a_long_reading_does_not_stall_the_accuracy_of_a_large_model(spark):
+    sentence = "We met Ana Belor in the town. "
+    model = NameModel.train(frame(spark, [article("a", description=sentence)]), article_text())
+    unshipped = replace(model, counts=dictionary.Dictionary.of(model.counts.common, max_bytes=0))
+    reading = [(sentence * 1500, ["Ana Belor"])]
+    readings = spark.createDataFrame(reading, "description string, names array<string>")
+    started = time.monotonic()
+    assert accuracy_by_form(unshipped, readings).collect() == [("any", 1, 1, 1.0, 1.0)]
+    assert time.monotonic() - started < 60
