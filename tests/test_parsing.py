@@ -5,8 +5,13 @@ from datetime import UTC, datetime
 
 from tests.builders import NOW, ago, article, bag, dicts, frame, mapping, raw_record, record
 from wirehouse.jobs.intake import sort_records
-from wirehouse.operators import quality
-from wirehouse.operators.parsing import decode_envelope, parse_records, to_messages
+from wirehouse.operators import ages, quality
+from wirehouse.operators.parsing import (
+    decode_envelope,
+    may_be_published_between,
+    parse_records,
+    to_messages,
+)
 from wirehouse.schemas import HOT_ARTICLE, PAYLOAD, RECORD, REQUIRED_FIELDS
 from wirehouse.sources.topics import FolderTopic
 
@@ -127,3 +132,22 @@ def test_published_messages_are_parsed_back_exactly(spark, tmp_path):
     members = json.loads(mapping(to_messages(served, NOW), "key", "value")[None])
     assert list(members) == PAYLOAD.names
     assert members["processing_timestamp"] == "2024-01-31T00:00:00+00:00"
+
+
+def test_records_of_other_days_are_told_apart_without_decoding(spark):
+    within = [
+        b'"2024-01-01"',
+        b'"2024-01-01T23:59:59.999999Z"',
+        b'"2023-12-31T23:30-01"',
+        b'"2024-01-02T00:30:00.5+01:00"',
+        rb'"2024-01-0\u0031T10:00:00"',
+        rb'"2024-01-02T00:30:00\u002B01:00"',
+        b"\n1704103200",
+    ]
+    outside = [b'"2023-12-31T23:59:59Z"', b'"2024-01-02"', b'"2024-01-05T00:30+01:00"', b"null"]
+    values = (b'{"title": "\xff", "published" :%s}' % time for time in within + outside)
+    records = frame(spark, (raw_record(*numbered) for numbered in enumerate(values)), RECORD)
+    day = datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 1, 2, tzinfo=UTC)
+    published = bag(parse_records(records).where(ages.published_between(*day)), "offset_no")
+    assert published == {(offset,): 1 for offset in range(len(within))}
+    assert bag(records.where(may_be_published_between(*day)), "offset_no") == published

@@ -11,9 +11,10 @@ from wirehouse.functions.times import DAY, MICROSECOND, as_utc, instant, midnigh
 from wirehouse.jobs.compaction import TARGET_FILE_BYTES, compact
 from wirehouse.operators import ages, quality, versions
 from wirehouse.operators.joins import missing_from
-from wirehouse.operators.parsing import parse_records
+from wirehouse.operators.parsing import may_be_published_between, parse_records
 from wirehouse.schemas import ARTICLE, ORIGIN
 from wirehouse.scratch import materialize, temporary_folder
+from wirehouse.session import shuffle_width
 from wirehouse.sources.backfills import note_backfill
 from wirehouse.sources.layouts import CATEGORY_KEY, PUBLISHED_DAY
 from wirehouse.sources.tables import PARTITIONS_PER_CHANGE, Table
@@ -50,7 +51,10 @@ def backfill(
     reaches the appended records later does not store them again.
     """
     table.require()
-    dated = parse_records(records, ["published"]).where(ages.published_between(start, end))
+    # A day's records lie together in the topic, so a few tasks would have to decode them all.
+    candidates = records.where(may_be_published_between(start, end))
+    candidates = candidates.repartition(shuffle_width(table.spark), *ORIGIN.names)
+    dated = parse_records(candidates, ["published"]).where(ages.published_between(start, end))
     parsed = parse_records(dated.select(*records.columns))
     with temporary_folder(table.spark, "backfill") as folder:
         window = materialize(parsed.select(*ARTICLE.names, *ORIGIN.names), folder)

@@ -1,14 +1,14 @@
 """From topic records to articles, and back."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirehouse.functions.arrays import or_empty
 from wirehouse.functions.json import strict_json, utf8_text
-from wirehouse.functions.times import from_epoch_seconds, iso_text, parse_iso
+from wirehouse.functions.times import MICROSECOND, as_utc, from_epoch_seconds, iso_text, parse_iso
 from wirehouse.operators import quality
 from wirehouse.schemas import LONG, PAYLOAD, TEXT, TIME, struct
 
@@ -17,6 +17,8 @@ ALTERNATIVE_NAMES = {"id": "ID", "description": "summary", "published": "publish
 
 _IN_BRACKETS = r"(?s)\A[ \t\r\n]*+\[(.*)\][ \t\r\n]*+\z"
 _TIME_FIELDS = tuple(field.name for field in PAYLOAD if field.dataType == TIME)
+# Searching a record for more dates than this would save little against decoding it.
+_MAX_SEARCHED_DAYS = 31
 
 
 def decode_envelope(records: DataFrame) -> DataFrame:
@@ -40,6 +42,31 @@ def parse_records(records: DataFrame, fields: Sequence[str] = tuple(PAYLOAD.name
     )
 
 
+def may_be_published_between(start: datetime | None, end: datetime | None) -> Column:
+    """A test of a record's undecoded value, which all published from `start` until `end` pass.
+
+    Such a time is written with a date of the range, with the date before or after it and an
+    offset, with an escaped character, or as a number.
+    """
+
+    def dates(first: int, last: int) -> str:
+        numbers = range(max(first, 1), min(last, date.max.toordinal()) + 1)
+        return "|".join(date.fromordinal(number).isoformat() for number in numbers)
+
+    if not (start and end):
+        return F.lit(True)
+    first, last = as_utc(start).toordinal(), (as_utc(end) - MICROSECOND).toordinal()
+    if not 0 <= last - first < _MAX_SEARCHED_DAYS:
+        return F.lit(True)
+    after_quote = (
+        dates(first, last),
+        rf"(?:{dates(first - 1, last + 1)})T[\d:.]*+[+-]",
+        r"[\dT:.-]*+\\u00[2-5]",
+        r"\s*+:\s*+[\d-]",
+    )
+    return F.col("value").cast("string").rlike(f'"(?:{"|".join(after_quote)})')
+
+
 def parse_repaired(records: DataFrame, alternatives: Mapping[str, str]) -> DataFrame:
     """Like `parse_records`, but mending two mistakes that feeds make.
 
