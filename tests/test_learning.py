@@ -5,12 +5,15 @@ import random
 import time
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import product
 from statistics import mean
 
 import pytest
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 
 from tests.builders import ago, article, bag, dicts, frame, mapping
-from wirehouse.learning import labels, topics
+from wirehouse.learning import casing, labels, topics
 from wirehouse.learning.features import article_text
 from wirehouse.learning.names import NameModel, accuracy_by_form
 from wirehouse.operators import dictionary
@@ -262,3 +265,52 @@ def test_a_long_reading_does_not_stall_the_accuracy_of_a_large_model(spark):
     started = time.monotonic()
     assert accuracy_by_form(unshipped, readings).collect() == [("any", 1, 1, 1.0, 1.0)]
     assert time.monotonic() - started < 60
+
+
+def test_more_text_is_counted_in_more_tasks_and_not_in_longer_ones(spark, monkeypatch):
+    texts_by_task = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+    count_uses = casing.count_uses
+
+    def watched(batches):
+        for batch in batches:
+            texts_by_task.add(Counter({TaskContext.get().partitionId(): len(batch)}))
+            yield from count_uses([batch])
+
+    monkeypatch.setattr(casing, "count_uses", watched)
+    # A hundred texts of 24 bytes.
+    monkeypatch.setattr("wirehouse.learning.names._TEXT_BYTES_PER_TASK", 2400, raising=False)
+    rows = spark.range(100_000, 103_000, 1, 1).selectExpr(
+        "string(id) AS title", "'We met Ana Belor.' AS description"
+    )
+    model = NameModel.train(rows, article_text())
+    assert model.counts.common.where("term = 'ana belor'").first().value.named == 3000
+    assert texts_by_task.value.total() == 3000 and max(texts_by_task.value.values()) <= 100
+
+
+def test_readings_that_lie_together_are_judged_on_every_core(spark, monkeypatch):
+    texts_by_task = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+    find_names, cores = casing.find_names, spark.sparkContext.defaultParallelism
+
+    def watched(texts, look_up, **totals):
+        texts_by_task.add(Counter({TaskContext.get().partitionId(): len(texts)}))
+        return find_names(texts, look_up, **totals)
+
+    monkeypatch.setattr(casing, "find_names", watched)
+    sentence = "We met Ana Belor in the town."
+    model = NameModel.train(frame(spark, [article("a", description=sentence)]), article_text())
+    rows = [(sentence, ["Ana Belor"])] * (10 * cores)
+    readings = spark.createDataFrame(rows, "description string, names array<string>").coalesce(1)
+    assert accuracy_by_form(model, readings).collect() == [("any", len(rows), len(rows), 1.0, 1.0)]
+    assert list(texts_by_task.value.values()) == [10] * cores
+
+
+def test_a_reading_with_very_many_names_counts_each_once_without_stalling(spark):
+    prose = frame(spark, [article("a", description="We met Ana Belor in the town.")])
+    model = NameModel.train(prose, article_text())
+    names = [f"Ana B{''.join(letters)}" for letters in product("abcdefghij", repeat=5)]
+    marked = [*names[20_000:], names[-1], None]
+    reading = [(f"we met {', '.join(names[:60_000])}", marked)]
+    readings = spark.createDataFrame(reading, "description string, names array<string>")
+    started = time.monotonic()
+    assert accuracy_by_form(model, readings).collect() == [("any", 80_000, 60_000, 2 / 3, 0.5)]
+    assert time.monotonic() - started < 30

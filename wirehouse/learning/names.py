@@ -31,6 +31,9 @@ _WORD = r"\p{L}[\p{L}\p{M}]*+"
 
 _USES = struct(term=TEXT, **dict.fromkeys(casing.USES, LONG))
 
+# Spark sizes a task for moving its bytes. Splitting them into words takes many times as long.
+_TEXT_BYTES_PER_TASK = 16 << 20
+
 
 def _written(text: Column) -> Column:
     return F.array_join(matches(text, _WORD), " ")
@@ -66,6 +69,12 @@ def _words_and_pairs(text: Column) -> Column:
     return let(F.split(_terms(text), " "), with_pairs)
 
 
+def _task_count(rows: DataFrame, text: str) -> int:
+    """Enough tasks to use every core, and to give each a bounded share of the column `text`."""
+    size = rows.agg(F.zeroifnull(F.sum(F.octet_length(text)))).first()[0]
+    return max(size // _TEXT_BYTES_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class NameModel:
     """Counts of words and word pairs as names, and of words as plain words."""
@@ -76,7 +85,7 @@ class NameModel:
 
     @classmethod
     def train(cls, articles: DataFrame, text: Column, readings: DataFrame | None = None) -> Self:
-        """Learn from the `text` of each article, in one pass. Copies of a text count once.
+        """Learn from the `text` of each article. Copies of a text count once.
 
         `readings` are rows of a `description` and the `names` marked in it, or null if skipped.
         """
@@ -92,11 +101,13 @@ class NameModel:
             F.sum("leads").alias("leads"),
             F.sum("followed").alias("followed"),
         )
-        texts = articles.select(text.alias("text")).distinct()
-        texts = texts.select(_tokenized(F.col("text")).alias("text"))
+        unread = F.lit(None).cast(ArrayType(TEXT))
+        prose = articles.select(text.alias("text"), unread.alias("names"))
+        marked = prose.limit(0)
         if readings is not None:
-            marked = _tokenized(F.col("description"), F.col("names"))
-            texts = texts.union(readings.dropna(subset=["names"]).select(marked))
+            marked = readings.dropna(subset=["names"]).select("description", "names")
+        texts = prose.distinct().union(marked).repartition(_task_count(prose.union(marked), "text"))
+        texts = texts.select(_tokenized(F.col("text"), F.col("names")).alias("text"))
         by_batch = texts.mapInArrow(casing.count_uses, _USES)
         counts = materialize(by_batch.groupBy("term").agg(statistics.alias("value")))
         sums = (F.zeroifnull(F.sum(f"value.{name}")) for name in ("plain", "leads", "followed"))
@@ -119,7 +130,14 @@ def accuracy_by_form(model: NameModel, readings: DataFrame) -> DataFrame:
     There is a row for `any` name, and for the forms that a rule of capitals misses: `one word`,
     `lower case` and `all capitals`. A name counts as found only if it is spelled out exactly.
     """
+
+    def outcome(names: Column, marked: bool, found: bool) -> Column:
+        flags = F.lit(marked).alias("is_marked"), F.lit(found).alias("is_found")
+        return F.struct(names.alias("names"), *flags)
+
     judged = readings.dropna(subset=["names"]).select("description", F.col("names").alias("marked"))
+    # The readings of one period lie together, in a few of a table's files.
+    judged = judged.repartition(_task_count(judged, "description"))
     name = F.col("name")
     forms = {
         "any": F.lit(True),
@@ -127,10 +145,17 @@ def accuracy_by_form(model: NameModel, readings: DataFrame) -> DataFrame:
         "lower case": name == F.lower(name),
         "all capitals": name == F.upper(name),
     }
-    is_marked, is_found = F.array_contains("marked", name), F.array_contains("names", name)
+    # Compared as sets, since searching both lists for each name is quadratic in a text's names.
+    outcomes = F.array(
+        outcome(F.array_intersect("marked", "names"), marked=True, found=True),
+        outcome(F.array_except("marked", "names"), marked=True, found=False),
+        outcome(F.array_except("names", "marked"), marked=False, found=True),
+    )
+    is_marked, is_found = F.col("is_marked") & name.isNotNull(), F.col("is_found")
     return (
         model.with_names(judged, F.col("description"))
-        .withColumn("name", F.explode(F.array_union("marked", "names")))
+        .select(F.inline(outcomes))
+        .select("is_marked", "is_found", F.explode("names").alias("name"))
         .withColumn("form", F.explode(names_where(forms)))
         .groupBy("form")
         .agg(

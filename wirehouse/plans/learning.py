@@ -15,6 +15,7 @@ from wirehouse.learning import labels, topics
 from wirehouse.learning.features import article_text
 from wirehouse.learning.names import NameModel, accuracy_by_form
 from wirehouse.operators.ages import cutoff
+from wirehouse.operators.exclusion import Exclusion
 from wirehouse.operators.versions import current_articles
 from wirehouse.plans.inputs import EXPORTED_AT, RETENTION, load, load_spread
 
@@ -71,10 +72,7 @@ def entity_accuracy(spark: SparkSession, data_dir: str, now: datetime = EXPORTED
     readings = load_spread(spark, data_dir, "entity_labels")
     is_recent = F.col("labelled_at") >= instant(cutoff(now, RETENTION.hot_days))
     held_out = readings.where(is_recent)
-
-    def unseen(rows: DataFrame) -> DataFrame:
-        return rows.join(held_out.select("description"), "description", "left_anti")
-
+    unseen = Exclusion(held_out, "description").remaining
     articles = unseen(load_spread(spark, data_dir, "stored_articles"))
     model = NameModel.train(articles, article_text(), unseen(readings.where(~is_recent)))
     return accuracy_by_form(model, held_out)
